@@ -60,7 +60,7 @@ def bundles(members: DataFrame, min_orders: int = 5, one_in: int = 1000) -> Data
 def centrality(members: DataFrame) -> DataFrame:
     """Each product's PageRank among products that share baskets, and its number of such neighbours."""
     scores, partners = concurrently(
-        members.sparkSession, lambda: basket_pagerank(members), lambda: materialize(partner_counts(members))
+        lambda: basket_pagerank(members), lambda: materialize(partner_counts(members))
     )
     return scores.join(partners, "item", "left").select(
         F.col("item").alias("product_id"), "score", F.coalesce("partners", F.lit(0)).alias("neighbours")

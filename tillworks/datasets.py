@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.operators.frames import stack
 from tillworks.operators.rules import Dataset, NotBlank, Parses, Positive, References, Unique
+from tillworks.session import map_concurrently
 
 CUSTOMERS = Dataset(
     name="customers",
@@ -94,10 +95,11 @@ def parents_of(dataset: Dataset) -> list[Dataset]:
 
 def per_dataset(build: Callable[[Dataset], DataFrame], datasets: Iterable[Dataset] = DATASETS) -> DataFrame:
     """Stack ``build(dataset)`` of every dataset, with its name in a leading ``dataset`` column."""
-    return stack("dataset", {dataset.name: build(dataset) for dataset in datasets})
+    return stack("dataset", dict(map_concurrently(lambda dataset: (dataset.name, build(dataset)), datasets)))
 
 
 def per_relation(build: Callable[[Dataset, Dataset], DataFrame]) -> DataFrame:
     """Stack ``build(child, parent)`` of every foreign key, named like ``orders.store_id`` in ``relation``."""
     pairs = [(child, parent) for child in DATASETS for parent in parents_of(child)]
-    return stack("relation", {f"{child.name}.{parent.id_column}": build(child, parent) for child, parent in pairs})
+    names = [f"{child.name}.{parent.id_column}" for child, parent in pairs]
+    return stack("relation", dict(zip(names, map_concurrently(lambda pair: build(*pair), pairs))))

@@ -1 +1 @@
-"""Column expressions shared by the jobs. All are built-in Spark functions."""
+"""Expressions shared by the jobs, all made of built-in Spark functions."""

@@ -20,8 +20,8 @@ def split_lines(content: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.regexp_replace(field, f'\\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, f'(?s)"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:

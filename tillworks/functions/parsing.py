@@ -3,8 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+from tillworks.functions.sql import identifier, literal
+
+# The form that text must have before it is cast. Spark alone would take "2025-1-5 noon" for a day.
+# A double is whatever Spark reads as one, including exponents, NaN and Infinity.
+_FORMS = {
+    "int": r"\A\s*[+-]?[0-9]+\s*\z",
+    "double": None,
+    "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+}
+TYPES = tuple(_FORMS)
 
 # The other ways in which tills write a day, each with its rewrite to year-month-day.
 _DAY_REWRITES = (
@@ -15,19 +23,15 @@ _DAY_REWRITES = (
 _UNPADDED_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
-def parse_int(text: Column) -> Column:
-    """Optionally signed ASCII digits that fit an int; ``2.0`` and ``1e3`` are not integers."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
-
-
-def parse_double(text: Column) -> Column:
-    """Anything Spark reads as a double, including exponents, ``NaN`` and ``Infinity``."""
-    return text.try_cast("double")
+def parsed_sql(column: str, kind: str) -> str:
+    """The SQL that reads a text column as one of ``TYPES``."""
+    text, form = identifier(column), _FORMS[kind]
+    value = f"try_cast({text} AS {kind})"
+    return f"CASE WHEN {text} RLIKE {literal(form)} THEN {value} END" if form else value
 
 
-def parse_date(text: Column) -> Column:
-    """A real day written exactly as ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+def parsed(column: str, kind: str) -> Column:
+    return F.expr(parsed_sql(column, kind))
 
 
 def parse_date_leniently(text: Column) -> Column:
@@ -36,6 +40,3 @@ def parse_date_leniently(text: Column) -> Column:
     for pattern, rewrite in _DAY_REWRITES:
         day = F.regexp_replace(day, pattern, rewrite)
     return F.when(day.rlike(_UNPADDED_DAY), day.try_cast("date"))
-
-
-PARSERS = {"int": parse_int, "double": parse_double, "date": parse_date}

@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if a file's header put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def is_filled(text: Column | str) -> Column:
     """True unless the value is blank. Null for null, so meant for filters."""
     return F.trim(text) != ""

@@ -59,16 +59,22 @@ class GrowingFact:
         def admit(dataset: Dataset) -> DataFrame:
             return self._ledgers[dataset].admit(label, judged_firsts(arrivals[dataset], dataset))
 
-        admitted = dict(zip(self._ledgers, map_concurrently(self._lake.spark, admit, self._ledgers)))
+        admitted = dict(zip(self._ledgers, map_concurrently(admit, self._ledgers)))
         lines = admitted[ORDER_ITEMS].where("sound").unionByName(self.waiting.read_last(before=label))
         matched = materialize(self._match(lines))
         sales = matched.where("sound").select(*FACT_COLUMNS, "orders_load_date", F.lit(label).alias("batch"))
         replace_partitions(sales, self._location, "order_year", "order_month", "batch")
         self.waiting.write(label, matched.where(F.col("sound").isNull()).select(*lines.columns))
 
+    def stopped_merges(self) -> list[str]:
+        """The labels of merges that began and didn't finish. They must be repeated before any other."""
+        started = {label for ledger in self._ledgers.values() for label in ledger.batches.started()}
+        return sorted(started.difference(self.waiting.labels()))
+
     def read(self) -> DataFrame:
-        """The fact, with the ``orders_load_date`` of each row's order and the ``batch`` that added the row."""
-        return read_folder(self._lake.spark, self._location, f"{FACT_SCHEMA}, orders_load_date date, batch string")
+        """The rows of all finished merges, with their order's ``orders_load_date`` and their ``batch``."""
+        rows = read_folder(self._lake.spark, self._location, f"{FACT_SCHEMA}, orders_load_date date, batch string")
+        return rows.where(F.col("batch") <= max(self.waiting.labels(), default=""))
 
     def _match(self, lines: DataFrame) -> DataFrame:
         """Join lines to their parents. ``sound`` is false if one is faulty, else null if one is yet to come."""
@@ -87,10 +93,10 @@ def incremental_fact(lake: Lake) -> GrowingFact:
 def refresh_fact(lake: Lake, source: RawSource, through: date) -> None:
     """Merge all loads since the last refresh, through the given day. A day that is merged already is skipped."""
     fact = incremental_fact(lake)
-    merged = fact.waiting.last_load()
-    if merged is None or merged < through:
-        loads = source.loaded(merged, through)
-        fact.merge(str(through), {dataset: loads.rows(dataset) for dataset in DATASETS})
+    for day in (*map(date.fromisoformat, fact.stopped_merges()), through):
+        merged = fact.waiting.last_load()
+        if merged is None or merged < day:
+            fact.merge(str(day), dict(zip(DATASETS, map_concurrently(source.loaded(merged, day).rows, DATASETS))))
 
 
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:

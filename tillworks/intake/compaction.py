@@ -16,7 +16,7 @@ from tillworks.sources.uploads import Uploads, read_uploads
 def compact(lake: Lake, uploads: Uploads) -> dict[Dataset, DataFrame]:
     """Store every record, unchecked and with its file and place, under ``compacted/DATASET/load_date=DAY``."""
     stored = map_concurrently(
-        lake.spark, lambda each: replace_loads(uploads.rows(each), lake.path("compacted", each.name)), DATASETS
+        lambda each: replace_loads(uploads.rows(each), lake.path("compacted", each.name)), DATASETS
     )
     return dict(zip(DATASETS, stored))
 

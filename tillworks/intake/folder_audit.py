@@ -48,7 +48,7 @@ def audit_folders(lake: Lake, uploads: Uploads) -> DataFrame:
     )
     records = materialize(folder_outcomes(uploads).select(*columns))
     map_concurrently(
-        lake.spark, lambda name: store_dated_records(records.where(F.col("dataset") == name), area, name), BY_NAME
+        lambda name: store_dated_records(records.where(F.col("dataset") == name), area, name), BY_NAME
     )
     return read_records(lake.spark, [area.path("audit")])
 

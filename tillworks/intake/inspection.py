@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.parsing import PARSERS
+from tillworks.functions.parsing import parsed
 from tillworks.functions.text import is_filled
 from tillworks.lake import Lake
 from tillworks.operators.frames import union_all
@@ -88,7 +88,7 @@ def column_types(uploads: Uploads) -> DataFrame:
         .agg(
             F.count("file_path").alias("files"),
             F.count_if(is_filled("value")).alias("filled"),
-            *(F.count(PARSERS[kind](F.col("value"))).alias(count) for kind, count in _TYPE_COUNTS.items()),
+            *(F.count(parsed("value", kind)).alias(count) for kind, count in _TYPE_COUNTS.items()),
         )
     )
     filled = F.col("filled")

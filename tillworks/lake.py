@@ -6,7 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.functions.sql import identifier, literal
 from tillworks.scratch import scratch_path
+from tillworks.sources import folders
 
 
 @dataclass(frozen=True)
@@ -18,11 +20,6 @@ class Outputs:
     audit: str
 
 
-def sql_text(value: str) -> str:
-    """``value`` as a SQL string literal, for statements that take no parameters."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class Lake:
     """A data root with ``raw``, ``staging``, ``rejected``, ``audit``, ``dim`` and ``fact`` areas."""
@@ -31,6 +28,10 @@ class Lake:
     root: str
     database: str = "retail"
 
+    def __post_init__(self):
+        # The catalog would resolve a relative location against its own folder, not the working one.
+        object.__setattr__(self, "root", folders.qualified(self.spark, self.root))
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """An empty lake in scratch space with a database of its own, for trial runs."""
@@ -56,12 +57,15 @@ class Lake:
 
     def table_name(self, name: str) -> str:
         """The qualified name of a table, with its database created if need be."""
-        location = sql_text(self.path("catalog"))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
-        return f"`{self.database}`.`{name}`"
+        return f"{self._created_database()}.{identifier(name)}"
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run SQL that names this lake's tables without their database, which becomes the current one."""
+        self.spark.sql(f"USE {self._created_database()}")
+        return self.spark.sql(statement)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(f"`{self.database}`.`{name}`")
+        return self.spark.table(f"{identifier(self.database)}.{identifier(name)}")
 
     def save_table(self, rows: DataFrame, name: str, folder: str) -> DataFrame:
         """Create or replace an external Parquet table at ``folder`` of this lake."""
@@ -71,6 +75,11 @@ class Lake:
     def declare_table(self, name: str, location: str, columns: str | None = None) -> DataFrame:
         """Point an external table at existing Parquet files. Columns they lack read as null."""
         table, declared = self.table_name(name), f"({columns})" if columns else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {declared} USING parquet LOCATION {sql_text(location)}")
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(location)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {declared} USING parquet LOCATION {literal(location)}")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
         return self.table(name)
+
+    def _created_database(self) -> str:
+        database = identifier(self.database)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(self.path('catalog'))}")
+        return database

@@ -11,11 +11,12 @@ from datetime import date
 from itertools import groupby
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS
 from tillworks.functions.numbers import is_finite
+from tillworks.functions.sql import identifier
 from tillworks.functions.text import is_filled
 from tillworks.operators.frames import no_rows, stack
 from tillworks.operators.ranking import top_rows
@@ -117,9 +118,9 @@ def suggest_rules(rows: DataFrame, dataset: Dataset, newest: date) -> DataFrame:
     if not declarations:
         return no_rows(rows.sparkSession, _SCHEMA)
 
-    def trial(declaration: dict):
-        value = F.col(declaration["column"])
-        broken = declared_rule(declaration).broken(value, value)
+    def trial(declaration: dict) -> Column:
+        value = identifier(declaration["column"])
+        broken = F.expr(declared_rule(declaration).broken(value, value))
         return F.struct(
             F.lit(declaration["column"]).alias("column_name"),
             F.lit(declaration["rule"]).alias("rule"),
@@ -127,7 +128,7 @@ def suggest_rules(rows: DataFrame, dataset: Dataset, newest: date) -> DataFrame:
             (1 - F.count_if(broken & is_past) / total).alias("past_support"),
             F.count_if(broken).alias("flagged_rows"),
             F.count_if(broken & ~is_past).alias("flagged_newest"),
-            F.min(F.when(broken, value.cast("string"))).alias("example"),
+            F.min(F.when(broken, F.col(value).cast("string"))).alias("example"),
         )
 
     return rows.agg(F.array(*map(trial, declarations)).alias("trials")).select(F.inline("trials"))
@@ -137,5 +138,5 @@ def suggest_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed patterns, ranges and allowed values per dataset, with the staged rows that each would catch."""
     source = open_source(spark, data_dir)
     newest = source.newest_load(*DATASETS)
-    proposals = map_concurrently(spark, lambda dataset: suggest_rules(staged(source, dataset), dataset, newest), DATASETS)
+    proposals = map_concurrently(lambda dataset: suggest_rules(staged(source, dataset), dataset, newest), DATASETS)
     return stack("dataset", {dataset.name: rules for dataset, rules in zip(DATASETS, proposals)})

@@ -1,13 +1,11 @@
 """Equi-joins that stay balanced when one key holds a large share of the left side."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import named
+from tillworks.functions.sql import identifier
 
 BROADCAST_ROWS = 1_000_000
 
@@ -27,16 +25,16 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
-    ours, theirs = [named(key) for key in keys], [F.col(alias) for alias in aliases.values()]
-    terms = [F.xxhash64(*ours) == F.xxhash64(*theirs), *(a == b for a, b in zip(ours, theirs))]
-    if where is not None:
-        terms.append(where)
-    return left.join(right.withColumnsRenamed(aliases), reduce(and_, terms), how).drop(*aliases.values())
+    ours, theirs = [identifier(key) for key in keys], list(aliases.values())
+    same_hash = f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})"
+    same_key = F.expr(" AND ".join([same_hash, *(f"{a} = {b}" for a, b in zip(ours, theirs))]))
+    joined = left.join(right.withColumnsRenamed(aliases), same_key if where is None else same_key & where, how)
+    return joined.drop(*theirs)
 
 
 def mark_present(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: true where ``keys`` has the row's values in all its columns, else null."""
-    return lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), keys.columns)
+    return lookup(rows, keys.distinct().selectExpr("*", f"true AS {flag}"), keys.columns)
 
 
 def broadcast_if_few(stored: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

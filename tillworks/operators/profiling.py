@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import named
+from tillworks.functions.sql import identifier
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
     """Per group, ``column_name`` and ``value`` (null too), its number of ``rows``. The columns share a type."""
-    cells = rows.unpivot(list(group_by), [named(column) for column in columns], "column_name", "value")
+    cells = rows.unpivot(list(group_by), [identifier(column) for column in columns], "column_name", "value")
     return cells.groupBy(*group_by, "column_name", "value").agg(F.count("*").alias("rows"))
 
 
@@ -22,8 +22,8 @@ def column_counts(rows: DataFrame) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.lit(kind).alias("data_type"),
             total.alias("row_count"),
-            (total - F.count(named(name))).alias("null_count"),
-            F.count_distinct(named(name)).alias("distinct_count"),
+            (total - F.count(identifier(name))).alias("null_count"),
+            F.count_distinct(identifier(name)).alias("distinct_count"),
         )
         for name, kind in rows.dtypes
     ]

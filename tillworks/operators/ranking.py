@@ -18,7 +18,7 @@ def top_rows(
     group receives at most ``count`` rows from each map task.
     """
     position = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
-    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+    return rows.withColumn(rank, position).where(f"{rank} <= {count}")
 
 
 def first_rows(rows: DataFrame, group_by: Sequence[Column | str], order_by: Sequence[Column | str]) -> DataFrame:

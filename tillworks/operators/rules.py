@@ -3,12 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tillworks.functions.numbers import is_finite
-from tillworks.functions.parsing import PARSERS
-from tillworks.functions.text import is_blank, is_filled, named
+from tillworks.functions.parsing import TYPES, parsed_sql
+from tillworks.functions.sql import filled, identifier, literal
 
 # Rows arrive by folder, then by their place in upload order.
 ARRIVAL = ("load_date", "line_id")
@@ -34,8 +30,8 @@ class FieldRule(Rule):
 
     column: str
 
-    def broken(self, raw: Column, value: Column) -> Column:
-        """True where the rule is broken, given the field as read and as parsed; else false or null."""
+    def broken(self, raw: str, value: str) -> str:
+        """The SQL condition under which the rule is broken, given the SQL of the field as read and as parsed."""
         raise NotImplementedError
 
 
@@ -44,8 +40,8 @@ class NotBlank(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} is null or blank"
 
-    def broken(self, raw: Column, value: Column) -> Column:
-        return is_blank(raw)
+    def broken(self, raw: str, value: str) -> str:
+        return f"({filled(raw)}) IS NOT TRUE"
 
 
 @dataclass(frozen=True)
@@ -55,16 +51,16 @@ class Parses(FieldRule):
     type: str
 
     def __post_init__(self):
-        if self.type not in PARSERS:
-            raise ValueError(f"Unknown type {self.type!r}; choose from {sorted(PARSERS)}")
+        if self.type not in TYPES:
+            raise ValueError(f"Unknown type {self.type!r}; choose from {TYPES}")
 
     def standard_reason(self) -> str:
         if self.type == "date":
             return f"{self.column} format invalid, expected yyyy-MM-dd"
         return f"invalid {self.column} data type"
 
-    def broken(self, raw: Column, value: Column) -> Column:
-        return value.isNull() & is_filled(raw)
+    def broken(self, raw: str, value: str) -> str:
+        return f"{value} IS NULL AND {filled(raw)}"
 
 
 @dataclass(frozen=True)
@@ -74,8 +70,8 @@ class Positive(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} must be greater than 0"
 
-    def broken(self, raw: Column, value: Column) -> Column:
-        return value <= 0
+    def broken(self, raw: str, value: str) -> str:
+        return f"{value} <= 0"
 
 
 @dataclass(frozen=True)
@@ -83,8 +79,8 @@ class Finite(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} must be finite"
 
-    def broken(self, raw: Column, value: Column) -> Column:
-        return ~is_finite(value)
+    def broken(self, raw: str, value: str) -> str:
+        return f"abs({value}) >= double('infinity')"
 
 
 @dataclass(frozen=True)
@@ -97,8 +93,8 @@ class Between(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} must be between {self.low} and {self.high}"
 
-    def broken(self, raw: Column, value: Column) -> Column:
-        return ~value.between(self.low, self.high)
+    def broken(self, raw: str, value: str) -> str:
+        return f"{value} NOT BETWEEN {literal(self.low)} AND {literal(self.high)}"
 
 
 @dataclass(frozen=True)
@@ -110,8 +106,8 @@ class Recent(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} must be within {self.days} days before load_date"
 
-    def broken(self, raw: Column, value: Column) -> Column:
-        return ~F.datediff("load_date", value).between(0, self.days)
+    def broken(self, raw: str, value: str) -> str:
+        return f"datediff(load_date, {value}) NOT BETWEEN 0 AND {literal(self.days)}"
 
 
 @dataclass(frozen=True)
@@ -123,8 +119,9 @@ class Matches(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} has an unexpected form"
 
-    def broken(self, raw: Column, value: Column) -> Column:
-        return is_filled(raw) & ~raw.rlike(rf"\A(?:{self.pattern})\z")
+    def broken(self, raw: str, value: str) -> str:
+        whole = literal(rf"\A(?:{self.pattern})\z")
+        return f"{filled(raw)} AND {raw} NOT RLIKE {whole}"
 
 
 @dataclass(frozen=True)
@@ -136,8 +133,8 @@ class OneOf(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} is not an allowed value"
 
-    def broken(self, raw: Column, value: Column) -> Column:
-        return is_filled(raw) & ~raw.isin(*self.values)
+    def broken(self, raw: str, value: str) -> str:
+        return f"{filled(raw)} AND {raw} NOT IN ({', '.join(map(literal, self.values))})"
 
 
 @dataclass(frozen=True)
@@ -236,10 +233,14 @@ class Dataset:
         """The staged type of each column that is parsed."""
         return {rule.column: rule.type for rule in self.rules if isinstance(rule, Parses)}
 
-    def value(self, column: str) -> Column:
-        """The column as it would be staged: parsed if it has a type, else as read."""
+    def value(self, column: str) -> str:
+        """The SQL for a column as it would be staged: parsed if it has a type, else as read."""
         kind = self.types.get(column)
-        return PARSERS[kind](named(column)) if kind else named(column)
+        return parsed_sql(column, kind) if kind else identifier(column)
+
+    def condition(self, rule: FieldRule) -> str:
+        """The SQL condition under which a raw row of this dataset breaks the rule."""
+        return rule.broken(identifier(rule.column), self.value(rule.column))
 
     def with_rules(self, *rules: Rule) -> "Dataset":
         """This dataset with further rules after its own."""

@@ -1,23 +1,24 @@
 """Applies a dataset's rules to its rows.
 
-Field rules are plain expressions. The duplicate and foreign-key rules each need one join against
-a side that has been reduced to a row per key, so a key that floods the data never gathers in a task.
+All rules end up in one CASE expression. The duplicate and foreign-key rules each need one join
+first, against a side reduced to a row per key, so a key that floods the data never gathers in a task.
 """
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import is_filled, named
+from tillworks.functions.sql import filled, identifier, literal
 from tillworks.operators.joins import lookup, mark_present
 from tillworks.operators.ranking import first_rows
-from tillworks.operators.rules import ARRIVAL, Dataset, FieldRule, References, Rule, Unique
+from tillworks.operators.rules import ARRIVAL, Dataset, References, Rule, Unique
 
 REASON = "error_reason"
 
+# A rule, and the SQL condition under which a row breaks it.
+_Verdict = tuple[Rule, str]
+
 
 def check(
     rows: DataFrame, dataset: Dataset, parents: Mapping[str, DataFrame] | None = None, seen: DataFrame | None = None
@@ -28,101 +29,99 @@ def check(
     before all of ``rows``. The dataset's arrival columns must tell the rows of a key apart.
     """
     probed, verdicts = _probe(rows, dataset, parents or {}, seen)
-    return probed.select(*map(named, rows.columns), _first_reason(verdicts).alias(REASON))
+    return probed.withColumn(REASON, F.expr(_first_reason(verdicts))).drop(*probed.columns[len(rows.columns) :])
 
 
 def broken_rules(rows: DataFrame, dataset: Dataset, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The rows unchanged, plus ``broken``: the numbers, from 1 and ascending, of all rules each breaks."""
     probed, verdicts = _probe(rows, dataset, parents or {}, None)
-    numbers = [F.when(broken, number) for number, (_, broken) in enumerate(verdicts, start=1)]
-    return probed.select(*map(named, rows.columns), F.array_compact(F.array(*numbers)).alias("broken"))
+    numbers = ", ".join(f"if({broken}, {number}, NULL)" for number, (_, broken) in enumerate(verdicts, start=1))
+    listed = probed.withColumn("broken", F.expr(f"array_compact(array({numbers}))"))
+    return listed.drop(*probed.columns[len(rows.columns) :])
 
 
 def field_fault(dataset: Dataset) -> Column:
     """The reason of the first field rule that a row breaks, or null."""
-    return _first_reason((rule, field_broken(rule, dataset)) for rule in dataset.field_rules)
-
-
-def field_broken(rule: FieldRule, dataset: Dataset) -> Column:
-    return rule.broken(named(rule.column), dataset.value(rule.column))
+    return F.expr(_first_reason((rule, dataset.condition(rule)) for rule in dataset.field_rules))
 
 
 def first_arrivals(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The first row of every key that isn't blank, valid or not. One shuffle."""
-    key = [named(column) for column in dataset.unique.columns]
-    order = [named(column).asc_nulls_last() for column in dataset.arrival]
-    return first_rows(rows.where(_has_key(dataset.unique)), key, order)
+    key = list(map(identifier, dataset.unique.columns))
+    return first_rows(rows.where(_has_key(dataset.unique)), key, list(map(F.expr, _arrival_order(dataset))))
 
 
 def typed(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Replace raw text by parsed values."""
-    return rows.withColumns({column: dataset.value(column) for column in dataset.types})
+    return rows.withColumns({column: F.expr(dataset.value(column)) for column in dataset.types})
 
 
 def well_formed(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows that pass the field rules, typed."""
-    return typed(rows.where(field_fault(dataset).isNull()), dataset)
+    return typed(rows.where(F.isnull(field_fault(dataset))), dataset)
 
 
 def staged_rows(checked: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows that break no rule, typed."""
-    return typed(checked.where(F.col(REASON).isNull()).drop(REASON), dataset)
+    return typed(checked.where(F.isnull(REASON)).drop(REASON), dataset)
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
     """The rows that break a rule, with their raw values and the reason."""
-    return checked.where(F.col(REASON).isNotNull())
+    return checked.where(F.isnotnull(REASON))
 
 
-def _first_reason(verdicts: Iterable[tuple[Rule, Column]]) -> Column:
-    return F.coalesce(*(F.when(broken, rule.reason) for rule, broken in verdicts), F.lit(None).cast("string"))
+def _first_reason(verdicts: Iterable[_Verdict]) -> str:
+    branches = " ".join(f"WHEN {broken} THEN {literal(rule.reason)}" for rule, broken in verdicts)
+    return f"CASE {branches} END" if branches else "string(NULL)"
 
 
-def _has_key(rule: Unique) -> Column:
-    return reduce(and_, (is_filled(named(column)) for column in rule.columns))
+def _has_key(rule: Unique) -> str:
+    return " AND ".join(filled(identifier(column)) for column in rule.columns)
+
+
+def _arrival_order(dataset: Dataset) -> list[str]:
+    """What to sort by, ascending, for arrival order with nulls last. The standard columns are never null."""
+    order = []
+    for column in dataset.arrival:
+        if column not in ARRIVAL:
+            order.append(f"isnull({identifier(column)})")
+        order.append(identifier(column))
+    return order
 
 
 def _probe(
     rows: DataFrame, dataset: Dataset, parents: Mapping[str, DataFrame], seen: DataFrame | None
-) -> tuple[DataFrame, list[tuple[Rule, Column]]]:
+) -> tuple[DataFrame, list[_Verdict]]:
     """Join in what the rules need to know about other rows, and state each rule as a condition."""
     probed, verdicts = rows, []
     for position, rule in enumerate(dataset.rules):
         helper = f"_rule_{position}"
         if isinstance(rule, Unique):
-            arrival = _arrival(dataset)
+            arrival = f"struct({', '.join(_arrival_order(dataset))})"
             probed = lookup(probed, _repeated_keys(rows, rule, arrival, helper), rule.columns)
-            broken = arrival > F.col(helper)
+            broken = f"{arrival} > {helper}"
             if seen is not None:
-                keys = seen.select(*map(named, rule.columns)).where(_has_key(rule))
+                keys = seen.where(_has_key(rule)).select(*map(identifier, rule.columns))
                 probed = mark_present(probed, keys, "_seen")
-                broken = broken | F.col("_seen")
+                broken += " OR _seen"
         elif isinstance(rule, References):
-            known = named(rule.parent_column or rule.column).try_cast(rows.schema[rule.column].dataType)
-            probed = mark_present(probed, parents[rule.parent].select(known.alias(rule.column)), helper)
-            broken = F.col(helper).isNull() & is_filled(named(rule.column))
+            ours, theirs = identifier(rule.column), identifier(rule.parent_column or rule.column)
+            keys = parents[rule.parent].selectExpr(f"try_cast({theirs} AS {dict(rows.dtypes)[rule.column]}) AS {ours}")
+            probed = mark_present(probed, keys, helper)
+            broken = f"{helper} IS NULL AND {filled(ours)}"
         else:
-            broken = field_broken(rule, dataset)
+            broken = dataset.condition(rule)
         verdicts.append((rule, broken))
     return probed, verdicts
 
 
-def _arrival(dataset: Dataset) -> Column:
-    """One comparable value for a row's place in arrival order."""
-    parts = []
-    for column in dataset.arrival:
-        if column not in ARRIVAL:
-            parts.append(named(column).isNull())
-        parts.append(named(column))
-    return F.struct(*(part.alias(f"part_{position}") for position, part in enumerate(parts)))
-
-
-def _repeated_keys(rows: DataFrame, rule: Unique, arrival: Column, first: str) -> DataFrame:
+def _repeated_keys(rows: DataFrame, rule: Unique, arrival: str, first: str) -> DataFrame:
     """The first arrival of each key that occurs more than once. Usually few, and then broadcast."""
     return (
         rows.where(_has_key(rule))
-        .groupBy(*map(named, rule.columns))
-        .agg(F.min(arrival).alias(first), F.count("*").alias("_copies"))
-        .where(F.col("_copies") > 1)
+        .groupBy(*map(identifier, rule.columns))
+        .agg(F.expr(f"min({arrival}) AS {first}"), F.expr("count(*) AS _copies"))
+        .where("_copies > 1")
         .drop("_copies")
     )

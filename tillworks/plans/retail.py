@@ -5,14 +5,16 @@ columns that the analysis uses.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
+from tillworks.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset
 from tillworks.operators.validation import check, first_arrivals, well_formed
+from tillworks.session import map_concurrently
 from tillworks.sources.raw import RawSource, open_source
 
 FACT_COLUMNS = {
@@ -37,12 +39,12 @@ FACT_COLUMNS = {
 }
 FACT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FACT_COLUMNS.items())
 
-# What each parent adds to an order line: its own column names, and their names in the fact.
+# What each parent adds to an order line.
 _PARENT_COLUMNS = {
-    ORDERS: {"customer_id": "customer_id", "store_id": "store_id", "order_date": "order_date"},
-    PRODUCTS: {"product_name": "product_name", "category": "category"},
-    CUSTOMERS: {"customer_name": "customer_name", "region": "customer_region"},
-    STORES: {"store_name": "store_name", "region": "store_region"},
+    ORDERS: ("customer_id", "store_id", "order_date"),
+    PRODUCTS: ("product_name", "category"),
+    CUSTOMERS: ("customer_name", "region AS customer_region"),
+    STORES: ("store_name", "region AS store_region"),
 }
 
 
@@ -71,20 +73,20 @@ def join_sales(rows_of: Callable[[Dataset], DataFrame], how: str = "inner", carr
     loaded. Each parent's ``load_date`` and ``carry`` columns come along, named like ``orders_load_date``.
     """
 
-    def with_parent(rows: DataFrame, parent: Dataset) -> DataFrame:
-        return lookup(rows, attributes(parent), parent.id_column, how)
-
-    def attributes(parent: Dataset) -> DataFrame:
-        rows = rows_of(parent)
+    def attributes(dataset: Dataset) -> DataFrame:
+        rows = rows_of(dataset)
+        if dataset is ORDER_ITEMS:
+            return rows.select(*dataset.columns, "load_date")
         # Customer files usually come without a region.
-        if parent is CUSTOMERS and "region" not in rows.columns:
-            rows = rows.withColumn("region", F.lit(None).cast("string"))
-        names = _PARENT_COLUMNS[parent] | {own: f"{parent.name}_{own}" for own in ("load_date", *carry)}
-        return rows.select(parent.id_column, *(F.col(own).alias(name) for own, name in names.items()))
-
-    # Orders meet their customer and store first, so the far more numerous lines move only twice.
-    orders = with_parent(with_parent(attributes(ORDERS), STORES), CUSTOMERS)
-    lines = with_parent(rows_of(ORDER_ITEMS).select(*ORDER_ITEMS.columns, "load_date"), PRODUCTS)
+        if dataset is CUSTOMERS and "region" not in rows.columns:
+            rows = rows.selectExpr("*", "string(NULL) AS region")
+        carried = (f"{column} AS {dataset.name}_{column}" for column in ("load_date", *carry))
+        return rows.selectExpr(dataset.id_column, *_PARENT_COLUMNS[dataset], *carried)
+
+    customers, products, stores, orders, lines = map_concurrently(attributes, DATASETS)
+    # Orders meet their store and customer first, so the far more numerous lines move only twice.
+    orders = lookup(lookup(orders, stores, "store_id", how), customers, "customer_id", how)
+    lines = lookup(lines, products, "product_id", how)
     return lookup(lines, orders, "order_id", how).withColumns(
         {
             "order_year": F.year("order_date"),
@@ -97,7 +99,7 @@ def join_sales(rows_of: Callable[[Dataset], DataFrame], how: str = "inner", carr
 
 def sales(source: RawSource) -> DataFrame:
     """``join_sales`` over raw data. The joins with staged parents imply the foreign-key rules."""
-    return join_sales(lambda dataset: sound_firsts(source, dataset))
+    return join_sales(partial(sound_firsts, source))
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:

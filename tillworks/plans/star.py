@@ -101,7 +101,7 @@ def _trial_staging(spark: SparkSession, data_dir: str, datasets: Iterable[Datase
         retail.staged(source, dataset).write.parquet(lake.run_outputs(dataset.name, run_date).staging)
         declare_staging(lake, run_date, [dataset])
 
-    map_concurrently(spark, stage, datasets)
+    map_concurrently(stage, datasets)
     return lake
 
 
@@ -112,7 +112,7 @@ def _trial_build(spark: SparkSession, data_dir: str, table: StarTable) -> DataFr
 def trial_star(spark: SparkSession, data_dir: str, *tables: StarTable) -> Lake:
     """A temporary lake with the fact or product and store dimensions, built without storing staging."""
     lake, source = Lake.temporary(spark), open_source(spark, data_dir)
-    map_concurrently(spark, lambda table: table.build(lake, lambda each: retail.sound_firsts(source, each)), tables)
+    map_concurrently(lambda table: table.build(lake, lambda each: retail.sound_firsts(source, each)), tables)
     return lake
 
 

@@ -52,7 +52,7 @@ def run_strict_validations(lake: Lake, run_date: date, source: RawSource | None
         run_audited(spark, work, dataset=dataset.name, run_date=run_date, source=location, outputs=outputs)
 
     for tier in TIERS:
-        map_concurrently(spark, validate, tier)
+        map_concurrently(validate, tier)
 
 
 def validate_against_staged_parents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The validation job: raw rows to staging and rejected Parquet, with an audit record either way."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,6 @@ def store_outcomes(
         if not tally and not allow_empty:
             raise SourceError(EMPTY_SOURCE)
         concurrently(
-            checked.sparkSession,
             lambda: write(staged_rows(checked, dataset), outputs.staging),
             lambda: write(rejected_rows(checked), outputs.rejected),
         )
@@ -69,8 +68,10 @@ def run_validation(
     return outputs
 
 
-def run_validations(lake: Lake, run_date: date, source: RawSource | None = None) -> dict[str, Exception]:
-    """Validate the five datasets, parents first. One failure stops no other job; all are returned by dataset."""
+def run_validations(
+    lake: Lake, run_date: date, source: RawSource | None = None, datasets: Sequence[Dataset] = DATASETS
+) -> dict[str, Exception]:
+    """Validate the datasets, parents first. One failure stops no other job; all are returned by dataset."""
     source = source or CsvFolders(lake.spark, lake.raw)
     failures = {}
 
@@ -81,7 +82,7 @@ def run_validations(lake: Lake, run_date: date, source: RawSource | None = None)
             failures[dataset.name] = error
 
     for tier in TIERS:
-        map_concurrently(lake.spark, attempt, tier)
+        map_concurrently(attempt, (dataset for dataset in tier if dataset in datasets))
     return failures
 
 

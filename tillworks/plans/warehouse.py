@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,18 @@ from tillworks.sources.raw import CsvFolders, open_source
 _LOG_SCHEMA = "start bigint, run_date string, attempt int, job_name string, target string, finished boolean"
 
 
+def _run_log(lake: Lake) -> DataFrame:
+    if not folders.exists(lake.spark, lake.path("runs")):
+        return no_rows(lake.spark, _LOG_SCHEMA)
+    return lake.spark.read.schema(_LOG_SCHEMA).json(lake.path("runs"), recursiveFileLookup=True)
+
+
+def latest_run_date(lake: Lake) -> date | None:
+    """The date of the run that was started last, if any."""
+    latest = _run_log(lake).agg(F.max_by("run_date", "start")).first()[0]
+    return date.fromisoformat(latest) if latest else None
+
+
 @dataclass(frozen=True)
 class _Job:
     """``write`` fills the job's ``folders``; ``declare`` makes them known to this session's catalog."""
@@ -56,22 +69,25 @@ class WarehouseRun:
 
     def resume(self) -> None:
         """Do the jobs that haven't finished and all steps after them. Finished output stays untouched."""
-        spark = self.lake.spark
-        logged = {row.job_name for row in self.finished_jobs().collect()}
+        done = self.attach()
         for position, step in enumerate(self._steps):
-            open_jobs = []
-            for job in step:
-                if job.name in logged and all(folders.is_complete(spark, folder) for folder in job.folders):
-                    job.declare()
-                else:
-                    open_jobs.append(job)
+            open_jobs = [job for job in step if job.name not in done]
             if open_jobs:
                 self._attempt([open_jobs, *self._steps[position + 1 :]])
                 return
 
+    def attach(self) -> set[str]:
+        """Declare the tables of the finished jobs in this session's catalog, and return those jobs' names."""
+        logged, done = {row.job_name for row in self.finished_jobs().collect()}, set()
+        for job in chain.from_iterable(self._steps):
+            if job.name in logged and all(folders.is_complete(self.lake.spark, folder) for folder in job.folders):
+                job.declare()
+                done.add(job.name)
+        return done
+
     def finished_jobs(self) -> DataFrame:
         """``job_name`` and ``attempt`` of this date's jobs whose output nothing has set out to replace since."""
-        latest = first_rows(self._log(), ["job_name", "target"], [F.desc("start"), F.desc("finished")])
+        latest = first_rows(_run_log(self.lake), ["job_name", "target"], [F.desc("start"), F.desc("finished")])
         return latest.where(F.col("finished") & (F.col("run_date") == str(self.run_date))).select("job_name", "attempt")
 
     def outputs(self) -> dict[str, DataFrame]:
@@ -96,7 +112,7 @@ class WarehouseRun:
     def _attempt(self, steps: list[list[_Job]]) -> None:
         spark = self.lake.spark
         start = 1 + max(map(int, folders.labels(spark, self.lake.path("runs"), "start")), default=0)
-        earlier = self._log().where(F.col("run_date") == str(self.run_date)).agg(F.max("attempt")).first()[0]
+        earlier = _run_log(self.lake).where(F.col("run_date") == str(self.run_date)).agg(F.max("attempt")).first()[0]
         common = {"start": start, "run_date": str(self.run_date), "attempt": (earlier or 0) + 1}
 
         def log(name: str, jobs: Iterable[_Job], finished: bool) -> None:
@@ -109,15 +125,9 @@ class WarehouseRun:
             job.declare()
             log(job.name, [job], finished=True)
 
-        log("plan", (job for step in steps for job in step), finished=False)
+        log("plan", chain.from_iterable(steps), finished=False)
         for step in steps:
-            map_concurrently(spark, do, step)
-
-    def _log(self) -> DataFrame:
-        spark, location = self.lake.spark, self.lake.path("runs")
-        if not folders.exists(spark, location):
-            return no_rows(spark, _LOG_SCHEMA)
-        return spark.read.schema(_LOG_SCHEMA).json(location, recursiveFileLookup=True)
+            map_concurrently(do, step)
 
     def _validation(self, dataset: Dataset) -> _Job:
         outputs = self.lake.run_outputs(dataset.name, self.run_date)

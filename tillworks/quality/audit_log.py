@@ -79,7 +79,6 @@ def review_archive(lake: Lake, archive: DataFrame) -> DataFrame:
     entries = parse_entries(archive)
     unusable = entries.where(~F.col("usable")).select(*archive.columns)
     runs, _ = concurrently(
-        lake.spark,
         lambda: materialize(distinct_runs(entries)),
         lambda: replace_folder(unusable, lake.path("rejected", "audit_archive")),
     )

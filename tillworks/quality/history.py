@@ -90,7 +90,6 @@ def compare_validation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     new_date = source.newest_load(ORDERS)
     old_date = new_date - timedelta(weeks=4)
     concurrently(
-        spark,
         lambda: run_validation(lake, ORDERS, old_date, source.loaded(through=old_date), allow_empty=True),
         lambda: run_validation(lake, ORDERS, new_date, source, allow_empty=True),
     )

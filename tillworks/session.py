@@ -22,16 +22,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *actions: Callable) -> list:
-    """Run independent Spark actions side by side and return their results in order.
+def concurrently(*actions: Callable) -> list:
+    """Run independent Spark actions or file listings side by side and return their results in order.
 
-    All of them run to their end before the first error, if any, is raised.
+    They keep the caller's job group and tags. All run to their end before the first error is raised.
     """
+    spark = SparkSession.active()
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 
-def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+def map_concurrently(action: Callable, items: Iterable) -> list:
     """``concurrently`` for one action over a few items, such as the datasets."""
-    return concurrently(spark, *(partial(action, item) for item in items))
+    return concurrently(*(partial(action, item) for item in items))

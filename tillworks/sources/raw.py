@@ -5,13 +5,16 @@ Both give the same rows: ``line_id``, the CSV columns as text with empty text as
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from dataclasses import KW_ONLY, dataclass, field, replace
 from datetime import date
+from threading import RLock
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, parents_of
-from tillworks.functions.text import empty_to_null, named
+from tillworks.functions.sql import identifier
 from tillworks.operators.frames import no_rows, union_all
 from tillworks.operators.rules import Dataset
 from tillworks.session import map_concurrently
@@ -55,125 +58,134 @@ def require_columns(rows: DataFrame, required: Iterable[str]) -> DataFrame:
 
 def raw_schema(dataset: Dataset, numbered: bool, load_date: str = "date") -> str:
     """The declared columns of raw rows. ``numbered`` files start with a ``line_id`` of their own."""
-    columns = [f"`{column}` string" for column in dataset.columns]
+    columns = [f"{identifier(column)} string" for column in dataset.columns]
     return ", ".join([*(["line_id bigint"] if numbered else []), *columns, f"load_date {load_date}"])
 
 
+@dataclass
 class RawSource(ABC):
-    """Where the raw rows of the datasets are. Each is listed once, so one run sees one state of it."""
+    """Where the raw rows of the datasets are, maybe only those loaded ``after`` one day and ``through`` another.
 
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self._scans: dict[str, DataFrame] = {}
-        self._rows: dict[str, DataFrame] = {}
+    Each dataset is listed once, so all the jobs of a run see the same files.
+    """
+
+    spark: SparkSession
+    root: str
+    _: KW_ONLY
+    after: date = date.min
+    through: date = date.max
+    _scans: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _rows: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _locks: dict[str, RLock] = field(default_factory=dict, init=False, repr=False)
 
     @abstractmethod
     def location(self, dataset: Dataset) -> str:
         """The dataset's path, as audit records name it."""
 
+    @abstractmethod
+    def load_dates(self, *datasets: Dataset) -> list[date]:
+        """The days on which any of the datasets was loaded, ascending. The calendar bounds their number."""
+
+    @abstractmethod
+    def as_csv(self, root: str, datasets: Iterable[Dataset] = DATASETS) -> "CsvFolders":
+        """The datasets as CSV folders. Rows that are held in another form are written out under ``root``."""
+
     @abstractmethod
     def _open(self, dataset: Dataset) -> DataFrame:
         """List the dataset's files and return a scan of them."""
 
     def scan(self, dataset: Dataset) -> DataFrame:
         """The rows with the columns that the files have, unchecked and maybe without ``line_id``."""
-        if dataset.name not in self._scans:
-            require_path(self.spark, self.location(dataset))
-            self._scans[dataset.name] = self._open(dataset)
-        return self._scans[dataset.name]
+        with self._locks.setdefault(dataset.name, RLock()):
+            if dataset.name not in self._scans:
+                self._scans[dataset.name] = self._open(dataset)
+            return self._scans[dataset.name]
 
     def rows(self, dataset: Dataset) -> DataFrame:
-        """The rows, with all required columns and a ``line_id``: the files' own, or else their line order."""
-        if dataset.name not in self._rows:
-            scan = require_columns(self.scan(dataset), dataset.required)
-            if "line_id" in scan.columns:
-                self._rows[dataset.name] = scan.withColumn("line_id", F.col("line_id").cast("bigint"))
-            else:
-                self._rows[dataset.name] = number_lines(with_blocks(scan), self.spark)
-        return self._rows[dataset.name]
+        """The rows with all of the dataset's columns and a ``line_id``: the files' own, or else their line order."""
+        with self._locks.setdefault(dataset.name, RLock()):
+            if dataset.name not in self._rows:
+                self._rows[dataset.name] = self._completed(dataset)
+            return self._rows[dataset.name]
 
     def parents(self, dataset: Dataset) -> dict[str, DataFrame]:
         """All raw rows of each dataset that this one refers to, by name."""
-        return {parent.name: require_columns(self.scan(parent), [parent.id_column]) for parent in parents_of(dataset)}
-
-    def load_dates(self, *datasets: Dataset) -> list[date]:
-        """The days on which any of the datasets received rows, ascending. The calendar bounds their number."""
-        days = union_all(self.scan(dataset).select("load_date") for dataset in datasets).distinct()
-        return sorted(row.load_date for row in days.collect())
+        parents = parents_of(dataset)
+        scans = map_concurrently(self.scan, parents)
+        return {parent.name: require_columns(scan, [parent.id_column]) for parent, scan in zip(parents, scans)}
 
     def newest_load(self, *datasets: Dataset) -> date:
         """The last of ``load_dates``, or today if nothing has been loaded."""
         return max(self.load_dates(*datasets), default=date.today())
 
-    def loaded(self, after: date | None = None, through: date | None = None) -> "RawSource":
-        """This source, narrowed to the loads after one day and through another. Other folders aren't read."""
-        return _LoadRange(self, after, through)
+    def loaded(self, after: date | None = None, through: date | None = None) -> Self:
+        """This source, narrowed to the loads after one day and through another."""
+        return replace(self, after=max(self.after, after or date.min), through=min(self.through, through or date.max))
 
-    def as_csv(self, root: str, datasets: Iterable[Dataset] = DATASETS) -> "CsvFolders":
-        """The datasets as CSV folders. Rows that are held in another form are written out under ``root``."""
-        restored = CsvFolders(self.spark, root, multiline=True)
-        map_concurrently(self.spark, lambda each: write_load_folders(self.rows(each), restored.location(each)), datasets)
-        return restored
+    def relisted(self) -> Self:
+        """This source as it is now, with the files that have landed since it was listed."""
+        return replace(self)
 
+    def _completed(self, dataset: Dataset) -> DataFrame:
+        rows = require_columns(self.scan(dataset), dataset.required)
+        types = dict(rows.dtypes)
+        if "line_id" not in types:
+            rows = number_lines(with_blocks(rows), self.spark)
+        elif types["line_id"] != "bigint":
+            rows = rows.withColumn("line_id", F.expr("bigint(line_id)"))
+        absent = [column for column in dataset.optional if column.lower() not in map(str.lower, types)]
+        return rows.withColumns({column: F.expr("string(NULL)") for column in absent}) if absent else rows
 
+
+@dataclass
 class CsvFolders(RawSource):
     """``root/DATASET/load_date=DAY/*.csv``, with one header shared by all files of a dataset.
 
     ``multiline`` allows line breaks inside quoted fields, at the price of reading each file in one task.
     """
 
-    def __init__(self, spark: SparkSession, root: str, multiline: bool = False):
-        super().__init__(spark)
-        self.root = root.rstrip("/")
-        self.multiline = multiline
+    multiline: bool = False
 
     def location(self, dataset: Dataset) -> str:
-        return f"{self.root}/{dataset.name}"
+        return f"{self.root.rstrip('/')}/{dataset.name}"
+
+    def load_dates(self, *datasets: Dataset) -> list[date]:
+        days = {day for dataset in datasets for day in folders.load_dates(self.spark, self.location(dataset))}
+        return sorted(day for day in days if self.after < day <= self.through)
+
+    def as_csv(self, root: str, datasets: Iterable[Dataset] = DATASETS) -> "CsvFolders":
+        return self
 
     def _open(self, dataset: Dataset) -> DataFrame:
         location = self.location(dataset)
-        loads = [f"{location}/load_date={day}" for day in folders.load_dates(self.spark, location)]
+        require_path(self.spark, location)
+        loads = [f"{location}/load_date={day}" for day in self.load_dates(dataset)]
         if not loads:
             return no_rows(self.spark, raw_schema(dataset, numbered=True))
         return self.spark.read.options(**CSV_READING, basePath=location, multiLine=self.multiline).csv(loads)
 
-    def load_dates(self, *datasets: Dataset) -> list[date]:
-        return sorted({day for each in datasets for day in folders.load_dates(self.spark, self.location(each))})
-
-    def as_csv(self, root: str, datasets: Iterable[Dataset] = DATASETS) -> "CsvFolders":
-        return self
-
 
 class ParquetExtract(RawSource):
-    """``folder/raw_DATASET.parquet``: all loads of a dataset in one table."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark)
-        self.folder = folder
+    """``root/raw_DATASET.parquet``: all loads of a dataset in one table."""
 
     def location(self, dataset: Dataset) -> str:
-        return table_location(self.folder, f"raw_{dataset.name}")
-
-    def _open(self, dataset: Dataset) -> DataFrame:
-        table = self.spark.read.parquet(self.location(dataset))
-        return table.withColumns({name: empty_to_null(named(name)) for name, kind in table.dtypes if kind == "string"})
+        return table_location(self.root, f"raw_{dataset.name}")
 
+    def load_dates(self, *datasets: Dataset) -> list[date]:
+        days = union_all(scan.select("load_date") for scan in map_concurrently(self.scan, datasets)).distinct()
+        return sorted(row.load_date for row in days.collect())
 
-class _LoadRange(RawSource):
-    def __init__(self, whole: RawSource, after: date | None, through: date | None):
-        super().__init__(whole.spark)
-        self._whole, self._after, self._through = whole, after, through
-
-    def location(self, dataset: Dataset) -> str:
-        return self._whole.location(dataset)
+    def as_csv(self, root: str, datasets: Iterable[Dataset] = DATASETS) -> CsvFolders:
+        restored = CsvFolders(self.spark, root, multiline=True)
+        map_concurrently(lambda each: write_load_folders(self.rows(each), restored.location(each)), datasets)
+        return restored
 
     def _open(self, dataset: Dataset) -> DataFrame:
-        rows = self._whole.scan(dataset)
-        if self._after:
-            rows = rows.where(F.col("load_date") > self._after.isoformat())
-        if self._through:
-            rows = rows.where(F.col("load_date") <= self._through.isoformat())
-        return rows
+        table = read_table(self.spark, self.root, f"raw_{dataset.name}")
+        if (self.after, self.through) != (date.min, date.max):
+            table = table.where(f"load_date > DATE '{self.after}' AND load_date <= DATE '{self.through}'")
+        is_text = {identifier(name): kind == "string" for name, kind in table.dtypes}
+        return table.selectExpr(*(f"nullif({name}, '') AS {name}" if text else name for name, text in is_text.items()))
 
 
 def open_source(spark: SparkSession, data_dir: str) -> RawSource:

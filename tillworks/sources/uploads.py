@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.datasets import BY_NAME, DATASETS
 from tillworks.functions.csv_text import field_named, split_fields, split_lines
-from tillworks.functions.parsing import parse_date
+from tillworks.functions.parsing import parsed
 from tillworks.functions.text import is_filled
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset
@@ -31,7 +31,8 @@ def data_files(files: DataFrame) -> DataFrame:
     Hidden and temporary files, backups, unknown datasets and impossible days are left out.
     """
     dataset, day = (F.regexp_extract("file_path", _DATA_FILE, group) for group in (1, 2))
-    return files.withColumns({"dataset": dataset, "load_date": parse_date(day)}).where(F.col("load_date").isNotNull())
+    named = files.withColumns({"dataset": dataset, "load_date": day})
+    return named.withColumn("load_date", parsed("load_date", "date")).where(F.isnotnull("load_date"))
 
 
 def _names_by_dataset(names: dict[str, tuple[str, ...]]) -> Column:

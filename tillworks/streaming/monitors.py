@@ -86,10 +86,10 @@ class MissingItemsMonitor:
         return self._alerts.read_all()
 
     def _judge(self, label: str, arrivals: dict[Dataset, DataFrame]) -> None:
-        spark, has_id = self._area.spark, is_filled("order_id")
+        has_id = is_filled("order_id")
         firsts = arrivals[ORDERS].where(has_id).groupBy("order_id").agg(F.min("load_date").alias("first_load_date"))
         new_orders, reached = concurrently(
-            spark, lambda: self._orders.admit(label, firsts), lambda: self._advance(label, arrivals)
+            lambda: self._orders.admit(label, firsts), lambda: self._advance(label, arrivals)
         )
         new_lines = arrivals[ORDER_ITEMS].where(has_id).select("order_id", "load_date")
         lines = new_lines.unionByName(self._recent_lines.read_last(before=label)).distinct()
@@ -101,7 +101,6 @@ class MissingItemsMonitor:
         overdue = deadline < min(reached.values()).isoformat()
         still_useful = F.date_add("load_date", self._patience) >= reached[ORDERS].isoformat()
         concurrently(
-            spark,
             lambda: self._alerts.write(label, unmatched.where(overdue).withColumn("deadline", deadline)),
             lambda: self._undecided.write(label, unmatched.where(~overdue)),
             lambda: self._recent_lines.write(label, lines.where(still_useful)),

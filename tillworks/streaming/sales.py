@@ -24,7 +24,7 @@ _TOTALS_SCHEMA = "order_year int, order_month int, category string, line_count b
 
 def _fixed_parents(source: RawSource, datasets: Sequence[Dataset]) -> dict[Dataset, DataFrame]:
     """Parents that aren't streamed are validated once, not for every batch."""
-    stored = map_concurrently(source.spark, lambda each: materialize(judged_firsts(source.rows(each), each)), datasets)
+    stored = map_concurrently(lambda each: materialize(judged_firsts(source.rows(each), each)), datasets)
     return dict(zip(datasets, stored))
 
 
