@@ -23,15 +23,11 @@ _DAY_REWRITES = (
 _UNPADDED_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
-def parsed_sql(column: str, kind: str) -> str:
-    """The SQL that reads a text column as one of ``TYPES``."""
+def parsed(column: str, kind: str) -> Column:
+    """A text column read as one of ``TYPES``."""
     text, form = identifier(column), _FORMS[kind]
     value = f"try_cast({text} AS {kind})"
-    return f"CASE WHEN {text} RLIKE {literal(form)} THEN {value} END" if form else value
-
-
-def parsed(column: str, kind: str) -> Column:
-    return F.expr(parsed_sql(column, kind))
+    return F.expr(f"CASE WHEN {text} RLIKE {literal(form)} THEN {value} END" if form else value)
 
 
 def parse_date_leniently(text: Column) -> Column:

@@ -15,8 +15,3 @@ def literal(value: str | float) -> str:
     if isinstance(value, str):
         return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
     return f"double('{value}')" if isinstance(value, float) else str(int(value))
-
-
-def filled(value: str) -> str:
-    """The condition that a value is neither empty nor only spaces. Null for null."""
-    return f"trim({value}) != ''"

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillworks.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from tillworks.lake import Lake
 from tillworks.operators.rules import Dataset
-from tillworks.operators.validation import field_fault, first_arrivals, typed
+from tillworks.operators.validation import REASON, check_fields, first_arrivals
 from tillworks.plans.retail import FACT_COLUMNS, FACT_SCHEMA, join_sales
 from tillworks.plans.star import STAGING_COLUMNS
 from tillworks.scratch import materialize
@@ -29,8 +29,8 @@ def _first_row_schema(dataset: Dataset) -> str:
 
 def judged_firsts(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The first row of each id with its staging columns, and ``sound``: whether it passes the field rules."""
-    firsts = first_arrivals(rows, dataset).withColumn("sound", field_fault(dataset).isNull())
-    return typed(firsts, dataset).to(StructType.fromDDL(_first_row_schema(dataset)))
+    judged = check_fields(rows, dataset).withColumn("sound", F.isnull(REASON))
+    return first_arrivals(judged, dataset).to(StructType.fromDDL(_first_row_schema(dataset)))
 
 
 def first_row_ledger(lake: Lake, dataset: Dataset) -> KeyLedger:

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS
 from tillworks.functions.numbers import is_finite
-from tillworks.functions.sql import identifier
 from tillworks.functions.text import is_filled
 from tillworks.operators.frames import no_rows, stack
 from tillworks.operators.ranking import top_rows
-from tillworks.operators.rules import Dataset, NotBlank, declared_rule
+from tillworks.operators.rules import Dataset, Field, NotBlank, declared_rule
 from tillworks.plans.retail import staged
 from tillworks.scratch import materialize
 from tillworks.session import map_concurrently
@@ -119,16 +118,17 @@ def suggest_rules(rows: DataFrame, dataset: Dataset, newest: date) -> DataFrame:
         return no_rows(rows.sparkSession, _SCHEMA)
 
     def trial(declaration: dict) -> Column:
-        value = identifier(declaration["column"])
-        broken = F.expr(declared_rule(declaration).broken(value, value))
+        rule = declared_rule(declaration)
+        field = Field.of(rule.column, dict(rows.dtypes)[rule.column])
+        broken = F.expr(rule.broken(field))
         return F.struct(
-            F.lit(declaration["column"]).alias("column_name"),
+            F.lit(rule.column).alias("column_name"),
             F.lit(declaration["rule"]).alias("rule"),
             F.lit(json.dumps(declaration, ensure_ascii=False)).alias("declaration"),
             (1 - F.count_if(broken & is_past) / total).alias("past_support"),
             F.count_if(broken).alias("flagged_rows"),
             F.count_if(broken & ~is_past).alias("flagged_newest"),
-            F.min(F.when(broken, F.col(value).cast("string"))).alias("example"),
+            F.min(F.when(broken, F.col(field.raw).cast("string"))).alias("example"),
         )
 
     return rows.agg(F.array(*map(trial, declarations)).alias("trials")).select(F.inline("trials"))

@@ -1,20 +1,38 @@
 """Declarations: the kinds of rules, and a dataset as its columns plus an ordered list of rules."""
 
+import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import KW_ONLY, dataclass, replace
 
-from tillworks.functions.parsing import TYPES, parsed_sql
-from tillworks.functions.sql import filled, identifier, literal
+from tillworks.functions.parsing import TYPES
+from tillworks.functions.sql import identifier, literal
 
 # Rows arrive by folder, then by their place in upload order.
 ARRIVAL = ("load_date", "line_id")
 
 
+@dataclass(frozen=True)
+class Field:
+    """One field in SQL: as read, as parsed, and the condition that it isn't blank."""
+
+    raw: str
+    value: str
+    filled: str
+
+    @classmethod
+    def of(cls, column: str, kind: str = "string", parsed_into: str | None = None) -> "Field":
+        """The field in a column of type ``kind``, whose parsed value may be in another column."""
+        raw = identifier(column)
+        filled = f"trim({raw}) != ''" if kind == "string" else f"{raw} IS NOT NULL"
+        return cls(raw, identifier(parsed_into or column), filled)
+
+
 @dataclass(frozen=True)
 class Rule:
     """A condition on rows. ``message`` replaces the standard reason text."""
 
-    message: str | None = field(default=None, kw_only=True)
+    _: KW_ONLY
+    message: str | None = None
 
     @property
     def reason(self) -> str:
@@ -30,8 +48,8 @@ class FieldRule(Rule):
 
     column: str
 
-    def broken(self, raw: str, value: str) -> str:
-        """The SQL condition under which the rule is broken, given the SQL of the field as read and as parsed."""
+    def broken(self, field: Field) -> str:
+        """The SQL condition under which the field breaks the rule. Null counts as kept."""
         raise NotImplementedError
 
 
@@ -40,8 +58,8 @@ class NotBlank(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} is null or blank"
 
-    def broken(self, raw: str, value: str) -> str:
-        return f"({filled(raw)}) IS NOT TRUE"
+    def broken(self, field: Field) -> str:
+        return f"({field.filled}) IS NOT TRUE"
 
 
 @dataclass(frozen=True)
@@ -59,8 +77,8 @@ class Parses(FieldRule):
             return f"{self.column} format invalid, expected yyyy-MM-dd"
         return f"invalid {self.column} data type"
 
-    def broken(self, raw: str, value: str) -> str:
-        return f"{value} IS NULL AND {filled(raw)}"
+    def broken(self, field: Field) -> str:
+        return f"{field.value} IS NULL AND {field.filled}"
 
 
 @dataclass(frozen=True)
@@ -70,8 +88,8 @@ class Positive(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} must be greater than 0"
 
-    def broken(self, raw: str, value: str) -> str:
-        return f"{value} <= 0"
+    def broken(self, field: Field) -> str:
+        return f"{field.value} <= 0"
 
 
 @dataclass(frozen=True)
@@ -79,8 +97,8 @@ class Finite(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} must be finite"
 
-    def broken(self, raw: str, value: str) -> str:
-        return f"abs({value}) >= double('infinity')"
+    def broken(self, field: Field) -> str:
+        return f"abs({field.value}) >= double('infinity')"
 
 
 @dataclass(frozen=True)
@@ -93,8 +111,8 @@ class Between(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} must be between {self.low} and {self.high}"
 
-    def broken(self, raw: str, value: str) -> str:
-        return f"{value} NOT BETWEEN {literal(self.low)} AND {literal(self.high)}"
+    def broken(self, field: Field) -> str:
+        return f"{field.value} NOT BETWEEN {literal(self.low)} AND {literal(self.high)}"
 
 
 @dataclass(frozen=True)
@@ -106,8 +124,8 @@ class Recent(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} must be within {self.days} days before load_date"
 
-    def broken(self, raw: str, value: str) -> str:
-        return f"datediff(load_date, {value}) NOT BETWEEN 0 AND {literal(self.days)}"
+    def broken(self, field: Field) -> str:
+        return f"datediff(load_date, {field.value}) NOT BETWEEN 0 AND {literal(self.days)}"
 
 
 @dataclass(frozen=True)
@@ -119,9 +137,9 @@ class Matches(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} has an unexpected form"
 
-    def broken(self, raw: str, value: str) -> str:
+    def broken(self, field: Field) -> str:
         whole = literal(rf"\A(?:{self.pattern})\z")
-        return f"{filled(raw)} AND {raw} NOT RLIKE {whole}"
+        return f"{field.filled} AND {field.raw} NOT RLIKE {whole}"
 
 
 @dataclass(frozen=True)
@@ -133,8 +151,8 @@ class OneOf(FieldRule):
     def standard_reason(self) -> str:
         return f"{self.column} is not an allowed value"
 
-    def broken(self, raw: str, value: str) -> str:
-        return f"{filled(raw)} AND {raw} NOT IN ({', '.join(map(literal, self.values))})"
+    def broken(self, field: Field) -> str:
+        return f"{field.filled} AND {field.raw} NOT IN ({', '.join(map(literal, self.values))})"
 
 
 @dataclass(frozen=True)
@@ -197,6 +215,8 @@ class Dataset:
     arrival: tuple[str, ...] = ARRIVAL
 
     def __post_init__(self):
+        if not re.fullmatch(r"\w[\w-]*", self.name):
+            raise ValueError(f"A dataset's name becomes a folder name, so it can't be {self.name!r}")
         if sum(isinstance(rule, Unique) for rule in self.rules) > 1:
             raise ValueError(f"{self.name} declares more than one key")
 
@@ -233,15 +253,6 @@ class Dataset:
         """The staged type of each column that is parsed."""
         return {rule.column: rule.type for rule in self.rules if isinstance(rule, Parses)}
 
-    def value(self, column: str) -> str:
-        """The SQL for a column as it would be staged: parsed if it has a type, else as read."""
-        kind = self.types.get(column)
-        return parsed_sql(column, kind) if kind else identifier(column)
-
-    def condition(self, rule: FieldRule) -> str:
-        """The SQL condition under which a raw row of this dataset breaks the rule."""
-        return rule.broken(identifier(rule.column), self.value(rule.column))
-
     def with_rules(self, *rules: Rule) -> "Dataset":
         """This dataset with further rules after its own."""
         return replace(self, rules=self.rules + rules)

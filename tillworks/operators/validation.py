@@ -1,7 +1,8 @@
 """Applies a dataset's rules to its rows.
 
-All rules end up in one CASE expression. The duplicate and foreign-key rules each need one join
-first, against a side reduced to a row per key, so a key that floods the data never gathers in a task.
+Field rules are settled right after the scan, so a column that only they need is never shuffled. The
+duplicate and foreign-key rules each need one join, against a side reduced to a row per key, so a key
+that floods the data never gathers in a task.
 """
 
 from collections.abc import Iterable, Mapping
@@ -9,15 +10,16 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.sql import filled, identifier, literal
+from tillworks.functions.parsing import parsed
+from tillworks.functions.sql import identifier, literal
 from tillworks.operators.joins import lookup, mark_present
 from tillworks.operators.ranking import first_rows
-from tillworks.operators.rules import ARRIVAL, Dataset, References, Rule, Unique
+from tillworks.operators.rules import ARRIVAL, Dataset, Field, FieldRule, References, Unique
 
 REASON = "error_reason"
 
-# A rule, and the SQL condition under which a row breaks it.
-_Verdict = tuple[Rule, str]
+# Rule numbers, from 1, each with the SQL condition under which a row breaks that rule.
+_Conditions = dict[int, str]
 
 
 def check(
@@ -28,56 +30,93 @@ def check(
     ``parents`` holds the rows of each referenced dataset by name. ``seen`` holds keys that arrived
     before all of ``rows``. The dataset's arrival columns must tell the rows of a key apart.
     """
-    probed, verdicts = _probe(rows, dataset, parents or {}, seen)
-    return probed.withColumn(REASON, F.expr(_first_reason(verdicts))).drop(*probed.columns[len(rows.columns) :])
+    with_values, own = _field_conditions(rows, dataset)
+    judged = with_values.selectExpr(*_names(rows), f"{_first_broken(own)} AS _field_rule")
+    probed, relational = _relational_conditions(judged, dataset, parents or {}, seen)
+    reason = _reason(dataset, f"least(_field_rule, {_first_broken(relational)})")
+    return probed.selectExpr(*_names(rows), f"{reason} AS {REASON}")
 
 
 def broken_rules(rows: DataFrame, dataset: Dataset, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The rows unchanged, plus ``broken``: the numbers, from 1 and ascending, of all rules each breaks."""
-    probed, verdicts = _probe(rows, dataset, parents or {}, None)
-    numbers = ", ".join(f"if({broken}, {number}, NULL)" for number, (_, broken) in enumerate(verdicts, start=1))
-    listed = probed.withColumn("broken", F.expr(f"array_compact(array({numbers}))"))
-    return listed.drop(*probed.columns[len(rows.columns) :])
+    with_values, own = _field_conditions(rows, dataset)
+    judged = with_values.selectExpr(*_names(rows), f"{_all_broken(own)} AS _field_rules")
+    probed, relational = _relational_conditions(judged, dataset, parents or {}, None)
+    return probed.selectExpr(*_names(rows), f"sort_array(_field_rules || {_all_broken(relational)}) AS broken")
 
 
-def field_fault(dataset: Dataset) -> Column:
-    """The reason of the first field rule that a row breaks, or null."""
-    return F.expr(_first_reason((rule, dataset.condition(rule)) for rule in dataset.field_rules))
+def check_fields(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows typed, plus ``error_reason``: the first field rule each breaks, or null. No shuffle."""
+    with_values, conditions = _field_conditions(rows, dataset)
+    values = (f"{field.value} AS {field.raw}" for field in _fields(rows, dataset).values())
+    return with_values.selectExpr(*values, f"{_reason(dataset, _first_broken(conditions))} AS {REASON}")
 
 
 def first_arrivals(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The first row of every key that isn't blank, valid or not. One shuffle."""
-    key = list(map(identifier, dataset.unique.columns))
-    return first_rows(rows.where(_has_key(dataset.unique)), key, list(map(F.expr, _arrival_order(dataset))))
+    key, order = dataset.unique.columns, [F.expr(part) for part in _arrival_order(dataset)]
+    return first_rows(_with_filled(rows, key), [identifier(column) for column in key], order)
 
 
 def typed(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Replace raw text by parsed values."""
-    return rows.withColumns({column: F.expr(dataset.value(column)) for column in dataset.types})
+    return rows.withColumns(_parsed_columns(dataset))
 
 
-def well_formed(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """The rows that pass the field rules, typed."""
-    return typed(rows.where(F.isnull(field_fault(dataset))), dataset)
+def passed_rows(checked: DataFrame) -> DataFrame:
+    """The rows that break no rule, as they are."""
+    return checked.where(F.isnull(REASON)).drop(REASON)
 
 
 def staged_rows(checked: DataFrame, dataset: Dataset) -> DataFrame:
-    """The rows that break no rule, typed."""
-    return typed(checked.where(F.isnull(REASON)).drop(REASON), dataset)
+    """The raw rows that break no rule, typed."""
+    return typed(passed_rows(checked), dataset)
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
-    """The rows that break a rule, with their raw values and the reason."""
+    """The rows that break a rule, with the reason."""
     return checked.where(F.isnotnull(REASON))
 
 
-def _first_reason(verdicts: Iterable[_Verdict]) -> str:
-    branches = " ".join(f"WHEN {broken} THEN {literal(rule.reason)}" for rule, broken in verdicts)
-    return f"CASE {branches} END" if branches else "string(NULL)"
+def well_formed(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """The raw rows that pass the field rules, typed."""
+    return passed_rows(check_fields(rows, dataset))
+
+
+def _names(rows: DataFrame) -> list[str]:
+    return [identifier(column) for column in rows.columns if column != REASON]
+
+
+def _parsed_columns(dataset: Dataset, prefix: str = "") -> dict[str, Column]:
+    return {prefix + column: parsed(column, kind) for column, kind in dataset.types.items()}
+
+
+def _fields(rows: DataFrame, dataset: Dataset) -> dict[str, Field]:
+    return {
+        column: Field.of(column, kind, f"_parsed_{column}" if column in dataset.types else None)
+        for column, kind in rows.dtypes
+        if column != REASON
+    }
+
 
+def _with_filled(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    types = dict(rows.dtypes)
+    return rows.where(" AND ".join(Field.of(column, types[column]).filled for column in columns))
 
-def _has_key(rule: Unique) -> str:
-    return " AND ".join(filled(identifier(column)) for column in rule.columns)
+
+def _first_broken(conditions: _Conditions) -> str:
+    branches = " ".join(f"WHEN {broken} THEN {number}" for number, broken in conditions.items())
+    return f"CASE {branches} END" if branches else "int(NULL)"
+
+
+def _all_broken(conditions: _Conditions) -> str:
+    parts = (f"if({broken}, array({number}), array())" for number, broken in conditions.items())
+    return " || ".join(["CAST(array() AS array<int>)", *parts])
+
+
+def _reason(dataset: Dataset, number: str) -> str:
+    reasons = ", ".join(literal(rule.reason) for rule in dataset.rules)
+    return f"element_at(array({reasons}), {number})" if reasons else "string(NULL)"
 
 
 def _arrival_order(dataset: Dataset) -> list[str]:
@@ -90,38 +129,42 @@ def _arrival_order(dataset: Dataset) -> list[str]:
     return order
 
 
-def _probe(
+def _field_conditions(rows: DataFrame, dataset: Dataset) -> tuple[DataFrame, _Conditions]:
+    """Parse each typed column once, beside its text, and state the field rules as conditions."""
+    fields, numbered = _fields(rows, dataset), enumerate(dataset.rules, start=1)
+    conditions = {number: rule.broken(fields[rule.column]) for number, rule in numbered if isinstance(rule, FieldRule)}
+    return rows.withColumns(_parsed_columns(dataset, "_parsed_")), conditions
+
+
+def _relational_conditions(
     rows: DataFrame, dataset: Dataset, parents: Mapping[str, DataFrame], seen: DataFrame | None
-) -> tuple[DataFrame, list[_Verdict]]:
-    """Join in what the rules need to know about other rows, and state each rule as a condition."""
-    probed, verdicts = rows, []
-    for position, rule in enumerate(dataset.rules):
-        helper = f"_rule_{position}"
+) -> tuple[DataFrame, _Conditions]:
+    """Join in what the duplicate and foreign-key rules need to know about other rows, and state them as conditions."""
+    probed, conditions, types = rows, {}, dict(rows.dtypes)
+    for number, rule in enumerate(dataset.rules, start=1):
         if isinstance(rule, Unique):
             arrival = f"struct({', '.join(_arrival_order(dataset))})"
-            probed = lookup(probed, _repeated_keys(rows, rule, arrival, helper), rule.columns)
-            broken = f"{arrival} > {helper}"
+            probed = lookup(probed, _repeated_keys(rows, rule, arrival), rule.columns)
+            conditions[number] = f"{arrival} > _first_arrival"
             if seen is not None:
-                keys = seen.where(_has_key(rule)).select(*map(identifier, rule.columns))
+                keys = _with_filled(seen, rule.columns).select(*map(identifier, rule.columns))
                 probed = mark_present(probed, keys, "_seen")
-                broken += " OR _seen"
+                conditions[number] += " OR _seen"
         elif isinstance(rule, References):
-            ours, theirs = identifier(rule.column), identifier(rule.parent_column or rule.column)
-            keys = parents[rule.parent].selectExpr(f"try_cast({theirs} AS {dict(rows.dtypes)[rule.column]}) AS {ours}")
-            probed = mark_present(probed, keys, helper)
-            broken = f"{helper} IS NULL AND {filled(ours)}"
-        else:
-            broken = dataset.condition(rule)
-        verdicts.append((rule, broken))
-    return probed, verdicts
-
-
-def _repeated_keys(rows: DataFrame, rule: Unique, arrival: str, first: str) -> DataFrame:
-    """The first arrival of each key that occurs more than once. Usually few, and then broadcast."""
+            kind, theirs = types[rule.column], identifier(rule.parent_column or rule.column)
+            ours = Field.of(rule.column, kind)
+            keys = parents[rule.parent].selectExpr(f"try_cast({theirs} AS {kind}) AS {ours.raw}")
+            probed = mark_present(probed, keys, f"_has_parent_{number}")
+            conditions[number] = f"_has_parent_{number} IS NULL AND {ours.filled}"
+    return probed, conditions
+
+
+def _repeated_keys(rows: DataFrame, rule: Unique, arrival: str) -> DataFrame:
+    """The ``_first_arrival`` of each key that occurs more than once."""
     return (
-        rows.where(_has_key(rule))
+        _with_filled(rows, rule.columns)
         .groupBy(*map(identifier, rule.columns))
-        .agg(F.expr(f"min({arrival}) AS {first}"), F.expr("count(*) AS _copies"))
+        .agg(F.expr(f"min({arrival}) AS _first_arrival"), F.expr("count(*) AS _copies"))
         .where("_copies > 1")
         .drop("_copies")
     )

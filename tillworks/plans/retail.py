@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset
-from tillworks.operators.validation import check, first_arrivals, well_formed
+from tillworks.operators.validation import check, check_fields, first_arrivals, passed_rows
 from tillworks.session import map_concurrently
 from tillworks.sources.raw import RawSource, open_source
 
@@ -55,7 +55,7 @@ def checked(source: RawSource, dataset: Dataset) -> DataFrame:
 
 def sound_firsts(source: RawSource, dataset: Dataset) -> DataFrame:
     """Typed rows that pass every rule except, perhaps, a foreign key."""
-    return well_formed(first_arrivals(source.rows(dataset), dataset), dataset)
+    return passed_rows(first_arrivals(check_fields(source.rows(dataset), dataset), dataset))
 
 
 def staged(source: RawSource, dataset: Dataset) -> DataFrame:

@@ -7,7 +7,7 @@ from tillworks.datasets import per_dataset
 from tillworks.functions.text import is_filled
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import ARRIVAL, Dataset
-from tillworks.operators.validation import field_fault
+from tillworks.operators.validation import REASON, check_fields
 from tillworks.sources.raw import open_source
 
 
@@ -40,9 +40,9 @@ def key_conflicts(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 def blocked_corrections(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Ids whose first row breaks a field rule while a later row breaks none."""
-    fault = field_fault(dataset)
+    fault = F.col(REASON)
     ids = _by_repeated_id(
-        rows,
+        check_fields(rows, dataset),
         dataset,
         F.min(F.struct(*ARRIVAL, fault.alias("fault"))).alias("first"),
         F.min(F.when(fault.isNull(), F.struct(*ARRIVAL))).alias("clean"),

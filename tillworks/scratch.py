@@ -5,6 +5,9 @@ Everything here is on storage that all executors reach, so losing one loses no d
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from tillworks.sources import folders
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -26,14 +30,29 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used, inside a folder that lasts as long as this application."""
+def _application_folder(spark: SparkSession) -> str:
     with _lock:
         root = _shared_root(spark)
         owner = (spark.sparkContext.applicationId, root)
         if owner not in _application_folders:
-            _application_folders[owner] = folders.make_temporary(spark, root, "tillworks")
-    return f"{_application_folders[owner]}/{purpose}-{uuid4().hex[:12]}"
+            _application_folders[owner] = folders.make_until_exit(spark, root, "tillworks")
+        return _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing has used. It lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block uses when it ends, so that a job can run for months."""
+    with folders.temporary(spark, _application_folder(spark), "scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

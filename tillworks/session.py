@@ -2,16 +2,24 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Results don't depend on these settings; speed does.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins pick their strategy from measured sizes, and split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join needs no sort if every partition of its smaller side is measured to be below this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Checked rows are cached before they are written. This lets their small partitions merge into fewer files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One batch of a stream compiles more than the default of 100 classes, so none would last until the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -22,14 +30,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A second session that differs from this one in the given settings. The caller's stays as it is."""
+    other = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - other.conf.getAll.items())
+    for key, value in {**changed_since_start, **settings}.items():
+        if spark.conf.isModifiable(key):
+            other.conf.set(key, value)
+    return other
+
+
 def concurrently(*actions: Callable) -> list:
     """Run independent Spark actions or file listings side by side and return their results in order.
 
-    They keep the caller's job group and tags. All run to their end before the first error is raised.
+    They keep the caller's job group, tags and context. All run to their end before the first error is raised.
     """
     spark = SparkSession.active()
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

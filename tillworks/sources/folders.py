@@ -1,7 +1,8 @@
 """Folder-level questions, answered through the same Hadoop file systems that Spark reads with."""
 
 import re
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import date
 from uuid import uuid4
 
@@ -66,10 +67,26 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new folder inside ``parent``. That folder alone is removed when the application ends."""
+def _make_new(spark: SparkSession, parent: str, prefix: str) -> str:
     folder = f"{parent}/{prefix}-{uuid4().hex}"
+    make_folder(spark, folder)
+    return folder
+
+
+def make_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new folder inside ``parent``. That folder alone is removed when the application ends."""
+    folder = _make_new(spark, parent, prefix)
     system, path = _resolve(spark, folder)
-    system.mkdirs(path)
     system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def temporary(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``. That folder alone is removed when the block ends."""
+    folder = _make_new(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        system, path = _resolve(spark, folder)
+        system.delete(path, True)

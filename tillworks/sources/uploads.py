@@ -16,6 +16,8 @@ from tillworks.functions.parsing import parsed
 from tillworks.functions.text import is_filled
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset
+from tillworks.scratch import materialize
+from tillworks.session import with_settings
 from tillworks.sources import folders
 from tillworks.sources.positions import BLOCK, FILE, PLACE, block_sizes, pin_places, with_blocks
 from tillworks.sources.raw import read_table
@@ -25,6 +27,14 @@ _FILE_COLUMNS = ("file_path", "dataset", "load_date", "header_line", "header")
 TEXT_READING = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str | int]:
+    """Settings for scanning very many tiny files. By default a task would read 32 of them, and list only one."""
+    return {
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+
+
 def data_files(files: DataFrame) -> DataFrame:
     """Keep paths like ``raw/DATASET/load_date=DAY/NAME.csv``, and add their ``dataset`` and ``load_date``.
 
@@ -95,7 +105,7 @@ class Uploads:
                 "_shift": F.sum("_rows").over(so_far) - F.col("_rows") - F.col("_start"),
             }
         )
-        blocks = data_files(blocks).withColumn("header", split_fields(F.col("header_line")))
+        blocks = materialize(data_files(blocks).withColumn("header", split_fields(F.col("header_line"))))
         files = blocks.groupBy(*_FILE_COLUMNS).agg((F.sum("_rows") - 1).alias("records"))
         record_no = (F.col(PLACE) + F.col("_shift")).alias("record_no")
         numbered = lookup(pinned, blocks, [FILE, BLOCK], "inner").select(*_FILE_COLUMNS, record_no, "line")
@@ -105,7 +115,8 @@ class Uploads:
     def from_folders(cls, spark: SparkSession, raw: str, datasets: Iterable[Dataset] = DATASETS) -> "Uploads":
         """From the load folders of a raw area."""
         loads = [f"{raw}/{folder}" for folder in load_folders(spark, raw, datasets)]
-        return cls.from_lines(spark, with_blocks(spark.read.options(**TEXT_READING).text(loads)))
+        reader = with_settings(spark, small_file_settings(spark)).read.options(**TEXT_READING)
+        return cls.from_lines(spark, with_blocks(reader.text(loads)))
 
     def rows(self, dataset: Dataset) -> DataFrame:
         """One dataset's records with its columns bound by name, and the others in the map ``extra_columns``."""

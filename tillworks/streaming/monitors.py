@@ -11,7 +11,7 @@ from tillworks.functions.text import is_filled
 from tillworks.lake import Lake
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset
-from tillworks.operators.validation import field_fault
+from tillworks.operators.validation import REASON, check_fields
 from tillworks.scratch import materialize
 from tillworks.session import concurrently
 from tillworks.sources.batches import BatchFolders, KeyedTable
@@ -39,16 +39,16 @@ class StoreFaultMonitor:
         self._windows = KeyedTable(lake.spark, self._area.path("windows"), _WINDOWS_SCHEMA, key, shard)
 
     def run(self, feed: Feed) -> None:
-        rows = feed.rows(ORDERS).select(
+        rows = check_fields(feed.rows(ORDERS), ORDERS).select(
             utc_midnight("load_date").alias("loaded_at"),
             F.when(is_filled("store_id"), F.col("store_id")).alias("store_id"),
-            field_fault(ORDERS).alias("fault"),
+            REASON,
         )
         if self._lateness:
             rows = rows.withWatermark("loaded_at", self._lateness)
         # Windows are counted from 1970-01-01, a Thursday, and four days later is a Monday.
         counts = rows.groupBy(F.window("loaded_at", "28 days", "7 days", "4 days"), "store_id").agg(
-            F.count("*").alias("total_rows"), F.count("fault").alias("faulty_rows")
+            F.count("*").alias("total_rows"), F.count(REASON).alias("faulty_rows")
         )
         windows = counts.withColumns(
             {
