@@ -115,8 +115,9 @@ def _all_broken(conditions: _Conditions) -> str:
 
 
 def _reason(dataset: Dataset, number: str) -> str:
+    """Null for a null number. ``element_at`` won't do: Spark takes it for never null here, and drops the filters."""
     reasons = ", ".join(literal(rule.reason) for rule in dataset.rules)
-    return f"element_at(array({reasons}), {number})" if reasons else "string(NULL)"
+    return f"get(array({reasons}), {number} - 1)" if reasons else "string(NULL)"
 
 
 def _arrival_order(dataset: Dataset) -> list[str]:
