@@ -48,13 +48,14 @@ def restatements(dated_sales: DataFrame, grace_days: int = 7) -> DataFrame:
 
 def split_by_status(fact: DataFrame, current_orders: DataFrame) -> DataFrame:
     """Monthly sales in one column per current order status, whatever its case or padding, and one for the rest."""
-    status = fold_upper("status")
-    statuses = current_orders.select("order_id", F.when(status.isin(*STATUSES), status).otherwise("OTHER").alias("status"))
+    status = F.when(fold_upper("status").isin(*STATUSES), fold_upper("status")).otherwise("OTHER")
+    statuses = current_orders.select("order_id", status.alias("status"))
+    orders = total_sales(fact, "order_id", "order_year", "order_month").join(statuses, "order_id", "left")
     columns = [
-        sum_where(F.col("status") == name, F.col("sales_amount")).alias(f"{name.lower()}_sales")
+        sum_where(F.col("status") == name, F.col("total_sales")).alias(f"{name.lower()}_sales")
         for name in (*STATUSES, "OTHER")
     ]
-    return lookup(fact, statuses, "order_id").groupBy("order_year", "order_month").agg(*columns)
+    return orders.groupBy("order_year", "order_month").agg(*columns)
 
 
 def store_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:

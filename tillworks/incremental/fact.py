@@ -61,7 +61,7 @@ class GrowingFact:
 
         admitted = dict(zip(self._ledgers, map_concurrently(admit, self._ledgers)))
         lines = admitted[ORDER_ITEMS].where("sound").unionByName(self.waiting.read_last(before=label))
-        matched = materialize(self._match(lines))
+        matched = materialize(self._match(label, lines, admitted))
         sales = matched.where("sound").select(*FACT_COLUMNS, "orders_load_date", F.lit(label).alias("batch"))
         replace_partitions(sales, self._location, "order_year", "order_month", "batch")
         self.waiting.write(label, matched.where(F.col("sound").isNull()).select(*lines.columns))
@@ -76,11 +76,12 @@ class GrowingFact:
         rows = read_folder(self._lake.spark, self._location, f"{FACT_SCHEMA}, orders_load_date date, batch string")
         return rows.where(F.col("batch") <= max(self.waiting.labels(), default=""))
 
-    def _match(self, lines: DataFrame) -> DataFrame:
+    def _match(self, label: str, lines: DataFrame, admitted: Mapping[Dataset, DataFrame]) -> DataFrame:
         """Join lines to their parents. ``sound`` is false if one is faulty, else null if one is yet to come."""
-        rows = {ORDER_ITEMS: lines}
+        rows = {ORDER_ITEMS: lines, **self._fixed}
         for parent, child in ((ORDERS, ORDER_ITEMS), (PRODUCTS, ORDER_ITEMS), (CUSTOMERS, ORDERS), (STORES, ORDERS)):
-            rows[parent] = self._fixed[parent] if parent in self._fixed else self._ledgers[parent].find(rows[child])
+            if parent in admitted:
+                rows[parent] = admitted[parent].unionByName(self._ledgers[parent].find(rows[child], before=label))
         flags = (F.col(f"{parent.name}_sound") for parent in rows if parent is not ORDER_ITEMS)
         joined = join_sales(rows.get, "left", carry=["sound"])
         return joined.select(*FACT_COLUMNS, "orders_load_date", reduce(and_, flags).alias("sound"))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,8 +24,8 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows out over all cores before a step that multiplies them.
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal rows out over all cores before a step that costs far more than their size suggests.
 
     The count is explicit, as adaptive execution would merge the partitions while they are still small.
     """

@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the left side."""
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +18,18 @@ def lookup(
 
     Adaptive execution splits an oversized partition of ``left`` over many tasks, but only if both
     sides come straight from a shuffle and nothing after the join relies on its partitioning. A
-    plain join next to a ``groupBy`` or window on the same key shares their shuffle and loses that.
-    Matching on the key's hash as well gives the join a partitioning of its own, so the split always
-    applies. Sorting is quicker too, as ids tend to differ only after a long common prefix.
+    plain join next to a ``groupBy``, window or other join on the same key shares their shuffle and
+    loses that. Matching on a hash of the key as well, seeded by what this join adds, gives it a
+    partitioning of its own, so the split always applies. Sorting is quicker too, as ids tend to
+    differ only after a long common prefix.
 
     No side is hinted: Spark broadcasts one when its size is under the session's threshold.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
     ours, theirs = [identifier(key) for key in keys], list(aliases.values())
-    same_hash = f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})"
+    seed = crc32(f"{how} {right.columns}".encode())
+    same_hash = " = ".join(f"(xxhash64({', '.join(side)}) ^ {seed})" for side in (ours, theirs))
     same_key = F.expr(" AND ".join([same_hash, *(f"{a} = {b}" for a, b in zip(ours, theirs))]))
     joined = left.join(right.withColumnsRenamed(aliases), same_key if where is None else same_key & where, how)
     return joined.drop(*theirs)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.parsing import parsed
 from tillworks.functions.sql import identifier, literal
+from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup, mark_present
 from tillworks.operators.ranking import first_rows
 from tillworks.operators.rules import ARRIVAL, Dataset, Field, FieldRule, References, Unique
@@ -145,12 +146,8 @@ def _relational_conditions(
     for number, rule in enumerate(dataset.rules, start=1):
         if isinstance(rule, Unique):
             arrival = f"struct({', '.join(_arrival_order(dataset))})"
-            probed = lookup(probed, _repeated_keys(rows, rule, arrival), rule.columns)
-            conditions[number] = f"{arrival} > _first_arrival"
-            if seen is not None:
-                keys = _with_filled(seen, rule.columns).select(*map(identifier, rule.columns))
-                probed = mark_present(probed, keys, "_seen")
-                conditions[number] += " OR _seen"
+            probed = lookup(probed, _repeated_keys(rows, rule, arrival, seen), rule.columns)
+            conditions[number] = f"_seen OR {arrival} > _first_arrival"
         elif isinstance(rule, References):
             kind, theirs = types[rule.column], identifier(rule.parent_column or rule.column)
             ours = Field.of(rule.column, kind)
@@ -160,12 +157,17 @@ def _relational_conditions(
     return probed, conditions
 
 
-def _repeated_keys(rows: DataFrame, rule: Unique, arrival: str) -> DataFrame:
-    """The ``_first_arrival`` of each key that occurs more than once."""
+def _repeated_keys(rows: DataFrame, rule: Unique, arrival: str, seen: DataFrame | None) -> DataFrame:
+    """The keys of the rows that occur more than once or were ``_seen`` before, with their ``_first_arrival``."""
+    key = [identifier(column) for column in rule.columns]
+    sightings = rows.selectExpr(*key, f"{arrival} AS _arrival")
+    if seen is not None:
+        sightings = union_all([sightings, seen.select(*key)])
+    figures = ("min(_arrival) AS _first_arrival", "count(_arrival) AS _new_copies", "count(*) AS _copies")
     return (
-        _with_filled(rows, rule.columns)
-        .groupBy(*map(identifier, rule.columns))
-        .agg(F.expr(f"min({arrival}) AS _first_arrival"), F.expr("count(*) AS _copies"))
-        .where("_copies > 1")
-        .drop("_copies")
+        _with_filled(sightings, rule.columns)
+        .groupBy(*key)
+        .agg(*map(F.expr, figures))
+        .where("_new_copies > 0 AND _copies > 1")
+        .selectExpr(*key, "_first_arrival", "_copies > _new_copies AS _seen")
     )

@@ -1,5 +1,6 @@
 """The audit record: what a run read, what it wrote, how many rows went where, and how it ended."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, date, datetime
 
@@ -28,23 +29,32 @@ AUDIT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in AUDIT_FIELDS.items()
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
 # Rows by rejection reason, with the valid ones under None.
-Tally = Mapping[str | None, int | Column]
+Tally = Mapping[str | None, int]
 
 
 def timestamp_now() -> str:
     return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="seconds")
 
 
-def figures(tally: Tally) -> dict[str, Column]:
+def figures(tally: Tally) -> dict[str, int | str]:
     """The three counts and the summary, ``reason: n; reason: n`` sorted by reason."""
-    valid = F.lit(tally.get(None, 0))
-    rejected = {reason: F.lit(tally[reason]) for reason in sorted(reason for reason in tally if reason is not None)}
-    invalid = sum(rejected.values(), F.lit(0).cast("bigint"))
-    entries = [F.when(rows > 0, F.concat(F.lit(f"{reason}: "), rows)) for reason, rows in rejected.items()]
+    reasons = sorted(reason for reason in tally if reason is not None)
     return {
-        "total_rows": valid + invalid,
-        "valid_rows": valid,
-        "invalid_rows": invalid,
+        "total_rows": sum(tally.values()),
+        "valid_rows": tally.get(None, 0),
+        "invalid_rows": sum(tally[reason] for reason in reasons),
+        "invalid_reason_summary": "; ".join(f"{reason}: {tally[reason]}" for reason in reasons),
+    }
+
+
+def figure_columns(tally: Mapping[str | None, Column]) -> dict[str, Column]:
+    """``figures`` for a frame of many runs, whose counts are columns. Reasons without rows are left out."""
+    reasons, total = sorted(reason for reason in tally if reason is not None), sum(tally.values())
+    entries = [F.when(tally[reason] > 0, F.concat(F.lit(f"{reason}: "), tally[reason])) for reason in reasons]
+    return {
+        "total_rows": total,
+        "valid_rows": tally[None],
+        "invalid_rows": total - tally[None],
         "invalid_reason_summary": F.concat_ws("; ", *entries),
     }
 
@@ -65,22 +75,20 @@ def run_audited(
     job: str = "validation",
 ) -> None:
     """Do the work and store its audit record as one JSON file. An error is recorded, then raised again."""
-    started = timestamp_now()
+    run = {
+        "job_name": f"{dataset}_{job}",
+        "dataset": dataset,
+        "load_date": run_date.isoformat(),
+        "run_timestamp": timestamp_now(),
+        "source_path": source,
+        "staging_path": outputs.staging,
+        "rejected_path": outputs.rejected,
+    }
 
     def store(tally: Tally, status: str, error: str | None = None) -> None:
-        record = record_columns(
-            job_name=f"{dataset}_{job}",
-            dataset=dataset,
-            load_date=run_date.isoformat(),
-            run_timestamp=started,
-            source_path=source,
-            staging_path=outputs.staging,
-            rejected_path=outputs.rejected,
-            status=status,
-            error_message=error,
-            **figures(tally),
-        )
-        spark.range(1, numPartitions=1).select(*record).write.json(outputs.audit, "overwrite")
+        text = json.dumps({**run, **figures(tally), "status": status, "error_message": error})
+        record = spark.range(1, numPartitions=1).select(F.from_json(F.lit(text), AUDIT_SCHEMA).alias("record"))
+        record.select("record.*").write.json(outputs.audit, "overwrite")
 
     try:
         tally = work()

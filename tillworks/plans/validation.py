@@ -12,6 +12,7 @@ from tillworks.lake import Lake, Outputs
 from tillworks.operators.rules import Dataset
 from tillworks.operators.validation import REASON, check, rejected_rows, staged_rows
 from tillworks.plans.audit import Tally, read_records, run_audited
+from tillworks.scratch import materialize, scratch_scope
 from tillworks.session import concurrently, map_concurrently
 from tillworks.sources.partitions import read_folder, replace_folder
 from tillworks.sources.raw import EMPTY_SOURCE, CsvFolders, RawSource, SourceError, open_source, raw_schema
@@ -31,21 +32,19 @@ def store_outcomes(
 ) -> Tally:
     """Write checked rows to staging and rejected, and count them by reason.
 
-    The rules are evaluated once, and the counts and both folders come from that one result. The
-    cached rows keep their lineage, so those of a lost executor are simply computed again.
+    The rules are evaluated once, into scratch space, and the counts and both folders come from that
+    one result. A source that can't be read therefore fails before any earlier output is replaced.
     """
-    checked.persist()
-    try:
-        tally = count_by_reason(checked)
+    with scratch_scope(checked.sparkSession):
+        stored = materialize(checked)
+        tally = count_by_reason(stored)
         if not tally and not allow_empty:
             raise SourceError(EMPTY_SOURCE)
         concurrently(
-            lambda: write(staged_rows(checked, dataset), outputs.staging),
-            lambda: write(rejected_rows(checked), outputs.rejected),
+            lambda: write(staged_rows(stored, dataset), outputs.staging),
+            lambda: write(rejected_rows(stored).hint("rebalance"), outputs.rejected),
         )
-        return tally
-    finally:
-        checked.unpersist()
+    return tally
 
 
 def run_validation(
@@ -135,9 +134,9 @@ def validate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit records of all five jobs, run as of the newest load."""
-    lake, source = Lake.temporary(spark), open_source(spark, data_dir)
-    folders = source.as_csv(lake.raw)
+    lake = Lake.temporary(spark)
+    source = open_source(spark, data_dir).as_csv(lake.raw)
     run_date = source.newest_load(*DATASETS)
-    run_validations(lake, run_date, folders)
+    run_validations(lake, run_date, source)
     records = audit_records(lake, run_date)
     return records.drop("job_name", "run_timestamp", "source_path", "staging_path", "rejected_path")

@@ -159,8 +159,8 @@ class WarehouseRun:
 
 def run_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything into a temporary lake, as of the newest load, and account for all 18 outputs."""
-    lake, source = Lake.temporary(spark), open_source(spark, data_dir)
-    raw = source.as_csv(lake.raw)
-    warehouse = WarehouseRun(lake, source.newest_load(*DATASETS), raw)
+    lake = Lake.temporary(spark)
+    source = open_source(spark, data_dir).as_csv(lake.raw)
+    warehouse = WarehouseRun(lake, source.newest_load(*DATASETS), source)
     warehouse.run()
     return warehouse.summary()

@@ -11,7 +11,7 @@ from tillworks.lake import Lake
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset
 from tillworks.operators.validation import REASON, check
-from tillworks.plans.audit import SUCCESS, figures, read_records, record_columns, store_dated_records, timestamp_now
+from tillworks.plans import audit
 from tillworks.plans.validation import run_validation, stored_outcomes
 from tillworks.session import concurrently
 from tillworks.sources.raw import RawSource, open_source
@@ -51,17 +51,17 @@ def backfill_audit(lake: Lake, source: RawSource, dataset: Dataset) -> DataFrame
     # One row per calendar day is left, whatever the size of the data.
     so_far = Window.orderBy("day")
     counts = days.withColumn("counts", F.array(*(F.sum(F.col("net")[at]).over(so_far) for at in range(len(outcomes)))))
-    record = record_columns(
+    record = audit.record_columns(
         job_name=f"{dataset.name}_validation",
         dataset=dataset.name,
         load_date=F.col("day"),
-        run_timestamp=timestamp_now(),
+        run_timestamp=audit.timestamp_now(),
         source_path=source.location(dataset),
-        status=SUCCESS,
-        **figures({outcome: F.col("counts")[at] for at, outcome in enumerate(outcomes)}),
+        status=audit.SUCCESS,
+        **audit.figure_columns({outcome: F.col("counts")[at] for at, outcome in enumerate(outcomes)}),
     )
-    store_dated_records(counts.where(F.col("new_rows") > 0).select(*record), lake, dataset.name)
-    return read_records(lake.spark, [lake.path("audit", dataset.name)])
+    audit.store_dated_records(counts.where(F.col("new_rows") > 0).select(*record), lake, dataset.name)
+    return audit.read_records(lake.spark, [lake.path("audit", dataset.name)])
 
 
 def changed_outcomes(lake: Lake, dataset: Dataset, old_date: date, new_date: date) -> DataFrame:

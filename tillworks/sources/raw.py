@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, parents_of
 from tillworks.functions.sql import identifier
-from tillworks.operators.frames import no_rows, union_all
+from tillworks.operators.frames import no_rows, spread, union_all
 from tillworks.operators.rules import Dataset
 from tillworks.session import map_concurrently
 from tillworks.sources import folders
@@ -23,8 +23,10 @@ from tillworks.sources.positions import number_lines, with_blocks
 
 # A quote inside quotes is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": True, "escape": '"'}
+# The parser's default buffer of a million characters takes longer to allocate than a small file to read.
+CSV_PARSING = {**CSV_DIALECT, "inputBufferSize": 32_768}
 # A file whose header differs from the schema fails the read instead of filling the wrong columns.
-CSV_READING = {**CSV_DIALECT, "enforceSchema": False, "pathGlobFilter": "*.csv"}
+CSV_READING = {**CSV_PARSING, "enforceSchema": False, "pathGlobFilter": "*.csv"}
 CSV_WRITING = {
     **CSV_DIALECT,
     "ignoreLeadingWhiteSpace": False,
@@ -177,7 +179,12 @@ class ParquetExtract(RawSource):
 
     def as_csv(self, root: str, datasets: Iterable[Dataset] = DATASETS) -> CsvFolders:
         restored = CsvFolders(self.spark, root, multiline=True)
-        map_concurrently(lambda each: write_load_folders(self.rows(each), restored.location(each)), datasets)
+
+        def restore(dataset: Dataset) -> None:
+            write_load_folders(self.rows(dataset), restored.location(dataset))
+            restored.scan(dataset)
+
+        map_concurrently(restore, datasets)
         return restored
 
     def _open(self, dataset: Dataset) -> DataFrame:
@@ -206,5 +213,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_load_folders(rows: DataFrame, location: str) -> None:
-    """Add raw rows to their ``load_date=`` folders as CSV. A large load is split over many files."""
-    rows.hint("rebalance", "load_date").write.partitionBy("load_date").options(**CSV_WRITING).csv(location, "append")
+    """Add scanned rows to their ``load_date=`` folders as CSV. A load that many tasks read is written by many."""
+    pieces = spread(rows, "load_date", F.spark_partition_id())
+    pieces.write.partitionBy("load_date").options(**CSV_WRITING).csv(location, "append")
