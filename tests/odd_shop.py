@@ -82,7 +82,9 @@ class _Shop:
             values = dict(zip(columns, self.fields(dataset.name)))
             cells = [values.get(name, "7") or "" for name in header]
             quoted = ['"' + cell.replace('"', '""') + '"' for cell in cells]
-            line = ",".join(each if set(cell) & set(',"') else self.pick([cell, each], [cell]) for cell, each in zip(cells, quoted))
+            line = ",".join(
+                each if set(cell) & set(',"') else self.pick([cell, each], [cell]) for cell, each in zip(cells, quoted)
+            )
             lines.append(self.pick([line], ["", "  ", lines[0], f"{line},", "short", f'"open,{line}', ",,,,"], 0.2))
         end = self.random.choice(["\n", "\r\n", "\r"])
         text = self.pick([""], ["\N{BYTE ORDER MARK}", end], 0.2) + end.join(lines) + self.random.choice(["", end])
@@ -92,13 +94,15 @@ class _Shop:
         return datetime(2025, 4, 1, tzinfo=UTC) + timedelta(hours=6 * self.random.randrange(30))
 
     def uploads(self) -> list[dict]:
+        days, odd_days = ["2025-04-01", "2025-04-02", "2025-04-03"], ["2025-04-09", "2025-02-30", "2025-4-1"]
+        odd_names = ["_f{}.csv", ".f{}.csv", "f{}.csv.bak", "a b+%41[{}].csv", "F{}.CSV"]
         files = []
         for number in range(90):
             dataset = self.random.choice(DATASETS)
             content = self.csv_text(dataset)
             for copy in range(self.pick([1], [3], 0.1)):
-                day = self.pick(["2025-04-01", "2025-04-02", "2025-04-03"], ["2025-04-09", "2025-02-30", "2025-4-1"], 0.15)
-                name = self.pick(["f{}.csv"], ["_f{}.csv", ".f{}.csv", "f{}.csv.bak", "a b+%41[{}].csv", "F{}.CSV"], 0.2)
+                day = self.pick(days, odd_days, 0.15)
+                name = self.pick(["f{}.csv"], odd_names, 0.2)
                 folder = self.pick([f"{dataset.name}/load_date={day}"], [dataset.name, f"old/load_date={day}", ".."])
                 path = f"raw/{folder}/{name.format(f'{number}-{copy}')}"
                 files.append({"file_path": path, "uploaded_at": self.moment(), "content": content})
@@ -107,18 +111,21 @@ class _Shop:
     def events(self) -> list[dict]:
         jobs, states = ["orders_validation", "validation_cleanup", "xvalidation", None], ["SUCCEEDED", "FAILED", None]
         events = [
-            {"event_id": number, "event_time": self.moment(), "job_name": self.pick(jobs), "run_id": "r", "state": state}
+            dict(event_id=number, event_time=self.moment(), job_name=self.pick(jobs), run_id="r", state=state)
             for number, state in enumerate(self.random.choices(states, k=70))
         ]
         return events + events[::4]
 
+    def run_timestamp(self) -> str:
+        return f"2025-0{self.random.randint(1, 3)}-1{self.random.randrange(4)}T06:00:00"
+
     def audit_entries(self) -> list[dict]:
         summaries = ["a, b: 3; c: 10", "c: 4; c: 7", "x: y: 5", "c: -1; c: many; c:2", "", None, "c: " + "9" * 19]
         entries = []
         for number in range(120):
             record = {
                 "dataset": self.pick(["orders", "stores", None]),
-                "run_timestamp": self.pick([f"2025-0{self.random.randint(1, 3)}-1{self.random.randrange(4)}T06:00:00"], [None]),
+                "run_timestamp": self.pick([self.run_timestamp()], [None]),
                 "source_path": self.pick(["/a", "/a", "/b", "/c"]),
                 "valid_rows": self.pick([number], [None, "many"]),
                 "invalid_rows": 2**40,
@@ -127,7 +134,8 @@ class _Shop:
                 "error_message": self.pick([None], odd_share=0.3),
             }
             text = json.dumps({name: value for name, value in record.items() if value is not None})
-            broken = [None, "", "no json", text[:-1], text[:-9], f"{text} and more", f"[{text}]", text.replace('"', "'")]
+            broken = [None, "", "no json", text[:-1], text[:-9]]
+            broken += [f"{text} and more", f"[{text}]", text.replace('"', "'")]
             entries.append({"entry_id": number, "audit_json": self.pick([text], broken, 0.25)})
         return entries + entries[::5]
 

@@ -21,7 +21,8 @@ def test_customer_groups(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
     staged = duckdb_rows(data_dir, "SELECT customer_id, city, customer_name FROM staged_customers")
     people = [(customer, plain(city), plain(name)) for customer, city, name in staged]
-    roots = components((a[0], b[0]) for a, b in combinations(people, 2) if a[1] == b[1] != "" and one_edit_apart(a[2], b[2]))
+    neighbours = ((a, b) for a, b in combinations(people, 2) if a[1] == b[1] != "")
+    roots = components((a[0], b[0]) for a, b in neighbours if one_edit_apart(a[2], b[2]))
     groups = {customer: roots.get(customer, customer) for customer, _, _ in people}
     sizes = Counter(groups.values())
     assert max(sizes.values()) > 2

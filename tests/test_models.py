@@ -53,7 +53,8 @@ def test_held_out_labels_are_never_predicted_and_unknown_words_get_the_commonest
 
 def test_cancellation_chances_rank_and_are_calibrated(spark, medium_shop):
     rows = predict_order_cancellation(spark, medium_shop).toPandas()
-    assert [(len(rows),)] == duckdb_rows(medium_shop, f"SELECT count(*) FROM staged_orders WHERE order_date >= {NEWEST} - 56")
+    recent = f"SELECT count(*) FROM staged_orders WHERE order_date >= {NEWEST} - 56"
+    assert [(len(rows),)] == duckdb_rows(medium_shop, recent)
     known = rows.dropna(subset="cancelled")
     cancelled = known.cancelled.astype(bool)
     area = (known.probability.rank()[cancelled].mean() - (cancelled.sum() + 1) / 2) / (~cancelled).sum()
@@ -76,7 +77,8 @@ def test_recent_statuses_do_not_reach_the_cancellation_model(spark, odd_shop):
 def test_the_forecast_beats_repeating_the_last_week(spark, medium_shop):
     rows = forecast_category_demand(spark, medium_shop).collect()
     daily = duckdb_rows(medium_shop, "SELECT category, order_date, sum(quantity)::BIGINT FROM sales GROUP BY ALL")
-    units, start = Counter({(category, day): total for category, day, total in daily}), min(row.order_date for row in rows)
+    units = Counter({(category, day): total for category, day, total in daily})
+    start = min(row.order_date for row in rows)
     assert all(row.actual_units == units[row.category, row.order_date] for row in rows)
     repeated = [units[row.category, start + timedelta((row.order_date - start).days % 7 - 7)] for row in rows]
     error = sum(abs(row.forecast_units - row.actual_units) for row in rows)
@@ -108,7 +110,8 @@ def test_segments_are_tighter_than_spend_fifths(spark, medium_shop):
 
 @pytest.mark.parametrize(("spends", "expected"), [([], []), ([5.0] * 3, [0] * 3), ([1.0, 1.0, 90.0], [0, 0, 1])])
 def test_segments_with_fewer_points_than_segments(spark, spends, expected):
-    habits = spark.createDataFrame([(0, 1, spend) for spend in spends], "recency_days int, order_count long, total_sales double")
+    schema = "recency_days int, order_count long, total_sales double"
+    habits = spark.createDataFrame([(0, 1, spend) for spend in spends], schema)
     assert [segment for _, segment in tuples(with_segments(habits), "total_sales", "segment")] == expected
 
 
@@ -141,15 +144,17 @@ def test_recommendations_equal_scoring_every_product(spark, request, shop):
     category = dict(duckdb_rows(data_dir, "SELECT product_id, category FROM staged_products"))
     buyers = Counter(product for products in past.values() for product in products)
     category_buyers = Counter(category[product] for product in buyers.elements())
+    average = AVERAGE_PURCHASES / buyers.total()
     for customer, bought in past.items():
         taste = Counter(map(category.get, bought))
         scores = {
-            product: count * (taste[category[product]] / category_buyers[category[product]] + AVERAGE_PURCHASES / buyers.total())
+            product: count * (taste[category[product]] / category_buyers[category[product]] + average)
             for product, count in buyers.items()
             if product not in bought
         }
         assert len(set(lists[customer])) == len(lists[customer])
-        assert [scores[product] for product in lists[customer]] == pytest.approx(sorted(scores.values(), reverse=True)[:10])
+        best = sorted(scores.values(), reverse=True)[:10]
+        assert [scores[product] for product in lists[customer]] == pytest.approx(best)
 
 
 def test_planted_oddities_get_the_highest_scores(spark):
@@ -164,7 +169,9 @@ def test_planted_oddities_get_the_highest_scores(spark):
     lines += order("costly", "C1", amount=900.0) + order("bulk", "C2", lines=200, amount=0.1)
     lines += order("future", "C3", delay=-9000) + order("broken", "C4", amount=float("nan"))
     lines += order("rich", "C0", amount=120.0) + order("modest", "C5", amount=120.0)
-    schema = "order_id string, customer_id string, store_id string, order_date date, sales_amount double, load_date date"
+    schema = (
+        "order_id string, customer_id string, store_id string, order_date date, sales_amount double, load_date date"
+    )
     scored = {row.order_id: row for row in unusual_orders(spark.createDataFrame(lines, schema)).collect()}
     oddest = sorted(scored.values(), key=lambda row: -row.score)[:4]
     expected = {"broken": "value is not finite", "future": "delay low", "bulk": "lines high", "costly": "value high"}
@@ -180,7 +187,9 @@ def test_every_order_of_the_fact_gets_a_finite_score(spark, odd_shop):
 
 
 def test_suggested_rules_catch_planted_faults(spark, tmp_path):
-    products = [(f"P-{n:04}", f"{'Rake' * (n % 9 + 1)}", ["Garden", "Bath"][n % 2], f"{5 + n % 20}", week(0)) for n in range(400)]
+    products = [
+        (f"P-{n:04}", "Rake" * (n % 9 + 1), ["Garden", "Bath"][n % 2], f"{5 + n % 20}", week(0)) for n in range(400)
+    ]
     products += [("p-0400", "Rake", "garden", "9", week(0)), ("P-401", "Rake", None, "2400", week(1))]
     rules = suggest_validation_rules(spark, write_extract(tmp_path, products=products)).where("flagged_rows > 0")
     assert tuples(rules, "column_name", "rule", "flagged_rows", "flagged_newest", "example") == [

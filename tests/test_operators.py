@@ -72,7 +72,8 @@ def test_spellings_are_linked_exactly_when_one_edit_apart(spark):
         for place in {0, 62, 63, 64, length - 1, length}:
             base = "".join(random.choices(letters, k=length))
             head, tail = base[:place], base[place:]
-            texts |= {base, random.choice([f"{head}x{tail}", f"{head}x{tail[1:]}", head + tail[1:]]), f"{head}yzy{tail}"}
+            edited = random.choice([f"{head}x{tail}", f"{head}x{tail[1:]}", head + tail[1:]])
+            texts |= {base, edited, f"{head}yzy{tail}"}
     nodes = [(node, "Orby" if node % 9 == 0 else "Lund", text) for node, text in enumerate(sorted(texts))]
     true_links = {(b[0], a[0]) for a, b in combinations(nodes, 2) if a[1] == b[1] and one_edit_apart(a[2], b[2])}
     links = set(tuples(one_edit_links(spark.createDataFrame(nodes, "node int, scope string, text string"))))

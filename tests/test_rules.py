@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples, week
 from tillworks.datasets import ORDER_ITEMS, ORDERS, PRODUCTS
-from tillworks.functions.parsing import parse_date_leniently, parsed
+from tillworks.functions.mending import mend_count, mend_price, parse_date_leniently
+from tillworks.functions.parsing import parsed
 from tillworks.operators.rules import Dataset, Unique, declared_rule
 from tillworks.operators.validation import broken_rules, check, rejected_rows, staged_rows
 from tillworks.sources.raw import raw_schema
@@ -39,7 +40,8 @@ def reasons(checked) -> list:
 def test_text_parses_the_same_in_either_ansi_mode(spark, settings, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
     integers = {"+2": 2, "002": 2, "\t4 ": 4, "-2147483648": -(2**31)}
-    integers |= dict.fromkeys(["1.5", "2.0", "1e3", "2147483648", "two", "\N{FULLWIDTH DIGIT THREE}", "\x013", "", None])
+    integers |= dict.fromkeys(["1.5", "2.0", "1e3", "2147483648", "two", "\N{FULLWIDTH DIGIT THREE}", "\x013"])
+    integers |= dict.fromkeys(["", None])
     assert evaluate(spark, parsed("text", "int"), integers) == integers
     doubles = {"12.5": 12.5, " +3 ": 3.0, "1e3": 1000.0, "5d": 5.0, "infinity": inf, "1,000": None, "12,50": None}
     assert evaluate(spark, parsed("text", "double"), doubles) == doubles
@@ -54,6 +56,14 @@ def test_lenient_days_take_four_forms_and_no_others(spark):
     assert evaluate(spark, parse_date_leniently(F.col("text")), days) == days
 
 
+def test_numbers_are_mended_only_where_their_meaning_is_clear(spark):
+    prices = {"12,50": "12.50", " 7,5 ": "7.5", "1,250.00": "1250.00", "12,345,678.9": "12345678.9"}
+    prices |= {text: text for text in ("1,250", "1.250,00", "12,34.5", ",50", "tbd", " 3.5", None)}
+    assert evaluate(spark, mend_price(F.col("text")), prices) == prices
+    counts = {"2.0": "2", " 10.00": "10"} | {text: text for text in ("1.5", "2.", "1e3", "two", "100", None)}
+    assert evaluate(spark, mend_count(F.col("text")), counts) == counts
+
+
 def test_each_order_line_rule_claims_the_rows_that_earlier_rules_leave(spark):
     cases = [
         ((" ", None, None, None, None), "order_item_id is null or blank"),
@@ -83,7 +93,10 @@ def test_staged_rows_are_typed_and_rejected_rows_stay_raw(spark):
     checked = check(rows.withColumn("supplier.code", F.lit("kept")), PRODUCTS)
     (staged,) = staged_rows(checked, PRODUCTS).collect()
     assert isnan(staged.price) and staged["supplier.code"] == "kept"
-    assert tuples(rejected_rows(checked), "price", "error_reason") == [(" ", "price is null"), ("-1", "price must be > 0")]
+    assert tuples(rejected_rows(checked), "price", "error_reason") == [
+        (" ", "price is null"),
+        ("-1", "price must be > 0"),
+    ]
 
 
 @hypothesis_settings(max_examples=8, deadline=None, database=None)
@@ -98,7 +111,8 @@ def test_only_the_first_arrival_of_an_id_can_pass(spark, copies):
         if order_id not in seen and day != "later":
             expected.add(line_id)
         seen.add(order_id)
-    checked = check(spark.createDataFrame(rows, raw_schema(ORDERS, numbered=True)), ORDERS.without_references()).collect()
+    orders = spark.createDataFrame(rows, raw_schema(ORDERS, numbered=True))
+    checked = check(orders, ORDERS.without_references()).collect()
     assert len(checked) == len(rows)
     assert {row.line_id for row in checked if row.error_reason is None} == expected
 

@@ -11,7 +11,9 @@ from tillworks.operators.joins import broadcast_if_few, lookup
 from tillworks.operators.validation import check, first_arrivals
 from tillworks.plans.reports import monthly_report
 from tillworks.plans.retail import read_sales
-from tillworks.scratch import materialize
+from tillworks.scratch import materialize, scratch_scope
+from tillworks.session import concurrently
+from tillworks.sources import folders
 from tillworks.sources.ledger import KeyLedger
 from tillworks.sources.raw import CsvFolders
 
@@ -59,10 +61,25 @@ def test_validation_splits_the_partition_of_a_flooding_key(spark, cluster_like,
 def test_a_lookup_is_split_even_between_aggregations_on_its_key(spark, cluster_like):
     lines = flooded_lines(spark, "product_id", "bag")
     firsts = lines.groupBy("product_id").agg(F.min("line_id").alias("first"))
-    spans = lookup(lines, firsts, "product_id").groupBy("product_id").agg(F.max(F.expr("line_id - first")).alias("span"))
+    spans = lookup(lines, firsts, "product_id").groupBy("product_id").agg(F.expr("max(line_id - first) AS span"))
     assert "skew=true" in final_plan(spans.agg(F.max("span")))
 
 
+def test_two_lookups_in_a_row_on_one_key_are_both_split(spark, cluster_like):
+    lines = flooded_lines(spark, "product_id", "7")
+    for name in ("price", "weight"):
+        lines = lookup(lines, spark.range(ROWS).selectExpr("string(id) AS product_id", f"id AS {name}"), "product_id")
+    assert final_plan(lines.agg(F.sum("line_id"), F.sum("price"), F.sum("weight"))).count("skew=true") == 2
+
+
+def test_an_id_that_floods_both_a_batch_and_its_history_is_split(spark, cluster_like):
+    lines = flooded_lines(spark, "order_item_id", "N/A")
+    checked = check(lines, ORDER_ITEMS.without_references(), seen=lines.where("line_id % 3 = 0 OR line_id = 1"))
+    per_task = checked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("error_reason")).collect()
+    assert max(rows for _, rows, _ in per_task) < ROWS / 10
+    assert sum(rejected for _, _, rejected in per_task) == ROWS // 3 + 1
+
+
 def test_copies_of_an_id_are_dropped_before_the_shuffle(spark):
     plan = final_plan(first_arrivals(flooded_lines(spark, "order_item_id", "N/A"), ORDER_ITEMS).groupBy().count())
     assert re.search(r"Exchange hashpartitioning\(order_item_id.*\n.*WindowGroupLimit .* Partial", plan)
@@ -105,3 +122,13 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in file
+
+
+def test_a_scratch_scope_frees_its_own_results_and_no_others(spark):
+    def stored_file() -> str:
+        return materialize(spark.range(1, numPartitions=1)).inputFiles()[0]
+
+    before = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *concurrently(stored_file)]
+    assert [folders.exists(spark, file) for file in (before, *inside, stored_file())] == [True, False, False, True]

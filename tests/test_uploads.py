@@ -4,13 +4,16 @@ import csv
 from datetime import date
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import files_below, land, tuples, week, write_extract
 from tillworks.datasets import ORDER_ITEMS, STORES
 from tillworks.functions.csv_text import split_fields
 from tillworks.intake.compaction import compact
+from tillworks.intake.folder_audit import audit_failed_runs
 from tillworks.intake.ingest import ingest_uploads
+from tillworks.intake.inspection import check_upload_headers, crawl_column_types
 from tillworks.intake.registration import crawl_raw_area, folder_inventory
 from tillworks.sources.catalog import raw_table
 from tillworks.sources.landing import land_files
@@ -34,9 +37,16 @@ def test_landed_files_give_the_same_records_as_the_table_even_when_split(spark,
     assert tuples(Uploads.from_folders(spark, lake.raw).records) == tuples(Uploads.from_table(table).records)
 
 
+@pytest.mark.parametrize("query", [check_upload_headers, crawl_column_types, audit_failed_runs])
+def test_checks_on_landed_files_equal_those_on_the_table(spark, lake, odd_shop, query):
+    land_files(read_upload_table(spark, odd_shop), lake.raw)
+    assert tuples(query(spark, lake.root)) == tuples(query(spark, odd_shop))
+
+
 def test_no_path_in_the_data_can_land_outside_the_raw_area(spark, tmp_path):
     paths = ["raw/stores/../../out.csv", "raw/stores/..", "/raw/stores/a.csv", "raw/stores/load_date=2025-01-06/a.csv"]
-    land_files(spark.createDataFrame([(path, "x") for path in paths], "file_path string, content string"), f"{tmp_path}/raw")
+    uploads = spark.createDataFrame([(path, "x") for path in paths], "file_path string, content string")
+    land_files(uploads, f"{tmp_path}/raw")
     assert list(files_below(tmp_path)) == [tmp_path / paths[-1]]
 
 
@@ -62,13 +72,14 @@ def test_ingest_lists_refused_files_keeps_extra_columns_and_can_be_rerun(spark,
     land(tmp_path, "orders", week(2), "O1,C1,S1,2025-01-10,")
     header = "unit_price,quantity,note,product_id,order_id,order_item_id"
     land(tmp_path, "order_items", week(1), "9,1,gift,P1,O1,L2", "9,1,,P1,O1,L1", header=header)
-    land(tmp_path, "order_items", week(1), "L3,O1,P1,1", header="order_item_id,order_id,product_id,quantity", name="b.csv")
+    land(tmp_path, "order_items", week(1), "L3,O1,P1,1", header=",".join(ORDER_ITEMS.columns[:-1]), name="b.csv")
     land(tmp_path, "order_items", week(1), name="c.csv").write_text("")
     for run_date in (date(2025, 6, 1), date(2025, 6, 2)):
         outputs = ingest_uploads(lake, ORDER_ITEMS, open_source(spark, history), run_date)
     (staged,) = spark.read.parquet(outputs.staging).collect()
     assert (staged.order_item_id, staged.unit_price, staged.extra_columns) == ("L2", 9.0, {"note": "gift"})
-    assert tuples(spark.read.parquet(outputs.rejected), "load_date", "error_reason") == [(week(1), "duplicate order_item_id")]
+    rejected = spark.read.parquet(outputs.rejected)
+    assert tuples(rejected, "load_date", "error_reason") == [(week(1), "duplicate order_item_id")]
     refused = spark.read.parquet(lake.path("uploads", "refused", "order_items", "run_date=2025-06-02"))
     assert tuples(refused, "missing_columns") == [(list(ORDER_ITEMS.columns),), (["unit_price"],)]
 

@@ -6,9 +6,9 @@ from datetime import date
 import pytest
 
 from tests.support import files_below, land, land_small_shop, tuples, week
-from tillworks.datasets import CUSTOMERS, ORDERS, STORES
+from tillworks.datasets import CUSTOMERS, ORDERS, PRODUCTS, STORES
 from tillworks.plans.audit import AUDIT_FIELDS
-from tillworks.plans.repair import run_order_repair
+from tillworks.plans.repair import run_repair
 from tillworks.plans.validation import audit_records, run_validation, run_validations
 from tillworks.quality.history import backfill_audit
 from tillworks.sources.raw import CsvFolders, SourceError
@@ -38,7 +38,8 @@ def test_rows_are_split_typed_and_audited(spark, lake, tmp_path):
     assert list(record) == list(AUDIT_FIELDS)[:-1]
     assert (record["load_date"], record["staging_path"], record["status"]) == (str(RUN), outputs.staging, "SUCCESS")
     assert (record["total_rows"], record["valid_rows"], record["invalid_rows"]) == (3, 1, 2)
-    assert record["invalid_reason_summary"] == "duplicate customer_id: 1; signup_date format invalid, expected yyyy-MM-dd: 1"
+    summary = "duplicate customer_id: 1; signup_date format invalid, expected yyyy-MM-dd: 1"
+    assert record["invalid_reason_summary"] == summary
 
 
 def test_the_earliest_line_wins_however_files_are_split(spark, lake, tmp_path, many_tasks):
@@ -49,7 +50,8 @@ def test_the_earliest_line_wins_however_files_are_split(spark, lake, tmp_path, m
     land(tmp_path, "stores", week(1), *stores(500, "fourth"), name="b.csv")
     land(tmp_path, "stores", week(0), *stores(5, "first"), name="z.csv")
     staged = spark.read.parquet(run_validation(lake, STORES, RUN).staging)
-    assert dict(staged.groupBy("store_name").count().collect()) == {"first": 5, "second": 295, "third": 100, "fourth": 100}
+    winners = dict(staged.groupBy("store_name").count().collect())
+    assert winners == {"first": 5, "second": 295, "third": 100, "fourth": 100}
 
 
 def test_stray_files_and_folders_are_not_read(lake, tmp_path):
@@ -95,7 +97,8 @@ def test_a_missing_parent_fails_only_the_jobs_that_need_it(lake, tmp_path):
     failures = run_validations(lake, RUN)
     assert "raw/customers" in str(failures["orders"])
     statuses = dict(tuples(audit_records(lake, RUN), "dataset", "status"))
-    assert statuses == {**dict.fromkeys(["customers", "products", "orders", "order_items"], "FAILED"), "stores": "SUCCESS"}
+    failed = dict.fromkeys(["customers", "products", "orders", "order_items"], "FAILED")
+    assert statuses == {**failed, "stores": "SUCCESS"}
 
 
 def test_orders_need_no_status_column(spark, lake, tmp_path):
@@ -121,7 +124,7 @@ def test_repair_moves_recovered_orders_once_and_keeps_the_others_raw(spark, lake
     land(tmp_path, "orders", week(1), "O4, c1,S1,09-01-2025,", "O4,C1,S1,2025-01-10,", "O5, c9,S1,9/1/25,")
     outputs = run_validation(lake, ORDERS, RUN)
     for _ in range(2):
-        run_order_repair(lake, RUN)
+        run_repair(lake, ORDERS, RUN)
         staged = spark.read.parquet(outputs.staging).where("order_id > 'O3'")
         assert tuples(staged, "order_id", "customer_id", "order_date") == [("O4", "C1", date(2025, 1, 9))]
         assert tuples(spark.read.parquet(outputs.rejected), "customer_id", "order_date", "error_reason") == [
@@ -130,6 +133,17 @@ def test_repair_moves_recovered_orders_once_and_keeps_the_others_raw(spark, lake
         ]
 
 
+def test_a_repair_that_stopped_while_rewriting_the_quarantine_loses_no_row(spark, lake, tmp_path):
+    land(tmp_path, "products", week(0), 'P1,Rake,Garden,"12,50"', "P2,Mug,Kitchen,tbd", "P3,Awl,Tools,3")
+    outputs = run_validation(lake, PRODUCTS, RUN)
+    run_repair(lake, PRODUCTS, RUN)
+    for file in files_below(tmp_path / "rejected" / "products"):
+        file.unlink()
+    run_repair(lake, PRODUCTS, RUN)
+    assert tuples(spark.read.parquet(outputs.staging), "product_id", "price") == [("P1", 12.5), ("P3", 3.0)]
+    assert tuples(spark.read.parquet(outputs.rejected), "product_id", "price") == [("P2", "tbd")]
+
+
 def test_backfilled_audits_equal_those_of_real_runs_and_never_double(spark, lake, tmp_path):
     land_small_shop(tmp_path)
     land(tmp_path, "orders", week(1), "O4,C3,S2,2025-01-09,", "O1,C1,S1,2025-01-09,")

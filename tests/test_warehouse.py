@@ -1,9 +1,10 @@
-"""Whole runs and the command line, on a made-up shop whose figures can be worked out by hand."""
+"""Whole runs, on a made-up shop whose figures can be worked out by hand."""
 
 from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import files_below, land, land_small_shop, tuples, week
 from tillworks.cli import main
@@ -11,12 +12,14 @@ from tillworks.datasets import STORES
 from tillworks.plans.star import declare_staging
 from tillworks.plans.validation import audit_records, run_validation
 from tillworks.plans.warehouse import WarehouseRun
+from tillworks.quality.integrity import integrity_report
+from tillworks.scratch import materialize
 from tillworks.sources.raw import SourceError
 
 RUN = date(2025, 6, 1)
 
 
-def test_a_run_builds_tables_that_a_later_session_can_query(spark, lake, tmp_path, capsys):
+def test_a_run_builds_tables_that_a_later_session_can_query(spark, lake, tmp_path):
     land_small_shop(tmp_path)
     assert main(["run", str(tmp_path), "--run-date", str(RUN), "--database", lake.database]) == 0
     assert tuples(lake.table("fact_sales"), "order_item_id", "order_year", "sales_amount", "store_region") == [
@@ -34,6 +37,10 @@ def test_a_run_builds_tables_that_a_later_session_can_query(spark, lake, tmp_pat
     assert main(["sql", str(tmp_path), statement, "--database", f"{lake.database}_new", "--output", result]) == 0
     assert tuples(spark.read.parquet(result)) == [("Garden", 20.0), ("Kitchen", 10.5)]
 
+    classes = str(tmp_path / "classes")
+    assert main(["analyze", lake.root, "product_abc_classes", "--database", lake.database, "--output", classes]) == 0
+    assert tuples(spark.read.parquet(classes), "product_id", "total_sales") == [("P1", 20.0), ("P2", 10.5)]
+
 
 def test_a_failed_run_builds_nothing_and_resumes_where_it_stopped(lake, tmp_path):
     land_small_shop(tmp_path)
@@ -73,23 +80,24 @@ def test_staging_tables_show_the_run_they_were_last_declared_for(lake, tmp_path)
         assert tuples(lake.table("staging_stores"), "store_id", "load_date") == expected
 
 
-def test_validate_exits_with_an_error_and_names_the_cause(spark, tmp_path, capsys):
-    assert main(["validate", str(tmp_path), "--dataset", "stores"]) == 1
-    printed = capsys.readouterr()
-    assert "FAILED" in printed.out and "stores: Path does not exist" in printed.err
-
-
-def test_a_named_query_reads_csv_folders_and_writes_nothing_there(spark, tmp_path, capsys):
+def test_each_kind_of_damage_to_the_star_fails_its_own_check(lake, tmp_path):
     land_small_shop(tmp_path)
-    before = files_below(tmp_path)
-    assert main(["query", str(tmp_path), "fact_dropped_items"]) == 0
-    (line,) = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|L")]
-    assert [cell.strip() for cell in line.split("|")[1:5]] == ["L4", str(week(0)), "customer", "C2"]
-    assert files_below(tmp_path) == before
-
-
-def test_every_listed_query_says_what_it_returns(capsys):
-    assert main(["list"]) == 0
-    descriptions = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
-    assert descriptions["sales_by_category"] == "Total sales per product category."
-    assert "None" not in descriptions.values()
+    WarehouseRun(lake, RUN, reports=()).run()
+    assert main(["verify", lake.root, "--database", lake.database]) == 0
+
+    fact = lake.table("fact_sales")
+    miscopied = fact.where("order_item_id = 'L1'").withColumn("sales_amount", F.lit(1.0))
+    damaged = {
+        ("fact_sales", "fact/sales"): fact.union(miscopied),
+        ("dim_products", "dim/products"): lake.table("dim_products").replace("Kitchen", None),
+        ("dim_date", "dim/date"): lake.table("dim_date").where("year = 2024"),
+    }
+    for (name, folder), rows in damaged.items():
+        lake.save_table(materialize(rows), name, folder)
+    assert tuples(integrity_report(lake).where("failing_rows > 0"), "check_name", "failing_rows") == [
+        ("order_date is in dim_date", 1),
+        ("order_item_id is a key", 2),
+        ("sales_amount is quantity times unit_price", 1),
+        ("values agree with dim_products", 2),
+    ]
+    assert main(["verify", lake.root, "--database", lake.database]) == 1

@@ -60,8 +60,8 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def same_person_groups(customers: DataFrame) -> DataFrame:
     """Each customer's group: those of one city whose names are equal or chained by single edits."""
-    plain = customers.select("customer_id", fold_lower("city").alias("scope"), fold_lower("customer_name").alias("text"))
-    people = materialize(plain)
+    city, name = fold_lower("city").alias("scope"), fold_lower("customer_name").alias("text")
+    people = materialize(customers.select("customer_id", city, name))
     # Customers who are spelled alike become one node, however many they are.
     spellings = people.where(F.col("scope") != "").groupBy("scope", "text").agg(F.min("customer_id").alias("node"))
     roots = connected_components(one_edit_links(spellings))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.datasets import PRODUCTS
-from tillworks.functions.numbers import is_finite
+from tillworks.functions.numbers import is_finite, sum_where
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import cumulative_histogram, exact_percentile
 from tillworks.operators.validation import well_formed
@@ -23,8 +23,8 @@ def price_periods(raw_products: DataFrame) -> DataFrame:
         .groupBy("product_id", F.col("load_date").alias("price_date"))
         .agg(F.max_by("price", "line_id").alias("list_price"))
     )
-    in_time = Window.partitionBy("product_id").orderBy("price_date")
-    return prices.select("product_id", "list_price", "price_date", F.lead("price_date").over(in_time).alias("replaced_on"))
+    replaced_on = F.lead("price_date").over(Window.partitionBy("product_id").orderBy("price_date"))
+    return prices.select("product_id", "list_price", "price_date", replaced_on.alias("replaced_on"))
 
 
 def with_list_prices(fact: DataFrame, periods: DataFrame) -> DataFrame:
@@ -77,6 +77,42 @@ def elasticities(fact: DataFrame) -> DataFrame:
     )
 
 
+def price_and_volume(fact: DataFrame) -> DataFrame:
+    """Per category and month that follows one with sales: how the earlier total turned into this one.
+
+    Products sold in only one of the two months make up ``lapsed_sales`` and ``new_sales``. For the rest,
+    ``volume_index`` is the change in units at the earlier prices (Laspeyres), and ``price_index`` the change
+    in prices for this month's units (Paasche). So total = (previous - lapsed) * volume * price + new.
+    """
+    products = (
+        fact.where(is_finite("sales_amount"))
+        .groupBy("category", "product_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("quantity").alias("units"), F.sum("sales_amount").alias("sales"))
+    )
+    # Each month's figures are listed under that month, and again under the next as the ones before.
+    sides = [
+        F.sum(F.when(F.col("age") == age, F.col(figure))).alias(f"{figure}_{side}")
+        for age, side in enumerate(("now", "before"))
+        for figure in ("units", "sales")
+    ]
+    pairs = (
+        products.withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy("category", "product_id", F.add_months("month", "age").alias("month"))
+        .agg(*sides)
+    )
+    now, before = F.col("sales_now"), F.col("sales_before")
+    at_earlier_prices = F.sum(before / F.col("units_before") * F.col("units_now"))
+    months = pairs.groupBy("category", "month").agg(
+        F.sum(before).alias("previous_sales"),
+        sum_where(now.isNull(), before).alias("lapsed_sales"),
+        F.try_divide(at_earlier_prices, sum_where(now.isNotNull(), before)).alias("volume_index"),
+        F.try_divide(sum_where(before.isNotNull(), now), at_earlier_prices).alias("price_index"),
+        sum_where(before.isNull(), now).alias("new_sales"),
+        F.sum(now).alias("total_sales"),
+    )
+    return months.dropna(subset=["previous_sales", "total_sales"])
+
+
 def list_price_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with the list price in force on its order date, to measure discounts."""
     source = open_source(spark, data_dir)
@@ -92,3 +128,8 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each category, by what percentage the units per line change when the price paid rises by 1%."""
     return elasticities(read_sales(spark, data_dir))
+
+
+def monthly_price_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in monthly sales, split into prices, units, and products that came or went."""
+    return price_and_volume(read_sales(spark, data_dir))

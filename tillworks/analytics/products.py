@@ -25,9 +25,8 @@ def abc_classes(fact: DataFrame, a_percent: int = 80, b_percent: int = 95) -> Da
     whole = F.lit(ranked.agg(F.sum(cents)).first()[0]).cast("double")
     ahead = (F.col("so_far") - cents) * 100
     abc_class = F.when(ahead < whole * a_percent, "A").when(ahead < whole * b_percent, "B").otherwise("C")
-    return ranked.select(
-        "product_id", "total_sales", F.try_divide("so_far", whole).alias("cumulative_share"), abc_class.alias("abc_class")
-    )
+    share = F.try_divide("so_far", whole)
+    return ranked.select("product_id", "total_sales", share.alias("cumulative_share"), abc_class.alias("abc_class"))
 
 
 def baskets(fact: DataFrame) -> DataFrame:
@@ -59,9 +58,7 @@ def bundles(members: DataFrame, min_orders: int = 5, one_in: int = 1000) -> Data
 
 def centrality(members: DataFrame) -> DataFrame:
     """Each product's PageRank among products that share baskets, and its number of such neighbours."""
-    scores, partners = concurrently(
-        lambda: basket_pagerank(members), lambda: materialize(partner_counts(members))
-    )
+    scores, partners = concurrently(lambda: basket_pagerank(members), lambda: materialize(partner_counts(members)))
     return scores.join(partners, "item", "left").select(
         F.col("item").alias("product_id"), "score", F.coalesce("partners", F.lit(0)).alias("neighbours")
     )

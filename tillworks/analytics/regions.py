@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.datasets import CUSTOMERS
 from tillworks.functions.numbers import is_finite, to_cents
 from tillworks.functions.sketches import distinct_sketch
+from tillworks.incremental.customer_versions import all_versions
 from tillworks.lake import Lake
 from tillworks.operators.joins import lookup
 from tillworks.operators.ranking import top_rows
 from tillworks.plans.reports import total_sales
-from tillworks.plans.retail import read_sales
+from tillworks.plans.retail import read_sales, sales
 from tillworks.plans.star import DIM_PRODUCTS, DIM_STORES, FACT_SALES, trial_star
 from tillworks.scratch import materialize
 from tillworks.sources.partitions import replace_folder
+from tillworks.sources.raw import open_source
 
 _LEVELS = ("store_region", "store_id", "category")
 _REGION_MONTH = ["store_region", "order_year", "order_month"]
@@ -61,6 +64,24 @@ def best_sellers(fact: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def sales_by_home_state(fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """Monthly lines and sales by the state of the customer version that was valid on the order date.
+
+    A customer's first version also stands for the time before it. Sales are summed per customer and
+    day before the join, so even a walk-in account brings only one row per day.
+    """
+    day, month = F.col("order_date"), ["order_year", "order_month"]
+    visits = fact.groupBy("customer_id", day, *month).agg(
+        F.count("*").alias("line_count"), F.sum("sales_amount").alias("total_sales")
+    )
+    begun, ended = (F.col("version") == 1) | (day >= F.col("valid_from")), day >= F.col("valid_to")
+    return (
+        lookup(visits, versions, "customer_id", where=begun & (F.col("is_current") | ~ended))
+        .groupBy("state", *month)
+        .agg(F.sum("line_count").alias("line_count"), F.sum("total_sales").alias("total_sales"))
+    )
+
+
 def store_customer_sketches(lake: Lake, fact: DataFrame) -> DataFrame:
     """Store the line count and a sketch of the buying customers for each region and month."""
     sketches = fact.groupBy("store_region", F.trunc("order_date", "month").alias("month")).agg(
@@ -94,6 +115,12 @@ def top_products_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_sellers(read_sales(spark, data_dir))
 
 
+def sales_by_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales by the state that the customer lived in when ordering, which the fact itself doesn't know."""
+    source = open_source(spark, data_dir)
+    return sales_by_home_state(sales(source), all_versions(source.rows(CUSTOMERS)))
+
+
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buying customers per region and month and for the wider groups, where each counts once."""
     return customer_estimates(store_customer_sketches(Lake.temporary(spark), read_sales(spark, data_dir)))

@@ -32,7 +32,9 @@ def monthly_growth(fact: DataFrame) -> DataFrame:
 def moving_averages(fact: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Per category and day with a sale: its sales, and their mean over the last calendar days of each span."""
     in_time = Window.partitionBy("category").orderBy(F.unix_date("order_date"))
-    averages = {f"average_{days}d": F.sum("total_sales").over(in_time.rangeBetween(1 - days, 0)) / days for days in spans}
+    averages = {
+        f"average_{days}d": F.sum("total_sales").over(in_time.rangeBetween(1 - days, 0)) / days for days in spans
+    }
     return total_sales(fact, "category", "order_date").withColumns(averages)
 
 

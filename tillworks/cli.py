@@ -1,15 +1,16 @@
 """The command line: ``python -m tillworks COMMAND ...``."""
 
-import inspect
 import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import getdoc
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tillworks.analytics.stored import FACT_ANALYSES
 from tillworks.datasets import BY_NAME, DATASETS
 from tillworks.incremental.current_orders import merge_orders
 from tillworks.incremental.customer_versions import merge_customers
@@ -18,19 +19,22 @@ from tillworks.incremental.surrogate_keys import extend_key_map
 from tillworks.incremental.validation import load_validator, validate_load
 from tillworks.intake.compaction import compact, control_totals
 from tillworks.intake.ingest import ingest_uploads
+from tillworks.intake.inspection import header_verdicts, store_malformed_lines
 from tillworks.intake.registration import crawl_raw_area, folder_inventory
 from tillworks.lake import Lake
-from tillworks.operators.rules import Dataset
+from tillworks.operators.rules import Dataset, declared_rule
 from tillworks.plans.audit import read_records
 from tillworks.plans.declared import run_declared_validation
-from tillworks.plans.repair import run_order_repair
+from tillworks.plans.repair import run_repair
 from tillworks.plans.strict import run_strict_validations
 from tillworks.plans.validation import run_validations
 from tillworks.plans.warehouse import WarehouseRun, latest_run_date
+from tillworks.quality.integrity import integrity_report
 from tillworks.queries import find_queries
+from tillworks.scratch import materialize
 from tillworks.session import build_session
-from tillworks.sources.raw import CsvFolders, open_source
-from tillworks.sources.uploads import Uploads
+from tillworks.sources.landing import landed_uploads
+from tillworks.sources.raw import CsvFolders, SourceError, open_source
 from tillworks.streaming.feed import Feed
 from tillworks.streaming.monitors import MissingItemsMonitor, StoreFaultMonitor
 from tillworks.streaming.sales import LiveCategorySales, LiveFact
@@ -49,6 +53,19 @@ def _raw(lake: Lake, options: Namespace) -> CsvFolders:
     return CsvFolders(lake.spark, lake.raw, options.multiline)
 
 
+def _attach_latest_run(lake: Lake, options: Namespace) -> None:
+    run_date = latest_run_date(lake)
+    if run_date is None:
+        raise SourceError(f"Nothing has been run in {lake.root} yet")
+    WarehouseRun(lake, run_date, _raw(lake, options)).attach()
+
+
+def _datasets(further_rules: Path | None) -> dict[str, Dataset]:
+    """The datasets by name, each followed by the rules that the JSON file lists under its name."""
+    declared = json.loads(further_rules.read_text("utf-8")) if further_rules else {}
+    return BY_NAME | {name: BY_NAME[name].with_rules(*map(declared_rule, rules)) for name, rules in declared.items()}
+
+
 def _emit(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -63,8 +80,8 @@ def _emit_audit(lake: Lake, folders: list[str], options: Namespace) -> None:
 
 def validate(lake: Lake, options: Namespace) -> int:
     """Split raw datasets into staging and rejected rows, and audit each run."""
-    names = options.dataset or list(BY_NAME)
-    failures = run_validations(lake, options.run_date, _raw(lake, options), [BY_NAME[name] for name in names])
+    datasets, names = _datasets(options.rules), options.dataset or list(BY_NAME)
+    failures = run_validations(lake, options.run_date, _raw(lake, options), [datasets[name] for name in names])
     _emit_audit(lake, [lake.run_outputs(name, options.run_date).audit for name in names], options)
     for name, error in failures.items():
         print(f"{name}: {error}", file=sys.stderr)
@@ -103,13 +120,28 @@ def run(lake: Lake, options: Namespace) -> None:
 
 def sql(lake: Lake, options: Namespace) -> None:
     """Run SQL on the raw, staging, star and report tables of the latest run."""
-    WarehouseRun(lake, latest_run_date(lake) or date.today(), _raw(lake, options)).attach()
+    _attach_latest_run(lake, options)
     _emit(lake.sql(options.statement), options)
 
 
+def analyze(lake: Lake, options: Namespace) -> None:
+    """Run an analysis on the stored sales fact of the latest run."""
+    _attach_latest_run(lake, options)
+    _emit(FACT_ANALYSES[options.name](lake.table("fact_sales")), options)
+
+
+def verify(lake: Lake, options: Namespace) -> int:
+    """Check the keys, references and amounts of the stored star schema, and fail if any row breaks them."""
+    _attach_latest_run(lake, options)
+    report = materialize(integrity_report(lake))
+    _emit(report.orderBy("table_name", "check_name"), options)
+    return 0 if report.where("failing_rows > 0").isEmpty() else 1
+
+
 def repair(lake: Lake, options: Namespace) -> None:
-    """Mend the rejected orders of a run and move the recovered ones to its staging folder."""
-    _emit(run_order_repair(lake, options.run_date, _raw(lake, options)).groupBy("error_reason").count(), options)
+    """Mend the rejected rows of a run and move the recovered ones to its staging folder."""
+    decisions = run_repair(lake, BY_NAME[options.dataset], options.run_date, _raw(lake, options))
+    _emit(decisions.groupBy("error_reason").count(), options)
 
 
 def crawl(lake: Lake, options: Namespace) -> None:
@@ -118,6 +150,13 @@ def crawl(lake: Lake, options: Namespace) -> None:
     _emit(folder_inventory(lake).orderBy("dataset", "load_date"), options)
 
 
+def inspect_files(lake: Lake, options: Namespace) -> None:
+    """List the raw files with a faulty header or no records, and quarantine lines that don't fit their header."""
+    uploads = landed_uploads(lake.spark, lake.raw)
+    store_malformed_lines(lake, uploads)
+    _emit(header_verdicts(uploads).where("verdict != 'ok'").orderBy("file_path"), options)
+
+
 def ingest(lake: Lake, options: Namespace) -> None:
     """Validate uploads whose headers differ, against each other and an older history."""
     outputs = ingest_uploads(lake, BY_NAME[options.dataset], open_source(lake.spark, options.history), options.run_date)
@@ -126,7 +165,7 @@ def ingest(lake: Lake, options: Namespace) -> None:
 
 def compact_files(lake: Lake, options: Namespace) -> None:
     """Rewrite the CSV files of the raw area as a few Parquet files."""
-    _emit(control_totals(compact(lake, Uploads.from_folders(lake.spark, lake.raw))), options)
+    _emit(control_totals(compact(lake, landed_uploads(lake.spark, lake.raw))), options)
 
 
 def merge(lake: Lake, options: Namespace) -> None:
@@ -172,7 +211,11 @@ def _parser() -> ArgumentParser:
     command(run, dated=True).add_argument("--resume", action="store_true", help="skip the jobs that have finished")
     command(sql).add_argument("statement")
     command(query).add_argument("name", choices=list(find_queries()), metavar="NAME")
-    command(validate, dated=True).add_argument("--dataset", action="append", choices=list(BY_NAME), help="default: all")
+    command(analyze).add_argument("name", choices=list(FACT_ANALYSES))
+    command(verify)
+    sub = command(validate, dated=True)
+    sub.add_argument("--dataset", action="append", choices=list(BY_NAME), help="default: all")
+    sub.add_argument("--rules", type=Path, help="a JSON file of further rules, listed by dataset name")
     command(validate_strictly, dated=True)
     sub = command(validate_one_load)
     sub.add_argument("dataset", choices=list(BY_NAME))
@@ -180,8 +223,9 @@ def _parser() -> ArgumentParser:
     sub = command(validate_table, dated=True)
     sub.add_argument("declaration", type=Path)
     sub.add_argument("tables", help="the folder with the table and its parents, each as NAME.parquet")
-    command(repair, dated=True)
+    command(repair, dated=True).add_argument("dataset", choices=[each.name for each in DATASETS if each.types])
     command(crawl)
+    command(inspect_files)
     sub = command(ingest, dated=True)
     sub.add_argument("dataset", choices=list(BY_NAME))
     sub.add_argument("history", help="another data root, or an extract, with the earlier loads")
@@ -200,7 +244,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, function in find_queries().items():
-            print(f"{name}: {inspect.getdoc(function)}")
+            print(f"{name}: {getdoc(function)}")
         return 0
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
-    return options.action(Lake(spark, options.root, options.database), options) or 0
+    try:
+        return options.action(Lake(spark, options.root, options.database), options) or 0
+    except SourceError as error:
+        print(error, file=sys.stderr)
+        return 1

@@ -14,25 +14,9 @@ _FORMS = {
 }
 TYPES = tuple(_FORMS)
 
-# The other ways in which tills write a day, each with its rewrite to year-month-day.
-_DAY_REWRITES = (
-    (r"\A([0-9]{4})/([0-9]{2})/([0-9]{2})\z", "$1-$2-$3"),
-    (r"\A([0-9]{2})-([0-9]{2})-([0-9]{4})\z", "$3-$2-$1"),
-    (r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}) (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z", "$1"),
-)
-_UNPADDED_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-
 
 def parsed(column: str, kind: str) -> Column:
     """A text column read as one of ``TYPES``."""
     text, form = identifier(column), _FORMS[kind]
     value = f"try_cast({text} AS {kind})"
     return F.expr(f"CASE WHEN {text} RLIKE {literal(form)} THEN {value} END" if form else value)
-
-
-def parse_date_leniently(text: Column) -> Column:
-    """A real day as ``yyyy-M-d``, ``yyyy/MM/dd``, ``dd-MM-yyyy`` or ``yyyy-MM-dd HH:mm:ss``, maybe padded."""
-    day = F.trim(text)
-    for pattern, rewrite in _DAY_REWRITES:
-        day = F.regexp_replace(day, pattern, rewrite)
-    return F.when(day.rlike(_UNPADDED_DAY), day.try_cast("date"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.datasets import CUSTOMERS
 from tillworks.functions.calendar import month_number
 from tillworks.lake import Lake
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import no_rows, union_all
 from tillworks.operators.ranking import first_rows
 from tillworks.operators.validation import well_formed
 from tillworks.sources.batches import KeyedTable
@@ -43,6 +43,11 @@ def version_changes(rows: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def all_versions(rows: DataFrame) -> DataFrame:
+    """The whole history of raw customer rows, without a stored table."""
+    return version_changes(rows, no_rows(rows.sparkSession, _SCHEMA))
+
+
 def history_table(lake: Lake) -> KeyedTable:
     location = lake.path("dim", "customer_history")
     return KeyedTable(lake.spark, location, _SCHEMA, ["customer_id", "version"], month_number("valid_from"))

@@ -9,8 +9,9 @@ from tillworks.lake import Lake
 from tillworks.operators.profiling import value_counts
 from tillworks.operators.rules import Dataset
 from tillworks.session import map_concurrently
+from tillworks.sources.landing import open_uploads
 from tillworks.sources.partitions import replace_loads
-from tillworks.sources.uploads import Uploads, read_uploads
+from tillworks.sources.uploads import Uploads
 
 
 def compact(lake: Lake, uploads: Uploads) -> dict[Dataset, DataFrame]:
@@ -35,4 +36,4 @@ def control_totals(stored: dict[Dataset, DataFrame]) -> DataFrame:
 
 def compact_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact all uploads, and return control totals taken from the written files."""
-    return control_totals(compact(Lake.temporary(spark), read_uploads(spark, data_dir)))
+    return control_totals(compact(Lake.temporary(spark), open_uploads(spark, data_dir)))

@@ -8,8 +8,9 @@ from tillworks.lake import Lake
 from tillworks.plans.audit import FAILED, SUCCESS, read_records, record_columns, store_dated_records, timestamp_now
 from tillworks.scratch import materialize
 from tillworks.session import map_concurrently
+from tillworks.sources.landing import open_uploads
 from tillworks.sources.raw import EMPTY_SOURCE, MISSING_COLUMNS, MISSING_PATH
-from tillworks.sources.uploads import Uploads, missing_columns, read_uploads, required_columns
+from tillworks.sources.uploads import Uploads, missing_columns, required_columns
 
 
 def folder_outcomes(uploads: Uploads) -> DataFrame:
@@ -47,13 +48,11 @@ def audit_folders(lake: Lake, uploads: Uploads) -> DataFrame:
         error_message=F.col("error_message"),
     )
     records = materialize(folder_outcomes(uploads).select(*columns))
-    map_concurrently(
-        lambda name: store_dated_records(records.where(F.col("dataset") == name), area, name), BY_NAME
-    )
+    map_concurrently(lambda name: store_dated_records(records.where(F.col("dataset") == name), area, name), BY_NAME)
     return read_records(lake.spark, [area.path("audit")])
 
 
 def audit_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset and load date, whether its upload folder is missing, lacks columns, is empty or is usable."""
-    records = audit_folders(Lake.temporary(spark), read_uploads(spark, data_dir))
+    records = audit_folders(Lake.temporary(spark), open_uploads(spark, data_dir))
     return records.select("dataset", F.col("load_date").cast("date"), "status", "error_message", "total_rows")

@@ -9,8 +9,9 @@ from tillworks.lake import Lake
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 from tillworks.scratch import materialize
+from tillworks.sources.landing import open_uploads
 from tillworks.sources.partitions import replace_partitions
-from tillworks.sources.uploads import Uploads, expected_columns, field, missing_columns, read_uploads
+from tillworks.sources.uploads import Uploads, expected_columns, field, missing_columns, read_upload_table
 
 # The types that a column is tried as, narrowest first, and the name of each one's count.
 _TYPE_COUNTS = {"int": "integers", "double": "numbers", "date": "dates"}
@@ -101,19 +102,19 @@ def column_types(uploads: Uploads) -> DataFrame:
 
 def check_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded file with its verdict: missing columns, empty, reordered or ok."""
-    return header_verdicts(read_uploads(spark, data_dir))
+    return header_verdicts(open_uploads(spark, data_dir))
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated headers and lines with the wrong number of fields, with their file, place and text."""
-    return store_malformed_lines(Lake.temporary(spark), read_uploads(spark, data_dir)).drop("dataset", "load_date")
+    return store_malformed_lines(Lake.temporary(spark), open_uploads(spark, data_dir)).drop("dataset", "load_date")
 
 
 def find_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were uploaded again, each with its original and the days between their loads."""
-    return repeated_files(read_uploads(spark, data_dir))
+    return repeated_files(Uploads.from_table(read_upload_table(spark, data_dir)))
 
 
 def crawl_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the uploads of each dataset have, and the type that nine in ten values fit."""
-    return column_types(read_uploads(spark, data_dir))
+    return column_types(open_uploads(spark, data_dir))

@@ -8,7 +8,8 @@ expected_headers (dataset, expected) AS (
         ('order_items', ['order_item_id', 'order_id', 'product_id', 'quantity', 'unit_price'])
 ),
 upload_texts AS (
-    SELECT *, split_part(file_path, '/', 2) AS dataset, try_cast(split_part(file_path, '/', 3)[11:] AS DATE) AS load_date,
+    SELECT *, split_part(file_path, '/', 2) AS dataset,
+        try_cast(split_part(file_path, '/', 3)[11:] AS DATE) AS load_date,
         [line FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r\n|\r|\n')
             IF trim(line, ' ') <> ''] AS lines
     FROM csv_uploads
@@ -24,7 +25,8 @@ upload_lines AS (
 upload_files AS (
     SELECT t.* EXCLUDE (lines), expected, h.line AS header_line, h.fields AS header,
         greatest(len(lines) - 1, 0) AS records,
-        [name FOR name IN expected IF name <> 'status' AND NOT coalesce(list_contains(h.fields, name), false)] AS missing
+        [name FOR name IN expected
+            IF name <> 'status' AND NOT coalesce(list_contains(h.fields, name), false)] AS missing
     FROM upload_texts t
     JOIN expected_headers USING (dataset)
     LEFT JOIN upload_lines h ON h.file_path = t.file_path AND h.record_no = 0

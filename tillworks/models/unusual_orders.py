@@ -68,7 +68,8 @@ def unusual_orders(fact: DataFrame, limit: float = 4.0) -> DataFrame:
         distance = sum(F.col(f"{peer}_{name}") for peer in _PEERS) / len(_PEERS)
         findings.append(finding(F.abs(distance), F.when(distance > 0, f"{name} high").otherwise(f"{name} low")))
     peer_scores = (
-        F.round(F.greatest(*(F.abs(f"{peer}_{name}") for name in measures)), 6).alias(f"{peer}_score") for peer in _PEERS
+        F.round(F.greatest(*(F.abs(f"{peer}_{name}") for name in measures)), 6).alias(f"{peer}_score")
+        for peer in _PEERS
     )
     return compared.withColumn("worst", F.greatest(*findings)).select(
         *baskets.drop("load_date").columns, *peer_scores, "worst.*", (F.col("worst.score") >= limit).alias("flagged")

@@ -32,7 +32,8 @@ def _split_off_largest(members: DataFrame, tile: int) -> tuple[DataFrame, DataFr
         return sized, no_rows(members.sparkSession, members.select("item").schema.add("mask", "long"))
     bit = F.lit(_BITS)[(F.array_position(F.lit(largest), F.col("basket")) - 1).cast("int")]
     is_largest = F.col("basket").isin(largest)
-    return sized.where(~is_largest), materialize(sized.where(is_largest).groupBy("item").agg(F.bit_or(bit).alias("mask")))
+    masks = sized.where(is_largest).groupBy("item").agg(F.bit_or(bit).alias("mask"))
+    return sized.where(~is_largest), materialize(masks)
 
 
 def _meetings(sized: DataFrame, tile: int) -> DataFrame:

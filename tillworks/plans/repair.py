@@ -1,80 +1,97 @@
-"""Mends dates and references in quarantined orders and returns the recovered ones to staging."""
+"""Mends dates, numbers and references in quarantined rows and returns the recovered ones to staging."""
 
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.datasets import ORDERS
-from tillworks.functions.parsing import parse_date_leniently
-from tillworks.functions.text import empty_to_null, fold_upper
+from tillworks.datasets import ORDER_ITEMS, ORDERS
+from tillworks.functions.mending import mend_count, mend_date, mend_price, mend_reference
 from tillworks.lake import Lake
 from tillworks.operators.joins import lookup
-from tillworks.operators.validation import REASON, check, first_arrivals, rejected_rows, staged_rows, typed
+from tillworks.operators.rules import Dataset
+from tillworks.operators.validation import REASON, check, first_arrivals, passed_rows, rejected_rows, staged_rows, typed
 from tillworks.plans.audit import Tally, run_audited
 from tillworks.plans.validation import count_by_reason, run_validation
 from tillworks.scratch import materialize
+from tillworks.sources import folders
 from tillworks.sources.partitions import replace_folder
 from tillworks.sources.raw import CsvFolders, RawSource, open_source
 
-_MENDED = ("customer_id", "store_id", "order_date")
+_MENDER_OF_TYPE = {"date": mend_date, "int": mend_count, "double": mend_price}
 
 
-def mend(rejected: DataFrame) -> DataFrame:
-    """Rewrite references and readable dates in their standard form. The old values move to ``raw``."""
-    day = F.col("order_date")
-    return rejected.drop(REASON).withColumns(
-        {
-            "raw": F.struct(*_MENDED),
-            "customer_id": empty_to_null(fold_upper("customer_id")),
-            "store_id": empty_to_null(fold_upper("store_id")),
-            "order_date": F.coalesce(parse_date_leniently(day).cast("string"), day),
-        }
-    )
+def _mended_columns(dataset: Dataset) -> dict[str, Column]:
+    references = {rule.column: mend_reference(F.col(rule.column)) for rule in dataset.references}
+    return references | {column: _MENDER_OF_TYPE[kind](F.col(column)) for column, kind in dataset.types.items()}
+
+
+def mend(rejected: DataFrame, dataset: Dataset) -> DataFrame:
+    """Rewrite references and typed fields in their standard form. The old values move to ``raw``."""
+    mended = _mended_columns(dataset)
+    if not mended:
+        raise ValueError(f"{dataset.name} has no reference, date or number to mend")
+    return rejected.drop(REASON).withColumns({"raw": F.struct(*mended), **mended})
 
 
-def recheck(mended: DataFrame, staged: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def recheck(mended: DataFrame, dataset: Dataset, staged: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Give mended rows a new ``error_reason``. An id belongs to its staged row, else to its first sound one."""
-    rows = materialize(check(mended, ORDERS.allowing_duplicates(), parents))
-    first_sound = first_arrivals(rows.where(F.col(REASON).isNull()), ORDERS)
-    for owners, name in ((staged, "_staged_line"), (first_sound, "_sound_line")):
-        rows = lookup(rows, owners.select("order_id", F.col("line_id").alias(name)), "order_id")
-    taken = F.coalesce("_staged_line", "_sound_line") != F.col("line_id")
-    reason = F.coalesce(REASON, F.when(taken, ORDERS.unique.reason))
-    return rows.withColumn(REASON, reason).drop("_staged_line", "_sound_line")
+    key, rows = dataset.id_column, materialize(check(mended, dataset.allowing_duplicates(), parents))
+    owners = (
+        first_arrivals(passed_rows(rows), dataset)
+        .join(staged.select(key, F.col("line_id").alias("_staged_line")), key, "left")
+        .select(key, F.coalesce("_staged_line", "line_id").alias("_owner"))
+    )
+    reason = F.coalesce(REASON, F.when(F.col("_owner") != F.col("line_id"), dataset.unique.reason))
+    return lookup(rows, owners, key).withColumn(REASON, reason).drop("_owner")
 
 
-def run_order_repair(lake: Lake, run_date: date, source: RawSource | None = None) -> DataFrame:
-    """Repair the rejected orders of one run, and return each with its mended values and new outcome.
+def run_repair(lake: Lake, dataset: Dataset, run_date: date, source: RawSource | None = None) -> DataFrame:
+    """Repair the rejected rows of one run, and return each with its mended values and new outcome.
 
-    Staging is extended before the quarantine shrinks, and a row that is already staged isn't added
-    again, so a repair that stopped between the two can be repeated.
+    The decisions are stored first, staging is extended next, and the quarantine shrinks last. A row
+    that is already staged isn't added again, so a repair that stopped at any point can be repeated.
     """
-    spark, outputs = lake.spark, lake.run_outputs(ORDERS.name, run_date)
+    spark, outputs, repairs = lake.spark, lake.run_outputs(dataset.name, run_date), lake.area("repairs")
     source = source or CsvFolders(spark, lake.raw)
-    repairs = lake.area("repairs")
-    decisions = repairs.path("decisions", ORDERS.name, f"run_date={run_date}")
+    decisions = repairs.path("decisions", dataset.name, f"run_date={run_date}")
+
+    def decide(staged: DataFrame) -> DataFrame:
+        # If a repair stopped while it rewrote the quarantine, only its decisions still have all the rows.
+        if not folders.is_complete(spark, outputs.rejected) and folders.is_complete(spark, decisions):
+            return spark.read.parquet(decisions)
+        mended = mend(spark.read.parquet(outputs.rejected), dataset)
+        return replace_folder(recheck(mended, dataset, staged, source.parents(dataset)), decisions)
 
     def work() -> Tally:
-        staged, rejected = spark.read.parquet(outputs.staging), spark.read.parquet(outputs.rejected)
-        decided = replace_folder(recheck(mend(rejected), staged, source.parents(ORDERS)), decisions)
-        recovered = staged_rows(decided, ORDERS).drop("raw")
-        lookup(recovered, staged.select("order_id"), "order_id", "left_anti").write.parquet(outputs.staging, "append")
-        as_received = decided.withColumns({column: F.col("raw")[column] for column in _MENDED}).drop("raw")
-        replace_folder(rejected_rows(as_received), outputs.rejected)
+        staged = spark.read.parquet(outputs.staging)
+        decided = decide(staged)
+        recovered = staged_rows(decided, dataset).join(staged, dataset.id_column, "left_anti")
+        recovered.to(staged.schema).write.parquet(outputs.staging, "append")
+        as_received = {column: F.col("raw")[column] for column in decided.select("raw.*").columns}
+        replace_folder(rejected_rows(decided).withColumns(as_received).drop("raw"), outputs.rejected)
         return count_by_reason(decided)
 
-    audited = replace(outputs, audit=repairs.run_outputs(ORDERS.name, run_date).audit)
+    audited = replace(outputs, audit=repairs.run_outputs(dataset.name, run_date).audit)
     run_audited(
-        spark, work, job="repair", dataset=ORDERS.name, run_date=run_date, source=outputs.rejected, outputs=audited
+        spark, work, job="repair", dataset=dataset.name, run_date=run_date, source=outputs.rejected, outputs=audited
     )
-    return typed(spark.read.parquet(decisions), ORDERS).select("line_id", "order_id", *_MENDED, REASON)
+    return typed(spark.read.parquet(decisions), dataset).select("line_id", *dataset.required, REASON)
+
+
+def _trial_repair(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    lake, source, run_date = Lake.temporary(spark), open_source(spark, data_dir), date.today()
+    run_validation(lake, dataset, run_date, source, allow_empty=True)
+    return run_repair(lake, dataset, run_date, source)
 
 
 def repair_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected order after mending, with the rule that it still breaks, or none if it is recovered."""
-    lake, source, run_date = Lake.temporary(spark), open_source(spark, data_dir), date.today()
-    run_validation(lake, ORDERS, run_date, source, allow_empty=True)
-    return run_order_repair(lake, run_date, source)
+    return _trial_repair(spark, data_dir, ORDERS)
+
+
+def repair_rejected_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected order line after mending decimal commas, counts like 2.0 and references, with its new outcome."""
+    return _trial_repair(spark, data_dir, ORDER_ITEMS)

@@ -111,7 +111,8 @@ checked_order_items AS (
 checked_rows AS (
     SELECT 'customers' AS dataset, line_id, load_date, customer_id AS business_id, copy_no, field_fault, error_reason
     FROM checked_customers
-    UNION ALL SELECT 'products', line_id, load_date, product_id, copy_no, field_fault, error_reason FROM checked_products
+    UNION ALL SELECT 'products', line_id, load_date, product_id, copy_no, field_fault, error_reason
+    FROM checked_products
     UNION ALL SELECT 'stores', line_id, load_date, store_id, copy_no, field_fault, error_reason FROM checked_stores
     UNION ALL SELECT 'orders', line_id, load_date, order_id, copy_no, field_fault, error_reason FROM checked_orders
     UNION ALL SELECT 'order_items', line_id, load_date, order_item_id, copy_no, field_fault, error_reason
@@ -138,6 +139,19 @@ sales AS (
     JOIN staged_customers c USING (customer_id)
     JOIN staged_stores s USING (store_id)
 ),
+-- The staged lines that are not among the sales, each with its first parent that isn't staged.
+dropped_lines AS (
+    SELECT d.*, parent[1] AS missing_parent, parent[2] AS parent_id, r.error_reason AS parent_reason
+    FROM (
+        SELECT i.order_item_id, i.load_date, i.quantity * i.unit_price AS amount,
+            CASE WHEN o.order_id IS NULL THEN ['order', i.order_id]
+                WHEN i.product_id NOT IN (SELECT product_id FROM staged_products) THEN ['product', i.product_id]
+                WHEN o.customer_id NOT IN (SELECT customer_id FROM staged_customers) THEN ['customer', o.customer_id]
+                ELSE ['store', o.store_id] END AS parent
+        FROM staged_order_items i LEFT JOIN staged_orders o ON o.order_id = i.order_id
+        WHERE i.order_item_id NOT IN (SELECT order_item_id FROM sales)
+    ) d JOIN checked_rows r ON dataset = parent[1] || 's' AND business_id = parent[2] AND copy_no = 1
+),
 -- The filled ids on the two sides of each foreign key.
 child_ids AS (
     SELECT * FROM (
@@ -160,7 +174,8 @@ raw_cells AS (
     SELECT dataset, line_id, load_date, cells[1] AS business_id, generate_subscripts(cells, 1) AS column_no,
         unnest(names) AS column_name, nullif(unnest(cells), '') AS value
     FROM (
-        SELECT 'customers' AS dataset, line_id, load_date, [customer_id, customer_name, city, state, signup_date] AS cells,
+        SELECT 'customers' AS dataset, line_id, load_date,
+            [customer_id, customer_name, city, state, signup_date] AS cells,
             ['customer_id', 'customer_name', 'city', 'state', 'signup_date'] AS names FROM raw_customers
         UNION ALL SELECT 'products', line_id, load_date, [product_id, product_name, category, price],
             ['product_id', 'product_name', 'category', 'price'] FROM raw_products

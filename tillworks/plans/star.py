@@ -93,7 +93,7 @@ def order_totals(orders: DataFrame, fact: DataFrame) -> DataFrame:
     return lookup(orders.select(*ORDERS.columns), baskets, "order_id").withColumns(zero_filled)
 
 
-def _trial_staging(spark: SparkSession, data_dir: str, datasets: Iterable[Dataset]) -> Lake:
+def trial_staging(spark: SparkSession, data_dir: str, datasets: Iterable[Dataset] = DATASETS) -> Lake:
     """A temporary lake with staging tables for the given datasets."""
     lake, source, run_date = Lake.temporary(spark), open_source(spark, data_dir), date.today()
 
@@ -106,7 +106,7 @@ def _trial_staging(spark: SparkSession, data_dir: str, datasets: Iterable[Datase
 
 
 def _trial_build(spark: SparkSession, data_dir: str, table: StarTable) -> DataFrame:
-    return table.build(_trial_staging(spark, data_dir, table.inputs))
+    return table.build(trial_staging(spark, data_dir, table.inputs))
 
 
 def trial_star(spark: SparkSession, data_dir: str, *tables: StarTable) -> Lake:
@@ -118,7 +118,7 @@ def trial_star(spark: SparkSession, data_dir: str, *tables: StarTable) -> Lake:
 
 def declare_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, rows, nulls and distinct values of every declared column, read through the staging tables."""
-    lake = _trial_staging(spark, data_dir, DATASETS)
+    lake = trial_staging(spark, data_dir)
     names = [staging_name(dataset) for dataset in DATASETS]
     return stack("table_name", {name: column_counts(lake.table(name)) for name in names})
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, TIERS, parents_of
+from tillworks.datasets import BY_NAME, CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, TIERS, parents_of
 from tillworks.lake import Lake, Outputs
 from tillworks.operators.rules import Dataset
 from tillworks.operators.validation import REASON, check, rejected_rows, staged_rows
@@ -81,7 +81,7 @@ def run_validations(
             failures[dataset.name] = error
 
     for tier in TIERS:
-        map_concurrently(attempt, (dataset for dataset in tier if dataset in datasets))
+        map_concurrently(attempt, (dataset for dataset in datasets if BY_NAME[dataset.name] in tier))
     return failures
 
 

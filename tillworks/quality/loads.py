@@ -1,13 +1,13 @@
-"""The health of deliveries: loads that depart from the ones before, and stores that report late."""
+"""The health of loads: those that depart from the ones before, and those that merely repeat one."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.datasets import ORDER_ITEMS, ORDERS, per_dataset
 from tillworks.functions.numbers import sum_where
-from tillworks.operators.ranking import cumulative_histogram, exact_percentile
+from tillworks.operators.rules import Dataset
 from tillworks.operators.validation import REASON
-from tillworks.plans.retail import checked, staged
+from tillworks.plans.retail import checked
 from tillworks.sources.raw import open_source
 
 
@@ -40,22 +40,31 @@ def load_alerts(outcomes: DataFrame, baseline_loads: int = 8) -> DataFrame:
     )
 
 
-def delivery_lags(orders: DataFrame, late_after_days: int = 7) -> DataFrame:
-    """Per store, exact figures on the days between the sale and the load of its staged orders."""
-    lags = orders.select("store_id", F.datediff("load_date", "order_date").alias("lag"))
-    lag, count = F.col("lag"), F.col("rows")
-    return (
-        cumulative_histogram(lags, ["store_id"], "lag")
-        .groupBy("store_id")
+def row_origins(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """For each distinct row of each load: that ``load_date``, and ``origin``, the load that first had the row.
+
+    Copies of a row merge before the shuffle, into a set of days that the calendar bounds.
+    """
+    sightings = rows.groupBy(*dataset.columns).agg(F.collect_set("load_date").alias("loads"))
+    return sightings.select(F.explode("loads").alias("load_date"), F.array_min("loads").alias("origin"))
+
+
+def resent_loads(origins: DataFrame) -> DataFrame:
+    """Per ``dataset`` and load, how many of its distinct rows came before, and the load that most of them are from."""
+    rows, resent = F.col("count"), F.col("origin") < F.col("load_date")
+    main = F.max(F.when(resent, F.struct(rows, "origin")))
+    loads = (
+        origins.groupBy("dataset", "load_date", "origin")
+        .count()
+        .groupBy("dataset", "load_date")
         .agg(
-            F.sum(count).alias("order_count"),
-            sum_where(lag > late_after_days, count).alias("late_orders"),
-            sum_where(lag < 0, count).alias("future_orders"),
-            exact_percentile("lag", 50).alias("median_lag"),
-            exact_percentile("lag", 95).alias("p95_lag"),
-            F.max(lag).alias("max_lag"),
+            F.sum(rows).alias("distinct_rows"),
+            sum_where(resent, rows).alias("resent_rows"),
+            main["origin"].alias("main_origin"),
+            main["count"].alias("main_origin_rows"),
         )
     )
+    return loads.withColumn("is_resend", F.col("resent_rows") * 2 > F.col("distinct_rows"))
 
 
 def load_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +73,7 @@ def load_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_alerts(per_dataset(lambda dataset: checked(source, dataset).select("load_date", REASON), watched))
 
 
-def store_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each store's orders take to land: median, 95th percentile, worst case, late and future orders."""
-    return delivery_lags(staged(open_source(spark, data_dir), ORDERS))
+def find_resent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load with its exact copies of earlier rows, marked as a re-send if they are more than half of it."""
+    source = open_source(spark, data_dir)
+    return resent_loads(per_dataset(lambda dataset: row_origins(source.rows(dataset), dataset)))

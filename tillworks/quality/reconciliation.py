@@ -1,16 +1,18 @@
 """Follows order lines from the raw layer to the fact, and explains those that are lost on the way."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from tillworks.functions.numbers import is_finite, sum_where
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset
-from tillworks.operators.validation import REASON, check, first_arrivals, rejected_rows, typed
+from tillworks.operators.validation import REASON, check, first_arrivals, rejected_rows, staged_rows, typed
 from tillworks.plans.retail import checked
 from tillworks.sources.raw import RawSource, open_source
 
+_LOSS = ("missing_parent", "parent_id", "parent_reason")
+
 
 def _with_rejected_parent(source: RawSource) -> DataFrame:
     """Checked order lines, plus ``loss``: the first of order, product, customer and store that is rejected.
@@ -38,22 +40,44 @@ def _with_rejected_parent(source: RawSource) -> DataFrame:
     return lines.withColumn("loss", F.coalesce("order", "product", "customer", "store"))
 
 
+def _line_amount() -> Column:
+    """Of a typed line, if its quantity and price are positive and their product is finite."""
+    quantity, price = F.col("quantity"), F.col("unit_price")
+    return F.when((quantity > 0) & (price > 0) & is_finite(quantity * price), quantity * price)
+
+
+def dropped_lines(source: RawSource) -> DataFrame:
+    """The staged order lines that the fact lacks, with ``missing_parent``, ``parent_id`` and ``parent_reason``."""
+    lines = staged_rows(_with_rejected_parent(source), ORDER_ITEMS)
+    return lines.where(F.isnotnull("loss")).select(*ORDER_ITEMS.columns, "load_date", "loss.*")
+
+
 def fact_dropped_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged order lines that are missing from the fact, each with the rejected parent and its reason."""
-    lines = _with_rejected_parent(open_source(spark, data_dir))
-    dropped = lines.where(F.col(REASON).isNull() & F.col("loss").isNotNull())
-    return dropped.select("order_item_id", "load_date", "loss.*")
+    return dropped_lines(open_source(spark, data_dir)).select("order_item_id", "load_date", *_LOSS)
+
+
+def rejected_parent_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and money that each rejected parent keeps out of the fact, to decide which to correct first."""
+    return (
+        dropped_lines(open_source(spark, data_dir))
+        .groupBy(*_LOSS)
+        .agg(
+            F.count("*").alias("held_lines"),
+            F.coalesce(F.sum(_line_amount()), F.lit(0.0)).alias("held_amount"),
+            F.min("load_date").alias("first_load_date"),
+            F.max("load_date").alias("last_load_date"),
+        )
+    )
 
 
 def reconcile_raw_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, the order lines and money that were rejected, staged but dropped, or reached the fact."""
     lines = typed(_with_rejected_parent(open_source(spark, data_dir)), ORDER_ITEMS)
-    quantity, price = F.col("quantity"), F.col("unit_price")
-    amount = F.when((quantity > 0) & (price > 0) & is_finite(quantity * price), quantity * price)
     fate = F.when(F.col(REASON).isNotNull(), "rejected").when(F.col("loss").isNotNull(), "dropped").otherwise("fact")
     fates = {name: F.col("fate") == name for name in ("rejected", "dropped", "fact")}
     return (
-        lines.select("load_date", amount.alias("amount"), fate.alias("fate"))
+        lines.select("load_date", _line_amount().alias("amount"), fate.alias("fate"))
         .groupBy("load_date")
         .agg(
             F.count("*").alias("raw_rows"),

@@ -18,5 +18,7 @@ WITH verdicts AS (
     FROM parsed_order_items i
 )
 SELECT *, rule_no = min(rule_no) OVER (PARTITION BY line_id) AS is_first
-FROM (SELECT line_id, generate_subscripts(reasons, 1)::INTEGER AS rule_no, unnest(reasons) AS error_reason FROM verdicts)
+FROM (
+    SELECT line_id, generate_subscripts(reasons, 1)::INTEGER AS rule_no, unnest(reasons) AS error_reason FROM verdicts
+)
 WHERE error_reason IS NOT NULL

@@ -8,7 +8,8 @@ differing AS (
         HAVING count(DISTINCT [value]) > 1)
     GROUP BY ALL
 )
-SELECT dataset, business_id, count(*) AS copies, count(DISTINCT load_date) AS loads, count(DISTINCT content) AS versions,
+SELECT dataset, business_id, count(*) AS copies, count(DISTINCT load_date) AS loads,
+    count(DISTINCT content) AS versions,
     coalesce(any_value(names), []) AS differing_columns, first(line_id ORDER BY load_date, line_id) AS first_line_id
 FROM copies LEFT JOIN differing USING (dataset, business_id)
 GROUP BY dataset, business_id HAVING count(*) > 1

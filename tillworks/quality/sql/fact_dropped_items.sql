@@ -1,11 +1 @@
-WITH dropped AS (
-    SELECT i.order_item_id, i.load_date,
-        CASE WHEN o.order_id IS NULL THEN ['order', i.order_id]
-            WHEN i.product_id NOT IN (SELECT product_id FROM staged_products) THEN ['product', i.product_id]
-            WHEN o.customer_id NOT IN (SELECT customer_id FROM staged_customers) THEN ['customer', o.customer_id]
-            ELSE ['store', o.store_id] END AS parent
-    FROM staged_order_items i LEFT JOIN staged_orders o ON o.order_id = i.order_id
-    WHERE i.order_item_id NOT IN (SELECT order_item_id FROM sales)
-)
-SELECT order_item_id, d.load_date, parent[1] AS missing_parent, parent[2] AS parent_id, error_reason AS parent_reason
-FROM dropped d JOIN checked_rows ON dataset = parent[1] || 's' AND business_id = parent[2] AND copy_no = 1
+SELECT order_item_id, load_date, missing_parent, parent_id, parent_reason FROM dropped_lines

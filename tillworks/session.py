@@ -16,18 +16,35 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A join needs no sort if every partition of its smaller side is measured to be below this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Checked rows are cached before they are written. This lets their small partitions merge into fewer files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One batch of a stream compiles more than the default of 100 classes, so none would last until the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Adaptive execution merges small partitions but splits only skewed ones, so a cluster starts with many.
+_MIN_CLUSTER_PARTITIONS, _PARTITIONS_PER_CORE = 2000, 8
+
+
+def sizing(master: str, cores: int) -> dict[str, int]:
+    """The settings that depend on how many cores there are."""
+    if master.startswith("local"):
+        return {
+            "spark.sql.shuffle.partitions": cores,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        }
+    return {"spark.sql.shuffle.partitions": max(_MIN_CLUSTER_PARTITIONS, cores * _PARTITIONS_PER_CORE)}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``SETTINGS``; entries of ``settings`` take precedence."""
+    """Start a session with ``SETTINGS``, over which ``settings`` take precedence, and any ``sizing`` that is unset."""
     builder = SparkSession.builder.appName("tillworks").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in sizing(spark.sparkContext.master, spark.sparkContext.defaultParallelism).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:

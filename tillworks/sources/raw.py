@@ -195,10 +195,16 @@ class ParquetExtract(RawSource):
         return table.selectExpr(*(f"nullif({name}, '') AS {name}" if text else name for name, text in is_text.items()))
 
 
+def raw_area(spark: SparkSession, data_dir: str) -> str | None:
+    """The ``raw`` folder of a data root, or None if ``data_dir`` has none and so is an extract."""
+    raw = f"{data_dir.rstrip('/')}/raw"
+    return raw if folders.exists(spark, raw) else None
+
+
 def open_source(spark: SparkSession, data_dir: str) -> RawSource:
     """The raw rows under ``data_dir``: its ``raw`` CSV area if it has one, else its Parquet extract."""
-    raw = f"{data_dir.rstrip('/')}/raw"
-    return CsvFolders(spark, raw) if folders.exists(spark, raw) else ParquetExtract(spark, data_dir)
+    raw = raw_area(spark, data_dir)
+    return CsvFolders(spark, raw) if raw else ParquetExtract(spark, data_dir)
 
 
 def table_location(data_dir: str, name: str) -> str:

@@ -169,7 +169,3 @@ def load_folders(spark: SparkSession, raw: str, datasets: Iterable[Dataset]) ->
 def read_upload_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing area as a table: ``file_path``, ``uploaded_at`` and ``content`` of every file."""
     return read_table(spark, data_dir, "csv_uploads")
-
-
-def read_uploads(spark: SparkSession, data_dir: str) -> Uploads:
-    return Uploads.from_table(read_upload_table(spark, data_dir))
