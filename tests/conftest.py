@@ -15,8 +15,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "5g",
         "spark.ui.showConsoleProgress": "false",
-        # On so few rows the optimising compiler takes more time than it saves.
+        # On so few rows, the optimising compiler and describing every plan take more time than the work itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

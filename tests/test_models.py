@@ -94,6 +94,13 @@ def test_a_steady_weekly_pattern_is_continued_whatever_is_sold_later(spark):
     assert tuples(forecast) == [("Garden", day, 999, pytest.approx(pattern[day.weekday()])) for day in days[17:]]
 
 
+def test_a_bulk_order_does_not_raise_the_forecast(spark):
+    start = week(8)
+    sold = [("Garden", start - timedelta(age), 10**6 if age == 9 else 20) for age in range(1, 57)]
+    forecast = forecast_demand(spark.createDataFrame(sold, "category string, order_date date, quantity int"), start)
+    assert tuples(forecast, "forecast_units") == [(pytest.approx(20),)] * 28
+
+
 def test_segments_are_tighter_than_spend_fifths(spark, medium_shop):
     scores = duckdb_table(medium_shop, statements()["customer_rfm_scores"]).to_pandas()
     habits = ["recency_days", "order_count", "total_sales"]

@@ -2,16 +2,18 @@
 
 import json
 from datetime import date
+from itertools import count, islice
+from random import Random
 
 import pytest
 
-from tests.support import files_below, land, land_small_shop, tuples, week
+from tests.support import files_below, land, land_small_shop, tuples, week, write_extract
 from tillworks.datasets import CUSTOMERS, ORDERS, PRODUCTS, STORES
 from tillworks.plans.audit import AUDIT_FIELDS
 from tillworks.plans.repair import run_repair
 from tillworks.plans.validation import audit_records, run_validation, run_validations
 from tillworks.quality.history import backfill_audit
-from tillworks.sources.raw import CsvFolders, SourceError
+from tillworks.sources.raw import CsvFolders, SourceError, open_source
 
 RUN = date(2025, 6, 1)
 
@@ -54,6 +56,23 @@ def test_the_earliest_line_wins_however_files_are_split(spark, lake, tmp_path, m
     assert winners == {"first": 5, "second": 295, "third": 100, "fourth": 100}
 
 
+def test_any_text_survives_the_way_from_an_extract_through_csv_folders(spark, lake, tmp_path):
+    random, signs = Random(5), 'ab ,,""\\\r\n\t#\0\N{BYTE ORDER MARK}\N{LINE SEPARATOR}\N{SHOPPING TROLLEY}'
+    texts = ("".join(random.choices(signs, k=random.choice([0, 1, 1, 2, 2, 3, 40]))) for _ in count())
+    stores = [(*islice(texts, 5), week(number % 2)) for number in range(20_000)]
+    extract = open_source(spark, write_extract(tmp_path / "extract", stores=stores))
+    assert tuples(extract.as_csv(lake.raw, [STORES]).rows(STORES)) == tuples(extract.rows(STORES))
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_the_header_comes_from_the_first_file_that_has_one(spark, lake, tmp_path, multiline):
+    land(tmp_path, "stores", week(0)).write_text("")
+    land(tmp_path, "stores", week(1)).write_text("\n\n")
+    land(tmp_path, "stores", week(1), name="_partial.csv", header="store_id")
+    land(tmp_path, "stores", week(2), "S1,Hall,Lund,East,North", name="export [2] {a}.csv")
+    assert tuples(CsvFolders(spark, lake.raw, multiline).scan(STORES), "region", "load_date") == [("North", week(2))]
+
+
 def test_stray_files_and_folders_are_not_read(lake, tmp_path):
     land(tmp_path, "stores", week(0), "S1,Hall,Lund,East,North")
     for day, name in [(week(0), "old.csv.bak"), (week(0), "_tmp.csv"), ("2025-02-30", "part.csv")]:

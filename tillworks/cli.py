@@ -1,6 +1,7 @@
 """The command line: ``python -m tillworks COMMAND ...``."""
 
 import json
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -246,6 +247,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, function in find_queries().items():
             print(f"{name}: {getdoc(function)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     try:
         return options.action(Lake(spark, options.root, options.database), options) or 0

@@ -1,12 +1,13 @@
 """Daily demand per category, by seasonal exponential smoothing.
 
 A single category is noisy, so its level and weekday pattern are averaged over many weeks. The
-chain as a whole is steady, so its last few weeks set how high demand currently runs.
+chain as a whole is steady, so its last few weeks set how high demand currently runs. A bulk order
+says nothing about the weeks to come, so exceptional days count only as very good ones.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.datasets import ORDERS
@@ -22,6 +23,13 @@ _SLOW_DECAY, _FAST_DECAY = 0.9, 0.5
 _OWN_PATTERN_UNITS = 50
 
 
+def _without_spikes(past: DataFrame) -> DataFrame:
+    """Lower the best tenth of a category's days in every four weeks to the level of the next best."""
+    four_weeks = Window.partitionBy("category", F.floor((F.col("age") - 1) / 28))
+    ceiling = F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY units)").over(four_weeks)
+    return past.withColumn("units", F.least("units", ceiling))
+
+
 def _weekday_means(decay: float, history_days: int) -> Column:
     """Aggregates days to seven weighted means, the first for the weekday on which the forecast starts."""
     age, means = F.col("age"), []
@@ -37,7 +45,7 @@ def forecast_demand(fact: DataFrame, start: date, days: int = 28) -> DataFrame:
     first_day = F.lit(start.isoformat()).cast("date")
     by_day = fact.where(is_filled("category")).groupBy("category", "order_date")
     daily = materialize(by_day.agg(F.sum("quantity").alias("units")))
-    past = daily.withColumn("age", F.datediff(first_day, "order_date")).where(F.col("age") > 0)
+    past = _without_spikes(daily.withColumn("age", F.datediff(first_day, "order_date")).where(F.col("age") > 0))
     history_days = past.agg(F.max("age")).first()[0] or 0
     slow, fast = (_weekday_means(decay, history_days) for decay in (_SLOW_DECAY, _FAST_DECAY))
     usual, lately = past.agg(slow, fast).first()

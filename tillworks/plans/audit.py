@@ -1,6 +1,7 @@
 """The audit record: what a run read, what it wrote, how many rows went where, and how it ended."""
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, date, datetime
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillworks.lake import Lake, Outputs
 
+_log = logging.getLogger(__name__)
+
 # The thirteen fields of an audit record, in stored order.
 AUDIT_FIELDS = {
     "job_name": "string",
@@ -89,6 +92,7 @@ def run_audited(
         text = json.dumps({**run, **figures(tally), "status": status, "error_message": error})
         record = spark.range(1, numPartitions=1).select(F.from_json(F.lit(text), AUDIT_SCHEMA).alias("record"))
         record.select("record.*").write.json(outputs.audit, "overwrite")
+        _log.log(logging.INFO if status == SUCCESS else logging.ERROR, "%s", text)
 
     try:
         tally = work()

@@ -1,6 +1,7 @@
 """A whole run, from raw folders to reports, which can be picked up where it stopped."""
 
 import json
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -22,6 +23,8 @@ from tillworks.sources import folders
 from tillworks.sources.catalog import crawl
 from tillworks.sources.raw import CsvFolders, open_source
 
+_log = logging.getLogger(__name__)
+
 _LOG_SCHEMA = "start bigint, run_date string, attempt int, job_name string, target string, finished boolean"
 
 
@@ -115,7 +118,7 @@ class WarehouseRun:
         earlier = _run_log(self.lake).where(F.col("run_date") == str(self.run_date)).agg(F.max("attempt")).first()[0]
         common = {"start": start, "run_date": str(self.run_date), "attempt": (earlier or 0) + 1}
 
-        def log(name: str, jobs: Iterable[_Job], finished: bool) -> None:
+        def record(name: str, jobs: Iterable[_Job], finished: bool) -> None:
             entries = ({**common, "job_name": job.name, "target": job.folders[0], "finished": finished} for job in jobs)
             text = "\n".join(map(json.dumps, entries))
             folders.write_text(spark, self.lake.path("runs", f"start={start}", f"{name}.json"), text)
@@ -123,9 +126,10 @@ class WarehouseRun:
         def do(job: _Job) -> None:
             job.write()
             job.declare()
-            log(job.name, [job], finished=True)
+            record(job.name, [job], finished=True)
+            _log.info("Run of %s, attempt %d: finished %s", self.run_date, common["attempt"], job.name)
 
-        log("plan", chain.from_iterable(steps), finished=False)
+        record("plan", chain.from_iterable(steps), finished=False)
         for step in steps:
             map_concurrently(do, step)
 

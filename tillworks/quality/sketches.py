@@ -26,7 +26,8 @@ def hot_values(rows: DataFrame, column: str, share: float = 0.0075) -> DataFrame
     partial = values.groupBy("merge_group").agg(
         F.call_function("approx_top_k_accumulate", "value", tracked).alias("sketch"), F.count("*").alias("rows")
     )
-    merged = partial.agg(
+    # Merging no sketches is an error. Grouped by a constant, a table without rows gives no group instead.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("rows").alias("table_rows")
     )
     leaders = F.call_function("approx_top_k_estimate", "sketch", tracked)

@@ -12,8 +12,13 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def _hadoop_class(spark: SparkSession, name: str):
+    """Asked for by its full name, since every step of a dotted lookup would search the whole class path."""
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _hadoop_class(spark, "Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -38,7 +43,7 @@ def labels(spark: SparkSession, folder: str, key: str) -> list[str]:
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    wanted = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{key}=*")
+    wanted = _hadoop_class(spark, "GlobFilter")(f"{key}=*")
     names = (entry.getPath().getName() for entry in system.listStatus(path, wanted) if entry.isDirectory())
     return sorted(name.removeprefix(f"{key}=") for name in names)
 
@@ -55,6 +60,22 @@ def load_dates(spark: SparkSession, folder: str) -> list[date]:
     return days
 
 
+def filled_files(spark: SparkSession, folder: str, suffix: str) -> Iterator[str]:
+    """The files directly inside ``folder`` that aren't empty or hidden, listed only as far as they are asked for."""
+    system, path = _resolve(spark, folder)
+    entries = system.listStatusIterator(path)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if name.endswith(suffix) and not name.startswith(("_", ".")) and entry.isFile() and entry.getLen() > 0:
+            yield f"{folder}/{name}"
+
+
+def literal_glob(location: str) -> str:
+    """The pattern that matches this location alone. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, path = _resolve(spark, folder)
     system.mkdirs(path)

@@ -12,6 +12,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillworks.datasets import DATASETS, parents_of
 from tillworks.functions.sql import identifier
@@ -23,8 +24,13 @@ from tillworks.sources.positions import number_lines, with_blocks
 
 # A quote inside quotes is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": True, "escape": '"'}
-# The parser's default buffer of a million characters takes longer to allocate than a small file to read.
-CSV_PARSING = {**CSV_DIALECT, "inputBufferSize": 32_768}
+CSV_PARSING = {
+    **CSV_DIALECT,
+    # By default this is NUL, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    # The default of a million characters takes longer to allocate than a small file takes to read.
+    "inputBufferSize": 32_768,
+}
 # A file whose header differs from the schema fails the read instead of filling the wrong columns.
 CSV_READING = {**CSV_PARSING, "enforceSchema": False, "pathGlobFilter": "*.csv"}
 CSV_WRITING = {
@@ -164,11 +170,29 @@ class CsvFolders(RawSource):
         loads = [f"{location}/load_date={day}" for day in self.load_dates(dataset)]
         if not loads:
             return no_rows(self.spark, raw_schema(dataset, numbered=True))
-        return self.spark.read.options(**CSV_READING, basePath=location, multiLine=self.multiline).csv(loads)
+        header = self._header(loads)
+        if not header:
+            return no_rows(self.spark, "load_date date")
+        reader = self.spark.read.options(**CSV_READING, basePath=location, multiLine=self.multiline)
+        return reader.csv(loads, StructType(header))
+
+    def _header(self, loads: list[str]) -> list[StructField]:
+        """The text columns of the first file that has any. Left to itself, Spark would list all files twice."""
+        for load in loads:
+            for file in folders.filled_files(self.spark, load, ".csv"):
+                if columns := self.spark.read.options(**CSV_READING).csv(folders.literal_glob(file)).schema.fields:
+                    return columns
+        return []
 
 
+@dataclass
 class ParquetExtract(RawSource):
-    """``root/raw_DATASET.parquet``: all loads of a dataset in one table."""
+    """``root/raw_DATASET.parquet``: all loads of a dataset in one table.
+
+    An extract doesn't change, so the sources narrowed from this one share its opened ``tables``.
+    """
+
+    tables: dict[str, DataFrame] = field(default_factory=dict, kw_only=True, repr=False)
 
     def location(self, dataset: Dataset) -> str:
         return table_location(self.root, f"raw_{dataset.name}")
@@ -188,11 +212,17 @@ class ParquetExtract(RawSource):
         return restored
 
     def _open(self, dataset: Dataset) -> DataFrame:
-        table = read_table(self.spark, self.root, f"raw_{dataset.name}")
-        if (self.after, self.through) != (date.min, date.max):
-            table = table.where(f"load_date > DATE '{self.after}' AND load_date <= DATE '{self.through}'")
-        is_text = {identifier(name): kind == "string" for name, kind in table.dtypes}
-        return table.selectExpr(*(f"nullif({name}, '') AS {name}" if text else name for name, text in is_text.items()))
+        if dataset.name not in self.tables:
+            self.tables[dataset.name] = _empty_text_as_null(read_table(self.spark, self.root, f"raw_{dataset.name}"))
+        table = self.tables[dataset.name]
+        if (self.after, self.through) == (date.min, date.max):
+            return table
+        return table.where(f"load_date > DATE '{self.after}' AND load_date <= DATE '{self.through}'")
+
+
+def _empty_text_as_null(table: DataFrame) -> DataFrame:
+    is_text = {identifier(name): kind == "string" for name, kind in table.dtypes}
+    return table.selectExpr(*(f"nullif({name}, '') AS {name}" if text else name for name, text in is_text.items()))
 
 
 def raw_area(spark: SparkSession, data_dir: str) -> str | None:
