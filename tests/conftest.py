@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 from uuid import uuid4
 
@@ -8,6 +9,11 @@ from tests.odd_shop import write_odd_shop
 from tillworks.lake import Lake
 from tillworks.session import build_session
 
+# On so few rows, the optimising compiler and Hadoop's chmod process per file take longer than the work itself.
+JAVA_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+if sys.platform == "linux":
+    JAVA_OPTIONS.append("-Djdk.lang.Process.launchMechanism=vfork")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +21,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "5g",
         "spark.ui.showConsoleProgress": "false",
-        # On so few rows, the optimising compiler and describing every plan take more time than the work itself.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)

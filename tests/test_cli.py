@@ -1,9 +1,12 @@
 """The command line, on made-up files."""
 
 import json
+import os
+from datetime import UTC, datetime
 
 from tests.support import files_below, land, land_small_shop, tuples, week
 from tillworks.cli import main
+from tillworks.streaming.crawler import EVENT_SCHEMA, EVENTS
 
 
 def test_validate_exits_with_an_error_and_names_the_cause(spark, tmp_path, capsys):
@@ -49,3 +52,30 @@ def test_inspecting_lists_faulty_files_and_quarantines_malformed_lines(spark, tm
 def test_sql_before_any_run_says_so(spark, tmp_path, capsys):
     assert main(["sql", str(tmp_path), "SELECT * FROM fact_sales"]) == 1
     assert "Nothing has been run" in capsys.readouterr().err
+
+
+def test_the_audit_overview_counts_runs_and_failures(spark, tmp_path):
+    for number, header in enumerate([None, "store_id"]):
+        land(tmp_path, "stores", week(0), "S1,Hall,Lund,East,North", header=header)
+        main(["validate", str(tmp_path), "--dataset", "stores", "--run-date", str(week(number))])
+    assert main(["audit", str(tmp_path), "--output", str(tmp_path / "health")]) == 0
+    health = spark.read.parquet(str(tmp_path / "health"))
+    assert tuples(health, "runs", "failed_runs", "valid_rows") == [(2, 1, 1)]
+
+
+def test_watched_uploads_count_in_the_order_of_their_modification_times(spark, lake, tmp_path):
+    land(tmp_path, "stores", week(0), "S1,Late,Lund,East,North")
+    reordered = "region,state,city,store_name,store_id"
+    os.utime(land(tmp_path, "stores", week(1), "North,East,Lund,Early,S1", header=reordered), (1e9, 1e9))
+    assert main(["watch", lake.root, "stores", "--any-header", "--database", lake.database]) == 0
+    staged = spark.read.parquet(lake.path("streams", "uploaded_stores", "staging", "stores"))
+    assert tuples(staged, "store_id", "store_name") == [("S1", "Early")]
+
+
+def test_a_reported_success_makes_landed_folders_queryable(spark, lake, tmp_path):
+    os.utime(land(tmp_path, "stores", week(0), "S1,Hall,Lund,East,North"), (1e9, 1e9))
+    event = (7, datetime(2025, 1, 7, tzinfo=UTC), "stores_validation", "run", "SUCCEEDED")
+    spark.createDataFrame([event], EVENT_SCHEMA).write.parquet(f"{lake.raw}/{EVENTS}")
+    assert main(["watch", lake.root, "job-events", "--database", lake.database]) == 0
+    assert tuples(lake.table("raw_stores"), "store_id") == [("S1",)]
+    assert tuples(spark.read.parquet(lake.path("streams", "crawler", "register")), "event_id") == [(7,)]

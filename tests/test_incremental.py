@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, duckdb_table, files_below, land, land_small_shop, tuples, week
 from tillworks.crosscheck import statements
-from tillworks.datasets import DATASETS, ORDER_ITEMS
+from tillworks.datasets import DATASETS, ORDER_ITEMS, STORES
 from tillworks.incremental.current_orders import current_orders, merge_orders
 from tillworks.incremental.customer_versions import history_table, merge_customers
 from tillworks.incremental.fact import incremental_fact, refresh_fact
@@ -52,6 +52,17 @@ def test_a_load_is_validated_without_opening_older_folders(spark, lake, tmp_path
     assert older.items() <= files_below(tmp_path / "loads" / "staging").items()
 
 
+def test_going_back_to_an_older_load_keeps_the_whole_history_of_ids(spark, lake, tmp_path):
+    for number, ids in enumerate(["AB", "AC", "D", "BCDE"]):
+        land(tmp_path, "stores", week(number), *(f"{store},Hall,Lund,East,North" for store in ids))
+    source = CsvFolders(spark, lake.raw)
+    validator = load_validator(lake, source, STORES)
+    for number in (2, 1, 3):
+        validate_load(validator, source, week(number))
+    staged = validator.outcomes().where("error_reason IS NULL")
+    assert tuples(staged, "store_id", "load_date") == [("C", week(1)), ("D", week(2)), ("E", week(3))]
+
+
 def test_lines_wait_for_late_parents_and_a_stopped_merge_can_be_repeated(spark, lake, tmp_path, monkeypatch):
     land_small_shop(tmp_path)
     land(tmp_path, "orders", week(5), "O9,C3,S1,2025-02-07,COMPLETED")

@@ -15,6 +15,7 @@ from tillworks.intake.folder_audit import audit_failed_runs
 from tillworks.intake.ingest import ingest_uploads
 from tillworks.intake.inspection import check_upload_headers, crawl_column_types
 from tillworks.intake.registration import crawl_raw_area, folder_inventory
+from tillworks.plans.validation import stored_outcomes
 from tillworks.sources.catalog import raw_table
 from tillworks.sources.landing import land_files
 from tillworks.sources.raw import open_source
@@ -34,7 +35,9 @@ def test_fields_split_as_the_standard_library_splits_them(spark):
 def test_landed_files_give_the_same_records_as_the_table_even_when_split(spark, lake, odd_shop, many_tasks):
     table = read_upload_table(spark, odd_shop)
     land_files(table, lake.raw)
-    assert tuples(Uploads.from_folders(spark, lake.raw).records) == tuples(Uploads.from_table(table).records)
+    landed = tuples(Uploads.from_folders(spark, lake.raw).records)
+    assert landed == tuples(Uploads.from_table(table).records)
+    assert landed == tuples(Uploads.from_table(table, page_lines=2).records)
 
 
 @pytest.mark.parametrize("query", [check_upload_headers, crawl_column_types, audit_failed_runs])
@@ -84,6 +87,15 @@ def test_ingest_lists_refused_files_keeps_extra_columns_and_can_be_rerun(spark,
     assert tuples(refused, "missing_columns") == [(list(ORDER_ITEMS.columns),), (["unit_price"],)]
 
 
+def test_a_line_leaves_the_quarantine_when_ingest_is_rerun_after_its_order_came(spark, lake, tmp_path):
+    history = open_source(spark, write_extract(tmp_path / "history", products=[("P1", "Rake", None, "10", week(0))]))
+    land(tmp_path, "order_items", week(1), "L1,O1,P1,1,10")
+    ingest_uploads(lake, ORDER_ITEMS, history, week(1))
+    land(tmp_path, "orders", week(2), "O1,C1,S1,2025-01-10,")
+    outputs = ingest_uploads(lake, ORDER_ITEMS, history, week(2))
+    assert tuples(stored_outcomes(spark, outputs, ORDER_ITEMS), "order_item_id", "error_reason") == [("L1", None)]
+
+
 def test_compaction_leaves_one_file_per_small_load_also_when_rerun(spark, lake, tmp_path):
     for number in range(12):
         land(tmp_path, "stores", week(number % 2), f"S{number},Hall,Lund,East,North", name=f"{number}.csv")

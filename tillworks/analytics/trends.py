@@ -7,7 +7,6 @@ from tillworks.datasets import ORDERS
 from tillworks.functions.numbers import sum_where
 from tillworks.functions.text import fold_upper
 from tillworks.incremental.current_orders import latest_versions
-from tillworks.operators.joins import lookup
 from tillworks.operators.validation import staged_rows
 from tillworks.plans.reports import total_sales
 from tillworks.plans.retail import checked, read_sales, sales

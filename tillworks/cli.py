@@ -30,16 +30,18 @@ from tillworks.plans.repair import run_repair
 from tillworks.plans.strict import run_strict_validations
 from tillworks.plans.validation import run_validations
 from tillworks.plans.warehouse import WarehouseRun, latest_run_date
+from tillworks.quality.audit_log import source_health
 from tillworks.quality.integrity import integrity_report
 from tillworks.queries import find_queries
 from tillworks.scratch import materialize
 from tillworks.session import build_session
 from tillworks.sources.landing import landed_uploads
-from tillworks.sources.raw import CsvFolders, SourceError, open_source
+from tillworks.sources.raw import CsvFolders, SourceError, open_source, require_path
+from tillworks.streaming.crawler import Crawler
 from tillworks.streaming.feed import Feed
 from tillworks.streaming.monitors import MissingItemsMonitor, StoreFaultMonitor
 from tillworks.streaming.sales import LiveCategorySales, LiveFact
-from tillworks.streaming.validation import LoadWatcher
+from tillworks.streaming.validation import LoadWatcher, UploadWatcher
 
 MERGES = {"fact": refresh_fact, "orders": merge_orders, "customers": merge_customers, "keys": extend_key_map}
 STREAMS = {
@@ -47,6 +49,7 @@ STREAMS = {
     "category-sales": LiveCategorySales,
     "store-faults": lambda lake, source: StoreFaultMonitor(lake),
     "missing-items": lambda lake, source: MissingItemsMonitor(lake),
+    "job-events": lambda lake, source: Crawler(lake),
 }
 
 
@@ -109,6 +112,12 @@ def validate_table(lake: Lake, options: Namespace) -> None:
     _emit_audit(lake, [run_declared_validation(lake, dataset, options.tables, options.run_date).audit], options)
 
 
+def audit(lake: Lake, options: Namespace) -> None:
+    """Show from the stored audit records how each source's latest run went, and how long it has been failing."""
+    require_path(lake.spark, lake.path("audit"))
+    _emit(source_health(read_records(lake.spark, [lake.path("audit")])).orderBy("source_path"), options)
+
+
 def run(lake: Lake, options: Namespace) -> None:
     """Validate everything, then build the star schema and the reports."""
     warehouse = WarehouseRun(lake, options.run_date, _raw(lake, options))
@@ -176,12 +185,13 @@ def merge(lake: Lake, options: Namespace) -> None:
 
 
 def watch(lake: Lake, options: Namespace) -> None:
-    """Process files as they land: validate a dataset, or keep a live table."""
+    """Process files as they land: validate a dataset, keep a live table, or crawl when a job reports success."""
     source = _raw(lake, options)
     if options.job in STREAMS:
         job = STREAMS[options.job](lake, source)
     else:
-        job = LoadWatcher(lake, BY_NAME[options.job], source)
+        watcher = UploadWatcher if options.any_header else LoadWatcher
+        job = watcher(lake, BY_NAME[options.job], source)
     job.run(Feed(lake.spark, lake.raw, options.numbered, options.multiline, options.every))
 
 
@@ -217,6 +227,7 @@ def _parser() -> ArgumentParser:
     sub = command(validate, dated=True)
     sub.add_argument("--dataset", action="append", choices=list(BY_NAME), help="default: all")
     sub.add_argument("--rules", type=Path, help="a JSON file of further rules, listed by dataset name")
+    command(audit)
     command(validate_strictly, dated=True)
     sub = command(validate_one_load)
     sub.add_argument("dataset", choices=list(BY_NAME))
@@ -238,6 +249,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("job", choices=[*BY_NAME, *STREAMS])
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often")
     sub.add_argument("--numbered", action="store_true", help="the files start with a line_id column")
+    sub.add_argument("--any-header", action="store_true", help="validate each file of the dataset by its own header")
     return parser
 
 

@@ -74,7 +74,7 @@ class GrowingFact:
     def read(self) -> DataFrame:
         """The rows of all finished merges, with their order's ``orders_load_date`` and their ``batch``."""
         rows = read_folder(self._lake.spark, self._location, f"{FACT_SCHEMA}, orders_load_date date, batch string")
-        return rows.where(F.col("batch") <= max(self.waiting.labels(), default=""))
+        return rows.where(F.col("batch") <= (self.waiting.last_label() or ""))
 
     def _match(self, label: str, lines: DataFrame, admitted: Mapping[Dataset, DataFrame]) -> DataFrame:
         """Join lines to their parents. ``sound`` is false if one is faulty, else null if one is yet to come."""

@@ -10,14 +10,14 @@ from tillworks.operators.profiling import value_counts
 from tillworks.operators.rules import Dataset
 from tillworks.session import map_concurrently
 from tillworks.sources.landing import open_uploads
-from tillworks.sources.partitions import replace_loads
+from tillworks.sources.partitions import replace_partitions
 from tillworks.sources.uploads import Uploads
 
 
 def compact(lake: Lake, uploads: Uploads) -> dict[Dataset, DataFrame]:
     """Store every record, unchecked and with its file and place, under ``compacted/DATASET/load_date=DAY``."""
     stored = map_concurrently(
-        lambda each: replace_loads(uploads.rows(each), lake.path("compacted", each.name)), DATASETS
+        lambda each: replace_partitions(uploads.rows(each), lake.path("compacted", each.name), "load_date"), DATASETS
     )
     return dict(zip(DATASETS, stored))
 

@@ -67,6 +67,11 @@ def record_columns(**values: Column | str | date | None) -> list[Column]:
     return [F.lit(values.get(name)).cast(kind).alias(name) for name, kind in AUDIT_FIELDS.items()]
 
 
+def _without_stack_frames(message: str) -> str:
+    """An error from the JVM with its causes, but not the hundreds of indented lines between them."""
+    return "\n".join(line for line in message.splitlines() if not line.startswith("\t"))
+
+
 def run_audited(
     spark: SparkSession,
     work: Callable[[], Tally],
@@ -97,7 +102,7 @@ def run_audited(
     try:
         tally = work()
     except Exception as error:
-        store({}, FAILED, str(error))
+        store({}, FAILED, _without_stack_frames(str(error)))
         raise
     store(tally, SUCCESS)
 

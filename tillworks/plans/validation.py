@@ -1,6 +1,6 @@
 """The validation job: raw rows to staging and rejected Parquet, with an audit record either way."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +24,7 @@ def count_by_reason(checked: DataFrame) -> Tally:
 
 
 def store_outcomes(
-    checked: DataFrame,
-    dataset: Dataset,
-    outputs: Outputs,
-    allow_empty: bool = False,
-    write: Callable[[DataFrame, str], DataFrame] = replace_folder,
+    checked: DataFrame, dataset: Dataset, outputs: Outputs, allow_empty: bool = False, partition_by: Sequence[str] = ()
 ) -> Tally:
     """Write checked rows to staging and rejected, and count them by reason.
 
@@ -41,8 +37,8 @@ def store_outcomes(
         if not tally and not allow_empty:
             raise SourceError(EMPTY_SOURCE)
         concurrently(
-            lambda: write(staged_rows(stored, dataset), outputs.staging),
-            lambda: write(rejected_rows(stored).hint("rebalance"), outputs.rejected),
+            lambda: replace_folder(staged_rows(stored, dataset), outputs.staging, *partition_by),
+            lambda: replace_folder(rejected_rows(stored).hint("rebalance"), outputs.rejected, *partition_by),
         )
     return tally
 

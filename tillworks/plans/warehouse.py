@@ -93,25 +93,39 @@ class WarehouseRun:
         latest = first_rows(_run_log(self.lake), ["job_name", "target"], [F.desc("start"), F.desc("finished")])
         return latest.where(F.col("finished") & (F.col("run_date") == str(self.run_date))).select("job_name", "attempt")
 
+    def job_report(self) -> DataFrame:
+        """Per job of a finished run: the ``attempt`` that completed it, its stored rows, and any rejected ones."""
+        stored = self.outputs()
+        kept = {f"validate_{dataset.name}": stored[staging_name(dataset)] for dataset in DATASETS}
+        kept |= {f"build_{name}": stored[name] for name in self._built_tables()}
+        rejected = {f"validate_{dataset.name}": stored[f"rejected_{dataset.name}"] for dataset in DATASETS}
+
+        def counts(by_job: dict[str, DataFrame], column: str) -> DataFrame:
+            return stack("job_name", {job: rows.selectExpr(f"count(*) AS {column}") for job, rows in by_job.items()})
+
+        report = self.finished_jobs().join(counts(kept, "row_count"), "job_name")
+        return report.join(counts(rejected, "rejected_rows"), "job_name", "left")
+
     def outputs(self) -> dict[str, DataFrame]:
         """Everything that a finished run has stored, by name."""
-        names = [*map(staging_name, DATASETS), *(table.name for table in STAR_TABLES), *self._reports]
-        stored = {name: self.lake.table(name) for name in names}
-        for dataset in DATASETS:
-            rejected = self.lake.run_outputs(dataset.name, self.run_date).rejected
-            stored[f"rejected_{dataset.name}"] = self.lake.spark.read.parquet(rejected)
-        return stored
+        tables = {name: self.lake.table(name) for name in (*map(staging_name, DATASETS), *self._built_tables())}
+        quarantines = [self.lake.run_outputs(dataset.name, self.run_date).rejected for dataset in DATASETS]
+        rejected = map_concurrently(lambda folder: self.lake.spark.read.parquet(folder), quarantines)
+        return tables | {f"rejected_{dataset.name}": rows for dataset, rows in zip(DATASETS, rejected)}
 
     def summary(self) -> DataFrame:
         """The rows of every output, and the sales total of those that have one."""
 
         def measure(name: str, rows: DataFrame) -> DataFrame:
             amount = "sales_amount" if name == FACT_SALES.name else "total_sales" if name in REPORTS else None
-            total = F.coalesce(F.sum(amount), F.lit(0.0)) if amount else F.lit(None).cast("double")
-            return rows.agg(F.count("*").alias("row_count"), total.alias("total_sales"))
+            total = f"coalesce(sum({amount}), 0)" if amount else "double(NULL)"
+            return rows.selectExpr("count(*) AS row_count", f"{total} AS total_sales")
 
         return stack("output_name", {name: measure(name, rows) for name, rows in self.outputs().items()})
 
+    def _built_tables(self) -> list[str]:
+        return [*(table.name for table in STAR_TABLES), *self._reports]
+
     def _attempt(self, steps: list[list[_Job]]) -> None:
         spark = self.lake.spark
         start = 1 + max(map(int, folders.labels(spark, self.lake.path("runs"), "start")), default=0)

@@ -1,6 +1,8 @@
 """Writing Parquet so that a rerun replaces its own output and nothing else."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import no_rows
@@ -12,21 +14,19 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(folder) if folders.exists(spark, folder) else no_rows(spark, schema)
 
 
-def replace_folder(rows: DataFrame, folder: str) -> DataFrame:
+def replace_folder(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Make the rows the whole content of the folder, and read them back."""
-    rows.write.parquet(folder, "overwrite")
+    _overwriter(rows, partition_by, "static").parquet(folder)
     return read_folder(rows.sparkSession, folder, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Replace the partitions that the rows fall in, leave the others, and read back the whole folder.
-
-    Small partitions become one file each, and large ones are split over many tasks.
-    """
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite")
+    """Replace the partitions that the rows fall in, leave the others, and read back the whole folder."""
+    _overwriter(rows, partition_by, "dynamic").parquet(folder)
     return read_folder(rows.sparkSession, folder, rows.schema)
 
 
-def replace_loads(rows: DataFrame, folder: str) -> DataFrame:
-    return replace_partitions(rows, folder, "load_date")
+def _overwriter(rows: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
+    """Small partitions become one file each, and large ones are split over many tasks."""
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+    return writer.mode("overwrite").option("partitionOverwriteMode", mode)

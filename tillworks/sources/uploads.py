@@ -14,6 +14,7 @@ from tillworks.datasets import BY_NAME, DATASETS
 from tillworks.functions.csv_text import field_named, split_fields, split_lines
 from tillworks.functions.parsing import parsed
 from tillworks.functions.text import is_filled
+from tillworks.operators.frames import spread
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset
 from tillworks.scratch import materialize
@@ -24,6 +25,7 @@ from tillworks.sources.raw import read_table
 
 _DATA_FILE = rf"\Araw/({'|'.join(BY_NAME)})/load_date=([^/]*)/[^_./][^/]*\.csv\z"
 _FILE_COLUMNS = ("file_path", "dataset", "load_date", "header_line", "header")
+_PAGE_LINES = 5000
 TEXT_READING = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 
 
@@ -82,8 +84,11 @@ class Uploads:
     records: DataFrame
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "Uploads":
-        """From rows of ``file_path`` and ``content``; ``files`` keeps the table's columns. No shuffle."""
+    def from_table(cls, table: DataFrame, page_lines: int = _PAGE_LINES) -> "Uploads":
+        """From rows of ``file_path`` and ``content``; ``files`` keeps the table's columns.
+
+        The task that reads a file only cuts it into pages, so that many tasks parse a large one.
+        """
         split = (
             data_files(table)
             .withColumn("lines", split_lines(F.col("content")))
@@ -91,7 +96,11 @@ class Uploads:
             .withColumn("header", split_fields(F.col("header_line")))
         )
         files = split.withColumn("records", F.greatest(F.size("lines") - 1, F.lit(0)).cast("bigint")).drop("lines")
-        return cls(files, _records(split.select(*_FILE_COLUMNS, F.posexplode("lines").alias("record_no", "line"))))
+        start = F.explode(F.sequence(F.lit(0), F.size("lines"), F.lit(page_lines))).alias("start")
+        pages = split.select("*", start).withColumn("lines", F.slice("lines", F.col("start") + 1, page_lines))
+        lines = spread(pages, "file_path", "start").select("*", F.posexplode("lines").alias("place", "line"))
+        record_no = (F.col("start") + F.col("place")).alias("record_no")
+        return cls(files, _records(lines.select(*_FILE_COLUMNS, record_no, "line")))
 
     @classmethod
     def from_lines(cls, spark: SparkSession, lines: DataFrame) -> "Uploads":
