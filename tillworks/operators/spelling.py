@@ -15,8 +15,8 @@ _STRETCH = 64
 
 
 def _digest(*parts: Column) -> Column:
-    """Lengths go in too, so that no two different lists of parts give the same input."""
-    return F.sha2(F.concat_ws(":", *(F.octet_length(part) for part in parts), *parts), 256)
+    """128 bits: among a trillion patterns, the chance of any collision is below one in 10^14."""
+    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -40,9 +40,8 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         )
     )
     pattern = _digest(F.col("outside"), F.left(text, gap), F.substr(text, gap + 2 - inserted))
-    patterns = stretches.withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap))).select(
-        "node", F.unhex(pattern).alias("pattern")
-    )
+    gaps = stretches.withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap)))
+    patterns = gaps.withColumn("pattern", pattern).select("node", "pattern.*")
     # The texts of a pattern differ only in its gap, so the alphabet bounds their number.
-    hubs = patterns.select("node", F.min("node").over(Window.partitionBy("pattern")).alias("hub"))
+    hubs = patterns.select("node", F.min("node").over(Window.partitionBy("high", "low")).alias("hub"))
     return hubs.where(F.col("node") != F.col("hub"))
