@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pytest
+
 from tests.support import tuples, week, write_extract
 from tillworks.quality.drift import load_format_drift
 from tillworks.quality.loads import find_resent_loads
@@ -18,8 +20,9 @@ def daily_orders(weeks: int) -> list[tuple]:
     ]
 
 
-def test_a_load_that_is_sent_again_is_traced_to_its_origin(spark, tmp_path):
-    orders = daily_orders(3)
+@pytest.mark.parametrize("new_rows_beside", [0, 200])
+def test_a_load_that_is_sent_again_is_traced_to_its_origin(spark, tmp_path, new_rows_beside):
+    orders = daily_orders(3) + [(f"N{n}", "C1", "S1", "2025-03-04", None, week(9)) for n in range(new_rows_beside)]
     orders += [(*row[:-1], week(9)) for row in orders if row[-1] == week(2)] + [(*orders[0][:-1], week(3))]
     loads = find_resent_loads(spark, write_extract(tmp_path, orders=orders))
     assert tuples(loads, "load_date", "resent_rows", "main_origin", "is_resend") == [

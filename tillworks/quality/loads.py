@@ -50,21 +50,22 @@ def row_origins(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def resent_loads(origins: DataFrame) -> DataFrame:
-    """Per ``dataset`` and load, how many of its distinct rows came before, and the load that most of them are from."""
+    """Per ``dataset`` and load, how many of its distinct rows came before, and the load that most of them are from.
+
+    ``main_origin_share`` is the part of that earlier load's new rows that came again. A re-send is judged
+    by it and not by the later load's size, since the copies usually arrive together with new rows.
+    """
     rows, resent = F.col("count"), F.col("origin") < F.col("load_date")
-    main = F.max(F.when(resent, F.struct(rows, "origin")))
-    loads = (
-        origins.groupBy("dataset", "load_date", "origin")
-        .count()
-        .groupBy("dataset", "load_date")
-        .agg(
-            F.sum(rows).alias("distinct_rows"),
-            sum_where(resent, rows).alias("resent_rows"),
-            main["origin"].alias("main_origin"),
-            main["count"].alias("main_origin_rows"),
-        )
+    first_brought = F.sum(F.when(~resent, rows)).over(Window.partitionBy("dataset", "origin"))
+    flows = origins.groupBy("dataset", "load_date", "origin").count().withColumn("share", rows / first_brought)
+    main = F.max(F.when(resent, F.struct(rows, "origin", "share")))
+    return flows.groupBy("dataset", "load_date").agg(
+        F.sum(rows).alias("distinct_rows"),
+        sum_where(resent, rows).alias("resent_rows"),
+        main["origin"].alias("main_origin"),
+        main["share"].alias("main_origin_share"),
+        F.coalesce(main["share"] > 0.5, F.lit(False)).alias("is_resend"),
     )
-    return loads.withColumn("is_resend", F.col("resent_rows") * 2 > F.col("distinct_rows"))
 
 
 def load_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +75,6 @@ def load_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_resent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every load with its exact copies of earlier rows, marked as a re-send if they are more than half of it."""
+    """Every load with its exact copies of earlier rows, marked as a re-send if it repeats most of another."""
     source = open_source(spark, data_dir)
     return resent_loads(per_dataset(lambda dataset: row_origins(source.rows(dataset), dataset)))

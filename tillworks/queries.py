@@ -8,6 +8,8 @@ from pkgutil import iter_modules
 from pyspark.sql import DataFrame, SparkSession
 
 PACKAGES = ("plans", "intake", "quality", "incremental", "streaming", "analytics", "models")
+# These have a query's signature but only supply the queries with their input.
+_READERS = {"read_sales"}
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -17,6 +19,7 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for entry in iter_modules(package.__path__, f"{package.__name__}."):
             for function_name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
                 is_own = function.__module__ == entry.name and not function_name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+                takes_a_folder = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+                if is_own and takes_a_folder and function_name not in _READERS:
                     found[function_name] = function
     return found
