@@ -44,6 +44,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing has used and that lasts as long as the application, whatever scope is open."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that the block uses when it ends, so that a job can run for months."""

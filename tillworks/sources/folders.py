@@ -81,11 +81,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small new file without starting a job. Fails if the file exists."""
     system, path = _resolve(spark, location)
     with closing(system.create(path, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    write_bytes(spark, location, text.encode())
 
 
 def _make_new(spark: SparkSession, parent: str, prefix: str) -> str:
