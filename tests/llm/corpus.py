@@ -10,7 +10,8 @@ SPACED_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Names that the operators use for results or on the way to them.
 CLASHING = (
     "row size count bucket key doc matches n_words contaminated root column family spans terms text_hash copies "
-    "start length ids offset rank score grade expected_severity positions repeats component_id held_out sentences"
+    "start length ids offset rank score grade expected_severity positions repeats component_id held_out sentences "
+    "replacements original found graded states"
 ).split()
 ODD_TEXTS = [None, "", " \t\n", "solo", "Ünï 字 😀 İ x", "a\x00b c\x1fd", "trailing  \n\n spaces  "]
 
