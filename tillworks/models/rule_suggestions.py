@@ -1,42 +1,42 @@
-"""Learns what staged rows usually look like, and proposes rules for the exceptions that pass today.
+"""Learns what well-formed rows usually look like, and proposes rules for the exceptions that pass today.
 
-Each proposal is a declaration that ``declared_rule`` accepts, so it can be adopted as it is.
+Being rare is no fault: one web shop or one carrier bag can stand behind a fifth of the sales. Rows therefore count
+both by their number and by the sales lines that rest on them, and a list of values leaves out only variant spellings
+and overlong junk. Each proposal is a declaration that ``declared_rule`` accepts, so it can be adopted as it is.
 """
 
 import json
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from datetime import date
 from itertools import groupby
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.datasets import DATASETS
+from tillworks.datasets import DATASETS, per_dataset
 from tillworks.functions.numbers import is_finite
-from tillworks.functions.text import is_filled
-from tillworks.operators.frames import no_rows, stack
-from tillworks.operators.ranking import top_rows
+from tillworks.functions.text import fold_lower, is_filled
+from tillworks.operators.frames import no_rows
+from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset, Field, NotBlank, declared_rule
-from tillworks.plans.retail import staged
+from tillworks.operators.validation import well_formed
+from tillworks.plans.retail import sales, staged
 from tillworks.scratch import materialize
-from tillworks.session import map_concurrently
 from tillworks.sources.raw import open_source
 
-# A rule needs this many past rows, and this share of them must keep it.
-_MIN_ROWS, _MIN_SUPPORT = 50, 0.95
-# The longest lists of values and of forms that a rule may have, and the share that an entry needs.
-_MAX_VALUES, _VALUE_SHARE = 20, 0.005
-_MAX_FORMS, _FORM_SHARE = 3, 0.05
-# Ranges reach this many times beyond the middle 99% of past values.
-_MARGIN = 4
+# This share of the past rows must keep a rule, and be expected to keep it in the future.
+MIN_SUPPORT = 0.95
+# A form is usual from this share of the rows or of their sales lines, and a range may leave as much out at each end.
+USUAL_SHARE = 0.005
+# Ranges reach this many times beyond the usual values, and allowed values beyond the usual length.
+MARGIN = 4
 _FORM_CLASSES = {"9": "[0-9]", "A": "[A-Z]", "a": "[a-z]"}
 _UNPADDED = r"(?s)\S(.*\S)?"
 _SCHEMA = (
-    "column_name string, rule string, declaration string, past_support double,"
-    " flagged_rows bigint, flagged_newest bigint, example string"
+    "column_name string, rule string, declaration string, learned_from bigint, past_support double,"
+    " flagged_rows bigint, flagged_newest bigint, sales_lines_lost bigint, example string"
 )
 
 
@@ -46,57 +46,78 @@ def _pattern(form: str) -> str:
     return "".join(atom if length == 1 else f"{atom}{{{length}}}" for atom, length in runs)
 
 
-def _commonest_traits(rows: DataFrame, columns: list[str]) -> dict[tuple[str, str], dict[str, int]]:
-    """Per column, the counts of its few commonest filled values and forms, and of padded and unpadded ones."""
-    value = F.col("value")
-    traits = {
-        "value": value,
-        "form": F.translate(value, digits + ascii_uppercase + ascii_lowercase, "9" * 10 + "A" * 26 + "a" * 26),
-        "padding": F.when(F.trim(value) == value, "none").otherwise("some"),
-    }
-    entries = F.explode(F.map_from_arrays(F.lit(list(traits)), F.array(*traits.values()))).alias("trait", "entry")
-    cells = rows.unpivot([], columns, "column_name", "value").where(is_filled(value))
-    counts = cells.select("column_name", entries).groupBy("column_name", "trait", "entry").count()
-    leaders = top_rows(counts, ["column_name", "trait"], [F.desc("count"), "entry"], _MAX_VALUES, "place")
-    found = defaultdict(dict)
-    for row in sorted(leaders.collect(), key=lambda row: row.place):
-        found[row.column_name, row.trait][row.entry] = row["count"]
-    return found
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("rows", "sales_lines")]
+
+
+def _covering_lists(entries: DataFrame, totals: DataFrame) -> dict[str, list[str]]:
+    """Each column's entries, if they cover enough rows when each row is judged without itself (Good-Turing)."""
+    covered = F.sum(F.when(F.col("rows") > 1, F.col("rows"))).alias("covered")
+    lists = entries.groupBy("column_name").agg(F.sort_array(F.collect_list("entry")).alias("entries"), covered)
+    enough = lists.join(totals, "column_name").where(F.col("covered") >= MIN_SUPPORT * F.col("all.rows"))
+    return dict(enough.select("column_name", "entries").collect())
+
+
+def _closed_sets(values: DataFrame, totals: DataFrame) -> dict[str, list[str]]:
+    """The commonest spelling of every value, for the columns whose values repeat as those of a closed set do.
+
+    That is so if there are no more of them than twice the square root of the rows.
+    """
+    sized = values.join(totals, "column_name").where(F.length("value") <= MARGIN * F.col("usual_length"))
+    commonest = F.max(F.struct("rows", F.col("value").alias("entry"))).alias("commonest")
+    spellings = sized.groupBy("column_name", "all", fold_lower("value")).agg(commonest)
+    closed = spellings.groupBy("column_name", "all").count().where(F.col("count") <= 2 * F.sqrt("all.rows"))
+    listed = spellings.join(F.broadcast(closed.select("column_name")), "column_name")
+    return _covering_lists(listed.select("column_name", "commonest.*"), totals)
+
+
+def _usual_forms(values: DataFrame, totals: DataFrame) -> dict[str, list[str]]:
+    form = F.translate("value", digits + ascii_uppercase + ascii_lowercase, "9" * 10 + "A" * 26 + "a" * 26)
+    forms = values.where(F.trim("value") == F.col("value")).groupBy("column_name", form.alias("entry")).agg(*_sums())
+    share = F.greatest(*(F.try_divide(name, f"all.{name}") for name in ("rows", "sales_lines")))
+    return _covering_lists(forms.join(totals, "column_name").where(share >= USUAL_SHARE), totals)
 
 
 def _text_rules(past: DataFrame, dataset: Dataset, total: int) -> Iterator[dict]:
     columns = [column for column in dataset.columns if column not in dataset.types]
-    traits = _commonest_traits(past, columns)
+    cells = past.unpivot(["sales_lines"], columns, "column_name", "value").where(is_filled("value"))
+    values = materialize(cells.withColumn("rows", F.lit(1)).groupBy("column_name", "value").agg(*_sums()))
+    figures = (
+        F.struct(*_sums()).alias("all"),
+        F.sum(F.when(F.trim("value") == F.col("value"), F.col("rows")).otherwise(0)).alias("unpadded"),
+        F.percentile(F.length("value"), MIN_SUPPORT, F.col("rows")).alias("usual_length"),
+    )
+    # One row per column.
+    totals = F.broadcast(materialize(values.groupBy("column_name").agg(*figures)))
+    closed, forms = _closed_sets(values, totals), _usual_forms(values, totals)
     mandatory = {rule.column for rule in dataset.rules if isinstance(rule, NotBlank)}
-    for column in columns:
-        filled = sum(traits[column, "padding"].values())
-        if filled < _MIN_ROWS:
-            continue
-        if column not in mandatory and filled >= total * _MIN_SUPPORT:
+    ids = {dataset.id_column, *(rule.column for rule in dataset.references)}
+    for column, filled, unpadded, _ in sorted(totals.collect()):
+        if column not in mandatory and filled.rows >= total * MIN_SUPPORT:
             yield {"rule": "not_blank", "column": column}
-
-        # Of values that differ only in case or padding, the commonest is taken as the right one.
-        counts, spellings = traits[column, "value"], {}
-        for value, count in counts.items():
-            if count >= filled * _VALUE_SHARE:
-                spellings.setdefault(value.strip().casefold(), value)
-        forms = [entry for entry in traits[column, "form"].items() if entry[1] >= filled * _FORM_SHARE][:_MAX_FORMS]
-        if len(spellings) < _MAX_VALUES and sum(map(counts.get, spellings.values())) >= filled * _MIN_SUPPORT:
-            yield {"rule": "one_of", "column": column, "values": sorted(spellings.values())}
-        elif sum(count for _, count in forms) >= filled * _MIN_SUPPORT:
-            yield {"rule": "matches", "column": column, "pattern": "|".join(_pattern(form) for form, _ in forms)}
-        elif traits[column, "padding"].get("none", 0) >= filled * _MIN_SUPPORT:
+        if column in closed and column not in ids:
+            yield {"rule": "one_of", "column": column, "values": closed[column]}
+        elif column in forms:
+            yield {"rule": "matches", "column": column, "pattern": "|".join(map(_pattern, forms[column]))}
+        elif unpadded >= filled.rows * MIN_SUPPORT:
             yield {"rule": "matches", "column": column, "pattern": _UNPADDED}
 
 
-def _range_rules(past: DataFrame, dataset: Dataset) -> Iterator[dict]:
+def _usual_range(past: DataFrame, measure: Column, sales_lines: int) -> Row:
+    """From the lowest to the highest of the middle rows and of those that each carry a usual share of the sales."""
+    middle = F.percentile_approx(measure, [USUAL_SHARE, 1 - USUAL_SHARE])
+    weighty = F.when(F.col("sales_lines") > max(1, USUAL_SHARE * sales_lines), measure)
+    return past.agg(F.least(middle[0], F.min(weighty)), F.greatest(middle[1], F.max(weighty))).first()
+
+
+def _range_rules(past: DataFrame, dataset: Dataset, sales_lines: int) -> Iterator[dict]:
     for column, kind in dataset.types.items():
         measure = F.datediff("load_date", column) if kind == "date" else F.when(is_finite(column), F.col(column))
-        (limits,) = past.agg(F.percentile_approx(measure, [0.005, 0.995])).first()
-        if limits and kind == "date" and limits[0] >= 0:
-            yield {"rule": "recent", "column": column, "days": _two_digits(limits[1] * _MARGIN)}
-        elif limits and kind != "date" and limits[0] > 0:
-            low, high = _two_digits(limits[0] / _MARGIN), _two_digits(limits[1] * _MARGIN)
+        low, high = _usual_range(past, measure, sales_lines)
+        if low is not None and kind == "date" and low >= 0:
+            yield {"rule": "recent", "column": column, "days": _two_digits(high * MARGIN)}
+        elif low is not None and kind != "date":
+            low, high = _two_digits(low / MARGIN), _two_digits(high * MARGIN)
             yield {"rule": "between", "column": column, "low": max(low, 1) if kind == "int" else low, "high": high}
 
 
@@ -104,39 +125,44 @@ def _two_digits(number: float) -> float:
     return type(number)(float(f"{number:.2g}"))
 
 
-def suggest_rules(rows: DataFrame, dataset: Dataset, newest: date) -> DataFrame:
-    """Rules learned from the staged rows loaded before ``newest``, each tried out on all of them.
+def suggest_rules(raw: DataFrame, passing: DataFrame, fact: DataFrame, dataset: Dataset, newest: date) -> DataFrame:
+    """Rules learned from all well-formed ``raw`` rows loaded before ``newest``, each tried out on the staged rows.
 
-    ``past_support`` is the share of the learning rows that keep the rule. ``flagged_rows`` counts all
-    rows that break it, ``flagged_newest`` those among the rows not learned from.
+    ``learned_from`` counts the former. ``flagged_rows`` are the ``passing`` rows that a rule would reject,
+    ``flagged_newest`` those of them not learned from, and ``sales_lines_lost`` the fact rows that would go with them.
+    ``past_support`` is the share of the earlier staged rows that keep the rule.
     """
-    rows, is_past = materialize(rows), F.col("load_date") < newest.isoformat()
-    past = rows.where(is_past)
-    total = past.count()
-    declarations = [*_text_rules(past, dataset, total), *_range_rules(past, dataset)] if total >= _MIN_ROWS else []
+    key, is_past = dataset.id_column, F.col("load_date") < newest.isoformat()
+    sold = materialize(fact.groupBy(key).agg(F.count("*").alias("sales_lines")))
+    past = materialize(lookup(well_formed(raw, dataset).where(is_past), sold, key).fillna({"sales_lines": 0}))
+    total, sales_lines = past.agg(F.count("*"), F.sum("sales_lines")).first()
+    declarations = [*_text_rules(past, dataset, total), *_range_rules(past, dataset, sales_lines or 0)]
     if not declarations:
-        return no_rows(rows.sparkSession, _SCHEMA)
+        return no_rows(raw.sparkSession, _SCHEMA)
 
     def trial(declaration: dict) -> Column:
         rule = declared_rule(declaration)
-        field = Field.of(rule.column, dict(rows.dtypes)[rule.column])
+        field = Field.of(rule.column, dict(passing.dtypes)[rule.column])
         broken = F.expr(rule.broken(field))
         return F.struct(
             F.lit(rule.column).alias("column_name"),
             F.lit(declaration["rule"]).alias("rule"),
             F.lit(json.dumps(declaration, ensure_ascii=False)).alias("declaration"),
-            (1 - F.count_if(broken & is_past) / total).alias("past_support"),
+            F.lit(total).cast("bigint").alias("learned_from"),
+            (1 - F.try_divide(F.count_if(broken & is_past), F.count_if(is_past))).alias("past_support"),
             F.count_if(broken).alias("flagged_rows"),
             F.count_if(broken & ~is_past).alias("flagged_newest"),
+            F.coalesce(F.sum(F.when(broken, F.col("sales_lines"))), F.lit(0)).alias("sales_lines_lost"),
             F.min(F.when(broken, F.col(field.raw).cast("string"))).alias("example"),
         )
 
-    return rows.agg(F.array(*map(trial, declarations)).alias("trials")).select(F.inline("trials"))
+    trials = lookup(passing, sold, key).agg(F.array(*map(trial, declarations)).alias("trials"))
+    return trials.select(F.inline("trials")).where(F.col("past_support") >= MIN_SUPPORT)
 
 
 def suggest_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed patterns, ranges and allowed values per dataset, with the staged rows that each would catch."""
+    """Proposed patterns, ranges and allowed values per dataset, with the staged rows and sales that each would cost."""
     source = open_source(spark, data_dir)
     newest = source.newest_load(*DATASETS)
-    proposals = map_concurrently(lambda dataset: suggest_rules(staged(source, dataset), dataset, newest), DATASETS)
-    return stack("dataset", {dataset.name: rules for dataset, rules in zip(DATASETS, proposals)})
+    fact = materialize(sales(source).select(*(dataset.id_column for dataset in DATASETS)))
+    return per_dataset(lambda each: suggest_rules(source.rows(each), staged(source, each), fact, each, newest))
