@@ -167,22 +167,28 @@ def test_recommendations_equal_scoring_every_product(spark, request, shop):
 def test_planted_oddities_get_the_highest_scores(spark):
     random = Random(1)
 
-    def order(name, customer, lines=2, amount=None, delay=3):
+    def order(name, customer, lines=2, amount=None, delay=3, price=None):
         day = week(0) + timedelta(random.randrange(60))
         usual = random.uniform(8, 16) * (10 if customer == "C0" else 1)
-        return [(name, customer, "S1", day - timedelta(delay), amount or usual, day)] * lines
+        price = price or (3, 2, 4)[delay % 3]
+        return [(name, customer, "S1", day - timedelta(delay), amount or usual, day, "P1", price)] * lines
 
     lines = [line for n in range(900) for line in order(f"O{n}", f"C{n % 30}", random.randint(1, 4), None, n % 7 + 1)]
     lines += order("costly", "C1", amount=900.0) + order("bulk", "C2", lines=200, amount=0.1)
     lines += order("future", "C3", delay=-9000) + order("broken", "C4", amount=float("nan"))
     lines += order("rich", "C0", amount=120.0) + order("modest", "C5", amount=120.0)
-    schema = (
-        "order_id string, customer_id string, store_id string, order_date date, sales_amount double, load_date date"
-    )
-    scored = {row.order_id: row for row in unusual_orders(spark.createDataFrame(lines, schema)).collect()}
-    oddest = sorted(scored.values(), key=lambda row: -row.score)[:4]
-    expected = {"broken": "value is not finite", "future": "delay low", "bulk": "lines high", "costly": "value high"}
-    assert {row.order_id: row.reason for row in oddest if row.flagged} == expected
+    lines += order("slipped", "C6", price=300) + order("lavish", "C7", amount=210.0)
+    columns = "order_id customer_id store_id order_date sales_amount load_date product_id unit_price".split()
+    scored = {row.order_id: row for row in unusual_orders(spark.createDataFrame(lines, columns)).collect()}
+    assert {name: row.reason for name, row in scored.items() if row.flagged} == {
+        "broken": "value is not finite",
+        "future": "delay low",
+        "bulk": "lines high",
+        "costly": "value high",
+        "slipped": "price high",
+        "lavish": "value high",
+    }
+    assert scored["lavish"].customer_score >= 4 > max(scored["lavish"].store_score, scored["lavish"].season_score)
     assert not any(row.flagged for name, row in scored.items() if name.startswith("O"))
     assert scored["modest"].customer_score > 3 * scored["rich"].customer_score
 
@@ -217,3 +223,17 @@ def test_an_adopted_suggestion_rejects_the_rows_it_announced(spark, request, sho
         rows = checked(open_source(spark, data_dir), BY_NAME[proposal.dataset].with_rules(rule))
         assert rows.where(F.col("error_reason") == rule.reason).count() == proposal.flagged_rows
         assert proposal.past_support >= 0.95
+
+
+def test_suggestions_keep_rare_values_that_are_real(spark, medium_shop):
+    rows = suggest_validation_rules(spark, medium_shop).collect()
+    proposals = {(row.dataset, row.column_name, row.rule): row for row in rows}
+
+    def allowed(dataset: str, column: str) -> set[str]:
+        return set(json.loads(proposals[dataset, column, "one_of"].declaration)["values"])
+
+    assert "Online" in allowed("stores", "region") and "Checkout" in allowed("products", "category")
+    assert allowed("orders", "status") == {"COMPLETED", "CANCELLED", "PENDING", "RETURNED"}
+    assert len(allowed("customers", "state")) > 20
+    ((sales,),) = duckdb_rows(medium_shop, "SELECT count(*) FROM sales")
+    assert 0 < max(row.sales_lines_lost for row in proposals.values()) < 0.05 * sales

@@ -1,5 +1,7 @@
 """Scores orders that pass validation but don't look like the others of their customer, store or season."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ def _measures() -> dict[str, Column]:
         "value": F.when(is_finite("order_amount"), F.log("order_amount")),
         "lines": F.log("line_count"),
         "delay": F.asinh(F.datediff("load_date", "order_date")),
+        "price": F.col("price"),
     }
 
 
@@ -34,14 +37,21 @@ def _deviation(measure: str, peer: str) -> Column:
 def unusual_orders(fact: DataFrame, limit: float = 4.0) -> DataFrame:
     """Every order of the fact with its distance from each peer group, in standard deviations.
 
-    ``score`` is the mean distance in the measure that stands out most, which ``reason`` names.
+    ``score`` is the greatest of them, so an order that is odd only for its customer stands out too. Store and season
+    don't count where the order is ordinary for its customer, within half of ``limit``. ``reason`` names the measure:
+    value, lines, delay, or the price of the line that is furthest from its product's median.
     Orders from ``limit`` up, and those whose amount isn't finite, are marked ``flagged``.
     """
     measures = _measures()
-    baskets = fact.groupBy("order_id", "customer_id", "store_id", "order_date").agg(
+    columns = ("order_id", "customer_id", "store_id", "order_date", "product_id", "sales_amount", "load_date")
+    lines = materialize(fact.select(*columns, F.when(is_finite("unit_price"), F.log("unit_price")).alias("price")))
+    usual = lines.groupBy("product_id").agg(F.percentile_approx("price", 0.5).alias("usual"))
+    excess = F.col("price") - F.col("usual")
+    baskets = lookup(lines, usual, "product_id").groupBy("order_id", "customer_id", "store_id", "order_date").agg(
         F.count("*").alias("line_count"),
         F.sum("sales_amount").alias("order_amount"),
         F.min("load_date").alias("load_date"),
+        F.max(F.struct(F.abs(excess), excess.alias("excess")))["excess"].alias("price"),
     )
     orders = materialize(baskets.withColumns({**measures, "week": F.weekofyear("order_date")}))
     scales = orders.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in measures)).first()
@@ -64,18 +74,22 @@ def unusual_orders(fact: DataFrame, limit: float = 4.0) -> DataFrame:
         return F.struct(F.round(score, 6).alias("score"), reason.alias("reason"))
 
     findings = [F.when(F.col("value").isNull(), finding(F.lit(_NOT_FINITE_SCORE), F.lit("value is not finite")))]
-    for name in measures:
-        distance = sum(F.col(f"{peer}_{name}") for peer in _PEERS) / len(_PEERS)
-        findings.append(finding(F.abs(distance), F.when(distance > 0, f"{name} high").otherwise(f"{name} low")))
+    for name, peer in product(measures, _PEERS):
+        distance = F.col(f"{peer}_{name}")
+        found = finding(F.abs(distance), F.when(distance > 0, f"{name} high").otherwise(f"{name} low"))
+        findings.append(found if peer == "customer" else F.when(F.abs(f"customer_{name}") >= limit / 2, found))
     peer_scores = (
         F.round(F.greatest(*(F.abs(f"{peer}_{name}") for name in measures)), 6).alias(f"{peer}_score")
         for peer in _PEERS
     )
     return compared.withColumn("worst", F.greatest(*findings)).select(
-        *baskets.drop("load_date").columns, *peer_scores, "worst.*", (F.col("worst.score") >= limit).alias("flagged")
+        *baskets.drop("load_date", "price").columns,
+        *peer_scores,
+        "worst.*",
+        (F.col("worst.score") >= limit).alias("flagged"),
     )
 
 
 def score_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders scored on how unusual their value, size and delivery delay are, with the oddest flagged."""
+    """Orders scored on how unusual their value, size, prices and delivery delay are, with the oddest flagged."""
     return unusual_orders(read_sales(spark, data_dir))
