@@ -42,16 +42,23 @@ def test_a_switch_to_day_first_dates_alerts_but_one_odd_row_in_a_tiny_load_does_
     ]
 
 
-def test_a_silent_store_alerts_but_a_holiday_of_the_whole_chain_does_not(spark, tmp_path):
+def test_a_silent_store_alerts_but_holidays_late_loads_and_absurd_dates_do_not(spark, tmp_path):
     def is_missing(store: str, day: str) -> bool:
         holiday, outage = str(week(1)) <= day < str(week(2)), str(week(3)) <= day < str(week(4))
         return holiday or (store == "S1" and outage) or (store == "S2" and day >= str(week(5)))
 
+    # The orders of the store with the outage, and a week of another store's, land over a year late.
+    orders = [
+        (*row[:-1], row[-1] + timedelta(400 * (row[2] == "S1" or (row[2], row[-1]) == ("S3", week(3)))))
+        for row in daily_orders(6)
+        if not is_missing(row[2], row[3])
+    ]
+    orders += [(f"X{day}", "C1", "S2", day, None, week(1)) for day in ("1970-01-01", "2052-01-01")]
     extract = write_extract(
         tmp_path,
         customers=[("C1", "Ama Voss", None, None, "2024-03-01", week(0))],
         stores=[(f"S{store}", "Hall", None, None, "North", week(0)) for store in range(4)],
-        orders=[row for row in daily_orders(6) if not is_missing(row[2], row[3])],
+        orders=orders,
     )
     assert tuples(store_reporting_gaps(spark, extract), "store_id", "silent_from", "resumed_on", "alert") == [
         ("S1", week(3), week(4), True),

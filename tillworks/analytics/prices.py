@@ -78,8 +78,9 @@ def elasticities(fact: DataFrame) -> DataFrame:
 
 
 def price_and_volume(fact: DataFrame) -> DataFrame:
-    """Per category and month that follows one with sales: how the earlier total turned into this one.
+    """Per category and month: how the total of the month before turned into this one.
 
+    A category that sold in only one of the two has 0 for the other. The fact's first month has nothing to compare with.
     Products sold in only one of the two months make up ``lapsed_sales`` and ``new_sales``. For the rest,
     ``volume_index`` is the change in units at the earlier prices (Laspeyres), and ``price_index`` the change
     in prices for this month's units (Paasche). So total = (previous - lapsed) * volume * price + new.
@@ -103,14 +104,16 @@ def price_and_volume(fact: DataFrame) -> DataFrame:
     now, before = F.col("sales_now"), F.col("sales_before")
     at_earlier_prices = F.sum(before / F.col("units_before") * F.col("units_now"))
     months = pairs.groupBy("category", "month").agg(
-        F.sum(before).alias("previous_sales"),
+        F.coalesce(F.sum(before), F.lit(0)).alias("previous_sales"),
         sum_where(now.isNull(), before).alias("lapsed_sales"),
         F.try_divide(at_earlier_prices, sum_where(now.isNotNull(), before)).alias("volume_index"),
         F.try_divide(sum_where(before.isNotNull(), now), at_earlier_prices).alias("price_index"),
         sum_where(before.isNull(), now).alias("new_sales"),
-        F.sum(now).alias("total_sales"),
+        F.coalesce(F.sum(now), F.lit(0)).alias("total_sales"),
     )
-    return months.dropna(subset=["previous_sales", "total_sales"])
+    months = materialize(months)
+    first, after_last = months.agg(F.min("month"), F.max("month")).first()
+    return months.where((F.col("month") > first) & (F.col("month") < after_last))
 
 
 def list_price_at_order_date(spark: SparkSession, data_dir: str) -> DataFrame:

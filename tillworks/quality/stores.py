@@ -11,9 +11,6 @@ from tillworks.plans.retail import staged
 from tillworks.scratch import materialize
 from tillworks.sources.raw import open_source
 
-# An order dated after its load, or longer than this before it, is taken for a typing error.
-_PLAUSIBLE_LAG_DAYS = 365
-
 
 def delivery_lags(orders: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Per store, exact figures on the days between the sale and the load of its staged orders."""
@@ -33,24 +30,31 @@ def delivery_lags(orders: DataFrame, late_after_days: int = 7) -> DataFrame:
     )
 
 
-def reporting_gaps(orders: DataFrame, min_expected: float = 3, false_alarm_rate: float = 0.01) -> DataFrame:
+def reporting_gaps(
+    orders: DataFrame, min_expected: float = 3, false_alarm_rate: float = 0.01, longest_break_days: int = 90
+) -> DataFrame:
     """Runs of days without an order from a store, in which it should have had at least ``min_expected``.
 
     Time is measured in orders of the whole chain, so holidays and quiet seasons open no gaps. A store
     is expected to keep the share of them that it had while it reported. ``alert`` marks a gap so long
     that chance would give one to only ``false_alarm_rate`` of the stores. An open gap has no ``resumed_on``.
+
+    Orders count however late they land; only a date after the load is impossible. Where the whole chain has no order
+    for over ``longest_break_days``, a new trading period begins and is judged alone, so a date like 1970 opens no gap.
     """
-    plausible = orders.where(F.datediff("load_date", "order_date").between(0, _PLAUSIBLE_LAG_DAYS))
-    daily = materialize(plausible.groupBy("store_id", "order_date").agg(F.count("*").alias("orders")))
+    possible = orders.where(F.col("order_date") <= F.col("load_date"))
+    daily = materialize(possible.groupBy("store_id", "order_date").agg(F.count("*").alias("orders")))
 
     # These windows hold one row per calendar day.
     days, that_day = Window.orderBy("order_date"), F.sum("orders")
     clock = daily.groupBy("order_date").agg(
         (F.sum(that_day).over(days) - that_day).alias("at_opening"),
         F.sum(that_day).over(days).alias("at_closing"),
-        F.sum(that_day).over(Window.partitionBy()).alias("at_end"),
+        F.datediff("order_date", F.lag("order_date").over(days)).alias("break_days"),
     )
-    store = Window.partitionBy("store_id")
+    clock = clock.withColumn("period", F.count_if(F.col("break_days") > longest_break_days).over(days))
+    clock = clock.withColumn("at_end", F.max("at_closing").over(Window.partitionBy("period")))
+    store = Window.partitionBy("store_id", "period")
     in_time, store_orders = store.orderBy("order_date"), F.sum("orders").over(store)
     silence = F.coalesce(F.lead("at_opening").over(in_time), "at_end") - F.col("at_closing")
     share = store_orders / (F.max("at_closing").over(store) - F.min("at_opening").over(store))
