@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import components, one_edit_apart, pagerank, partners
 from tests.support import tuples
+from tillworks.operators import cooccurrence
 from tillworks.operators.bloom import build_filter, surely_absent
 from tillworks.operators.components import connected_components
 from tillworks.operators.cooccurrence import frequent_sets, pair_counts, partner_counts
@@ -81,7 +82,7 @@ def test_spellings_are_linked_exactly_when_one_edit_apart(spark):
     assert components(links) == components(true_links)
 
 
-@pytest.mark.parametrize("large", [[], [60, 50, 40, 35, 30, 20], [60] + [9] * 80], ids=["none", "few", "over 63"])
+@pytest.mark.parametrize("large", [[], [60, 50, 40, 35, 30, 20], [60] + [9] * 80], ids=["none", "few", "many"])
 def test_pairs_and_partners_are_exact_whatever_the_basket_sizes(spark, large):
     baskets = [*random_baskets(large), *random_baskets([1, 2, 3, 4] * 150, items=90), {"alone"}]
     members = members_of(spark, baskets)
@@ -99,6 +100,21 @@ def test_one_huge_basket_is_not_expanded(spark):
     assert tuples(partner_counts(members).groupBy("partners").count()) == [(2, 1), (items - 1, items - 2), (items, 2)]
 
 
+def test_any_number_of_large_baskets_builds_no_pairs_of_their_own(spark, monkeypatch):
+    large = spark.range(200 * 3000).selectExpr("concat('large', id DIV 3000) AS basket", "string(id) AS item")
+    twos = spark.range(200 * 3000).selectExpr("concat('small', id DIV 2) AS basket", "string(id) AS item")
+    meetings, built = cooccurrence._meetings, []
+
+    def counted(members, tile):
+        built.append((pairs := meetings(members, tile)).count())
+        return pairs
+
+    monkeypatch.setattr(cooccurrence, "_meetings", counted)
+    assert tuples(pair_counts(large.union(twos), 2).groupBy("baskets").count()) == [(2, 300_000)]
+    assert tuples(partner_counts(large).groupBy("partners").count()) == [(2999, 600_000)]
+    assert sum(built) == 300_000
+
+
 def test_frequent_sets_of_every_size_are_found(spark):
     baskets = random_baskets([1, 2, 3, 5, 6] * 12 + [9], items=9)
     counts = defaultdict(int)

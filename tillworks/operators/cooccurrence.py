@@ -1,20 +1,21 @@
 """Exact counts on items that share baskets. The input has one row per ``basket`` and ``item``.
 
-A basket of n items holds n * n pairs, so one huge basket would outweigh all others. The largest
-baskets are therefore never expanded. Each gets a bit, each item a mask of those that it is in, and
-what two items share there is read from their masks. The other baskets are matched in tiles of
-bounded size. Nothing is left out, whatever the sizes.
+A basket of n items holds n * n pairs, so a few large baskets would outweigh all others. Their pairs are therefore
+built only where no bound can spare them, and what items share there is counted by probing instead. Baskets that are
+expanded are cut into tiles of bounded size. Nothing is left out, however many and however large the baskets.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import no_rows, spread, union_all
+from tillworks.operators.frames import spread, union_all
 from tillworks.operators.joins import lookup
+from tillworks.operators.ranking import top_rows
 from tillworks.scratch import materialize
 
+# The items of a tile. A basket with more is large.
 TILE = 256
-_BITS = [1 << place for place in range(63)]
+_PAIR = ["item", "partner"]
 
 
 def _with_sizes(members: DataFrame) -> DataFrame:
@@ -23,37 +24,20 @@ def _with_sizes(members: DataFrame) -> DataFrame:
     return lookup(members, sizes, "basket", "inner")
 
 
-def _split_off_largest(members: DataFrame, tile: int) -> tuple[DataFrame, DataFrame]:
-    """The sized members of ordinary baskets, and the ``mask`` of every item of the largest ones."""
-    sized = materialize(_with_sizes(members))
-    large = sized.where(F.col("size") > tile).select("basket", "size").distinct()
-    largest = [row.basket for row in large.orderBy(F.desc("size"), "basket").head(len(_BITS))]
-    if not largest:
-        return sized, no_rows(members.sparkSession, members.select("item").schema.add("mask", "long"))
-    bit = F.lit(_BITS)[(F.array_position(F.lit(largest), F.col("basket")) - 1).cast("int")]
-    is_largest = F.col("basket").isin(largest)
-    masks = sized.where(is_largest).groupBy("item").agg(F.bit_or(bit).alias("mask"))
-    return sized.where(~is_largest), materialize(masks)
-
-
-def _meetings(sized: DataFrame, tile: int) -> DataFrame:
-    """``item`` and a greater ``partner``, once per basket that has both. Each tile of partners is a join key."""
-    tiles = F.ceil(F.col("size") / tile)
-    items = sized.select("basket", "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
-    partners = sized.select("basket", F.col("item").alias("partner"), F.pmod(F.xxhash64("item"), tiles).alias("tile"))
-    met = spread(items, "basket", "tile").join(spread(partners, "basket", "tile"), ["basket", "tile"])
-    return met.where(F.col("item") < F.col("partner")).select("item", "partner")
-
+def _meetings(members: DataFrame, tile: int) -> DataFrame:
+    """``item`` and a greater ``partner``, once per basket that has both. ``size`` must bound a basket's members."""
+    place = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile)).alias("tile")
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    tiles = materialize(members.groupBy("basket", "size", place).agg(items))
+    placed = tiles.select("items", F.posexplode("items").alias("place", "item"))
+    inside = placed.select("item", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("partner"))
 
-def _each_bit(mask: Column) -> Column:
-    return F.explode(F.filter(F.lit(_BITS), lambda bit: mask.bitwiseAND(bit) != 0))
-
-
-def _with_shared_largest(pairs: DataFrame, masks: DataFrame) -> DataFrame:
-    """Add ``shared``: how many of the largest baskets have both items."""
-    both = lookup(lookup(pairs, masks, "item"), masks.toDF("partner", "partner_mask"), "partner")
-    shared = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask"))), F.lit(0))
-    return both.withColumn("shared", shared).drop("mask", "partner_mask")
+    large = tiles.where(F.col("size") > tile)
+    earlier = F.explode(F.sequence(F.lit(0), F.col("tile") - 1)).alias("tile")
+    later = large.where("tile > 0").select("basket", F.col("items").alias("others"), earlier)
+    blocks = lookup(later, large, ["basket", "tile"], "inner")
+    crossing = spread(blocks).select(F.explode("items").alias("one"), "others").withColumn("other", F.explode("others"))
+    return inside.union(crossing.select(F.least("one", "other"), F.greatest("one", "other")))
 
 
 def item_counts(members: DataFrame, at_least: int) -> DataFrame:
@@ -67,49 +51,52 @@ def pair_counts(members: DataFrame, at_least: int, tile: int = TILE) -> DataFram
     ``item_baskets`` and ``partner_baskets`` count the baskets of each alone.
     """
     frequent = materialize(item_counts(members, at_least))
-    ordinary, masks = _split_off_largest(lookup(members, frequent, "item", "left_semi"), tile)
-
-    # Items that never meet in an ordinary basket qualify only if each is in enough of the largest.
-    in_enough = masks.where(F.bit_count("mask") >= at_least).select(_each_bit(F.col("mask")).alias("basket"), "item")
-    meetings = union_all(
-        [
-            _meetings(ordinary, tile).withColumn("times", F.lit(1)),
-            _meetings(_with_sizes(in_enough), tile).withColumn("times", F.lit(0)),
-        ]
-    )
-    pairs = _with_shared_largest(meetings.groupBy("item", "partner").agg(F.sum("times").alias("times")), masks)
-    pairs = pairs.select("item", "partner", (F.col("times") + F.col("shared")).alias("baskets"))
-    pairs = pairs.where(F.col("baskets") >= at_least)
-    for side in ("item", "partner"):
+    sized = materialize(_with_sizes(lookup(members, frequent, "item", "left_semi")))
+    large = sized.where(F.col("size") > tile)
+
+    # The smallest of a pair's common baskets can't be among the ``at_least - 1`` largest of either item, so each item
+    # can be spared that many large baskets and the pair is still met.
+    largest = top_rows(large, ["item"], [F.desc("size"), "basket"], at_least - 1, "rank")
+    spared = materialize(largest.select("basket", "item"))
+    expanded = materialize(large.select("basket", "item").join(spared, ["basket", "item"], "left_anti"))
+    met = _meetings(union_all([sized.where(F.col("size") <= tile), _with_sizes(expanded)]), tile)
+    in_large = large.groupBy("item").agg(F.count("*").alias("room"))
+    counted = met.groupBy(*_PAIR).count()
+    bounded = lookup(lookup(counted, in_large, "item"), in_large.toDF("partner", "theirs"), "partner")
+    possible = F.col("count") + F.least("room", "theirs") >= at_least
+    candidates = materialize(bounded.fillna(0, ["room", "theirs"]).where(possible).select(*_PAIR, "count"))
+
+    def probed(side: str, other: str, others_baskets: DataFrame) -> DataFrame:
+        probes = lookup(candidates, spared.toDF("basket", side), side, "inner")
+        held = others_baskets.select("basket", F.col("item").alias(other))
+        return lookup(probes, held, ["basket", other], "left_semi").select(*_PAIR, F.lit(1).alias("count"))
+
+    parts = union_all([candidates, probed("item", "partner", large), probed("partner", "item", expanded)])
+    pairs = parts.groupBy(*_PAIR).agg(F.sum("count").alias("baskets")).where(F.col("baskets") >= at_least)
+    for side in _PAIR:
         pairs = lookup(pairs, frequent.toDF(side, f"{side}_baskets"), side)
     return pairs
 
 
 def partner_counts(members: DataFrame, tile: int = TILE) -> DataFrame:
     """``item`` and its ``partners``: the number of other items that it shares a basket with, if any."""
-    ordinary, masks = _split_off_largest(members, tile)
-    elsewhere = _with_shared_largest(_meetings(ordinary, tile).distinct(), masks).where(F.col("shared") == 0)
-
-    # Going through an item's large baskets from the largest down, each adds those of its members that
-    # were in none of the item's earlier ones. Items with the same earlier baskets share that count.
-    steps = masks.select("item", "mask", _each_bit(F.col("mask")).alias("bit")).withColumn(
-        "earlier", F.col("mask").bitwiseAND(F.col("bit") - 1)
-    )
-    kinds = steps.groupBy("bit", "earlier").count()
-    unmet = F.col("earlier").bitwiseAND(F.col("theirs")) == 0
-    gains = (
-        lookup(spread(kinds, "bit", "earlier"), kinds.toDF("bit", "theirs", "members"), "bit", "inner", where=unmet)
-        .groupBy("bit", "earlier")
-        .agg(F.sum("members").alias("gain"))
-    )
-    itself = (F.col("earlier") == 0).cast("int")
-    found = union_all(
-        [
-            elsewhere.select(F.explode(F.array("item", "partner")).alias("item"), F.lit(1).alias("gain")),
-            lookup(steps, gains, ["bit", "earlier"], "inner").select("item", (F.col("gain") - itself).alias("gain")),
-        ]
-    )
-    return found.groupBy("item").agg(F.sum("gain").alias("partners"))
+    sized = materialize(_with_sizes(members))
+    large = sized.where(F.col("size") > tile)
+
+    # Items that are in the same large baskets are of one kind, named by 128 bits of hash. Only kinds are paired.
+    halves = (F.bit_xor(F.xxhash64("basket", F.lit(half))).alias(half) for half in ("high", "low"))
+    kinds = materialize(large.groupBy("item").agg(F.struct(*halves).alias("kind")))
+    kinds_by_basket = lookup(large, kinds, "item").select("basket", F.col("kind").alias("item")).distinct()
+    related = materialize(_meetings(_with_sizes(kinds_by_basket), tile).distinct())
+    both_ways = related.toDF("kind", "other").union(related.select("partner", "item"))
+    related = both_ways.union(kinds.select("kind", "kind").distinct())
+    reach = lookup(related, kinds.groupBy(F.col("kind").alias("other")).count(), "other").groupBy("kind")
+    in_large = lookup(kinds, reach.agg((F.sum("count") - 1).alias("gain")), "kind").select("item", "gain")
+
+    pairs = _meetings(sized.where(F.col("size") <= tile), tile).distinct()
+    pairs = lookup(lookup(pairs, kinds, "item"), kinds.toDF("partner", "other"), "partner")
+    elsewhere = lookup(pairs, related, ["kind", "other"], "left_anti").select(F.explode(F.array(*_PAIR)), F.lit(1))
+    return in_large.union(elsewhere).groupBy("item").agg(F.sum("gain").alias("partners"))
 
 
 def frequent_sets(members: DataFrame, at_least: int) -> DataFrame:
