@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, duckdb_table, files_below, land, land_small_shop, tuples, week
 from tillworks.crosscheck import statements
 from tillworks.datasets import DATASETS, ORDER_ITEMS, STORES
-from tillworks.incremental.current_orders import current_orders, merge_orders
-from tillworks.incremental.customer_versions import history_table, merge_customers
+from tillworks.incremental.current_orders import current_orders, merge_orders, quarantined_orders
+from tillworks.incremental.customer_versions import merge_customers, stored_history
 from tillworks.incremental.fact import incremental_fact, refresh_fact
 from tillworks.incremental.surrogate_keys import extend_key_map, key_map
 from tillworks.incremental.validation import load_validator, validate_load
+from tillworks.plans.audit import read_records
 from tillworks.sources.batches import BatchFolders, KeyedTable
-from tillworks.sources.raw import CsvFolders, open_source
+from tillworks.sources.raw import CsvFolders, SourceError, open_source
 
 
 def test_an_upsert_rewrites_only_its_shards_and_a_failed_one_changes_nothing(spark, tmp_path):
@@ -85,14 +86,14 @@ def test_lines_wait_for_late_parents_and_a_stopped_merge_can_be_repeated(spark,
 
 @pytest.mark.parametrize(
     ("merge", "table", "name"),
-    [(merge_orders, current_orders, "upsert_latest_orders"), (merge_customers, history_table, "customer_history")],
+    [(merge_orders, current_orders, "upsert_latest_orders"), (merge_customers, stored_history, "customer_history")],
 )
 def test_how_loads_are_grouped_or_repeated_does_not_matter(spark, lake, odd_shop, merge, table, name):
     source = open_source(spark, odd_shop)
     days = source.load_dates(*DATASETS)
     for day in (days[0], days[5], days[5], days[2], days[-1]):
         merge(lake, source, day)
-    assert_same_table(table(lake).read().toArrow(), duckdb_table(odd_shop, statements()[name]))
+    assert_same_table(table(lake).toArrow(), duckdb_table(odd_shop, statements()[name]))
 
 
 def test_later_loads_never_change_a_surrogate_key(spark, lake, odd_shop):
@@ -105,3 +106,55 @@ def test_later_loads_never_change_a_surrogate_key(spark, lake, odd_shop):
     final = tuples(key_map(lake).read_all())
     assert set(early) < set(final)
     assert final == tuples(key_map(lake.area("at_once")).read_all())
+
+
+def test_a_removal_can_empty_a_shard(spark, tmp_path):
+    schema = "year int, name string"
+    table = KeyedTable(spark, str(tmp_path), schema, ["name"], F.col("year"))
+    table.upsert("1", spark.createDataFrame([(2023, "gone"), (2024, "moved"), (2025, "kept")], schema))
+    table.upsert("2", spark.createDataFrame([(2025, "moved")], schema), removed=table.read().where("year < 2025"))
+    assert tuples(table.read()) == [(2025, "kept"), (2025, "moved")]
+
+
+def test_a_load_that_has_not_landed_fails_and_is_caught_up_with_later(spark, lake, tmp_path):
+    source = CsvFolders(spark, lake.raw)
+    validator = load_validator(lake, source, STORES)
+    land(tmp_path, "stores", week(2), "A,Hall,Lund,East,North")
+    with pytest.raises(SourceError, match="Path does not exist"):
+        validate_load(validator, source, week(1))
+    assert tuples(read_records(spark, [lake.path("loads", "audit")]), "status") == [("FAILED",)]
+    assert not (tmp_path / "loads" / "ledger").exists()
+    validate_load(validator, source, week(2))
+    for number in (1, 3):
+        land(tmp_path, "stores", week(number), "B,Hall,Lund,East,North")
+    rejected = spark.read.parquet(validate_load(validator, source, week(3)).rejected)
+    assert tuples(rejected, "store_id", "error_reason") == [("B", "duplicate store_id")]
+
+
+def land_late_files(root) -> None:
+    """A parent that order O7 has lacked, and backfills into folders that are merged already."""
+    land(root, "customers", week(1), "C7,Di Orr,Lund,East,2024-03-01", "C1,Ama Voss,Orby,East,2024-03-01", name="z.csv")
+    land(root, "orders", week(0), "O8,C1,S1,2025-01-03,PENDING", "O9,C1,S1,2025-01-04,", name="z.csv")
+    land(root, "order_items", week(0), "L7,O7,P1,1,10", name="z.csv")
+
+
+@pytest.mark.parametrize(
+    ("merge", "read", "rows"),
+    [
+        (merge_orders, current_orders, 6),
+        (merge_customers, stored_history, 4),
+        (refresh_fact, lambda lake: incremental_fact(lake).read().drop("batch"), 5),
+        (extend_key_map, lambda lake: key_map(lake).read_all().drop("surrogate_key"), 13),
+    ],
+)
+def test_files_that_land_between_merges_give_the_table_of_one_merge(spark, lake, tmp_path, merge, read, rows):
+    land_small_shop(tmp_path)
+    land(tmp_path, "orders", week(5), "O7,C7,S1,2025-02-07,PENDING", "O8,C1,S1,2025-01-03,RETURNED")
+    land(tmp_path, "customers", week(5), "C1,Ama Voss,Lund,East,2024-03-01")
+    source, at_once = CsvFolders(spark, lake.raw), lake.area("at_once")
+    merge(lake, source, week(5))
+    land_late_files(tmp_path)
+    for target in (lake, at_once):
+        merge(target, source, week(5))
+    assert tuples(read(lake)) == tuples(read(at_once)) and read(lake).count() == rows
+    assert quarantined_orders(lake).isEmpty()

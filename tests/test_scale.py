@@ -89,15 +89,30 @@ def test_a_ledger_lookup_does_not_shuffle_the_history(spark, lake, cluster_like)
     def ids(start, end):
         return spark.range(start, end).selectExpr("string(id) AS key")
 
-    ledger = KeyLedger(lake, "things", "key string", "key", buckets=4)
+    ledger = KeyLedger(lake, "things", "key string", "key", rows_per_bucket=60)
     assert ledger.admit("1", ids(0, 100)).count() == 100
     assert ledger.admit("2", ids(50, 120)).count() == 20
     found = KeyLedger(lake, "things", "key string", "key").find(ids(90, 200))
     above_history, rest = final_plan(found).split("FileScan")
-    assert "Bucketed: true" in rest and "Exchange" not in above_history
+    assert "Bucketed: true" in rest and not re.search("Exchange|Sort", above_history)
     assert found.count() == 30
 
 
+def test_a_ledger_gains_buckets_as_it_grows_and_compaction_keeps_every_id(spark, lake, monkeypatch):
+    def ids(start, end):
+        return spark.range(start, end).selectExpr("string(id) AS key")
+
+    monkeypatch.setattr("tillworks.sources.ledger.BATCHES_PER_GENERATION", 3)
+    ledger, buckets = KeyLedger(lake, "things", "key string", "key", rows_per_bucket=100), []
+    for label, (start, end) in enumerate([(0, 10), (5, 500), (500, 501), (501, 502)]):
+        ledger.admit(str(label), ids(start, end))
+        buckets.append(ledger.buckets())
+    assert buckets == [1, 11, 11, 11] and len(folders.labels(spark, lake.path("ledger", "things"), "generation")) == 3
+    assert ledger.find(ids(0, 999), before="1").count() == 10
+    assert ledger.admit("1", ids(5, 500)).count() == 490
+    assert sorted(int(key) for (key,) in ledger.find(ids(0, 999)).collect()) == list(range(502))
+
+
 def test_a_report_reads_only_the_columns_it_needs_and_no_python(spark, small_shop):
     plan = final_plan(monthly_report(read_sales(spark, small_shop)))
     scanned = " ".join(re.findall(r"FileScan parquet \[(.*?)\]", plan))

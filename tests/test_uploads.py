@@ -1,6 +1,7 @@
 """Reading, landing and registering uploaded files. All files are made up, some of them malformed on purpose."""
 
 import csv
+import gzip
 from datetime import date
 from random import Random
 
@@ -12,11 +13,11 @@ from tillworks.datasets import ORDER_ITEMS, STORES
 from tillworks.functions.csv_text import split_fields
 from tillworks.intake.compaction import compact
 from tillworks.intake.folder_audit import audit_failed_runs
-from tillworks.intake.ingest import ingest_uploads
+from tillworks.intake.ingest import ingest_all_files, ingest_uploads
 from tillworks.intake.inspection import check_upload_headers, crawl_column_types
 from tillworks.intake.registration import crawl_raw_area, folder_inventory
 from tillworks.plans.validation import stored_outcomes
-from tillworks.sources.catalog import raw_table
+from tillworks.sources.catalog import WHOLE_FILE_BYTES, crawl, raw_table
 from tillworks.sources.landing import land_files
 from tillworks.sources.raw import open_source
 from tillworks.sources.uploads import Uploads, read_upload_table
@@ -103,3 +104,38 @@ def test_compaction_leaves_one_file_per_small_load_also_when_rerun(spark, lake,
     for _ in range(2):
         assert compact(lake, uploads)[STORES].select("file_path", "record_no").distinct().count() == 12
     assert len(list((tmp_path / "compacted" / "stores").rglob("*.parquet"))) == 2
+
+
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
+def test_plain_sql_shows_exactly_the_records_each_under_its_own_header(lake, tmp_path, whole_file_bytes):
+    land(tmp_path, "stores", week(1), "S1,Hall", "\t", "  ", "store_id,Store Name", header=" \r\nstore_id,Store Name")
+    land(tmp_path, "stores", week(1), "S9,Old", header="store_id,lost", name="part.csv.bak")
+    assert crawl(lake, STORES, whole_file_bytes) == [("store_id", week(1)), ("store_name", week(1))]
+    reordered = "\N{BYTE ORDER MARK}größe,store_name,,load_date,store_id,STORE_ID"
+    land(tmp_path, "stores", week(0), '9,"Depot, ""B""",x,x,S2,x', header=reordered, name="at 10:30.csv")
+    for _ in range(2):
+        assert crawl(lake, STORES, whole_file_bytes)[2:] == [("gr__e", week(0))]
+    assert tuples(lake.sql("SELECT * FROM raw_stores")) == [
+        ("\t", None, None, week(1)),
+        ("S1", "Hall", None, week(1)),
+        ("S2", 'Depot, "B"', "9", week(0)),
+        ("store_id", "Store Name", None, week(1)),
+    ]
+    assert lake.sql(f"SELECT count(*) FROM raw_stores WHERE load_date = '{week(1)}'").first()[0] == 3
+
+
+def test_every_file_of_a_load_folder_is_read_refused_or_skipped(spark, lake, tmp_path):
+    history = open_source(spark, write_extract(tmp_path / "history", stores=[("S0", None, None, None, None, week(0))]))
+    for name in ("_partial.csv", "plain", "b 10:30.CSV", "a.csv.gz"):
+        file = land(tmp_path, "stores", week(1), "S0,Hall,,,North", "S1,Hall,,,North", "S2,,,,North", name=name)
+    file.write_bytes(gzip.compress(file.read_bytes()))
+    land(tmp_path, "stores", week(1), "S3", header="store_id", name="short.csv.bak")
+    account = ingest_all_files(lake, history, week(1)).withColumn("file_path", F.substring_index("file_path", "/", -1))
+    assert tuples(account.drop("landed_as")) == [
+        ("_partial.csv", "skipped", 0, 0, ""),
+        ("a.csv.gz", "read", 1, 2, "duplicate store_id: 1; store_name is null or blank: 1"),
+        ("b 10:30.CSV", "read", 0, 3, "duplicate store_id: 2; store_name is null or blank: 1"),
+        ("plain", "read", 0, 3, "duplicate store_id: 2; store_name is null or blank: 1"),
+        ("short.csv.bak", "refused", 0, 0, ""),
+    ]
+    assert len(list((tmp_path / "uploads" / "audit").rglob("*.json"))) == 5

@@ -1,5 +1,6 @@
 """The validation job on CSV folders: its outputs, its audit record and its failures. All files are made up."""
 
+import gzip
 import json
 from datetime import date
 from itertools import count, islice
@@ -11,8 +12,9 @@ from tests.support import files_below, land, land_small_shop, tuples, week, writ
 from tillworks.datasets import CUSTOMERS, ORDERS, PRODUCTS, STORES
 from tillworks.plans.audit import AUDIT_FIELDS
 from tillworks.plans.repair import run_repair
+from tillworks.plans.strict import run_strict_validations
 from tillworks.plans.validation import audit_records, run_validation, run_validations
-from tillworks.quality.history import backfill_audit
+from tillworks.quality.history import backfill_audit, changed_outcomes
 from tillworks.sources.raw import CsvFolders, SourceError, open_source
 
 RUN = date(2025, 6, 1)
@@ -175,3 +177,43 @@ def test_backfilled_audits_equal_those_of_real_runs_and_never_double(spark, lake
         run_validation(lake, ORDERS, day, source.loaded(through=day))
         real, rebuilt = audit(tmp_path, "orders", day), audit(tmp_path / "backfill", "orders", day)
         assert [rebuilt[name] for name in figures] == [real[name] for name in figures]
+
+
+def test_compressed_and_oddly_named_files_are_read_and_the_rest_are_listed(spark, lake, tmp_path):
+    for number, name in enumerate(["export 10:30.csv", "LOUD.CSV", "old+new.csv.bak", "packed.csv.gz"]):
+        file = land(tmp_path, "stores", week(number), f"S{number},Hall,Lund,East,North", name=name)
+    file.write_bytes(gzip.compress(file.read_bytes()))
+    staged = spark.read.parquet(run_validation(lake, STORES, RUN).staging)
+    assert tuples(staged, "store_id", "source_file") == [
+        ("S0", "export 10:30.csv"),
+        ("S1", "LOUD.CSV"),
+        ("S3", "packed.csv.gz"),
+    ]
+    skipped = spark.read.parquet(lake.path("skipped", "stores", f"run_date={RUN}"))
+    assert tuples(skipped) == [(week(2), "old+new.csv.bak")]
+
+
+def test_files_that_each_number_their_lines_from_one_stage_an_id_once(spark, lake, tmp_path):
+    for name in ("a", "b"):
+        header = ",".join(["line_id", *STORES.columns])
+        land(tmp_path, "stores", week(0), f"1,S1,{name},Lund,East,North", name=f"{name}.csv", header=header)
+    staged = spark.read.parquet(run_validation(lake, STORES, RUN).staging)
+    assert tuples(staged, "store_name", "sent_line_id") == [("a", "1")]
+
+
+def test_a_backfill_between_two_runs_shows_as_one_new_row(lake, tmp_path):
+    land_small_shop(tmp_path)
+    land(tmp_path, "orders", week(1), "O4,C1,S1,soon,", "O5,C1,S1,2025-01-09,")
+    run_validation(lake, ORDERS, week(1))
+    land(tmp_path, "orders", week(0), "O6,C1,S1,2025-01-02,", name="backfill.csv")
+    run_validation(lake, ORDERS, RUN)
+    changes = changed_outcomes(lake, ORDERS, week(1), RUN)
+    assert tuples(changes, "order_id", "old_outcome", "new_outcome") == [("O6", None, "staged")]
+
+
+def test_strict_validation_stages_no_helper_column_and_fails_on_an_empty_source(spark, lake, tmp_path):
+    land_small_shop(tmp_path)
+    land(tmp_path, "orders", week(0))
+    with pytest.raises(SourceError, match="Source file is empty"):
+        run_strict_validations(lake, RUN)
+    assert "strict_only" not in spark.read.parquet(lake.run_outputs("stores", RUN).staging).columns

@@ -7,20 +7,23 @@ uploads needs both per file, so these expressions work on the text itself.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillworks.functions.sql import literal
 from tillworks.functions.text import empty_to_null, is_filled
 
 # The inside of a quoted field. Possessive, so a long field can't overflow the matcher's stack.
 _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = f',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
+_QUOTED = f'(?s)"({_INSIDE_QUOTES})"?(.*)'
+_LEADING_MARK, _LINE_ENDS = "\\A\N{BYTE ORDER MARK}", r"[\r\n]+"
 
 
 def split_lines(content: Column) -> Column:
     """The lines that aren't blank, without a leading byte-order mark and without line ends."""
-    return F.filter(F.split(F.regexp_replace(content, "\\A\N{BYTE ORDER MARK}", ""), "[\r\n]+"), is_filled)
+    return F.filter(F.split(F.regexp_replace(content, _LEADING_MARK, ""), _LINE_ENDS), is_filled)
 
 
 def _unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, f'(?s)"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
+    inside, after = (F.regexp_extract(field, _QUOTED, group) for group in (1, 2))
     return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
@@ -33,3 +36,17 @@ def split_fields(line: Column) -> Column:
 def field_named(name: Column | str, header: Column, fields: Column) -> Column:
     """The field under the first header entry equal to ``name``; null if absent or empty."""
     return empty_to_null(F.get(fields, (F.array_position(header, name) - 1).cast("int")))
+
+
+def lines_sql(content: str) -> str:
+    """``split_lines`` as SQL text, for views."""
+    unmarked = f"regexp_replace({content}, {literal(_LEADING_MARK)}, '')"
+    return f"filter(split({unmarked}, {literal(_LINE_ENDS)}), piece -> trim(piece) != '')"
+
+
+def fields_sql(line: str) -> str:
+    """``split_fields`` as SQL text, for views."""
+    inside, after = (f"regexp_extract(cell, {literal(_QUOTED)}, {group})" for group in (1, 2))
+    unquoted = f"""if(startswith(cell, '"'), replace({inside}, '""', '"') || {after}, cell)"""
+    cells = f"regexp_extract_all(',' || {line}, {literal(_FIELD)})"
+    return f"""if(contains({line}, '"'), transform({cells}, cell -> {unquoted}), split({line}, ','))"""

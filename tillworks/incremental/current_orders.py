@@ -5,56 +5,81 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.datasets import ORDERS
+from tillworks.datasets import ORDERS, parents_of
 from tillworks.functions.calendar import month_number
 from tillworks.lake import Lake
-from tillworks.operators.rules import ARRIVAL
-from tillworks.operators.validation import check, rejected_rows, staged_rows
+from tillworks.operators.joins import broadcast_if_few
+from tillworks.operators.validation import REASON, check, rejected_rows, staged_rows
 from tillworks.scratch import materialize
-from tillworks.sources.batches import KeyedTable
-from tillworks.sources.partitions import replace_folder
-from tillworks.sources.raw import RawSource, open_source
+from tillworks.sources.batches import BatchFolders, KeyedTable
+from tillworks.sources.merge_log import Merge, MergeLog
+from tillworks.sources.raw import PLACE_TYPE, RawSource, open_source, raw_schema
 
 _SCHEMA = (
     "order_id string, customer_id string, store_id string, order_date date, status string,"
-    " load_date date, first_load_date date, versions bigint"
+    f" load_date date, first_load_date date, versions bigint, place {PLACE_TYPE}"
 )
+_QUARANTINE_SCHEMA = f"{raw_schema(ORDERS, numbered=False)}, place {PLACE_TYPE}, {REASON} string"
 _UPDATED = ("customer_id", "store_id", "order_date", "status")
 
 
-def latest_versions(eligible: DataFrame) -> DataFrame:
-    """Per order among typed rows: the values of its last row, its first load, and its number of rows."""
-    last = F.max(F.struct(*ARRIVAL, *_UPDATED))
-    return eligible.groupBy("order_id").agg(
-        *(last[column].alias(column) for column in (*_UPDATED, "load_date")),
-        F.min("load_date").alias("first_load_date"),
-        F.count("*").alias("versions"),
+def latest_versions(eligible: DataFrame, within_load: str = "line_id", stored: DataFrame | None = None) -> DataFrame:
+    """Per order among typed rows and any ``stored`` results: its last row's values, its first load and its rows."""
+    rows = eligible.withColumns({"first_load_date": F.col("load_date"), "versions": F.lit(1)})
+    latest = ("load_date", within_load, *_UPDATED)
+    return (
+        (rows if stored is None else stored.unionByName(rows))
+        .groupBy("order_id")
+        .agg(
+            *(F.max(F.struct(*latest))[column].alias(column) for column in latest),
+            F.min("first_load_date").alias("first_load_date"),
+            F.sum("versions").alias("versions"),
+        )
     )
 
 
-def current_orders(lake: Lake) -> KeyedTable:
+def _table(lake: Lake) -> KeyedTable:
     """Sharded by the month of first arrival: re-sends mostly concern recent orders, so old months rest."""
     location = lake.path("current", "orders")
     return KeyedTable(lake.spark, location, _SCHEMA, ["order_id"], month_number("first_load_date"))
 
 
+def _quarantines(lake: Lake) -> list[BatchFolders]:
+    """The faulty rows of each merge, and the rows that still lack a parent after it."""
+    names = ("rejected_orders", "waiting_orders")
+    return [BatchFolders(lake.spark, lake.path("current", name), _QUARANTINE_SCHEMA) for name in names]
+
+
+def current_orders(lake: Lake) -> DataFrame:
+    return _table(lake).read().drop("place")
+
+
+def quarantined_orders(lake: Lake) -> DataFrame:
+    faulty, waiting = _quarantines(lake)
+    return faulty.read_all().unionByName(waiting.read_last())
+
+
 def merge_orders(lake: Lake, source: RawSource, through: date) -> None:
-    """Merge the loads since the last merge, through the given day, and quarantine their faulty rows."""
-    table = current_orders(lake)
-    merged = table.batches.last_load()
-    if merged and merged >= through:
-        return
-    rows = source.loaded(merged, through).rows(ORDERS)
-    checked = materialize(check(rows, ORDERS.allowing_duplicates(), source.parents(ORDERS)))
-    replace_folder(rejected_rows(checked), lake.path("current", "rejected_orders", f"batch={through}"))
-
-    stored = table.read().select("order_id", F.struct("first_load_date", "versions").alias("stored"))
-    carried_over = {
-        "first_load_date": F.coalesce("stored.first_load_date", "first_load_date"),
-        "versions": F.col("versions") + F.coalesce("stored.versions", F.lit(0)),
-    }
-    changes = latest_versions(staged_rows(checked, ORDERS)).join(stored, "order_id", "left")
-    table.upsert(str(through), changes.withColumns(carried_over).drop("stored"))
+    """Merge the files not yet taken, through the given day, and quarantine their faulty rows.
+
+    A row whose customer or store is unknown is checked again at every merge, and counts once they have landed.
+    """
+    table, (faulty, waiting) = _table(lake), _quarantines(lake)
+    lacks_parent = F.col(REASON).isin([rule.reason for rule in ORDERS.references])
+
+    def work(merge: Merge) -> None:
+        held = waiting.read_last(before=merge.label).drop(REASON)
+        rows = merge.rows(ORDERS).select(*held.columns).unionByName(held)
+        checked = materialize(check(rows, ORDERS.allowing_duplicates(), merge.source.parents(ORDERS)))
+        faulty.write(merge.label, rejected_rows(checked).where(~lacks_parent))
+        waiting.write(merge.label, checked.where(lacks_parent))
+
+        new = staged_rows(checked, ORDERS)
+        ids = broadcast_if_few(new.select("order_id").distinct())
+        stored = materialize(table.read(before=merge.label).join(ids, "order_id", "left_semi"))
+        table.upsert(merge.label, latest_versions(new, "place", stored), removed=stored)
+
+    MergeLog(lake, "current_orders").merge_new_files(source, [ORDERS, *parents_of(ORDERS)], work, through)
 
 
 def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +87,4 @@ def upsert_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, source = Lake.temporary(spark), open_source(spark, data_dir)
     for day in source.load_dates(ORDERS)[-2:]:
         merge_orders(lake, source, day)
-    return current_orders(lake).read()
+    return current_orders(lake)

@@ -9,9 +9,12 @@ from tillworks.datasets import CUSTOMERS
 from tillworks.functions.calendar import month_number
 from tillworks.lake import Lake
 from tillworks.operators.frames import no_rows, union_all
+from tillworks.operators.joins import broadcast_if_few, lookup
 from tillworks.operators.ranking import first_rows
 from tillworks.operators.validation import well_formed
+from tillworks.scratch import materialize
 from tillworks.sources.batches import KeyedTable
+from tillworks.sources.merge_log import Merge, MergeLog
 from tillworks.sources.raw import RawSource, open_source
 
 _SCHEMA = (
@@ -48,18 +51,33 @@ def all_versions(rows: DataFrame) -> DataFrame:
     return version_changes(rows, no_rows(rows.sparkSession, _SCHEMA))
 
 
-def history_table(lake: Lake) -> KeyedTable:
+def _table(lake: Lake) -> KeyedTable:
     location = lake.path("dim", "customer_history")
     return KeyedTable(lake.spark, location, _SCHEMA, ["customer_id", "version"], month_number("valid_from"))
 
 
+def stored_history(lake: Lake) -> DataFrame:
+    return _table(lake).read()
+
+
 def merge_customers(lake: Lake, source: RawSource, through: date) -> None:
-    """Merge the loads since the last merge, through the given day, into the stored history."""
-    table = history_table(lake)
-    merged = table.batches.last_load()
-    if merged is None or merged < through:
-        rows = source.loaded(merged, through).rows(CUSTOMERS)
-        table.upsert(str(through), version_changes(rows, table.read().where("is_current")))
+    """Merge the files not yet taken, through the given day, into the stored history.
+
+    A backfilled row can split or renumber old versions, so its customer's history is derived anew from all loads.
+    """
+    table = _table(lake)
+
+    def work(merge: Merge) -> None:
+        rows, stored = merge.rows(CUSTOMERS), table.read(before=merge.label)
+        if not merge.backfills(CUSTOMERS):
+            table.upsert(merge.label, version_changes(rows, stored.where("is_current")))
+            return
+        ids = broadcast_if_few(materialize(rows.select("customer_id").distinct()))
+        merged = merge.source.loaded(through=max(merge.merged_through, *merge.days[CUSTOMERS.name]))
+        versions = all_versions(lookup(merged.rows(CUSTOMERS), ids, "customer_id", "left_semi"))
+        table.upsert(merge.label, versions, removed=stored.join(ids, "customer_id", "left_semi"))
+
+    MergeLog(lake, "customer_history").merge_new_files(source, [CUSTOMERS], work, through)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +85,4 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, source = Lake.temporary(spark), open_source(spark, data_dir)
     for day in source.load_dates(CUSTOMERS)[-2:]:
         merge_customers(lake, source, day)
-    return history_table(lake).read()
+    return stored_history(lake)

@@ -1,5 +1,6 @@
 """Keeps the sales fact current batch by batch, holding order lines back until their parents are there."""
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 from functools import reduce
@@ -19,9 +20,12 @@ from tillworks.scratch import materialize
 from tillworks.session import map_concurrently
 from tillworks.sources.batches import BatchFolders
 from tillworks.sources.ledger import KeyLedger
+from tillworks.sources.merge_log import Merge, MergeLog
 from tillworks.sources.partitions import read_folder, replace_partitions
 from tillworks.sources.raw import RawSource, open_source
 
+_log = logging.getLogger(__name__)
+
 
 def _first_row_schema(dataset: Dataset) -> str:
     return f"{STAGING_COLUMNS[dataset]}, load_date date, sound boolean"
@@ -33,7 +37,7 @@ def judged_firsts(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return first_arrivals(judged, dataset).to(StructType.fromDDL(_first_row_schema(dataset)))
 
 
-def first_row_ledger(lake: Lake, dataset: Dataset) -> KeyLedger:
+def _first_row_ledger(lake: Lake, dataset: Dataset) -> KeyLedger:
     return KeyLedger(lake, dataset.name, _first_row_schema(dataset), dataset.id_column)
 
 
@@ -41,47 +45,51 @@ class GrowingFact:
     """A sales fact that only gains rows, stored by order year, order month and batch.
 
     Only the first row of an id can be staged, so ledgers of first rows are all the history needed.
-    ``fixed`` gives the ``judged_firsts`` of parents that don't arrive in batches.
     """
 
-    def __init__(self, lake: Lake, fixed: Mapping[Dataset, DataFrame] | None = None):
-        self._lake, self._fixed, self._location = lake, fixed or {}, lake.path("fact", "sales")
-        self._ledgers = {dataset: first_row_ledger(lake, dataset) for dataset in DATASETS if dataset not in self._fixed}
+    def __init__(self, lake: Lake):
+        self._lake, self._location = lake, lake.path("fact", "sales")
+        self._ledgers = {dataset: _first_row_ledger(lake, dataset) for dataset in DATASETS}
         self.waiting = BatchFolders(lake.spark, lake.path("waiting", ORDER_ITEMS.name), _first_row_schema(ORDER_ITEMS))
 
-    def merge(self, label: str, arrivals: Mapping[Dataset, DataFrame]) -> None:
-        """Take in the new raw rows of every dataset that isn't fixed.
+    def admit(self, label: str, arrivals: Mapping[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:
+        """Store and return the first rows of the ids that are new among these raw rows."""
+
+        def admit_one(dataset: Dataset) -> DataFrame:
+            return self._ledgers[dataset].admit(label, judged_firsts(arrivals[dataset], dataset))
+
+        return dict(zip(arrivals, map_concurrently(admit_one, arrivals)))
+
+    def merge(self, label: str, arrivals: Mapping[Dataset, DataFrame]) -> DataFrame:
+        """Take in new raw order lines and rows of any of their parents, and return the sales that this adds.
 
         All that is written is filed under ``label``, so a stopped merge can be repeated. The
         waiting lines are written last and mark the merge as done.
         """
-
-        def admit(dataset: Dataset) -> DataFrame:
-            return self._ledgers[dataset].admit(label, judged_firsts(arrivals[dataset], dataset))
-
-        admitted = dict(zip(self._ledgers, map_concurrently(admit, self._ledgers)))
+        admitted = self.admit(label, arrivals)
         lines = admitted[ORDER_ITEMS].where("sound").unionByName(self.waiting.read_last(before=label))
-        matched = materialize(self._match(label, lines, admitted))
+        matched = materialize(self._match(lines))
         sales = matched.where("sound").select(*FACT_COLUMNS, "orders_load_date", F.lit(label).alias("batch"))
         replace_partitions(sales, self._location, "order_year", "order_month", "batch")
         self.waiting.write(label, matched.where(F.col("sound").isNull()).select(*lines.columns))
+        return sales
 
-    def stopped_merges(self) -> list[str]:
-        """The labels of merges that began and didn't finish. They must be repeated before any other."""
-        started = {label for ledger in self._ledgers.values() for label in ledger.batches.started()}
-        return sorted(started.difference(self.waiting.labels()))
+    def overtaken(self, dataset: Dataset, rows: DataFrame, before: str) -> DataFrame:
+        """The ids of these rows that an earlier batch took from the same load or a later one."""
+        firsts = rows.groupBy(dataset.id_column).agg(F.min("load_date").alias("backfilled_into"))
+        stored = self._ledgers[dataset].find(rows, before).join(firsts, dataset.id_column)
+        return stored.where("backfilled_into <= load_date").select(dataset.id_column)
 
     def read(self) -> DataFrame:
         """The rows of all finished merges, with their order's ``orders_load_date`` and their ``batch``."""
         rows = read_folder(self._lake.spark, self._location, f"{FACT_SCHEMA}, orders_load_date date, batch string")
         return rows.where(F.col("batch") <= (self.waiting.last_label() or ""))
 
-    def _match(self, label: str, lines: DataFrame, admitted: Mapping[Dataset, DataFrame]) -> DataFrame:
+    def _match(self, lines: DataFrame) -> DataFrame:
         """Join lines to their parents. ``sound`` is false if one is faulty, else null if one is yet to come."""
-        rows = {ORDER_ITEMS: lines, **self._fixed}
-        for parent, child in ((ORDERS, ORDER_ITEMS), (PRODUCTS, ORDER_ITEMS), (CUSTOMERS, ORDERS), (STORES, ORDERS)):
-            if parent in admitted:
-                rows[parent] = admitted[parent].unionByName(self._ledgers[parent].find(rows[child], before=label))
+        rows = {ORDER_ITEMS: lines, ORDERS: materialize(self._ledgers[ORDERS].find(lines))}
+        for parent, child in ((PRODUCTS, ORDER_ITEMS), (CUSTOMERS, ORDERS), (STORES, ORDERS)):
+            rows[parent] = self._ledgers[parent].find(rows[child])
         flags = (F.col(f"{parent.name}_sound") for parent in rows if parent is not ORDER_ITEMS)
         joined = join_sales(rows.get, "left", carry=["sound"])
         return joined.select(*FACT_COLUMNS, "orders_load_date", reduce(and_, flags).alias("sound"))
@@ -92,18 +100,29 @@ def incremental_fact(lake: Lake) -> GrowingFact:
 
 
 def refresh_fact(lake: Lake, source: RawSource, through: date) -> None:
-    """Merge all loads since the last refresh, through the given day. A day that is merged already is skipped."""
+    """Merge the files not yet taken, through the given day, whatever their folder.
+
+    No sale is ever withdrawn, so a backfilled row can't displace one that is merged. Such ids are counted in a
+    warning; ``backfill.CorrectedWarehouse`` keeps a fact in which they do.
+    """
     fact = incremental_fact(lake)
-    for day in (*map(date.fromisoformat, fact.stopped_merges()), through):
-        merged = fact.waiting.last_load()
-        if merged is None or merged < day:
-            fact.merge(str(day), dict(zip(DATASETS, map_concurrently(source.loaded(merged, day).rows, DATASETS))))
+
+    def work(merge: Merge) -> None:
+        arrivals = dict(zip(DATASETS, map_concurrently(merge.rows, DATASETS)))
+        for dataset in filter(merge.backfills, DATASETS):
+            if count := fact.overtaken(dataset, arrivals[dataset], merge.label).count():
+                _log.warning("%d backfilled ids of %s were merged before and keep their rows", count, dataset.name)
+        fact.merge(merge.label, arrivals)
+
+    MergeLog(lake, "fact").merge_new_files(source, DATASETS, work, through)
 
 
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact as of three loads ago, merge each later load, and tell which run added every row."""
     lake, source = Lake.temporary(spark), open_source(spark, data_dir)
-    for day in source.load_dates(*DATASETS)[-4:]:
+    days = source.load_dates(*DATASETS)[-4:]
+    for day in days:
         refresh_fact(lake, source, day)
-    fact, added_on = incremental_fact(lake).read(), F.col("batch").cast("date").alias("added_on")
+    day_of_batch = F.lit([day.isoformat() for day in days]).cast("array<date>")
+    fact, added_on = incremental_fact(lake).read(), day_of_batch[F.col("batch").cast("int") - 1].alias("added_on")
     return fact.select("order_item_id", "order_id", "order_year", "order_month", "sales_amount", added_on)

@@ -5,6 +5,7 @@ customer arrives, then already has its place and shifts no other key.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tillworks.operators.rules import ARRIVAL, Dataset
 from tillworks.operators.validation import first_arrivals
 from tillworks.plans.retail import staged
 from tillworks.sources.batches import BatchFolders
+from tillworks.sources.merge_log import Merge, MergeLog
 from tillworks.sources.raw import RawSource, open_source
 
 KEYED = (CUSTOMERS, PRODUCTS, STORES, ORDERS)
@@ -27,16 +29,11 @@ def key_map(lake: Lake) -> BatchFolders:
     return BatchFolders(lake.spark, lake.path("dim", "surrogate_keys"), schema)
 
 
-def extend_key_map(lake: Lake, source: RawSource, through: date) -> None:
-    """Number the ids that are new in the loads since the last extension, through the given day."""
-    keys = key_map(lake)
-    merged = keys.last_load()
-    if merged and merged >= through:
-        return
-    loads, known = source.loaded(merged, through), keys.read_all()
+def _number_new_ids(keys: BatchFolders, merge: Merge) -> None:
+    known = keys.scan([keys.folder(label) for label in keys.labels(before=merge.label)])
 
     def first_sightings(dataset: Dataset) -> DataFrame:
-        firsts = first_arrivals(loads.rows(dataset), dataset)
+        firsts = first_arrivals(merge.rows(dataset), dataset)
         return firsts.select(F.col(dataset.id_column).alias("business_id"), *ARRIVAL)
 
     new = per_dataset(first_sightings, KEYED).join(known, _ID, "left_anti")
@@ -44,7 +41,12 @@ def extend_key_map(lake: Lake, source: RawSource, through: date) -> None:
     # One row per dataset.
     used = F.broadcast(known.groupBy("dataset").agg(F.max("surrogate_key").alias("used")))
     key = (F.col("number") + F.coalesce("used", F.lit(0))).alias("surrogate_key")
-    keys.write(str(through), numbered.join(used, "dataset", "left").select(*_ID, key))
+    keys.write(merge.label, numbered.join(used, "dataset", "left").select(*_ID, key))
+
+
+def extend_key_map(lake: Lake, source: RawSource, through: date) -> None:
+    """Number the new ids of the files not yet taken, through the given day. Backfilled ids get the next free keys."""
+    MergeLog(lake, "surrogate_keys").merge_new_files(source, KEYED, partial(_number_new_ids, key_map(lake)), through)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,41 @@
 """Makes uploaded load folders queryable, and accounts for what the catalog then shows."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, per_dataset
+from tillworks.functions.numbers import sum_where
 from tillworks.lake import Lake
+from tillworks.operators.rules import Dataset
+from tillworks.session import map_concurrently
 from tillworks.sources.catalog import crawl, raw_table
 from tillworks.sources.landing import land_files, list_data_files
-from tillworks.sources.uploads import read_upload_table
+from tillworks.sources.uploads import data_files, read_upload_table
+
+
+def crawl_raw_area(lake: Lake) -> dict[Dataset, list[tuple[str, date]]]:
+    """Add new load folders and columns to the five raw tables, and return each one's columns with their first load."""
+    return dict(zip(DATASETS, map_concurrently(partial(crawl, lake), DATASETS)))
+
 
+def column_inventory(lake: Lake, columns: dict[Dataset, list[tuple[str, date]]]) -> DataFrame:
+    """Each crawled column's position and first load, and the rows, nulls and distinct values that its table shows."""
+    listed = [(each.name, name, at, day) for each in DATASETS for at, (name, day) in enumerate(columns[each], 1)]
+    known = lake.spark.createDataFrame(listed, "dataset string, column_name string, position int, added_on date")
 
-def crawl_raw_area(lake: Lake) -> None:
-    """Declare the five raw tables and register the load folders that are new since the last crawl."""
-    for dataset in DATASETS:
-        crawl(lake, dataset)
+    def cells(dataset: Dataset) -> DataFrame:
+        return raw_table(lake, dataset).unpivot(["load_date"], None, "column_name", "value")
+
+    values = per_dataset(cells).groupBy("dataset", "column_name", "value").count()
+    figures = values.groupBy("dataset", "column_name").agg(
+        F.sum("count").alias("row_count"),
+        sum_where(F.isnull("value"), F.col("count")).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    return known.join(figures, ["dataset", "column_name"], "left").fillna(0)
 
 
 def folder_inventory(lake: Lake) -> DataFrame:
@@ -34,3 +56,14 @@ def register_load_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     land_files(read_upload_table(spark, data_dir), lake.raw)
     crawl_raw_area(lake)
     return folder_inventory(lake)
+
+
+def evolve_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that the raw tables took from the uploads, crawled after the earliest load and after the rest."""
+    lake, uploads = Lake.temporary(spark), read_upload_table(spark, data_dir)
+    earliest = data_files(uploads).agg(F.min("load_date")).first()[0]
+    is_earliest = F.get(F.split("file_path", "/"), 2).eqNullSafe(f"load_date={earliest}")
+    for wave in (is_earliest, ~is_earliest):
+        land_files(uploads.where(wave), lake.raw)
+        columns = crawl_raw_area(lake)
+    return column_inventory(lake, columns)

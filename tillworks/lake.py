@@ -1,6 +1,7 @@
 """The folder layout of one data root, and the catalog tables declared over it."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import KW_ONLY, dataclass, replace
 from datetime import date
 from uuid import uuid4
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.sql import identifier, literal
 from tillworks.scratch import scratch_path
 from tillworks.sources import folders
+from tillworks.sources.partitions import replace_folder
 
 
 @dataclass(frozen=True)
@@ -20,6 +22,20 @@ class Outputs:
     audit: str
 
 
+@dataclass(frozen=True)
+class Table:
+    """A Parquet table that is replaced as a whole. A partitioned one declares its ``columns``.
+
+    Its folder has two slots. New rows are drafted in the one that readers aren't using, and a mark then switches them.
+    """
+
+    name: str
+    folder: str
+    _: KW_ONLY
+    columns: str | None = None
+    partition_by: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class Lake:
     """A data root with ``raw``, ``staging``, ``rejected``, ``audit``, ``dim`` and ``fact`` areas."""
@@ -67,18 +83,61 @@ class Lake:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(f"{identifier(self.database)}.{identifier(name)}")
 
-    def save_table(self, rows: DataFrame, name: str, folder: str) -> DataFrame:
-        """Create or replace an external Parquet table at ``folder`` of this lake."""
-        rows.write.saveAsTable(self.table_name(name), "parquet", "overwrite", path=self.path(folder))
-        return self.table(name)
-
-    def declare_table(self, name: str, location: str, columns: str | None = None) -> DataFrame:
+    def save_table(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Create or replace a table. If that fails, it keeps its previous rows."""
+        stored = self.draft(table, rows)
+        self.publish(table)
+        return stored
+
+    def draft(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Write a table's next rows, and read them back. Nobody else sees them before ``publish``."""
+        folder = self._slot(table, self._version(table) + 1)
+        return replace_folder(rows, folder, *table.partition_by).select(*rows.columns)
+
+    def publish(self, table: Table) -> None:
+        folders.make_folder(self.spark, self.path(table.folder, "_published", f"version={self._version(table) + 1}"))
+        self.attach(table)
+
+    def published_folder(self, table: Table) -> str:
+        return self._slot(table, self._version(table))
+
+    def attach(self, table: Table) -> bool:
+        """Declare the table in this session's catalog, if it has ever been published."""
+        if version := self._version(table):
+            self.declare_table(table.name, self._slot(table, version), table.columns, table.partition_by)
+        return version > 0
+
+    def declare_table(
+        self, name: str, location: str, columns: str | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Point an external table at existing Parquet files. Columns they lack read as null."""
-        table, declared = self.table_name(name), f"({columns})" if columns else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {declared} USING parquet LOCATION {literal(location)}")
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
+        table = self.table_name(name)
+        definition = f"{f'({columns})' if columns else ''} USING parquet LOCATION {literal(location)}"
+        if partition_by:
+            # Each partition has a location of its own, so all are registered under another name that then takes over.
+            following = self.table_name(f"{name}_next")
+            statements = [
+                f"DROP TABLE IF EXISTS {following}",
+                f"CREATE TABLE {following} {definition} PARTITIONED BY ({', '.join(partition_by)})",
+                f"ALTER TABLE {following} RECOVER PARTITIONS",
+                f"DROP TABLE IF EXISTS {table}",
+                f"ALTER TABLE {following} RENAME TO {table}",
+            ]
+        else:
+            statements = [
+                f"CREATE TABLE IF NOT EXISTS {table} {definition}",
+                f"ALTER TABLE {table} SET LOCATION {literal(location)}",
+            ]
+        for statement in statements:
+            self.spark.sql(statement)
         return self.table(name)
 
+    def _version(self, table: Table) -> int:
+        return max(map(int, folders.labels(self.spark, self.path(table.folder, "_published"), "version")), default=0)
+
+    def _slot(self, table: Table, version: int) -> str:
+        return self.path(table.folder, f"slot-{version % 2}")
+
     def _created_database(self) -> str:
         database = identifier(self.database)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(self.path('catalog'))}")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import to_cents
+from tillworks.lake import Table
 from tillworks.operators.ranking import running_total
 from tillworks.plans.star import FACT_SALES, trial_star
 
@@ -29,6 +30,10 @@ def product_report(fact: DataFrame) -> DataFrame:
 REPORTS = {"sales_by_category": category_report, "monthly_sales_trend": monthly_report, "top_products": product_report}
 
 
+def report_table(name: str) -> Table:
+    return Table(name, f"reports/{name}")
+
+
 def _stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial_star(spark, data_dir, FACT_SALES).table(FACT_SALES.name)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
-from tillworks.lake import Lake
+from tillworks.lake import Lake, Table
 from tillworks.operators.frames import stack
 from tillworks.operators.joins import lookup
 from tillworks.operators.profiling import column_counts
@@ -32,26 +32,28 @@ def staging_name(dataset: Dataset) -> str:
     return f"staging_{dataset.name}"
 
 
+def staging_schema(dataset: Dataset) -> str:
+    return f"{STAGING_COLUMNS[dataset]}, load_date date"
+
+
 def declare_staging(lake: Lake, run_date: date, datasets: Iterable[Dataset] = DATASETS) -> None:
     """Point the staging tables at the folders of one run. No data is copied."""
     for dataset in datasets:
         location = lake.run_outputs(dataset.name, run_date).staging
-        lake.declare_table(staging_name(dataset), location, f"{STAGING_COLUMNS[dataset]}, load_date date")
+        lake.declare_table(staging_name(dataset), location, staging_schema(dataset))
 
 
 @dataclass(frozen=True)
-class StarTable:
-    """A table of the star: its name, its folder in the lake, and its rows given the staged ones."""
+class StarTable(Table):
+    """A table of the star, with its rows given the staged ones."""
 
-    name: str
-    folder: str
     inputs: tuple[Dataset, ...]
     select: Callable[[StagedRows], DataFrame]
 
     def build(self, lake: Lake, rows_of: StagedRows | None = None) -> DataFrame:
         """Create or replace the table, by default from the lake's staging tables."""
         rows_of = rows_of or (lambda dataset: lake.table(staging_name(dataset)))
-        return lake.save_table(self.select(rows_of), self.name, self.folder)
+        return lake.save_table(self, self.select(rows_of))
 
 
 def _dimension(dataset: Dataset, *attributes: str) -> StarTable:
@@ -77,7 +79,9 @@ DIM_PRODUCTS = _dimension(PRODUCTS, "product_name", "category")
 DIM_CUSTOMERS = _dimension(CUSTOMERS, "customer_name", "region")
 DIM_STORES = _dimension(STORES, "store_name", "region")
 DIM_DATE = StarTable("dim_date", "dim/date", (ORDERS,), _order_days)
-FACT_SALES = StarTable("fact_sales", "fact/sales", DATASETS, _sales)
+FACT_SALES = StarTable(
+    "fact_sales", "fact/sales", DATASETS, _sales, columns=retail.FACT_SCHEMA, partition_by=("order_year", "order_month")
+)
 STAR_TABLES = (DIM_PRODUCTS, DIM_CUSTOMERS, DIM_STORES, DIM_DATE, FACT_SALES)
 
 
@@ -152,4 +156,4 @@ def build_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-level table: one row per staged order with its lines, products, units and value."""
     source = open_source(spark, data_dir)
     totals = order_totals(retail.staged(source, ORDERS), retail.sales(source))
-    return Lake.temporary(spark).save_table(totals, "order_totals", "fact/order_totals")
+    return Lake.temporary(spark).save_table(Table("order_totals", "fact/order_totals"), totals)

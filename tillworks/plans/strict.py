@@ -33,7 +33,9 @@ def check_strictly(ordinary: DataFrame, dataset: Dataset, staged_parents: dict[s
     return both.withColumns({REASON: F.coalesce("_ordinary", REASON), "strict_only": strict_only}).drop("_ordinary")
 
 
-def run_strict_validations(lake: Lake, run_date: date, source: RawSource | None = None) -> None:
+def run_strict_validations(
+    lake: Lake, run_date: date, source: RawSource | None = None, allow_empty: bool = False
+) -> None:
     """Validate all five datasets strictly. Each tier checks against what the tiers before it staged."""
     spark = lake.spark
     source = source or CsvFolders(spark, lake.raw)
@@ -47,7 +49,7 @@ def run_strict_validations(lake: Lake, run_date: date, source: RawSource | None
         def work() -> Tally:
             parents = {parent.name: staging(parent) for parent in parents_of(dataset)}
             rows = check_strictly(checked(source, dataset), dataset, parents)
-            return store_outcomes(rows, dataset, outputs, allow_empty=True)
+            return store_outcomes(rows, dataset, outputs, allow_empty, rejected_only=["strict_only"])
 
         run_audited(spark, work, dataset=dataset.name, run_date=run_date, source=location, outputs=outputs)
 
@@ -58,7 +60,7 @@ def run_strict_validations(lake: Lake, run_date: date, source: RawSource | None
 def validate_against_staged_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that ordinary validation stages but strict validation rejects, with the reason."""
     lake, run_date = Lake.temporary(spark), date.today()
-    run_strict_validations(lake, run_date, open_source(spark, data_dir))
+    run_strict_validations(lake, run_date, open_source(spark, data_dir), allow_empty=True)
 
     def newly_rejected(dataset: Dataset) -> DataFrame:
         rejected = spark.read.parquet(lake.run_outputs(dataset.name, run_date).rejected)

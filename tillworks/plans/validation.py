@@ -1,5 +1,6 @@
 """The validation job: raw rows to staging and rejected Parquet, with an audit record either way."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -14,9 +15,12 @@ from tillworks.operators.validation import REASON, check, rejected_rows, staged_
 from tillworks.plans.audit import Tally, read_records, run_audited
 from tillworks.scratch import materialize, scratch_scope
 from tillworks.session import concurrently, map_concurrently
+from tillworks.sources import folders
 from tillworks.sources.partitions import read_folder, replace_folder
 from tillworks.sources.raw import EMPTY_SOURCE, CsvFolders, RawSource, SourceError, open_source, raw_schema
 
+_log = logging.getLogger(__name__)
+
 
 def count_by_reason(checked: DataFrame) -> Tally:
     """One number per rule at most, and one for the valid rows."""
@@ -24,12 +28,18 @@ def count_by_reason(checked: DataFrame) -> Tally:
 
 
 def store_outcomes(
-    checked: DataFrame, dataset: Dataset, outputs: Outputs, allow_empty: bool = False, partition_by: Sequence[str] = ()
+    checked: DataFrame,
+    dataset: Dataset,
+    outputs: Outputs,
+    allow_empty: bool = False,
+    partition_by: Sequence[str] = (),
+    rejected_only: Sequence[str] = (),
 ) -> Tally:
     """Write checked rows to staging and rejected, and count them by reason.
 
     The rules are evaluated once, into scratch space, and the counts and both folders come from that
     one result. A source that can't be read therefore fails before any earlier output is replaced.
+    The ``rejected_only`` columns are kept out of staging.
     """
     with scratch_scope(checked.sparkSession):
         stored = materialize(checked)
@@ -37,7 +47,7 @@ def store_outcomes(
         if not tally and not allow_empty:
             raise SourceError(EMPTY_SOURCE)
         concurrently(
-            lambda: replace_folder(staged_rows(stored, dataset), outputs.staging, *partition_by),
+            lambda: replace_folder(staged_rows(stored, dataset).drop(*rejected_only), outputs.staging, *partition_by),
             lambda: replace_folder(rejected_rows(stored).hint("rebalance"), outputs.rejected, *partition_by),
         )
     return tally
@@ -49,14 +59,25 @@ def run_validation(
     """Validate all loads of one dataset, replacing the folders of ``run_date`` and no others.
 
     ``source`` defaults to the lake's raw area. References are checked against raw parents, so a
-    row may be staged although its parent is rejected.
+    row may be staged although its parent is rejected. Files that aren't CSV by their name, such as
+    backups, are counted in a warning and listed under ``skipped``.
     """
     source = source or CsvFolders(lake.spark, lake.raw)
     outputs = lake.run_outputs(dataset.name, run_date)
 
+    def validate() -> Tally:
+        with scratch_scope(lake.spark):
+            checked = check(source.read_anew(dataset), dataset, source.parents(dataset))
+            return store_outcomes(checked, dataset, outputs, allow_empty)
+
+    def list_skipped() -> None:
+        skipped, folder = source.skipped_files(dataset), lake.path("skipped", dataset.name, f"run_date={run_date}")
+        if skipped is not None and ((count := skipped.count()) or folders.exists(lake.spark, folder)):
+            replace_folder(skipped, folder)
+            _log.warning("Skipped %d files of %s that aren't CSV by their name; see %s", count, dataset.name, folder)
+
     def work() -> Tally:
-        checked = check(source.rows(dataset), dataset, source.parents(dataset))
-        return store_outcomes(checked, dataset, outputs, allow_empty)
+        return concurrently(validate, list_skipped)[0]
 
     location = source.location(dataset)
     run_audited(lake.spark, work, dataset=dataset.name, run_date=run_date, source=location, outputs=outputs)

@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, TIERS
-from tillworks.lake import Lake
+from tillworks.lake import Lake, Table
 from tillworks.operators.frames import no_rows, stack
 from tillworks.operators.ranking import first_rows
 from tillworks.operators.rules import Dataset
-from tillworks.plans.reports import REPORTS
+from tillworks.plans.reports import REPORTS, report_table
 from tillworks.plans.star import FACT_SALES, STAR_TABLES, StarTable, declare_staging, staging_name
 from tillworks.plans.validation import run_validation
 from tillworks.session import map_concurrently
 from tillworks.sources import folders
-from tillworks.sources.catalog import crawl
+from tillworks.sources.catalog import declare_validated
 from tillworks.sources.raw import CsvFolders, open_source
 
 _log = logging.getLogger(__name__)
@@ -42,10 +42,11 @@ def latest_run_date(lake: Lake) -> date | None:
 
 @dataclass(frozen=True)
 class _Job:
-    """``write`` fills the job's ``folders``; ``declare`` makes them known to this session's catalog."""
+    """``write`` replaces ``target`` and fills ``folders``; ``declare`` makes them known to this session's catalog."""
 
     name: str
-    folders: tuple[str, ...]
+    target: str
+    folders: Callable[[], Iterable[str]]
     write: Callable[[], object]
     declare: Callable[[], object]
 
@@ -83,7 +84,7 @@ class WarehouseRun:
         """Declare the tables of the finished jobs in this session's catalog, and return those jobs' names."""
         logged, done = {row.job_name for row in self.finished_jobs().collect()}, set()
         for job in chain.from_iterable(self._steps):
-            if job.name in logged and all(folders.is_complete(self.lake.spark, folder) for folder in job.folders):
+            if job.name in logged and all(folders.is_complete(self.lake.spark, folder) for folder in job.folders()):
                 job.declare()
                 done.add(job.name)
         return done
@@ -133,7 +134,7 @@ class WarehouseRun:
         common = {"start": start, "run_date": str(self.run_date), "attempt": (earlier or 0) + 1}
 
         def record(name: str, jobs: Iterable[_Job], finished: bool) -> None:
-            entries = ({**common, "job_name": job.name, "target": job.folders[0], "finished": finished} for job in jobs)
+            entries = ({**common, "job_name": job.name, "target": job.target, "finished": finished} for job in jobs)
             text = "\n".join(map(json.dumps, entries))
             folders.write_text(spark, self.lake.path("runs", f"start={start}", f"{name}.json"), text)
 
@@ -151,28 +152,28 @@ class WarehouseRun:
         outputs = self.lake.run_outputs(dataset.name, self.run_date)
 
         def declare() -> None:
-            crawl(self.lake, dataset, self._source, self._source.scan(dataset).drop("load_date").columns)
+            declare_validated(self.lake, dataset, self._source)
             declare_staging(self.lake, self.run_date, [dataset])
 
         return _Job(
             f"validate_{dataset.name}",
-            (outputs.staging, outputs.rejected, outputs.audit),
+            outputs.staging,
+            lambda: (outputs.staging, outputs.rejected, outputs.audit),
             lambda: run_validation(self.lake, dataset, self.run_date, self._source),
             declare,
         )
 
     def _star_table(self, table: StarTable) -> _Job:
-        return self._table_job(table.name, table.folder, lambda: table.build(self.lake))
+        return self._table_job(table, lambda: table.build(self.lake))
 
     def _report(self, name: str) -> _Job:
-        def write() -> None:
-            self.lake.save_table(REPORTS[name](self.lake.table(FACT_SALES.name)), name, f"reports/{name}")
+        lake, table = self.lake, report_table(name)
+        return self._table_job(table, lambda: lake.save_table(table, REPORTS[name](lake.table(FACT_SALES.name))))
 
-        return self._table_job(name, f"reports/{name}", write)
-
-    def _table_job(self, name: str, folder: str, write: Callable[[], object]) -> _Job:
-        location = self.lake.path(folder)
-        return _Job(f"build_{name}", (location,), write, lambda: self.lake.declare_table(name, location))
+    def _table_job(self, table: Table, write: Callable[[], object]) -> _Job:
+        lake, name = self.lake, f"build_{table.name}"
+        target = lake.path(table.folder)
+        return _Job(name, target, lambda: [lake.published_folder(table)], write, lambda: lake.attach(table))
 
 
 def run_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

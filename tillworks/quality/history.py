@@ -14,7 +14,7 @@ from tillworks.operators.validation import REASON, check
 from tillworks.plans import audit
 from tillworks.plans.validation import run_validation, stored_outcomes
 from tillworks.session import concurrently
-from tillworks.sources.raw import RawSource, open_source
+from tillworks.sources.raw import RawSource, open_source, raw_schema
 
 
 def _outcome_changes(source: RawSource, dataset: Dataset) -> DataFrame:
@@ -65,14 +65,19 @@ def backfill_audit(lake: Lake, source: RawSource, dataset: Dataset) -> DataFrame
 
 
 def changed_outcomes(lake: Lake, dataset: Dataset, old_date: date, new_date: date) -> DataFrame:
-    """The rows of the newer stored run that the older one judged differently or didn't see."""
+    """The rows of the newer stored run that the older one judged differently or didn't see.
+
+    Rows are matched by file and record number, which a backfill doesn't shift, or else by their own ``line_id``.
+    """
+    schema = f"{raw_schema(dataset, numbered=True)}, source_file string, record_no bigint"
+    identity = F.struct("load_date", "source_file", F.coalesce("record_no", "line_id"))
 
     def outcomes(run_date: date, name: str) -> DataFrame:
-        stored = stored_outcomes(lake.spark, lake.run_outputs(dataset.name, run_date), dataset)
-        return stored.withColumn(name, F.coalesce(REASON, F.lit("staged")))
+        stored = stored_outcomes(lake.spark, lake.run_outputs(dataset.name, run_date), dataset, schema)
+        return stored.withColumns({name: F.coalesce(REASON, F.lit("staged")), "identity": identity})
 
-    old = outcomes(old_date, "old_outcome").select("line_id", "old_outcome")
-    both = outcomes(new_date, "new_outcome").join(old, "line_id", "left")
+    old = outcomes(old_date, "old_outcome").select("identity", "old_outcome")
+    both = outcomes(new_date, "new_outcome").join(old, "identity", "left")
     changed = both.where(~F.col("old_outcome").eqNullSafe(F.col("new_outcome")))
     return changed.select("line_id", dataset.id_column, "load_date", "old_outcome", "new_outcome")
 

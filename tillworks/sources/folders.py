@@ -60,14 +60,14 @@ def load_dates(spark: SparkSession, folder: str) -> list[date]:
     return days
 
 
-def filled_files(spark: SparkSession, folder: str, suffix: str) -> Iterator[str]:
-    """The files directly inside ``folder`` that aren't empty or hidden, listed only as far as they are asked for."""
+def filled_files(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The matching files in ``folder`` that aren't empty or hidden, listed only as far as they are asked for."""
     system, path = _resolve(spark, folder)
     entries = system.listStatusIterator(path)
     while entries.hasNext():
         entry = entries.next()
         name = entry.getPath().getName()
-        if name.endswith(suffix) and not name.startswith(("_", ".")) and entry.isFile() and entry.getLen() > 0:
+        if re.search(pattern, name) and not name.startswith(("_", ".")) and entry.isFile() and entry.getLen() > 0:
             yield f"{folder}/{name}"
 
 

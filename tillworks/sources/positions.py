@@ -5,7 +5,7 @@ across blocks. Inside one block it is the file's order. A row's number is theref
 earlier blocks plus its place in its own, and no file ever has to pass through a single task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import broadcast_if_few, lookup
@@ -15,6 +15,14 @@ from tillworks.scratch import materialize
 FILE, BLOCK, PLACE = "_file", "_block", "_place"
 
 
+def file_name_sql(uri: str) -> str:
+    """The last part of a file's URI, decoded. A plus sign in it is not a space."""
+    return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))"
+
+
+FILE_NAME_SQL = file_name_sql("_metadata.file_path")
+
+
 def with_blocks(scan: DataFrame) -> DataFrame:
     """Add each row's file and block. Works directly on a batch or streaming file scan."""
     return scan.withColumns({FILE: F.col("_metadata.file_path"), BLOCK: F.col("_metadata.file_block_start")})
@@ -31,12 +39,23 @@ def block_sizes(pinned: DataFrame, *more: Column) -> DataFrame:
 
 
 def number_lines(rows: DataFrame, spark: SparkSession) -> DataFrame:
-    """Give ``with_blocks`` rows a leading ``line_id``: 1, 2, 3... by file path, then place in the file."""
+    """Give ``with_blocks`` rows a leading ``line_id``: 1, 2, 3... by file path, then place in the file.
+
+    That number shifts when files are added. The name ``source_file`` and the ``record_no`` in it, from 1, don't.
+    """
     pinned = pin_places(rows, spark)
     blocks = running_total(block_sizes(pinned), [FILE, BLOCK], F.col("_rows"), "_end")
-    shifts = blocks.select(FILE, BLOCK, (F.col("_end") - F.col("_rows") - F.col("_start") + 1).alias("_shift"))
+    back_to_start = 1 - F.col("_rows") - F.col("_start")
+    shifts = blocks.select(
+        FILE,
+        BLOCK,
+        F.expr(file_name_sql(FILE)).alias("source_file"),
+        (F.sum("_rows").over(Window.partitionBy(FILE).orderBy(BLOCK)) + back_to_start).alias("record_no"),
+        (F.col("_end") + back_to_start).alias("_shift"),
+    )
     return (
         lookup(pinned, broadcast_if_few(materialize(shifts)), [FILE, BLOCK])
         .select((F.col(PLACE) + F.col("_shift")).alias("line_id"), "*")
+        .withColumn("record_no", F.col(PLACE) + F.col("record_no"))
         .drop(FILE, BLOCK, PLACE, "_shift")
     )

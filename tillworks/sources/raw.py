@@ -18,9 +18,9 @@ from tillworks.datasets import DATASETS, parents_of
 from tillworks.functions.sql import identifier
 from tillworks.operators.frames import no_rows, spread, union_all
 from tillworks.operators.rules import Dataset
-from tillworks.session import map_concurrently
+from tillworks.session import map_concurrently, with_settings
 from tillworks.sources import folders
-from tillworks.sources.positions import number_lines, with_blocks
+from tillworks.sources.positions import FILE_NAME_SQL, number_lines, with_blocks
 
 # A quote inside quotes is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -31,8 +31,13 @@ CSV_PARSING = {
     # The default of a million characters takes longer to allocate than a small file takes to read.
     "inputBufferSize": 32_768,
 }
+# Data files end in .csv, in any case, maybe followed by the ending of a compression. As a pattern and as a glob:
+DATA_FILE_PATTERN = r"\.[cC][sS][vV](\.(gz|bz2|deflate|zst))?$"
+DATA_FILE_GLOB = "*.[cC][sS][vV]{,.gz,.bz2,.deflate,.zst}"
+# Hadoop's local file system can't form the name of a checksum file for a name with a colon, so none is looked for.
+ANY_FILE_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 # A file whose header differs from the schema fails the read instead of filling the wrong columns.
-CSV_READING = {**CSV_PARSING, "enforceSchema": False, "pathGlobFilter": "*.csv"}
+CSV_READING = {**CSV_PARSING, **ANY_FILE_NAME, "enforceSchema": False, "pathGlobFilter": DATA_FILE_GLOB}
 CSV_WRITING = {
     **CSV_DIALECT,
     "ignoreLeadingWhiteSpace": False,
@@ -45,6 +50,10 @@ MISSING_PATH = "Path does not exist"
 MISSING_COLUMNS = "Missing required columns: "
 EMPTY_SOURCE = "Source file is empty"
 
+PLACE_TYPE = "struct<file: string, line: bigint>"
+# Columns that the reader adds. Those of a file that have such a name are passed on under another.
+_AS_SENT = {name: f"sent_{name}" for name in ("line_id", "source_file", "record_no")}
+
 
 class SourceError(Exception):
     """A source is unusable as a whole: absent, without a required column, or without rows."""
@@ -74,7 +83,8 @@ def raw_schema(dataset: Dataset, numbered: bool, load_date: str = "date") -> str
 class RawSource(ABC):
     """Where the raw rows of the datasets are, maybe only those loaded ``after`` one day and ``through`` another.
 
-    Each dataset is listed once, so all the jobs of a run see the same files.
+    Each dataset is listed once, so all the jobs of a run see the same files. A ``numbered`` source vouches for a
+    column ``line_id`` of unique integers in upload order.
     """
 
     spark: SparkSession
@@ -82,6 +92,8 @@ class RawSource(ABC):
     _: KW_ONLY
     after: date = date.min
     through: date = date.max
+    days: frozenset[date] | None = None
+    numbered: bool = False
     _scans: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _rows: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
     _locks: dict[str, RLock] = field(default_factory=dict, init=False, repr=False)
@@ -98,6 +110,18 @@ class RawSource(ABC):
     def as_csv(self, root: str, datasets: Iterable[Dataset] = DATASETS) -> "CsvFolders":
         """The datasets as CSV folders. Rows that are held in another form are written out under ``root``."""
 
+    @abstractmethod
+    def files(self, dataset: Dataset) -> DataFrame:
+        """``load_date`` and name, as ``source_file``, of each data file that isn't empty."""
+
+    @abstractmethod
+    def skipped_files(self, dataset: Dataset) -> DataFrame | None:
+        """The same for the other visible files of the load folders, which aren't read. None if there can't be any."""
+
+    @abstractmethod
+    def identified(self, dataset: Dataset) -> DataFrame:
+        """The rows with their ``source_file`` and a ``place`` that orders a load and stays as more files land."""
+
     @abstractmethod
     def _open(self, dataset: Dataset) -> DataFrame:
         """List the dataset's files and return a scan of them."""
@@ -110,10 +134,10 @@ class RawSource(ABC):
             return self._scans[dataset.name]
 
     def rows(self, dataset: Dataset) -> DataFrame:
-        """The rows with all of the dataset's columns and a ``line_id``: the files' own, or else their line order."""
+        """``read_anew``, kept for all who ask."""
         with self._locks.setdefault(dataset.name, RLock()):
             if dataset.name not in self._rows:
-                self._rows[dataset.name] = self._completed(dataset)
+                self._rows[dataset.name] = self.read_anew(dataset)
             return self._rows[dataset.name]
 
     def parents(self, dataset: Dataset) -> dict[str, DataFrame]:
@@ -130,24 +154,49 @@ class RawSource(ABC):
         """This source, narrowed to the loads after one day and through another."""
         return replace(self, after=max(self.after, after or date.min), through=min(self.through, through or date.max))
 
+    def only(self, days: Iterable[date]) -> Self:
+        """This source, narrowed to the loads of these days."""
+        return replace(self, days=frozenset(days))
+
     def relisted(self) -> Self:
         """This source as it is now, with the files that have landed since it was listed."""
         return replace(self)
 
-    def _completed(self, dataset: Dataset) -> DataFrame:
+    def read_anew(self, dataset: Dataset) -> DataFrame:
+        """The rows with all of the dataset's columns and a ``line_id``, maybe from a copy in the current scratch scope.
+
+        That is the files' own if it holds unique integers. Otherwise rows are numbered by file and line, and also
+        get their ``source_file`` and ``record_no``.
+        """
         rows = require_columns(self.scan(dataset), dataset.required)
-        types = dict(rows.dtypes)
-        if "line_id" not in types:
-            rows = number_lines(with_blocks(rows), self.spark)
-        elif types["line_id"] != "bigint":
-            rows = rows.withColumn("line_id", F.expr("bigint(line_id)"))
-        absent = [column for column in dataset.optional if column.lower() not in map(str.lower, types)]
-        return rows.withColumns({column: F.expr("string(NULL)") for column in absent}) if absent else rows
+        return _completed(rows if self.numbered or _has_own_numbers(rows) else self._renumbered(rows), dataset)
+
+    def _renumbered(self, scan: DataFrame) -> DataFrame:
+        return number_lines(with_blocks(scan).withColumnsRenamed(_AS_SENT), self.spark)
+
+
+def _has_own_numbers(rows: DataFrame) -> bool:
+    if "line_id" not in rows.columns:
+        return False
+    numbers = rows.groupBy(F.col("line_id").try_cast("bigint").alias("number")).count()
+    return numbers.where("number IS NULL OR count > 1").isEmpty()
+
+
+def _completed(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    types = {name.lower(): kind for name, kind in rows.dtypes}
+    changes = {column: F.expr("string(NULL)") for column in dataset.optional if column.lower() not in types}
+    if types["line_id"] != "bigint":
+        changes["line_id"] = F.expr("bigint(line_id)")
+    return rows.withColumns(changes) if changes else rows
+
+
+def _placed(rows: DataFrame, file: str, line: str) -> DataFrame:
+    return rows.withColumn("place", F.expr(f"struct({file} AS file, {line} AS line)"))
 
 
 @dataclass
 class CsvFolders(RawSource):
-    """``root/DATASET/load_date=DAY/*.csv``, with one header shared by all files of a dataset.
+    """``root/DATASET/load_date=DAY/*.csv``, plain or compressed, with one header shared by all files of a dataset.
 
     ``multiline`` allows line breaks inside quoted fields, at the price of reading each file in one task.
     """
@@ -159,15 +208,41 @@ class CsvFolders(RawSource):
 
     def load_dates(self, *datasets: Dataset) -> list[date]:
         days = {day for dataset in datasets for day in folders.load_dates(self.spark, self.location(dataset))}
-        return sorted(day for day in days if self.after < day <= self.through)
+        wanted = days if self.days is None else days & self.days
+        return sorted(day for day in wanted if self.after < day <= self.through)
 
     def as_csv(self, root: str, datasets: Iterable[Dataset] = DATASETS) -> "CsvFolders":
         return self
 
+    def files(self, dataset: Dataset) -> DataFrame:
+        return self._listing(dataset).where(F.col("source_file").rlike(DATA_FILE_PATTERN))
+
+    def skipped_files(self, dataset: Dataset) -> DataFrame:
+        return self._listing(dataset).where(~F.col("source_file").rlike(DATA_FILE_PATTERN))
+
+    def identified(self, dataset: Dataset) -> DataFrame:
+        if not self.load_dates(dataset):
+            return no_rows(self.spark, f"{raw_schema(dataset, numbered=True)}, source_file string, place {PLACE_TYPE}")
+        scan = require_columns(self.scan(dataset), dataset.required)
+        if self.numbered:
+            return _placed(_completed(scan.withColumn("source_file", F.expr(FILE_NAME_SQL)), dataset), "''", "line_id")
+        return _placed(_completed(self._renumbered(scan), dataset), "source_file", "record_no")
+
+    def _folders(self, dataset: Dataset) -> list[str]:
+        return [f"{self.location(dataset)}/load_date={day}" for day in self.load_dates(dataset)]
+
+    def _listing(self, dataset: Dataset) -> DataFrame:
+        if not (loads := self._folders(dataset)):
+            return no_rows(self.spark, "load_date date, source_file string")
+        # No file is opened, so one task can take the names of very many.
+        lister = with_settings(self.spark, {"spark.sql.files.minPartitionNum": 1, "spark.sql.files.openCostInBytes": 0})
+        files = lister.read.load(loads, "binaryFile", **ANY_FILE_NAME, basePath=self.location(dataset))
+        return files.selectExpr("load_date", f"{FILE_NAME_SQL} AS source_file")
+
     def _open(self, dataset: Dataset) -> DataFrame:
         location = self.location(dataset)
         require_path(self.spark, location)
-        loads = [f"{location}/load_date={day}" for day in self.load_dates(dataset)]
+        loads = self._folders(dataset)
         if not loads:
             return no_rows(self.spark, raw_schema(dataset, numbered=True))
         header = self._header(loads)
@@ -179,7 +254,7 @@ class CsvFolders(RawSource):
     def _header(self, loads: list[str]) -> list[StructField]:
         """The text columns of the first file that has any. Left to itself, Spark would list all files twice."""
         for load in loads:
-            for file in folders.filled_files(self.spark, load, ".csv"):
+            for file in folders.filled_files(self.spark, load, DATA_FILE_PATTERN):
                 if columns := self.spark.read.options(**CSV_READING).csv(folders.literal_glob(file)).schema.fields:
                     return columns
         return []
@@ -190,8 +265,10 @@ class ParquetExtract(RawSource):
     """``root/raw_DATASET.parquet``: all loads of a dataset in one table.
 
     An extract doesn't change, so the sources narrowed from this one share its opened ``tables``.
+    Each load counts as one file without a name.
     """
 
+    numbered: bool = field(default=True, kw_only=True)
     tables: dict[str, DataFrame] = field(default_factory=dict, kw_only=True, repr=False)
 
     def location(self, dataset: Dataset) -> str:
@@ -202,7 +279,7 @@ class ParquetExtract(RawSource):
         return sorted(row.load_date for row in days.collect())
 
     def as_csv(self, root: str, datasets: Iterable[Dataset] = DATASETS) -> CsvFolders:
-        restored = CsvFolders(self.spark, root, multiline=True)
+        restored = CsvFolders(self.spark, root, multiline=True, numbered=True)
 
         def restore(dataset: Dataset) -> None:
             write_load_folders(self.rows(dataset), restored.location(dataset))
@@ -211,10 +288,21 @@ class ParquetExtract(RawSource):
         map_concurrently(restore, datasets)
         return restored
 
+    def files(self, dataset: Dataset) -> DataFrame:
+        return self.identified(dataset).select("load_date", "source_file").distinct()
+
+    def skipped_files(self, dataset: Dataset) -> None:
+        return None
+
+    def identified(self, dataset: Dataset) -> DataFrame:
+        return _placed(self.rows(dataset).withColumn("source_file", F.lit("")), "''", "line_id")
+
     def _open(self, dataset: Dataset) -> DataFrame:
         if dataset.name not in self.tables:
             self.tables[dataset.name] = _empty_text_as_null(read_table(self.spark, self.root, f"raw_{dataset.name}"))
         table = self.tables[dataset.name]
+        if self.days is not None:
+            table = table.where(F.col("load_date").isin([day.isoformat() for day in self.days]))
         if (self.after, self.through) == (date.min, date.max):
             return table
         return table.where(f"load_date > DATE '{self.after}' AND load_date <= DATE '{self.through}'")

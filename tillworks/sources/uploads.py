@@ -21,12 +21,13 @@ from tillworks.scratch import materialize
 from tillworks.session import with_settings
 from tillworks.sources import folders
 from tillworks.sources.positions import BLOCK, FILE, PLACE, block_sizes, pin_places, with_blocks
-from tillworks.sources.raw import read_table
+from tillworks.sources.raw import ANY_FILE_NAME, read_table
 
-_DATA_FILE = rf"\Araw/({'|'.join(BY_NAME)})/load_date=([^/]*)/[^_./][^/]*\.csv\z"
+_DATA_FILE = rf"\Araw/({'|'.join(BY_NAME)})/load_date=([^/]*)/[^_./][^/]*\z"
 _FILE_COLUMNS = ("file_path", "dataset", "load_date", "header_line", "header")
 _PAGE_LINES = 5000
-TEXT_READING = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+TEXT_READING = {**ANY_FILE_NAME, "pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+REFUSAL_SCHEMA = "file_path string, dataset string, load_date date, missing_columns array<string>"
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str | int]:
@@ -37,13 +38,13 @@ def small_file_settings(spark: SparkSession) -> dict[str, str | int]:
     }
 
 
-def data_files(files: DataFrame) -> DataFrame:
+def data_files(files: DataFrame, ending: str = ".csv") -> DataFrame:
     """Keep paths like ``raw/DATASET/load_date=DAY/NAME.csv``, and add their ``dataset`` and ``load_date``.
 
-    Hidden and temporary files, backups, unknown datasets and impossible days are left out.
+    Hidden and temporary files, names with another ``ending``, unknown datasets and impossible days are left out.
     """
     dataset, day = (F.regexp_extract("file_path", _DATA_FILE, group) for group in (1, 2))
-    named = files.withColumns({"dataset": dataset, "load_date": day})
+    named = files.where(F.col("file_path").endswith(ending)).withColumns({"dataset": dataset, "load_date": day})
     return named.withColumn("load_date", parsed("load_date", "date")).where(F.isnotnull("load_date"))
 
 
@@ -72,6 +73,20 @@ def field(name: Column | str) -> Column:
     return field_named(name, F.col("header"), F.col("fields"))
 
 
+def bound_columns(dataset: Dataset, taken: Iterable[str] = ()) -> list[Column]:
+    """A record's fields under the dataset's columns, and those not ``taken`` otherwise in the map ``extra_columns``."""
+    known = F.lit([*taken, *dataset.columns])
+    names = F.when(F.col("header") == known, F.array()).otherwise(F.array_except(F.array_compact("header"), known))
+    names = F.array_remove(names, "")
+    extras = F.map_from_arrays(names, F.transform(names, field))
+    return [*(field(column).alias(column) for column in dataset.columns), extras.alias("extra_columns")]
+
+
+def files_of(lines: DataFrame) -> DataFrame:
+    """The data files that a text scan ``with_blocks`` has any line of, if only a blank one."""
+    return data_files(lines.select(FILE).distinct().select(_path_from_raw(F.col(FILE)).alias("file_path")))
+
+
 @dataclass(frozen=True)
 class Uploads:
     """Data files and their records. Both frames have ``file_path``, ``dataset``, ``load_date`` and the header.
@@ -103,7 +118,7 @@ class Uploads:
         return cls(files, _records(lines.select(*_FILE_COLUMNS, record_no, "line")))
 
     @classmethod
-    def from_lines(cls, spark: SparkSession, lines: DataFrame) -> "Uploads":
+    def from_lines(cls, spark: SparkSession, lines: DataFrame, ending: str = ".csv") -> "Uploads":
         """From a text scan ``with_blocks``, which splits large files. Files without a header don't show."""
         pinned = pin_places(lines.withColumnRenamed("value", "line").where(is_filled("line")), spark)
         so_far = Window.partitionBy(FILE).orderBy(BLOCK)
@@ -114,29 +129,25 @@ class Uploads:
                 "_shift": F.sum("_rows").over(so_far) - F.col("_rows") - F.col("_start"),
             }
         )
-        blocks = materialize(data_files(blocks).withColumn("header", split_fields(F.col("header_line"))))
+        blocks = materialize(data_files(blocks, ending).withColumn("header", split_fields(F.col("header_line"))))
         files = blocks.groupBy(*_FILE_COLUMNS).agg((F.sum("_rows") - 1).alias("records"))
         record_no = (F.col(PLACE) + F.col("_shift")).alias("record_no")
         numbered = lookup(pinned, blocks, [FILE, BLOCK], "inner").select(*_FILE_COLUMNS, record_no, "line")
         return cls(files, _records(numbered))
 
     @classmethod
-    def from_folders(cls, spark: SparkSession, raw: str, datasets: Iterable[Dataset] = DATASETS) -> "Uploads":
-        """From the load folders of a raw area."""
+    def from_folders(
+        cls, spark: SparkSession, raw: str, datasets: Iterable[Dataset] = DATASETS, ending: str = ".csv"
+    ) -> "Uploads":
+        """From the files with this ``ending`` in the load folders of a raw area. Compressed ones are unpacked."""
         loads = [f"{raw}/{folder}" for folder in load_folders(spark, raw, datasets)]
         reader = with_settings(spark, small_file_settings(spark)).read.options(**TEXT_READING)
-        return cls.from_lines(spark, with_blocks(reader.text(loads)))
+        return cls.from_lines(spark, with_blocks(reader.text(loads, pathGlobFilter=f"*{ending}")), ending)
 
     def rows(self, dataset: Dataset) -> DataFrame:
         """One dataset's records with its columns bound by name, and the others in the map ``extra_columns``."""
-        extra_names = F.array_except("header", F.lit([*dataset.columns, ""]))
-        return self.records.where(F.col("dataset") == dataset.name).select(
-            "file_path",
-            "record_no",
-            "load_date",
-            *(field(column).alias(column) for column in dataset.columns),
-            F.map_from_arrays(extra_names, F.transform(extra_names, field)).alias("extra_columns"),
-        )
+        own = self.records.where(F.col("dataset") == dataset.name)
+        return own.select("file_path", "record_no", "load_date", *bound_columns(dataset))
 
     def accepted(self) -> "Uploads":
         """Only the files whose header has every required column."""

@@ -80,7 +80,7 @@ class MissingItemsMonitor:
         self._alerts = BatchFolders(spark, area.path("alerts"), f"{_ORDER_SCHEMA}, deadline date")
 
     def run(self, feed: Feed) -> None:
-        feed.follow([ORDERS, ORDER_ITEMS], self._area.path("checkpoint"), self._judge)
+        feed.follow([ORDERS, ORDER_ITEMS], self._area, self._judge)
 
     def read(self) -> DataFrame:
         return self._alerts.read_all()

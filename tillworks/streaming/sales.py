@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
-from tillworks.incremental.fact import GrowingFact, first_row_ledger, judged_firsts
+from tillworks.datasets import DATASETS, ORDER_ITEMS, ORDERS
+from tillworks.incremental.fact import GrowingFact
 from tillworks.lake import Lake
 from tillworks.operators.frames import stack
 from tillworks.operators.rules import Dataset
-from tillworks.plans.retail import join_sales
-from tillworks.scratch import materialize
-from tillworks.session import map_concurrently
+from tillworks.scratch import scratch_scope
 from tillworks.sources.batches import KeyedTable
 from tillworks.sources.raw import RawSource, open_source
 from tillworks.streaming.feed import Feed
@@ -20,50 +18,51 @@ from tillworks.streaming.replay import replay_loads
 
 _TOTALS_KEY = ("order_year", "order_month", "category")
 _TOTALS_SCHEMA = "order_year int, order_month int, category string, line_count bigint, units bigint, total_sales double"
+# Sorts before the label of every batch of a stream.
+_AT_START = "0"
 
 
-def _fixed_parents(source: RawSource, datasets: Sequence[Dataset]) -> dict[Dataset, DataFrame]:
-    """Parents that aren't streamed are validated once, not for every batch."""
-    stored = map_concurrently(lambda each: materialize(judged_firsts(source.rows(each), each)), datasets)
-    return dict(zip(datasets, stored))
+class LiveFact:
+    """Joins order lines and their parents into ``streams/fact_sales``. A line waits for its parents without limit.
 
+    Datasets that aren't ``streamed`` are taken from ``source`` once, when the job starts.
+    """
 
-class LiveFact:
-    """Joins the streams of orders and lines into ``streams/fact_sales``. A line waits for its order without limit."""
+    area = "streams/fact_sales"
 
-    def __init__(self, lake: Lake, source: RawSource):
-        self._area = lake.area("streams/fact_sales")
-        self._fact = GrowingFact(self._area, _fixed_parents(source, [CUSTOMERS, PRODUCTS, STORES]))
+    def __init__(self, lake: Lake, source: RawSource, streamed: Sequence[Dataset] = DATASETS):
+        self._area, self._streamed = lake.area(self.area), streamed
+        self._fact = GrowingFact(self._area)
+        with scratch_scope(lake.spark):
+            self._fact.admit(_AT_START, {each: source.read_anew(each) for each in DATASETS if each not in streamed})
 
     def run(self, feed: Feed) -> None:
-        feed.follow([ORDERS, ORDER_ITEMS], self._area.path("checkpoint"), self._fact.merge)
+        feed.follow(self._streamed, self._area, self._add)
+
+    def _add(self, label: str, arrivals: dict[Dataset, DataFrame]) -> None:
+        self._fact.merge(label, arrivals)
 
     def read(self) -> DataFrame:
         """The fact so far, with ``matched_on``: the later of the line's and the order's load dates."""
         return self._fact.read().withColumn("matched_on", F.greatest("load_date", "orders_load_date"))
 
 
-class LiveCategorySales:
-    """Adds each new order line to its month and category in ``streams/category_sales``, however old that month."""
+class LiveCategorySales(LiveFact):
+    """Also adds each new sale to its month and category, however old that month, in ``streams/category_sales``."""
 
-    def __init__(self, lake: Lake, source: RawSource):
-        self._area = lake.area("streams/category_sales")
-        self._parents = _fixed_parents(source, [CUSTOMERS, PRODUCTS, STORES, ORDERS])
-        self._seen = first_row_ledger(self._area, ORDER_ITEMS)
+    area = "streams/category_sales"
+
+    def __init__(self, lake: Lake, source: RawSource, streamed: Sequence[Dataset] = DATASETS):
+        super().__init__(lake, source, streamed)
         location = self._area.path("totals")
         self._totals = KeyedTable(lake.spark, location, _TOTALS_SCHEMA, _TOTALS_KEY, F.col("order_year"))
 
-    def run(self, feed: Feed) -> None:
-        feed.follow([ORDER_ITEMS], self._area.path("checkpoint"), self._add)
-
     def read(self) -> DataFrame:
         return self._totals.read()
 
     def _add(self, label: str, arrivals: dict[Dataset, DataFrame]) -> None:
-        lines = self._seen.admit(label, judged_firsts(arrivals[ORDER_ITEMS], ORDER_ITEMS))
-        rows = {**self._parents, ORDER_ITEMS: lines}
         figures = {"line_count": F.lit(1), "units": F.col("quantity"), "total_sales": F.col("sales_amount")}
-        new = join_sales(lambda each: rows[each].where("sound")).withColumns(figures).select(*_TOTALS_KEY, *figures)
+        new = self._fact.merge(label, arrivals).withColumns(figures).select(*_TOTALS_KEY, *figures)
         totals = (
             stack("origin", {"stored": self._totals.read(before=label), "batch": new})
             .groupBy(*_TOTALS_KEY)
@@ -75,7 +74,7 @@ class LiveCategorySales:
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact after replaying orders and order lines as streams, with the day on which each pair met."""
     lake, source = Lake.temporary(spark), open_source(spark, data_dir)
-    fact = LiveFact(lake, source)
+    fact = LiveFact(lake, source, streamed=[ORDERS, ORDER_ITEMS])
     replay_loads(source, [ORDERS, ORDER_ITEMS], lake, fact.run)
     ids = ("order_item_id", "order_id", "product_id", "customer_id", "store_id")
     return fact.read().select(*ids, "order_date", "category", "store_region", "sales_amount", "matched_on")
@@ -84,6 +83,6 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and sales per month and category, after replaying the order lines as a stream."""
     lake, source = Lake.temporary(spark), open_source(spark, data_dir)
-    totals = LiveCategorySales(lake, source)
+    totals = LiveCategorySales(lake, source, streamed=[ORDER_ITEMS])
     replay_loads(source, [ORDER_ITEMS], lake, totals.run)
     return totals.read()
