@@ -1,5 +1,6 @@
 """Whole runs, on a made-up shop whose figures can be worked out by hand."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from tests.support import files_below, land, land_small_shop, tuples, week
 from tillworks.cli import main
 from tillworks.datasets import STORES
-from tillworks.plans.star import declare_staging
+from tillworks.plans.rebuild import rebuild_star
+from tillworks.plans.reports import REPORTS
+from tillworks.plans.star import DIM_DATE, DIM_PRODUCTS, FACT_SALES, declare_staging
 from tillworks.plans.validation import audit_records, run_validation
 from tillworks.plans.warehouse import WarehouseRun
 from tillworks.quality.integrity import integrity_report
-from tillworks.scratch import materialize
 from tillworks.sources.raw import SourceError
 
 RUN = date(2025, 6, 1)
@@ -88,12 +90,12 @@ def test_each_kind_of_damage_to_the_star_fails_its_own_check(lake, tmp_path):
     fact = lake.table("fact_sales")
     miscopied = fact.where("order_item_id = 'L1'").withColumn("sales_amount", F.lit(1.0))
     damaged = {
-        ("fact_sales", "fact/sales"): fact.union(miscopied),
-        ("dim_products", "dim/products"): lake.table("dim_products").replace("Kitchen", None),
-        ("dim_date", "dim/date"): lake.table("dim_date").where("year = 2024"),
+        FACT_SALES: fact.union(miscopied),
+        DIM_PRODUCTS: lake.table("dim_products").replace("Kitchen", None),
+        DIM_DATE: lake.table("dim_date").where("year = 2024"),
     }
-    for (name, folder), rows in damaged.items():
-        lake.save_table(materialize(rows), name, folder)
+    for table, rows in damaged.items():
+        lake.save_table(table, rows)
     assert tuples(integrity_report(lake).where("failing_rows > 0"), "check_name", "failing_rows") == [
         ("order_date is in dim_date", 1),
         ("order_item_id is a key", 2),
@@ -101,3 +103,28 @@ def test_each_kind_of_damage_to_the_star_fails_its_own_check(lake, tmp_path):
         ("values agree with dim_products", 2),
     ]
     assert main(["verify", lake.root, "--database", lake.database]) == 1
+
+
+def test_a_build_reports_repaired_rows_and_a_failed_one_changes_nothing(lake, tmp_path, monkeypatch, capsys):
+    land_small_shop(tmp_path)
+    land(tmp_path, "order_items", week(1), 'L6,O2,P1,1,"7,50"')
+    arguments = ["--run-date", str(RUN), "--database", lake.database]
+    assert main(["build", lake.root, *arguments]) == 1
+    for command in (["validate", lake.root], ["build", lake.root], ["repair", lake.root, "order_items"]):
+        assert main([*command, *arguments]) == 0
+
+    stored = {layer: files_below(tmp_path / layer) for layer in ("staging", "rejected", "audit")}
+    land(tmp_path, "orders", week(0), "unreadable", header="archived")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setitem(REPORTS, "top_products", lambda fact: 1 / 0)
+        rebuild_star(lake, RUN)
+    assert tuples(lake.table("fact_sales"), "order_item_id") == [("L1",), ("L2",), ("L3",)]
+
+    for _ in range(2):
+        rebuild_star(lake, RUN)
+        assert tuples(lake.table("monthly_sales_trend")) == [(2024, 12, 22.5), (2025, 1, 15.5)]
+    january = lake.sql("SELECT order_item_id FROM fact_sales WHERE order_year = 2025 AND order_month = 1")
+    january.explain("formatted")
+    assert re.search(r"PartitionFilters: .*order_month", capsys.readouterr().out)
+    assert tuples(january) == [("L3",), ("L6",)]
+    assert stored == {layer: files_below(tmp_path / layer) for layer in stored}

@@ -13,19 +13,22 @@ from pyspark.sql import DataFrame
 
 from tillworks.analytics.stored import FACT_ANALYSES
 from tillworks.datasets import BY_NAME, DATASETS
+from tillworks.incremental.backfill import merge_corrections
 from tillworks.incremental.current_orders import merge_orders
 from tillworks.incremental.customer_versions import merge_customers
 from tillworks.incremental.fact import refresh_fact
 from tillworks.incremental.surrogate_keys import extend_key_map
 from tillworks.incremental.validation import load_validator, validate_load
 from tillworks.intake.compaction import compact, control_totals
-from tillworks.intake.ingest import ingest_uploads
+from tillworks.intake.ingest import ingest_all_files, ingest_uploads
 from tillworks.intake.inspection import header_verdicts, store_malformed_lines
 from tillworks.intake.registration import crawl_raw_area, folder_inventory
 from tillworks.lake import Lake
+from tillworks.operators.frames import stack
 from tillworks.operators.rules import Dataset, declared_rule
 from tillworks.plans.audit import read_records
 from tillworks.plans.declared import run_declared_validation
+from tillworks.plans.rebuild import attach_star, rebuild_star
 from tillworks.plans.repair import run_repair
 from tillworks.plans.strict import run_strict_validations
 from tillworks.plans.validation import run_validations
@@ -43,7 +46,13 @@ from tillworks.streaming.monitors import MissingItemsMonitor, StoreFaultMonitor
 from tillworks.streaming.sales import LiveCategorySales, LiveFact
 from tillworks.streaming.validation import LoadWatcher, UploadWatcher
 
-MERGES = {"fact": refresh_fact, "orders": merge_orders, "customers": merge_customers, "keys": extend_key_map}
+MERGES = {
+    "fact": refresh_fact,
+    "warehouse": merge_corrections,
+    "orders": merge_orders,
+    "customers": merge_customers,
+    "keys": extend_key_map,
+}
 STREAMS = {
     "fact": LiveFact,
     "category-sales": LiveCategorySales,
@@ -54,14 +63,14 @@ STREAMS = {
 
 
 def _raw(lake: Lake, options: Namespace) -> CsvFolders:
-    return CsvFolders(lake.spark, lake.raw, options.multiline)
+    return CsvFolders(lake.spark, lake.raw, options.multiline, numbered=options.numbered)
 
 
 def _attach_latest_run(lake: Lake, options: Namespace) -> None:
-    run_date = latest_run_date(lake)
-    if run_date is None:
+    if run_date := latest_run_date(lake):
+        WarehouseRun(lake, run_date, _raw(lake, options)).attach()
+    if not attach_star(lake) and run_date is None:
         raise SourceError(f"Nothing has been run in {lake.root} yet")
-    WarehouseRun(lake, run_date, _raw(lake, options)).attach()
 
 
 def _datasets(further_rules: Path | None) -> dict[str, Dataset]:
@@ -128,9 +137,20 @@ def run(lake: Lake, options: Namespace) -> None:
     _emit(warehouse.summary(), options)
 
 
+def build(lake: Lake, options: Namespace) -> None:
+    """Build the star schema and the reports from a run date's staging as it is, with any repaired rows."""
+    rebuild_star(lake, options.run_date)
+    counts = {name: lake.table(name).selectExpr("count(*) AS row_count") for name in attach_star(lake)}
+    _emit(stack("table_name", counts), options)
+
+
 def sql(lake: Lake, options: Namespace) -> None:
     """Run SQL on the raw, staging, star and report tables of the latest run."""
-    _attach_latest_run(lake, options)
+    if options.crawl:
+        attach_star(lake)
+        crawl_raw_area(lake)
+    else:
+        _attach_latest_run(lake, options)
     _emit(lake.sql(options.statement), options)
 
 
@@ -155,7 +175,7 @@ def repair(lake: Lake, options: Namespace) -> None:
 
 
 def crawl(lake: Lake, options: Namespace) -> None:
-    """Register new load folders with the raw tables, and list what they hold."""
+    """Register new load folders and columns with the raw tables, and list what they hold."""
     crawl_raw_area(lake)
     _emit(folder_inventory(lake).orderBy("dataset", "load_date"), options)
 
@@ -173,15 +193,21 @@ def ingest(lake: Lake, options: Namespace) -> None:
     _emit_audit(lake, [outputs.audit], options)
 
 
+def ingest_all(lake: Lake, options: Namespace) -> None:
+    """Validate every file of the load folders, whatever its ending, and show what became of each."""
+    account = ingest_all_files(lake, open_source(lake.spark, options.history), options.run_date)
+    _emit(account.drop("landed_as").orderBy("file_path"), options)
+
+
 def compact_files(lake: Lake, options: Namespace) -> None:
     """Rewrite the CSV files of the raw area as a few Parquet files."""
     _emit(control_totals(compact(lake, landed_uploads(lake.spark, lake.raw))), options)
 
 
 def merge(lake: Lake, options: Namespace) -> None:
-    """Bring an incrementally kept table up to date with the new loads."""
-    source = _raw(lake, options)
-    MERGES[options.table](lake, source, options.through or source.newest_load(*DATASETS))
+    """Bring an incrementally kept table up to date with the files that it hasn't taken, in any load folder."""
+    if changes := MERGES[options.table](lake, _raw(lake, options), options.through):
+        _emit(changes, options)
 
 
 def watch(lake: Lake, options: Namespace) -> None:
@@ -192,7 +218,8 @@ def watch(lake: Lake, options: Namespace) -> None:
     else:
         watcher = UploadWatcher if options.any_header else LoadWatcher
         job = watcher(lake, BY_NAME[options.job], source)
-    job.run(Feed(lake.spark, lake.raw, options.numbered, options.multiline, options.every))
+    sizing = {"files_per_batch": options.files_per_batch, "state_partitions": options.state_partitions}
+    job.run(Feed(lake.spark, lake.raw, options.numbered, options.multiline, options.every, **sizing))
 
 
 def query(lake: Lake, options: Namespace) -> None:
@@ -211,6 +238,7 @@ def _parser() -> ArgumentParser:
         sub.add_argument("root", help="the data root: any path that Spark can read")
         sub.add_argument("--database", default=Lake.database, help="the catalog database of this root's tables")
         sub.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted CSV fields")
+        sub.add_argument("--numbered", action="store_true", help="the files start with a column of unique line_ids")
         sub.add_argument("--master", help="the Spark master, if not set elsewhere")
         sub.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         sub.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many result rows to print")
@@ -220,7 +248,10 @@ def _parser() -> ArgumentParser:
         return sub
 
     command(run, dated=True).add_argument("--resume", action="store_true", help="skip the jobs that have finished")
-    command(sql).add_argument("statement")
+    command(build, dated=True)
+    sub = command(sql)
+    sub.add_argument("statement")
+    sub.add_argument("--crawl", action="store_true", help="take the raw tables from a crawl, which needs no run")
     command(query).add_argument("name", choices=list(find_queries()), metavar="NAME")
     command(analyze).add_argument("name", choices=list(FACT_ANALYSES))
     command(verify)
@@ -241,14 +272,16 @@ def _parser() -> ArgumentParser:
     sub = command(ingest, dated=True)
     sub.add_argument("dataset", choices=list(BY_NAME))
     sub.add_argument("history", help="another data root, or an extract, with the earlier loads")
+    command(ingest_all, dated=True).add_argument("history", help="a data root or an extract with the earlier loads")
     command(compact_files)
     sub = command(merge)
     sub.add_argument("table", choices=list(MERGES))
-    sub.add_argument("--through", type=date.fromisoformat, help="the last complete load; default: the newest")
+    sub.add_argument("--through", type=date.fromisoformat, default=date.max, help="the last load to take; default: all")
     sub = command(watch)
     sub.add_argument("job", choices=[*BY_NAME, *STREAMS])
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often")
-    sub.add_argument("--numbered", action="store_true", help="the files start with a line_id column")
+    sub.add_argument("--files-per-batch", type=int, metavar="FILES", help="default: all that have landed")
+    sub.add_argument("--state-partitions", type=int, default=Feed.state_partitions, help="tasks of a windowed total")
     sub.add_argument("--any-header", action="store_true", help="validate each file of the dataset by its own header")
     return parser
 

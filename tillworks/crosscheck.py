@@ -1,12 +1,16 @@
 """Plain DuckDB statements of what the queries return, for checking the Spark plans against.
 
 Each is in the ``sql`` folder beside its query's code and has the query's name. It reads the tables
-of a Parquet extract as views, and may use the relations that the two shared files define.
+of a Parquet extract as views, and may use the relations that the shared files define.
 """
 
 from importlib.resources import files
 
-_SHARED = ("plans/sql/shared/validated_rows.sql", "intake/sql/shared/uploaded_records.sql")
+_SHARED = (
+    "plans/sql/shared/validated_rows.sql",
+    "plans/sql/shared/repaired_rows.sql",
+    "intake/sql/shared/uploaded_records.sql",
+)
 
 
 def with_shared_relations(select: str) -> str:

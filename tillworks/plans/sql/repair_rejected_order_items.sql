@@ -1,37 +1 @@
-WITH mended AS (
-    SELECT line_id, load_date, order_item_id,
-        nullif(translate(trim(COLUMNS(['order_id', 'product_id']), ' '),
-            'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), ''),
-        nullif(trim(quantity, ' '), '') AS count_text,
-        nullif(trim(unit_price, ' '), '') AS price_text,
-        CASE WHEN regexp_full_match(count_text, '\d+\.0+') THEN try_cast(split_part(count_text, '.', 1) AS INTEGER)
-            ELSE parsed_quantity END AS units,
-        CASE WHEN regexp_full_match(price_text, '\d+,\d\d?') THEN replace(price_text, ',', '.')::DOUBLE
-            WHEN regexp_full_match(price_text, '\d{1,3}(,\d{3})+\.\d+') THEN replace(price_text, ',', '')::DOUBLE
-            ELSE parsed_price END AS price
-    FROM checked_order_items WHERE error_reason IS NOT NULL
-),
-judged AS (
-    SELECT *,
-        CASE
-            WHEN coalesce(trim(order_item_id, ' '), '') = '' THEN 'order_item_id is null or blank'
-            WHEN order_id IS NULL THEN 'order_id is null or blank'
-            WHEN product_id IS NULL THEN 'product_id is null or blank'
-            WHEN count_text IS NULL THEN 'quantity is null or blank'
-            WHEN price_text IS NULL THEN 'unit_price is null or blank'
-            WHEN units IS NULL THEN 'invalid quantity data type'
-            WHEN units <= 0 THEN 'quantity must be greater than 0'
-            WHEN price IS NULL THEN 'invalid unit_price data type'
-            WHEN price <= 0 THEN 'unit_price must be greater than 0'
-            WHEN NOT EXISTS (FROM raw_orders o WHERE o.order_id = m.order_id) THEN 'invalid order_id foreign key'
-            WHEN NOT EXISTS (FROM raw_products p WHERE p.product_id = m.product_id)
-                THEN 'invalid product_id foreign key'
-        END AS fault
-    FROM mended m
-)
-SELECT line_id, order_item_id, order_id, product_id, units AS quantity, price AS unit_price,
-    CASE WHEN fault IS NOT NULL THEN fault
-        WHEN order_item_id IN (SELECT order_item_id FROM staged_order_items)
-            OR row_number() OVER (PARTITION BY order_item_id, fault ORDER BY load_date, line_id) > 1
-            THEN 'duplicate order_item_id' END AS error_reason
-FROM judged
+SELECT * FROM repaired_order_items

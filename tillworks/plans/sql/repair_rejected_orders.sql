@@ -1,38 +1 @@
-WITH mended AS (
-    SELECT line_id, load_date, order_id, nullif(trim(order_date, ' '), '') AS day_text,
-        nullif(translate(trim(COLUMNS(['customer_id', 'store_id']), ' '),
-            'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')
-    FROM checked_orders WHERE error_reason IS NOT NULL
-),
-dated AS (
-    SELECT *,
-        CASE
-            WHEN contains(day_text, '0000') THEN NULL
-            WHEN regexp_full_match(day_text, '\d{4}-\d\d?-\d\d?') THEN try_strptime(day_text, '%Y-%m-%d')
-            WHEN regexp_full_match(day_text, '\d{4}/\d\d/\d\d') THEN try_strptime(day_text, '%Y/%m/%d')
-            WHEN regexp_full_match(day_text, '\d\d-\d\d-\d{4}') THEN try_strptime(day_text, '%d-%m-%Y')
-            WHEN regexp_full_match(day_text, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
-                THEN try_strptime(day_text, '%Y-%m-%d %H:%M:%S')
-        END::DATE AS order_date
-    FROM mended
-),
-judged AS (
-    SELECT *,
-        CASE
-            WHEN coalesce(trim(order_id, ' '), '') = '' THEN 'order_id is null or blank'
-            WHEN customer_id IS NULL THEN 'customer_id is null or blank'
-            WHEN store_id IS NULL THEN 'store_id is null or blank'
-            WHEN day_text IS NULL THEN 'order_date is null or blank'
-            WHEN order_date IS NULL THEN 'order_date format invalid, expected yyyy-MM-dd'
-            WHEN NOT EXISTS (FROM raw_customers c WHERE c.customer_id = d.customer_id)
-                THEN 'invalid customer_id foreign key'
-            WHEN NOT EXISTS (FROM raw_stores s WHERE s.store_id = d.store_id) THEN 'invalid store_id foreign key'
-        END AS fault
-    FROM dated d
-)
-SELECT line_id, order_id, customer_id, store_id, order_date,
-    CASE WHEN fault IS NOT NULL THEN fault
-        WHEN order_id IN (SELECT order_id FROM staged_orders)
-            OR row_number() OVER (PARTITION BY order_id, fault ORDER BY load_date, line_id) > 1
-            THEN 'duplicate order_id' END AS error_reason
-FROM judged
+SELECT * FROM repaired_orders
