@@ -1,5 +1,6 @@
 """Byte-level BPE ids for a batch of texts, with each distinct word encoded only once."""
 
+import re
 from array import array
 from functools import lru_cache
 
@@ -18,8 +19,9 @@ _LONGEST_REMEMBERED = 32
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    The byte-level pre-tokenizer never joins a visible character to the white space after it, so a text can be cut
-    there and its parts encoded alone. Texts for any other kind of tokenizer are encoded whole.
+    The byte-level pre-tokenizer never joins a visible character to the white space after it, a letter to a full stop
+    or comma, or a lone line break to what follows. A text can be cut there and its parts encoded alone. Texts for any
+    other kind of tokenizer are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -33,7 +35,7 @@ class BatchEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+            and not any(token.lstrip or token.rstrip or re.search(r"[\s.,]", token.content) for token in added)
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,9 +53,12 @@ class BatchEncoder:
         cut = np.zeros(len(data) + 1, bool)
         if self._words_are_independent:
             # Printable ASCII and the two-byte characters from U+00C0 on are never white space.
-            ends_visible = (data > 0x20) & (data < 0x7F)
-            ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+            printable, two_bytes, newline = (data > 0x20) & (data < 0x7F), (data >= 0xC3) & (data <= 0xDF), data == 0x0A
+            ends_visible = printable.copy()
+            ends_visible[1:] |= two_bytes[:-1]
+            letter, stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(".")) | (data == ord(","))
+            cut[1:-1] = (ends_visible[:-1] & (newline[1:] | (data[1:] == 0x20))) | (letter[:-1] & stop[1:])
+            cut[2:-1] |= cut[1:-2] & newline[1:-1] & (printable[2:] | two_bytes[2:])
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
