@@ -77,7 +77,8 @@ def test_odd_rows_against_a_benchmark_of_several_blocks(spark):
     items.append((6, " ".join(long[-14:])))
     texts = [*ODD_TEXTS, " ".join(long), ", ".join(item[:12]), "-".join(item[3:]).upper(), " ".join(item[:7])]
     texts = dict(enumerate([*texts, " ".join(item[7:19])]))
-    found = by_id(decontamination.find_contamination(frame(spark, texts.items()), benchmark(spark, items), block_bytes=150))
+    docs = frame(spark, texts.items())
+    found = by_id(decontamination.find_contamination(docs, benchmark(spark, items), block_bytes=150))
     assert {
         doc_id: (row.n_words, row.n_hit, sorted({match.item_id for match in row.matches}), row.contaminated)
         for doc_id, row in found.items()
@@ -90,7 +91,8 @@ def test_removal_starts_at_a_twentieth_and_keeps_other_rows_as_they_are(spark):
     docs, items = frame(spark, rows), benchmark(spark, [(1, " ".join(item))])
     kept = decontamination.remove_contaminated(docs, items)
     assert kept.columns == docs.columns and tuples(kept) == tuples(docs.where("NOT doc_id <=> 1"))
-    assert tuples(decontamination.longest_matches(decontamination.find_contamination(docs, items))) == [(1, 0, 13, "1", 0)]
+    longest = decontamination.longest_matches(decontamination.find_contamination(docs, items))
+    assert tuples(longest) == [(1, 0, 13, "1", 0)]
 
 
 def test_empty_tables(spark):

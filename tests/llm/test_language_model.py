@@ -74,7 +74,8 @@ def test_the_corpus_has_exact_baselines_and_the_model_beats_them_on_held_out_tex
 def test_odd_rows_under_a_trigram_model_whether_or_not_it_is_broadcast(spark, broadcast_bytes):
     training = [*ODD_TEXTS, "solo", *(" ".join(prose(seed, 200, 12)) for seed in range(10))]
     texts = [*training, "w1 W2 unseen w3", " ".join(prose(99, 100_000, 15))]
-    model, exact = language_model.train_model(frame(spark, training), 3, bits_per_insertion=2000), ExactModel(training, 3)
+    exact = ExactModel(training, 3)
+    model = language_model.train_model(frame(spark, training), 3, bits_per_insertion=2000)
     rows = [(None, "w1"), (-1, "w2"), (-1, "w2"), *enumerate(texts)]
     found = tuples(language_model.score_texts(frame(spark, rows), model, broadcast_bytes=broadcast_bytes))
     assert found == [pytest.approx((doc_id, *exact.scores(text))) for doc_id, text in rows]

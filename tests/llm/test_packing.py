@@ -98,5 +98,6 @@ def test_sequences_hold_the_ids_and_are_padded_unless_a_power_of_two_long(spark)
     texts = ["a b c d e f", "a b c"]
     placed = packing.place_pieces(packing.cut_documents(frame(spark, texts), capacity=8), 8)
     sequences = packing.assemble_sequences(placed, 8, pad_id=7).orderBy("sequence_id").collect()
-    assert [bytes(row.ids) for row in sequences] == [as_bytes([*ids_of(texts[0]), 0, 7]), as_bytes([*ids_of(texts[1]), 0])]
+    expected = [as_bytes([*ids_of(texts[0]), 0, 7]), as_bytes([*ids_of(texts[1]), 0])]
+    assert [bytes(row.ids) for row in sequences] == expected
     assert [(row.tokens, row.doc_ids, row.offsets) for row in sequences] == [(7, [0], [0]), (4, [1], [0])]

@@ -56,7 +56,7 @@ def test_the_corpus_equals_brute_force(spark, medium_shop):
 
 
 def test_tangled_and_overlapping_identifiers_equal_brute_force(spark):
-    parts = ["a@b.c", "@", ".", "-", "_", " ", "+1", "25", "256", "1.2.3.4", "(0", "4111 1111 1111 1111", "😀", "é", "5550"]
+    parts = [*"@.-_ 😀é", "a@b.c", "+1", "25", "256", "1.2.3.4", "(0", "4111 1111 1111 1111", "5550"]
     chance = random.Random(3)
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(1500)]
     found = by_id(sanitisation.sanitise(frame(spark, texts), min_texts=len(texts) + 1))
@@ -76,7 +76,7 @@ def test_disclosure_is_mutual_information_over_the_entitys_own(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [tables.BROADCAST_BYTES, 0])
-def test_revealing_terms_are_generalised_if_that_is_safe_and_else_removed(spark, many_tasks, monkeypatch, broadcast_bytes):
+def test_revealing_terms_are_generalised_if_safe_and_else_removed(spark, many_tasks, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
     texts = revealing_corpus()
     found = by_id(sanitisation.sanitise(frame(spark, texts)))
@@ -94,7 +94,8 @@ def test_names_can_be_protected_too(spark):
 def test_odd_rows_and_exact_copies_which_are_no_evidence(spark):
     harmless = [*ODD_TEXTS, "7" * 300_000, "a" * 300_000 + "@", " ".join(prose(1, 50_000))]
     crowded = " ".join(f"u{number}@example.org" for number in range(3000))
-    docs = frame(spark, [*enumerate(harmless), (98, crowded), (99, "x@y" + ".z" * 50_000), *[(None, "Rare 10.0.0.1")] * 5])
+    long_domain, copies = "x@y" + ".z" * 50_000, [(None, "Rare 10.0.0.1")] * 5
+    docs = frame(spark, [*enumerate(harmless), (98, crowded), (99, long_domain), *copies])
     cleaned = sanitisation.sanitise(docs)
     expected = [*[(None, "Rare [IP]")] * 5, *enumerate(harmless), (98, " ".join(["[EMAIL]"] * 3000)), (99, "[EMAIL]")]
     assert sorted(cleaned.columns) == sorted(docs.columns) and tuples(cleaned, "doc_id", "text") == expected

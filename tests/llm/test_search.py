@@ -15,13 +15,15 @@ def brute_force(embeddings: dict) -> list[tuple]:
     vectors = {key: [math.floor(1024 * component) for component in vector] for key, vector in embeddings.items()}
     expected = []
     for query in sorted(key for key in vectors if key % 100 == 0):
-        scores = [(-sum(a * b for a, b in zip(vectors[query], other)), key) for key, other in vectors.items() if key != query]
+        others = {key: vector for key, vector in vectors.items() if key != query}
+        scores = [(-sum(a * b for a, b in zip(vectors[query], other)), key) for key, other in others.items()]
         expected += [(query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:10], 1)]
     return expected
 
 
 def neighbours(spark, rows, **options) -> list[tuple]:
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 AS vector", "2 AS rank")
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    table = table.selectExpr("*", "1 AS vector", "2 AS rank")
     vectors = search.integer_vectors(table)
     return tuples(search.top_neighbours(vectors, vectors.where("vec_id % 100 = 0"), **options))
 
@@ -32,7 +34,8 @@ def test_the_index_is_exact_with_ties_signs_and_zeros(seed, largest, density, co
     vectors = chance.integers(-largest, largest + 1, (200, 8)) * (chance.random((200, 8)) < density)
     ids = chance.permutation(200)
     expected = sorted((-score, key) for key, score in zip(ids[1:], vectors[1:] @ vectors[0]))[:count]
-    assert [(-score, key) for key, score in zip(*ImpactIndex(ids, vectors).search(vectors[0], count, ids[0]))] == expected
+    found = ImpactIndex(ids, vectors).search(vectors[0], count, ids[0])
+    assert [(-score, key) for key, score in zip(*found)] == expected
 
 
 def test_skewed_impacts_are_proven_long_before_the_last_posting():
@@ -49,7 +52,8 @@ def test_the_embeddings_equal_brute_force(spark, medium_shop):
 
 @pytest.mark.parametrize("shard_components", [search.SHARD_COMPONENTS, 8])
 def test_odd_rows_in_one_shard_and_in_many(spark, shard_components):
-    usable = {0: [0.5, -0.0001], -100: [1.0], 200: [], 7: [0.0, -2.0, 9.0], **{key: [0.25, 0.25] for key in range(90, 110)}}
+    tied = {key: [0.25, 0.25] for key in range(90, 110)}
+    usable = {0: [0.5, -0.0001], -100: [1.0], 200: [], 7: [0.0, -2.0, 9.0], **tied}
     unusable = [(300, None), (1, [1.0, None]), (2, [math.nan]), (400, [-math.inf]), (3, [1e300]), (None, [9.0])]
     rows = [*usable.items(), *unusable, (7, usable[7])]
     assert neighbours(spark, rows, shard_components=shard_components) == brute_force(usable)

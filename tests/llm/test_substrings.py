@@ -23,7 +23,8 @@ def brute_force(texts: dict, window: int) -> dict:
 
 
 def check(found: dict, texts: dict, window: int) -> None:
-    assert {key: (row.n_words, SPACED_WORD.findall(row.text)) for key, row in found.items()} == brute_force(texts, window)
+    kept = {key: (row.n_words, SPACED_WORD.findall(row.text)) for key, row in found.items()}
+    assert kept == brute_force(texts, window)
     for row in found.values():
         assert row.n_removed == sum(repeat.end - repeat.start for repeat in row.repeats)
         assert all(before.end < after.start for before, after in zip(row.repeats, row.repeats[1:]))

@@ -37,7 +37,8 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
 def test_held_out_documents_are_told_apart(spark, medium_shop):
     docs, known = read_table(spark, medium_shop, "documents"), read_table(spark, medium_shop, "labels")
     found = by_id(toxicity.grade_severity(docs, toxicity.fit_severity_model(docs, known.where("doc_id % 4 != 0"))))
-    held_out = [(toxic, found[key].toxic) for key, toxic in stored(medium_shop, "labels", "doc_id", "toxic") if not key % 4]
+    truth = stored(medium_shop, "labels", "doc_id", "toxic")
+    held_out = [(toxic, found[doc_id].toxic) for doc_id, toxic in truth if doc_id % 4 == 0]
     assert held_out.count((0, True)) <= 1 and held_out.count((1, True)) > held_out.count((1, False))
 
 
@@ -56,7 +57,9 @@ def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, graded_model):
     assert toxicity.grade_severity(frame(spark, []), graded_model).collect() == []
 
 
-@pytest.mark.parametrize(("grades", "expected"), [([], (0, 0, False)), ([2], (2, 2, True)), ([0, 0, 1], (1 / 3, 0, False))])
+@pytest.mark.parametrize(
+    ("grades", "expected"), [([], (0, 0, False)), ([2], (2, 2, True)), ([0, 0, 1], (1 / 3, 0, False))]
+)
 def test_labels_that_teach_nothing_give_every_text_their_mean(spark, grades, expected):
     docs = frame(spark, ["same"] * 3)
     model = toxicity.fit_severity_model(docs, labels(spark, list(enumerate(grades))))

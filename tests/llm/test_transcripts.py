@@ -30,7 +30,8 @@ def conversation(seed: int) -> tuple[str, list, list]:
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, None), ("x", [(0, None)]), ("x\ny", [(0, "narrator"), (5, "user")])]
-    return fit_transcript_model(spark.createDataFrame([*(conversation(seed)[:2] for seed in range(400)), *odd], LABELLED))
+    examples = [conversation(seed)[:2] for seed in range(400)]
+    return fit_transcript_model(spark.createDataFrame([*examples, *odd], LABELLED))
 
 
 def parse(spark, model, rows):

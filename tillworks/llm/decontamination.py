@@ -32,7 +32,10 @@ def _search(block: Broadcast, window: int, texts: pa.Array) -> pa.Array:
     corpus = Words.split(texts, NON_ALPHANUMERIC)
     found = SuffixArray(corpus).maximal_matches(items, window)
     matches = structs(
-        start=found["start"], length=found["length"], item_id=item_ids.take(found["test"]), item_start=found["test_start"]
+        start=found["start"],
+        length=found["length"],
+        item_id=item_ids.take(found["test"]),
+        item_start=found["test_start"],
     )
     bounds = np.searchsorted(found["text"], np.arange(len(texts) + 1))
     return structs(n_words=corpus.counts, matches=lists(bounds, matches))

@@ -55,7 +55,7 @@ def replace_spans(text: Column, spans: Column) -> Column:
         rest = between(parts.characters, F.element_at(parts.ends, -1), F.size(parts.characters))
         return F.concat(F.array_join(F.transform(parts.spans, piece), ""), rest)
 
-    by_start = F.transform(spans, lambda span: F.struct(span.start.alias("start"), span.replacement.alias("replacement")))
+    by_start = F.arrays_zip(spans.start, spans.replacement).cast("array<struct<start: int, replacement: string>>")
     parts = F.struct(
         F.split(text, "").alias("characters"),
         F.sort_array(by_start).alias("spans"),

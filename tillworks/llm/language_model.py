@@ -147,7 +147,8 @@ def train_model(docs: DataFrame, order: int = ORDER, bits_per_insertion: int = B
     texts = docs.select("text")
     buckets = bucket_count(texts)
     counted = map_shards(texts, partial(_count_shard, order, buckets), "bucket int, key array<long>, count array<int>")
-    parts = materialize(counted.groupBy("bucket").applyInArrow(lambda rows: _build_part(bits_per_insertion, rows), _PARTS))
+    built = counted.groupBy("bucket").applyInArrow(lambda rows: _build_part(bits_per_insertion, rows), _PARTS)
+    parts = materialize(built)
     size = F.length("bits").cast("long") + F.length("words") + F.length("counts")
     totals = parts.agg(F.sum("tokens"), F.sum("vocabulary"), F.sum(size)).first()
     return LanguageModel(parts, buckets, order, *(total or 0 for total in totals))
@@ -157,7 +158,8 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel, estimator: _Estim
     spark = docs.sparkSession
     parts = {part.bucket: spark.sparkContext.broadcast(part.asDict()) for part in model.parts.toLocalIterator()}
     kernel = partial(estimator.score, partial(_probe_broadcast, parts, model.buckets))
-    return docs.select("doc_id", text_function(spark, kernel, _SCORES)("text").alias("scores")).select("doc_id", "scores.*")
+    scores = text_function(spark, kernel, _SCORES)("text")
+    return docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
 
 
 def _score_by_shuffle(docs: DataFrame, model: LanguageModel, estimator: _Estimator) -> DataFrame:
@@ -166,7 +168,8 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, estimator: _Estimat
 
     def ask(group: pa.Table) -> pa.Table:
         texts = group["text"].combine_chunks()
-        keys = sorted_set(np.concatenate([sorted_set(_all_keys(texts[some], estimator.order)) for some in shards(texts)]))
+        by_shard = [sorted_set(_all_keys(texts[some], estimator.order)) for some in shards(texts)]
+        keys = sorted_set(np.concatenate(by_shard))
         asked = pa.table(pack(_bucket_of(keys, buckets), key=keys))
         return asked.append_column("asker", pa.repeat(group["group"][0], len(asked)))
 
@@ -219,4 +222,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_model(docs.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     scores = score_texts(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = ("n_tokens", "n_known", train_tokens)
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")

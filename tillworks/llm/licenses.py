@@ -72,13 +72,15 @@ def _scan(lower_case: Column, catalog: Catalog, max_gap: int) -> Column:
         # The reading by lines adds only rules that rest on a sentence which the other reading didn't use.
         by_line, by_paragraph = readings[0].rules, readings[1].rules
         used = F.flatten(F.transform(F.array_distinct(by_paragraph), lambda number: sentences_of[number]))
-        added = F.filter(F.array_distinct(by_line), lambda number: F.size(F.array_except(sentences_of[number], used)) > 0)
+        by_line = F.array_distinct(by_line)
+        added = F.filter(by_line, lambda number: F.size(F.array_except(sentences_of[number], used)) > 0)
         sentences = F.array_distinct(F.flatten(F.reverse(readings["sentences"])))
         return F.struct(F.array_union(by_paragraph, added).alias("rules"), sentences.alias("sentences"))
 
     worth_reading = F.exists(F.lit(_cues(catalog)), lambda cue: lower_case.contains(cue))
     nothing = F.struct(F.array().alias("rules"), F.array().alias("sentences"))
-    return F.when(worth_reading, bind(F.transform(_identifier_sequences(lower_case, catalog), read), merge)).otherwise(nothing)
+    readings = F.transform(_identifier_sequences(lower_case, catalog), read)
+    return F.when(worth_reading, bind(readings, merge)).otherwise(nothing)
 
 
 def scan_licenses(docs: DataFrame, catalog: Catalog = CATALOG, max_gap: int = MAX_GAP) -> DataFrame:

@@ -101,7 +101,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     patterns = plan_patterns(dict(pieces.groupBy("length").count().collect()), capacity)
     slots = pieces.sparkSession.createDataFrame(list(_slot_ranges(patterns)), _SLOTS)
-    ranked = running_total(pieces.select("doc_id", "start", "length"), ["doc_id", "start"], F.lit(1), "rank", ["length"])
+    lengths = pieces.select("doc_id", "start", "length")
+    ranked = running_total(lengths, ["doc_id", "start"], F.lit(1), "rank", group_by=["length"])
     fits = F.expr("length = slot_length AND rank >= first_rank AND rank < first_rank + slots")
     places = ranked.join(F.broadcast(slots), fits).selectExpr(
         "doc_id",
@@ -118,7 +119,8 @@ def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
     A sequence is padded to ``capacity`` unless its length is a power of two.
     """
     gathered = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("tokens"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+        F.sum("length").alias("tokens"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"),
     )
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     padded = F.rpad(ids, capacity * _ID_BYTES, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))

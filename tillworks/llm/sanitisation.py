@@ -89,7 +89,7 @@ def _disclosures(docs: DataFrame, mentioning: DataFrame, min_texts: int) -> Data
 
 
 def term_disclosures(docs: DataFrame, kinds: Sequence[Kind] = KINDS, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """The ``disclosure``, PMI over IC, of each ``entity`` by each ``term`` or class of terms, with the counts behind it.
+    """The ``disclosure``, PMI over IC, of each ``entity`` by each ``term`` or class of terms, with its counts.
 
     Pairs that meet in fewer than ``min_texts`` different texts are no evidence: any rare word would seem to reveal
     the entity beside it. An entity that every document mentions has no information to disclose.
@@ -118,7 +118,8 @@ def _revealing_terms(docs: DataFrame, kinds: Sequence[Kind], max_disclosure: flo
 
 
 def _span(kind: Column, found: Column, replacement: Column) -> Column:
-    return F.struct(kind.alias("kind"), found.start.alias("start"), found.end.alias("end"), replacement.alias("replacement"))
+    fields = {"kind": kind, "start": found.start, "end": found.end, "replacement": replacement}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def sanitise(
@@ -126,7 +127,7 @@ def sanitise(
 ) -> DataFrame:
     """Every row with its ``text`` sanitised, and the ``spans`` of the original that were replaced.
 
-    A span has its ``kind``, ``start`` and exclusive ``end`` in code points, and ``replacement``. Identifiers come first,
+    A span has its ``kind``, ``start`` and exclusive ``end`` in code points, and ``replacement``. Identifiers lead,
     by kind and start, and become ``[EMAIL]`` and the like. Revealing terms follow as kind ``term``. Add
     ``identifiers.named_entities`` to ``kinds`` to protect names as well.
 

@@ -95,7 +95,7 @@ def _maximal_repeats(docs: DataFrame, window: int, seed: int) -> DataFrame:
 
     def without_neighbour(side: int):
         return F.filter(
-            "positions", lambda at, index: F.coalesce(F.abs(F.get("positions", index + side) - at) > window, F.lit(True))
+            "positions", lambda at, index: ~(F.abs(F.get("positions", index + side) - at) <= window).eqNullSafe(True)
         )
 
     repeats = F.zip_with(

@@ -74,11 +74,13 @@ def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> T
     def steps_of(turn: Column, index: Column) -> Column:
         earlier, later = F.get("openings", index - 1), F.get("openings", index + 1)
         opening, size = 2 * numbers[turn.role], F.coalesce(later.line, F.size("features")) - turn.line
-        entry = F.when(index == 0, states).otherwise(2 * numbers[earlier.role] + (turn.line > earlier.line + 1).cast("int"))
+        last_of_earlier = 2 * numbers[earlier.role] + (turn.line > earlier.line + 1).cast("int")
+        entry = F.when(index == 0, states).otherwise(last_of_earlier)
 
         def step(values: Column, place: Column) -> Column:
             before = F.when(place == 0, entry).otherwise(opening + (place > 1).cast("int"))
-            return F.struct((opening + (place > 0).cast("int")).alias("state"), F.array_append(values, before).alias("seen"))
+            state = opening + (place > 0).cast("int")
+            return F.struct(state.alias("state"), F.array_append(values, before).alias("seen"))
 
         return F.transform(F.slice("features", turn.line + 1, F.greatest(size, F.lit(0))), step)
 
