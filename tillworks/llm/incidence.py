@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from tillworks.llm.arrays import bounds_of, factorize, lists, mix, owners, ranges, runs, sorted_set, structs
+from tillworks.llm.arrays import bounds_of, factorize, lists, mix, owners, ranges, run_heads, runs, sorted_set, structs
 from tillworks.llm.tasks import pack, unpack
 from tillworks.llm.words import Words, window_hashes
 
@@ -79,17 +79,27 @@ def entries_by_column(size: int, buckets: int, hot: Broadcast, shard: pa.RecordB
     return pack(targets, column=np.where(places < 0, columns.astype(np.int32), places), row=rows)
 
 
+def _repeated_columns(columns: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct entries of shared columns, each a column above a row's number, and the rows by number."""
+    codes, keys = factorize(rows)
+    entries = np.left_shift(columns, 32, dtype=np.int64)
+    entries |= codes
+    entries.sort()
+    entries = entries[run_heads(entries)]
+    heads = run_heads(entries >> 32)
+    return entries[~(heads & np.append(heads[1:], True))], keys
+
+
 def shared_entries(buckets: int, bucket: pa.Table) -> pa.Table:
     """The entries of columns that several rows hold, with the number of ``holders``, addressed to their row."""
     number, (columns, rows) = bucket["bucket"][0].as_py(), unpack(bucket, "column", "row")
     if number >= buckets:
         columns, holders = -1 - columns.astype(np.int64), np.iinfo(np.int32).max - columns
     else:
-        codes, keys = factorize(rows)
-        entries = sorted_set((columns.astype(np.int64) << 32) | codes)
+        entries, keys = _repeated_columns(columns, rows)
         distinct, bounds = runs(entries >> 32)
         index, holders = owners(bounds), np.diff(bounds)
-        by_row = np.sort((((entries & _LOW_BITS) << 32) | index)[holders[index] > 1])
+        by_row = np.sort(((entries & _LOW_BITS) << 32) | index)
         rows, index = keys[by_row >> 32], by_row & _LOW_BITS
         columns, holders = (number << 32) | (distinct[index] & _LOW_BITS), holders[index]
     return pa.table(pack(rows % buckets, row=rows, column=columns, holders=holders.astype(np.int32)))

@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 1024
 TOKENIZER_FILE = "byte_bpe_50k.json"
 _ID_BYTES = 4
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
-_SLOTS = "slot_length long, first_rank long, slots long, per_sequence long, first_sequence long, first_offset long"
+_SLOTS = ("slot_length", "first_rank", "slots", "per_sequence", "first_sequence", "first_offset")
 
 Pattern = tuple[int, ...]
 
@@ -100,7 +100,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     """Add ``sequence_id`` and ``offset`` to pieces. Equal lengths are ranked by ``doc_id`` and ``start``."""
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     patterns = plan_patterns(dict(pieces.groupBy("length").count().collect()), capacity)
-    slots = pieces.sparkSession.createDataFrame(list(_slot_ranges(patterns)), _SLOTS)
+    by_column = np.array(list(_slot_ranges(patterns)), np.int64).reshape(-1, len(_SLOTS)).T
+    slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOTS, by_column))))
     lengths = pieces.select("doc_id", "start", "length")
     ranked = running_total(lengths, ["doc_id", "start"], F.lit(1), "rank", group_by=["length"])
     fits = F.expr("length = slot_length AND rank >= first_rank AND rank < first_rank + slots")

@@ -27,6 +27,7 @@ SHARD_BYTES = 4 << 20
 TEXT_BYTES_PER_BUCKET = 16 << 20
 MIN_BUCKETS = 64
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 
 
@@ -44,13 +45,28 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_applications.add(spark.sparkContext.applicationId)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let Spark send a shard at a time instead of holding many at both ends."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SHARD_BYTES * 7 // 8)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their task, and would each keep the most it ever took."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def shards(texts: pa.Array) -> Iterator[slice]:
-    return slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), SHARD_BYTES)
+    for shard in slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), SHARD_BYTES):
+        yield shard
+        _release_memory()
 
 
 def text_function(spark: SparkSession, kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function whose ``kernel`` maps a shard of texts, and of any further columns, to one value per row."""
-    ship_library(spark)
+    _prepare(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def by_shard(*columns: pa.Array) -> pa.Array:
@@ -63,7 +79,7 @@ def text_function(spark: SparkSession, kernel: Callable[..., pa.Array], result_t
 
 def map_shards(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Turn each shard of rows with a ``text`` into any number of other rows."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (kernel(batch[shard]) for batch in batches for shard in shards(batch["text"]))
@@ -89,4 +105,5 @@ def pack(buckets: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
 
 
 def unpack(packed: pa.Table, *fields: str) -> list[np.ndarray]:
+    _release_memory()
     return [pc.list_flatten(packed[field]).to_numpy() for field in fields]

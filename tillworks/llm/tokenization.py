@@ -6,14 +6,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillworks.llm.arrays import bounds_of, ranges
+from tillworks.llm.arrays import bounds_of, lists
 from tillworks.llm.words import strings, utf8
 
-REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 32
+REMEMBERED_WORDS = 800_000
+_LONG_WORD = 32
+_IDS = pa.list_(pa.uint32())
 
 
 class BatchEncoder:
@@ -28,7 +30,7 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._remembered: list[tuple[pa.Array, pa.ListArray]] = []
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         self._words_are_independent = (
             isinstance(splitter, ByteLevel)
@@ -43,11 +45,8 @@ class BatchEncoder:
         data, text_bounds = utf8(texts)
         cuts = self._cuts(np.frombuffer(data, np.uint8), text_bounds)
         parts = strings(data, cuts).dictionary_encode()
-        encoded = self._encode_parts(parts.dictionary.to_numpy(zero_copy_only=False))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        codes = parts.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(bounds_of(sizes)[codes], sizes[codes])]
-        return ids, bounds_of(sizes[codes])[np.searchsorted(cuts, text_bounds)]
+        ids = self._recall_or_encode(parts.dictionary).take(parts.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
@@ -62,14 +61,26 @@ class BatchEncoder:
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
-    def _encode_parts(self, parts: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._remembered.get, parts))
-        for index in (index for index, ids in enumerate(encoded) if ids is None):
-            part = parts[index]
-            encoded[index] = array("I", self._tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
-            if len(self._remembered) < REMEMBERED_WORDS and len(part) <= _LONGEST_REMEMBERED:
-                self._remembered[part] = encoded[index]
-        return encoded
+    def _recall_or_encode(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of each distinct part. What is remembered stays in Arrow arrays, a fifth the size of a dictionary."""
+        known = pa.chunked_array([words for words, _ in self._remembered], parts.type)
+        places = pc.index_in(known, parts)
+        recalled = pa.chunked_array([ids for _, ids in self._remembered], _IDS).filter(places.is_valid())
+        places = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(parts)), places)
+        words = parts.take(missing)
+        ids = self._encode_each(words)
+        if len(known) < REMEMBERED_WORDS and (short := pc.less(pc.binary_length(words), _LONG_WORD)).true_count:
+            self._remembered.append((words.filter(short), ids.filter(short)))
+        return pa.concat_arrays([*recalled.chunks, ids]).take(np.argsort(np.concatenate((places, missing))))
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        ids, sizes = array("I"), array("q")
+        for word in words.to_numpy(zero_copy_only=False):
+            own = self._tokenizer.encode(word, add_special_tokens=False).ids
+            ids.extend(own)
+            sizes.append(len(own))
+        return lists(bounds_of(sizes), np.array(ids, np.uint32))
 
 
 @lru_cache(maxsize=1)
