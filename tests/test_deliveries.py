@@ -1,13 +1,15 @@
 """Checks on deliveries find the faults planted in a made-up history, and nothing else."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
-from tests.support import tuples, week, write_extract
+from tests.support import assert_same_table, duckdb_table, tuples, week, write_extract
+from tillworks.crosscheck import statements
 from tillworks.quality.drift import load_format_drift
 from tillworks.quality.loads import find_resent_loads
-from tillworks.quality.stores import store_reporting_gaps
+from tillworks.quality.stores import kiosk_reporting_gaps, store_reporting_gaps
 
 
 def daily_orders(weeks: int) -> list[tuple]:
@@ -64,3 +66,11 @@ def test_a_silent_store_alerts_but_holidays_late_loads_and_absurd_dates_do_not(s
         ("S1", week(3), week(4), True),
         ("S2", week(5), None, True),
     ]
+
+
+def test_the_kiosk_feed_is_judged_as_the_orders_would_be(spark, small_shop, tmp_path):
+    for table in Path(small_shop).glob("*.parquet"):
+        (tmp_path / table.name).symlink_to(table.with_stem("raw_kiosk_orders") if table.stem == "raw_orders" else table)
+    expected = duckdb_table(str(tmp_path), statements()["store_reporting_gaps"])
+    assert expected.num_rows > 0
+    assert_same_table(kiosk_reporting_gaps(spark, small_shop).toArrow(), expected)

@@ -1,5 +1,7 @@
 """How reliably the stores report: late orders, and days on which none came at all."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,3 +78,9 @@ def store_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a store sent no orders although it should have, such as a till that stopped uploading."""
     return reporting_gaps(staged(open_source(spark, data_dir), ORDERS))
+
+
+def kiosk_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a store's kiosks sent no orders although they should have. Their feed has the order rules."""
+    source, kiosk_orders = open_source(spark, data_dir), replace(ORDERS, name="kiosk_orders")
+    return reporting_gaps(staged(source, kiosk_orders))
