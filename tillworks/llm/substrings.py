@@ -82,7 +82,8 @@ def _meet(bucket: pa.Table) -> pa.Table:
 
 def _join_on_keys(docs: DataFrame, keyed_positions: Callable, buckets: int) -> DataFrame:
     """Per document, the sorted ``positions`` whose key occurs anywhere else as well."""
-    sent = map_shards(docs, partial(_send, keyed_positions, buckets), _OCCURRENCES)
+    # Which occurrence comes first depends on the order of rows, and a task that is run again must send the same.
+    sent = map_shards(docs.sortWithinPartitions("doc_id"), partial(_send, keyed_positions, buckets), _OCCURRENCES)
     matched = sent.groupBy("bucket").applyInArrow(_meet, "doc_id long, positions array<int>")
     return matched.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions"))
 
