@@ -51,7 +51,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is its end token alone. Rows without an id are left out, and a repeated id is packed once.
     """
-    return packing.place_pieces(packing.cut_documents(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    placed = packing.place_pieces(packing.cut_documents(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 STAGES = [
