@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from tillworks.operators.frames import no_rows
 from tillworks.sources import folders
 
+_MIN_SLOTS = 64
+
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The Parquet rows in and below the folder; none if nothing has been written there yet."""
@@ -26,7 +28,13 @@ def replace_partitions(rows: DataFrame, folder: str, *partition_by: str) -> Data
     return read_folder(rows.sparkSession, folder, rows.schema)
 
 
+def by_partition(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Arrange rows so that small partitions become one file each, and large ones are split over many tasks."""
+    # With few slots, several months would hash to one while others stay empty. Small slots are merged again.
+    slots = max(_MIN_SLOTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.hint("rebalance", slots, *partition_by)
+
+
 def _overwriter(rows: DataFrame, partition_by: Sequence[str], mode: str) -> DataFrameWriter:
-    """Small partitions become one file each, and large ones are split over many tasks."""
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+    writer = by_partition(rows, *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
     return writer.mode("overwrite").option("partitionOverwriteMode", mode)

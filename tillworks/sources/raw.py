@@ -18,7 +18,7 @@ from tillworks.datasets import DATASETS, parents_of
 from tillworks.functions.sql import identifier
 from tillworks.operators.frames import no_rows, spread, union_all
 from tillworks.operators.rules import Dataset
-from tillworks.session import map_concurrently, with_settings
+from tillworks.session import map_concurrently
 from tillworks.sources import folders
 from tillworks.sources.positions import FILE_NAME_SQL, number_lines, with_blocks
 
@@ -234,10 +234,9 @@ class CsvFolders(RawSource):
     def _listing(self, dataset: Dataset) -> DataFrame:
         if not (loads := self._folders(dataset)):
             return no_rows(self.spark, "load_date date, source_file string")
+        files = self.spark.read.load(loads, "binaryFile", **ANY_FILE_NAME, basePath=self.location(dataset))
         # No file is opened, so one task can take the names of very many.
-        lister = with_settings(self.spark, {"spark.sql.files.minPartitionNum": 1, "spark.sql.files.openCostInBytes": 0})
-        files = lister.read.load(loads, "binaryFile", **ANY_FILE_NAME, basePath=self.location(dataset))
-        return files.selectExpr("load_date", f"{FILE_NAME_SQL} AS source_file")
+        return files.selectExpr("load_date", f"{FILE_NAME_SQL} AS source_file").coalesce(len(loads) // 100 + 1)
 
     def _open(self, dataset: Dataset) -> DataFrame:
         location = self.location(dataset)
