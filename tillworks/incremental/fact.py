@@ -120,9 +120,9 @@ def refresh_fact(lake: Lake, source: RawSource, through: date) -> None:
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact as of three loads ago, merge each later load, and tell which run added every row."""
     lake, source = Lake.temporary(spark), open_source(spark, data_dir)
-    days = source.load_dates(*DATASETS)[-4:]
-    for day in days:
+    fact, merged_on = incremental_fact(lake), {}
+    for day in source.load_dates(*DATASETS)[-4:]:
         refresh_fact(lake, source, day)
-    day_of_batch = F.lit([day.isoformat() for day in days]).cast("array<date>")
-    fact, added_on = incremental_fact(lake).read(), day_of_batch[F.col("batch").cast("int") - 1].alias("added_on")
-    return fact.select("order_item_id", "order_id", "order_year", "order_month", "sales_amount", added_on)
+        merged_on.setdefault(fact.waiting.last_label() or "", day.isoformat())
+    rows = fact.read().replace(merged_on, subset="batch").withColumn("added_on", F.col("batch").cast("date"))
+    return rows.select("order_item_id", "order_id", "order_year", "order_month", "sales_amount", "added_on")
