@@ -85,6 +85,11 @@ def test_revealing_terms_are_generalised_if_safe_and_else_removed(spark, many_ta
     assert [found[number].text for number in range(4, 65)] == [*texts[4:64], "[EMAIL] Quiet"]
 
 
+def test_a_revealing_term_inside_an_identifier_leaves_no_trace(spark):
+    texts = [text.replace("Ada@", "zorblatt@") for text in revealing_corpus()]
+    assert by_id(sanitisation.sanitise(frame(spark, texts)))[0].text == "Own0 zor* of [TERM] is at [EMAIL] today"
+
+
 def test_names_can_be_protected_too(spark):
     texts = [text.replace("Ada@example.org", "ADA O'Voss") for text in revealing_corpus()]
     found = by_id(sanitisation.sanitise(frame(spark, texts), [*KINDS, named_entities(["Ada O'Voss", "orro"])]))

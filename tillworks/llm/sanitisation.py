@@ -18,9 +18,10 @@ from tillworks.llm.tables import broadcast_if_small, keep_only_result, read_tabl
 from tillworks.operators.joins import lookup
 from tillworks.scratch import materialize
 
-# The share of an entity's information that a term must disclose, and in how many different texts the two must meet.
+# The share of an entity's information from which a term discloses too much.
 MAX_DISCLOSURE = 0.8
-MIN_TEXTS = 3
+# A reader can link a term to a masked entity only if some other text shows the two together as well.
+MIN_TEXTS = 2
 # A term meets an entity within so many characters of it. This keeps the pairs of a text linear in its length.
 CONTEXT_CHARACTERS = 300
 GENERAL_LETTERS = 3
@@ -148,8 +149,15 @@ def sanitise(
         F.when(replacements.isNotNull(), find_all(text, _TERM)).otherwise(F.array()),
         lambda found: _span(F.lit("term"), found, replacements[F.lower(found.value)]),
     )
-    spans = F.concat(identifiers, F.filter(terms, lambda span: span.replacement.isNotNull()))
-    found = rows.withColumn("spans", spans).select("doc.*", "spans")
+
+    def with_terms(masked: Column) -> Column:
+        def is_exposed(term: Column) -> Column:
+            overlaps = F.exists(masked, lambda span: (span.start < term.end) & (term.start < span.end))
+            return term.replacement.isNotNull() & ~overlaps
+
+        return F.concat(masked, F.filter(terms, is_exposed))
+
+    found = rows.withColumn("spans", bind(identifiers, with_terms)).select("doc.*", "spans")
     return found.withColumn("text", replace_spans(F.col("text").cast("string"), F.col("spans")))
 
 
