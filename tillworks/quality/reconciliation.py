@@ -9,6 +9,7 @@ from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset
 from tillworks.operators.validation import REASON, check, first_arrivals, rejected_rows, staged_rows, typed
 from tillworks.plans.retail import checked
+from tillworks.scratch import materialize
 from tillworks.sources.raw import RawSource, open_source
 
 _LOSS = ("missing_parent", "parent_id", "parent_reason")
@@ -35,7 +36,8 @@ def _with_rejected_parent(source: RawSource) -> DataFrame:
 
     orders = with_loss(with_loss(first_rows(ORDERS, "order"), STORES, "store"), CUSTOMERS, "customer")
     roles = ("order", "customer", "store")
-    lost_orders = orders.where(F.coalesce(*roles).isNotNull()).select("order_id", *roles)
+    # Stored, they have a measured size, so the lines needn't be shuffled to meet them.
+    lost_orders = materialize(orders.where(F.coalesce(*roles).isNotNull()).select("order_id", *roles))
     lines = lookup(with_loss(checked(source, ORDER_ITEMS), PRODUCTS, "product"), lost_orders, "order_id")
     return lines.withColumn("loss", F.coalesce("order", "product", "customer", "store"))
 

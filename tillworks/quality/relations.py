@@ -8,6 +8,8 @@ from tillworks.functions.text import fold_upper, is_filled
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset
 from tillworks.plans.retail import staged
+from tillworks.scratch import materialize
+from tillworks.session import map_concurrently
 from tillworks.sources.raw import open_source
 
 
@@ -52,7 +54,12 @@ def late_parent_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreferenced_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged customers and stores without a staged order, and staged orders and products without a staged line."""
     source = open_source(spark, data_dir)
-    rows = {dataset: staged(source, dataset) for dataset in DATASETS}
+
+    def staged_keys(dataset: Dataset) -> DataFrame:
+        keys = (dataset.id_column, *(rule.column for rule in dataset.references))
+        return materialize(staged(source, dataset).select(*keys, "load_date"))
+
+    rows = dict(zip(DATASETS, map_concurrently(staged_keys, DATASETS)))
 
     def unused(child: Dataset, parent: Dataset) -> DataFrame:
         key = parent.id_column
