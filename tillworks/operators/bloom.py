@@ -36,11 +36,18 @@ def build_filter(rows: DataFrame, key: str, expected_keys: int) -> DataFrame:
     return filled.withColumn("blocks", F.lit(blocks).cast("bigint"))
 
 
+def _probe(rows: DataFrame, key: str, stored_filter: DataFrame, how: str) -> DataFrame:
+    (blocks,) = stored_filter.select("blocks").first() or (1,)
+    all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits(key))))
+    placed = rows.withColumn("block", _block(key, blocks))
+    return lookup(placed, stored_filter.drop("blocks"), "block", how, where=all_set).drop("block")
+
+
 def surely_absent(rows: DataFrame, key: str, stored_filter: DataFrame) -> DataFrame:
     """The rows whose key was certainly not among those that the filter was built from."""
-    sizing = stored_filter.select("blocks").first()
-    if sizing is None:
-        return rows
-    all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits(key))))
-    placed = rows.withColumn("block", _block(key, sizing.blocks))
-    return lookup(placed, stored_filter.drop("blocks"), "block", "left_anti", where=all_set).drop("block")
+    return _probe(rows, key, stored_filter, "left_anti")
+
+
+def possibly_present(rows: DataFrame, key: str, stored_filter: DataFrame) -> DataFrame:
+    """All the rows that ``surely_absent`` leaves out."""
+    return _probe(rows, key, stored_filter, "left_semi")
