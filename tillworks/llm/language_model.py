@@ -14,11 +14,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import find, owners, ranges, runs, sorted_set, structs
+from tillworks.llm.arrays import bounds_of, find, lists, owners, ranges, runs, sorted_set, structs
 from tillworks.llm.count_filter import BITS_PER_INSERTION, build_filter, probe_levels, typical_count
 from tillworks.llm.tables import read_table
 from tillworks.llm.tasks import bucket_count, map_shards, pack, shards, text_function, unpack
@@ -30,6 +31,9 @@ ORDER = 2
 PRIOR_WEIGHT = 1000.0
 BROADCAST_BYTES = 192 << 20
 _END = 0x5EED_0F_7E47_E2D1
+_LOW_BITS = (1 << 32) - 1
+_KEYS = "bucket int, high array<int>, low array<int>"
+_ANSWERS = "asker long, bucket int, level array<tinyint>, exact array<long>"
 _PARTS = "bucket int, bits binary, words binary, counts binary, tokens long, vocabulary long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
@@ -60,13 +64,31 @@ def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> 32) + (1 << 31)) * buckets >> 32
 
 
+def _within_part(keys: np.ndarray) -> np.ndarray:
+    """In its part, an n-gram goes by half its key, which errs far less often than the filter. Words keep all of it."""
+    return np.where(keys & 1 == 1, keys, keys & _LOW_BITS)
+
+
+def _send(keys: np.ndarray, buckets: int, **fields: np.ndarray) -> pa.RecordBatch:
+    """Address keys to their parts. If words and n-grams aren't mixed, the unused halves compress to nothing."""
+    high = (_within_part(keys) >> 32).astype(np.int32)
+    return pack(_bucket_of(keys, buckets), high=high, low=keys.astype(np.int32), **fields)
+
+
+def _received(sent: pa.Table) -> np.ndarray:
+    high, low = unpack(sent, "high", "low")
+    return np.left_shift(high, 32, dtype=np.int64) | low.view(np.uint32)
+
+
 def _count_shard(order: int, buckets: int, shard: pa.RecordBatch) -> pa.RecordBatch:
     keys, bounds = runs(np.sort(_all_keys(shard["text"], order)))
-    return pack(_bucket_of(keys, buckets), key=keys, count=np.diff(bounds).astype(np.int32))
+    counts = np.diff(bounds).astype(np.int32)
+    alike = np.lexsort((counts > 1, keys & 1 == 1))
+    return _send(keys[alike], buckets, count=counts[alike])
 
 
 def _build_part(bits_per_insertion: int, bucket: pa.Table) -> pa.Table:
-    keys, counts = unpack(bucket, "key", "count")
+    keys, (counts,) = _received(bucket), unpack(bucket, "count")
     order = np.argsort(keys)
     keys, bounds = runs(keys[order])
     counts, is_word = np.add.reduceat(counts[order], bounds[:-1], dtype=np.int64), keys & 1 == 1
@@ -98,7 +120,7 @@ def _probe_broadcast(parts: dict[int, Broadcast], buckets: int, keys: np.ndarray
     numbers, bounds = runs(_bucket_of(keys, buckets))
     for number, start, end in zip(numbers.tolist(), bounds, bounds[1:]):
         if number in parts:
-            levels[start:end], exact[start:end] = _probe_part(parts[number].value, keys[start:end])
+            levels[start:end], exact[start:end] = _probe_part(parts[number].value, _within_part(keys[start:end]))
     return levels, exact
 
 
@@ -146,7 +168,7 @@ def train_model(docs: DataFrame, order: int = ORDER, bits_per_insertion: int = B
     """Count the n-grams of every row's ``text``, repeated rows each time. An empty table gives an empty model."""
     texts = docs.select("text")
     buckets = bucket_count(texts)
-    counted = map_shards(texts, partial(_count_shard, order, buckets), "bucket int, key array<long>, count array<int>")
+    counted = map_shards(texts, partial(_count_shard, order, buckets), f"{_KEYS}, count array<int>")
     built = counted.groupBy("bucket").applyInArrow(lambda rows: _build_part(bits_per_insertion, rows), _PARTS)
     parts = materialize(built)
     size = F.length("bits").cast("long") + F.length("words") + F.length("counts")
@@ -163,24 +185,29 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel, estimator: _Estim
 
 
 def _score_by_shuffle(docs: DataFrame, model: LanguageModel, estimator: _Estimator) -> DataFrame:
-    """Each group of texts sends its distinct keys to the filter's parts and is scored from their answers."""
+    """Each group of texts sends its distinct keys to the filter's parts and is scored from their answers.
+
+    Answers come in the order of the questions, which the group can work out again, so the keys needn't travel back.
+    """
     groups, buckets = bucket_count(docs), model.buckets
 
-    def ask(group: pa.Table) -> pa.Table:
-        texts = group["text"].combine_chunks()
+    def questions(texts: pa.Array) -> np.ndarray:
         by_shard = [sorted_set(_all_keys(texts[some], estimator.order)) for some in shards(texts)]
         keys = sorted_set(np.concatenate(by_shard))
-        asked = pa.table(pack(_bucket_of(keys, buckets), key=keys))
+        return keys[np.lexsort((keys & 1 == 1, _bucket_of(keys, buckets)))]
+
+    def ask(group: pa.Table) -> pa.Table:
+        asked = pa.table(_send(questions(group["text"].combine_chunks()), buckets))
         return asked.append_column("asker", pa.repeat(group["group"][0], len(asked)))
 
     def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
-        keys = asked["key"].combine_chunks()
-        found = _probe_part(next(iter(part.to_pylist()), None), keys.flatten().to_numpy())
-        levels, exact = (pa.ListArray.from_arrays(keys.offsets, values) for values in found)
-        return pa.table({"asker": asked["asker"], "key": keys, "level": levels, "exact": exact})
+        found = _probe_part(next(iter(part.to_pylist()), None), _received(asked))
+        levels, exact = (lists(bounds_of(pc.list_value_length(asked["low"])), values) for values in found)
+        return pa.table({"asker": asked["asker"], "bucket": asked["bucket"], "level": levels, "exact": exact})
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
-        texts, (keys, levels, exact) = group["text"].combine_chunks(), unpack(answers, "key", "level", "exact")
+        texts = group["text"].combine_chunks()
+        keys, (levels, exact) = questions(texts), unpack(answers.sort_by("bucket"), "level", "exact")
         order = np.argsort(keys)
 
         def lookup(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,9 +220,8 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, estimator: _Estimat
     def grouped():
         return docs.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))).groupBy("group")
 
-    asked = grouped().applyInArrow(ask, "bucket int, key array<long>, asker long")
-    answers = asked.groupBy("bucket").cogroup(model.parts.groupBy("bucket"))
-    answers = answers.applyInArrow(answer, "asker long, key array<long>, level array<tinyint>, exact array<long>")
+    asked = grouped().applyInArrow(ask, f"{_KEYS}, asker long")
+    answers = asked.groupBy("bucket").cogroup(model.parts.groupBy("bucket")).applyInArrow(answer, _ANSWERS)
     return grouped().cogroup(answers.groupBy("asker")).applyInArrow(score, f"doc_id long, {_SCORES}")
 
 
