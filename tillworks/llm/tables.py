@@ -5,11 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import broadcast_if_few
+from tillworks.operators import bloom
+from tillworks.operators.joins import broadcast_if_few, lookup
 from tillworks.operators.ranking import first_rows
 from tillworks.scratch import materialize, scratch_path, scratch_scope
 
 BROADCAST_BYTES = 32 << 20
+# A Bloom filter for so many keys takes 30 MB as a table. More keys only let more rows pass it.
+SCREEN_KEYS = 12_000_000
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -32,10 +35,30 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return rows.join(repeated, key, "left_anti").unionByName(chosen.select("row.*"))
 
 
+def _is_small(stored: DataFrame, row_bytes: Column | int) -> bool:
+    return (stored.agg(F.sum(F.lit(_ROW_OVERHEAD_BYTES) + row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: Column) -> DataFrame:
     """Hint a stored frame for broadcast if the sizes of its rows add up to ``BROADCAST_BYTES`` at most."""
-    total = stored.agg(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    return F.broadcast(stored) if total <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _is_small(stored, row_bytes) else stored
+
+
+def join_findings(rows: DataFrame, findings: DataFrame, key: str, how: str, row_bytes: Column | int = 0) -> DataFrame:
+    """Join large rows with stored findings about some of them: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    Findings that measure ``BROADCAST_BYTES`` at most are broadcast. Of larger ones only a Bloom filter of bounded size
+    is, and just the rows that pass it are shuffled. The result is the same either way, with the rows' columns first.
+    """
+    keyed = rows.select(F.col(key).cast(findings.schema[key].dataType), F.struct("*").alias("row"))
+    if _is_small(findings, row_bytes):
+        joined = keyed.join(F.broadcast(findings), key, how)
+    else:
+        screen = F.broadcast(materialize(bloom.build_filter(findings, key, min(findings.count(), SCREEN_KEYS))))
+        joined = lookup(bloom.possibly_present(keyed, key, screen), findings, key, how)
+        if how in ("left", "left_anti"):
+            joined = joined.unionByName(bloom.surely_absent(keyed, key, screen), allowMissingColumns=True)
+    return joined.select("row.*", *joined.columns[2:])
 
 
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
