@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import bounds_of, factorize, lists, mix, run_heads, runs, structs
-from tillworks.llm.tables import broadcast_if_small, keep_only_result, one_row_per_id, read_table
+from tillworks.llm.tables import join_findings, keep_only_result, one_row_per_id, read_table
 from tillworks.llm.tasks import bucket_count, map_shards, pack, text_function, unpack
 from tillworks.llm.words import Words, strings, utf8, window_hashes
 from tillworks.scratch import materialize
@@ -91,7 +91,7 @@ def _join_on_keys(docs: DataFrame, keyed_positions: Callable, buckets: int) -> D
 def _maximal_repeats(docs: DataFrame, window: int, seed: int) -> DataFrame:
     buckets = bucket_count(docs)
     seeds = materialize(_join_on_keys(docs, partial(_anchors, window, seed), buckets))
-    seeded = docs.join(broadcast_if_small(seeds, 4 * F.size("positions")), "doc_id")
+    seeded = join_findings(docs, seeds, "doc_id", "inner", 4 * F.size("positions"))
     matches = _join_on_keys(seeded, partial(_extensions, window, seed), buckets)
 
     def without_neighbour(side: int):
@@ -132,7 +132,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, seed: int = SEED
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     repeats = keep_only_result(docs.sparkSession, lambda: _maximal_repeats(docs, window, min(seed, window)))
-    marked = docs.join(broadcast_if_small(repeats, 32 * F.size("repeats")), "doc_id", "left")
+    marked = join_findings(docs, repeats, "doc_id", "left", 32 * F.size("repeats"))
     marked = marked.withColumn("repeats", F.coalesce("repeats", F.array()))
     cut_out = text_function(docs.sparkSession, _cut_out, "struct<n_words: long, n_removed: long, text: string>")
     return marked.withColumn("cut", cut_out("text", "repeats")).select("doc_id", "cut.*", "repeats")
