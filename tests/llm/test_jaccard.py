@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, SPACED_WORD, by_id, frame, lower, prose, stored
 from tests.support import tuples
-from tillworks.llm import incidence, jaccard
+from tillworks.llm import incidence, jaccard, tables
 
 
 def shingles(text: str | None, size: int) -> frozenset:
@@ -90,7 +90,9 @@ def test_a_large_group_of_near_copies_is_connected_in_linear_work(spark, monkeyp
     assert 3000 <= multiplied.value < 3 * 3000
 
 
-def test_odd_rows_and_the_exact_limit(spark):
+@pytest.mark.parametrize("broadcast_bytes", [tables.BROADCAST_BYTES, 0])
+def test_odd_rows_and_the_exact_limit(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
     long, twelve = prose(1, 100_000), prose(2, 12)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "SOLO", "two words", "two  Words", " ".join(long), " ".join(long[5000:])]
     texts = dict(enumerate([*texts, " ".join(twelve), " ".join(twelve[:11]), " ".join(twelve[2:])]))

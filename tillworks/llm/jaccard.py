@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import incidence
-from tillworks.llm.tables import keep_only_result, one_row_per_id, read_table
+from tillworks.llm.tables import join_findings, keep_only_result, one_row_per_id, read_table
 from tillworks.llm.tasks import bucket_count, map_shards, text_function
 from tillworks.operators.components import connected_components
-from tillworks.operators.joins import broadcast_if_few, lookup
+from tillworks.operators.joins import lookup
 from tillworks.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -57,7 +57,7 @@ class _Product:
         self._entries = self._meeting_entries(docs, shingle_words, buckets)
         self.families = self._form_families()
         shingles = text_function(spark, partial(incidence.shingle_sets, shingle_words), "array<long>")("text")
-        candidates = docs.join(broadcast_if_few(self.families.select("doc_id")), "doc_id", "left_semi")
+        candidates = join_findings(docs, self.families.select("doc_id"), "doc_id", "left_semi")
         self._sets = materialize(candidates.select("doc_id", shingles.alias("shingles")))
 
     def _meeting_entries(self, docs: DataFrame, shingle_words: int, buckets: int) -> DataFrame:
@@ -197,7 +197,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresh
     Every document without words stays, as it links with nothing. Rows without an id go, and a repeated id stays once.
     """
     copies = similar_components(docs, shingle_words, threshold).where("doc_id != component_id").select("doc_id")
-    return one_row_per_id(docs).join(broadcast_if_few(copies), "doc_id", "left_anti").to(docs.schema)
+    return join_findings(one_row_per_id(docs), copies, "doc_id", "left_anti")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
