@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.expressions import between, bind, find_all, replace_spans
 from tillworks.llm.identifiers import KINDS, Kind, find_identifiers
-from tillworks.llm.tables import broadcast_if_small, keep_only_result, read_table
+from tillworks.llm.tables import broadcast_if_small, join_findings, keep_only_result, read_table
 from tillworks.operators.joins import lookup
 from tillworks.scratch import materialize
 
@@ -138,8 +138,8 @@ def sanitise(
     revealing = keep_only_result(
         docs.sparkSession, lambda: _revealing_terms(rows.select("text"), kinds, max_disclosure, min_texts)
     )
-    revealing = broadcast_if_small(revealing, 4 * F.octet_length(F.to_json("replacements")))
-    rows = lookup(rows.withColumn("text_hash", _text_hash()), revealing, "text_hash")
+    row_bytes = 4 * F.octet_length(F.to_json("replacements"))
+    rows = join_findings(rows.withColumn("text_hash", _text_hash()), revealing, "text_hash", "left", row_bytes)
     text, replacements = F.col("text"), F.col("replacements")
 
     identifiers = F.transform(
