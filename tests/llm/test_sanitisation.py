@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -39,6 +40,30 @@ def brute_force(text: str | None) -> list[tuple]:
     ]
 
 
+def brute_force_terms(texts: list[str], max_disclosure: float = 0.8) -> list[list[tuple]]:
+    """The start, end and replacement of each text's revealing terms, from every pair of an address and a term."""
+    words = {text: set(re.findall("[a-z0-9]+", text)) for text in texts}
+    held = {text: own | {f"{word[:3]}*" for word in own} for text, own in words.items()}
+    term_docs, mentions, risky = Counter(term for text in texts for term in held[text]), defaultdict(list), set()
+    for text in texts:
+        for entity in {text[start:end] for _, start, end in brute_force(text)}:
+            mentions[entity].append(text)
+    for own in mentions.values():
+        information = math.log(len(texts) / len(own))
+        for term, shared in Counter(term for text in own for term in held[text]).items():
+            disclosure = (information + math.log(shared / term_docs[term])) / information
+            if disclosure >= max_disclosure and sum(term in held[text] for text in set(own)) >= 2:
+                risky.update((text, term) for text in own)
+
+    def spans(text: str):
+        for match in re.finditer("[a-z0-9]+", text):
+            if (text, match[0]) in risky and not any(a <= match.start() < b for _, a, b in brute_force(text)):
+                general = f"{match[0][:3]}*"
+                yield *match.span(), "[TERM]" if len(match[0]) <= 3 or (text, general) in risky else general
+
+    return [list(spans(text)) for text in texts]
+
+
 def revealing_corpus() -> list[str]:
     """Zorblatt and Quixwell occur only beside one address, but other texts have words that begin like Zorblatt."""
     mentions = [f"Own{number} ZORBLATT of Quixwell is at Ada@example.org today" for number in range(4)]
@@ -85,6 +110,34 @@ def test_revealing_terms_are_generalised_if_safe_and_else_removed(spark, many_ta
     assert [found[number].text for number in range(4, 65)] == [*texts[4:64], "[EMAIL] Quiet"]
 
 
+def test_terms_reveal_an_entity_from_anywhere_in_its_texts(spark):
+    filler = "it is " * 500
+    texts = [text.replace("Ada@", f"{filler}Ada@") for text in revealing_corpus()]
+    found = by_id(sanitisation.sanitise(frame(spark, texts)))
+    assert found[0].text == f"Own0 zor* of [TERM] is at {filler}[EMAIL] today"
+
+
+@pytest.mark.parametrize("max_disclosure", [0.55, 0.8, 1.0])
+def test_revealing_terms_equal_brute_force_over_whole_texts(spark, max_disclosure):
+    chance, texts = random.Random(5), []
+    for number in range(200):
+        people = chance.sample(range(40), chance.randrange(3))
+        names = [f"{person % 30:03}name{person}" for person in people if chance.random() < 0.9]
+        addresses = [f"p{person}@example.org" for person in people if chance.random() < 0.6]
+        texts.append(" ".join([*names, *prose(number, 100, 3000), *addresses]))
+    texts += texts[:30]
+    found = by_id(sanitisation.sanitise(frame(spark, texts), max_disclosure=max_disclosure))
+    expected = brute_force_terms(texts, max_disclosure)
+    terms = [[tuple(span)[1:] for span in found[number].spans if span.kind == "term"] for number in range(len(texts))]
+    assert any(expected) and terms == expected
+
+
+def test_every_name_of_a_recurring_address_list_is_removed(spark):
+    listing = " ".join([*(f"name{n}" for n in range(1000)), *(f"u{n}@example.org" for n in range(1000))])
+    found = by_id(sanitisation.sanitise(frame(spark, [f"old {listing}", f"new {listing}", *revealing_corpus()])))
+    assert found[0].text.split() == ["old", *["[TERM]"] * 1000, *["[EMAIL]"] * 1000]
+
+
 def test_a_revealing_term_inside_an_identifier_leaves_no_trace(spark):
     texts = [text.replace("Ada@", "zorblatt@") for text in revealing_corpus()]
     assert by_id(sanitisation.sanitise(frame(spark, texts)))[0].text == "Own0 zor* of [TERM] is at [EMAIL] today"

@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data (Sánchez and Batet, 2016), with built-in functions alone.
 
 Masking an identifier isn't enough if the words around it give it away. Every identifier found in the corpus is a
-protected entity e with the information content ``IC(e) = -log p(e)``. A term t that stands near it discloses
+protected entity e with the information content ``IC(e) = -log p(e)``. A term t anywhere in its documents discloses
 ``PMI(e; t) = log(p(e, t) / (p(e) p(t)))`` of that, where each p is a share of all documents. If this is too large a
 part of IC(e), the term is generalised to its first letters in the documents that mention e, or removed if even
 those disclose too much. Documents without an identifier never change.
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.expressions import between, bind, find_all, replace_spans
+from tillworks.llm.expressions import bind, find_all, replace_spans
 from tillworks.llm.identifiers import KINDS, Kind, find_identifiers
 from tillworks.llm.tables import broadcast_if_small, join_findings, keep_only_result, read_table
 from tillworks.operators.joins import lookup
@@ -22,8 +22,6 @@ from tillworks.scratch import materialize
 MAX_DISCLOSURE = 0.8
 # A reader can link a term to a masked entity only if some other text shows the two together as well.
 MIN_TEXTS = 2
-# A term meets an entity within so many characters of it. This keeps the pairs of a text linear in its length.
-CONTEXT_CHARACTERS = 300
 GENERAL_LETTERS = 3
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_LETTER}++"
@@ -46,18 +44,12 @@ def _text_hash() -> Column:
     return F.unhex(F.md5("text"))
 
 
-def _contexts(text: Column, spans: Column) -> Column:
-    """Each mention's ``entity`` with the whole ``terms`` on both sides of it."""
+def _each_term() -> Column:
+    return F.explode(_with_classes(_terms(F.col("text")))).alias("term")
 
-    def around(characters: Column, span: Column) -> Column:
-        first, end = span.start - CONTEXT_CHARACTERS - 1, span.end + CONTEXT_CHARACTERS + 1
-        # One character more is taken on each side, and the term that touches it is dropped as it may be cut.
-        before = F.concat(F.when(first < 0, " ").otherwise(""), between(characters, first, span.start))
-        after = F.concat(between(characters, span.end, end), F.when(end > F.size(characters), " ").otherwise(""))
-        whole = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|(?<!{_LETTER}){_TERM}\z", "")
-        return F.struct(span.entity.alias("entity"), _with_classes(_terms(whole)).alias("terms"))
 
-    return bind(F.split(text, ""), lambda characters: F.transform(spans, lambda span: around(characters, span)))
+def _each_entity() -> Column:
+    return F.explode(F.array_distinct("spans.entity")).alias("entity")
 
 
 def _mentioning_texts(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
@@ -68,25 +60,42 @@ def _mentioning_texts(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     )
 
 
-def _disclosures(docs: DataFrame, mentioning: DataFrame, min_texts: int) -> DataFrame:
-    def counted(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        totals = rows.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
-        return materialize(totals.where(F.col("texts") >= min_texts).drop("texts"))
+def _recurring_entities(mentioning: DataFrame, min_texts: int) -> DataFrame:
+    """Each ``entity`` of ``min_texts`` texts or more, its ``entity_docs``, and a 128-bit ``digest`` of those texts."""
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "text_hash")) for seed in range(2))).alias("digest")
+    mentions = mentioning.select("text_hash", "copies", _each_entity())
+    totals = mentions.groupBy("entity").agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("texts"), digest)
+    return totals.where(F.col("texts") >= min_texts).drop("texts")
 
-    mentions = mentioning.select("copies", F.explode(F.array_distinct("spans.entity")).alias("entity"))
-    entities = broadcast_if_small(counted(mentions, "entity_docs", "entity"), F.octet_length("entity"))
-    contexts = mentioning.select("text_hash", "copies", F.inline(_contexts(F.col("text"), F.col("spans"))))
-    meetings = lookup(contexts, entities, "entity", "inner").withColumn("term", F.explode("terms")).drop("terms")
-    pairs = counted(meetings.distinct(), "shared_docs", "entity", "entity_docs", "term")
-
-    wanted = broadcast_if_small(materialize(pairs.select("term").distinct()), F.octet_length("term"))
-    held = docs.select(F.explode(_with_classes(_terms(F.col("text")))).alias("term"))
-    frequencies = held.groupBy("term").agg(F.count("*").alias("term_docs")).join(wanted, "term", "left_semi")
 
+def _disclosures(
+    docs: DataFrame, mentioning: DataFrame, entities: DataFrame, min_texts: int, at_least: float = float("-inf")
+) -> DataFrame:
+    """Every pair of one of ``entities`` and a term whose ``disclosure``, over whole texts, is ``at_least`` so large."""
     information = F.log(F.lit(float(docs.count())) / F.col("entity_docs"))
-    mutual = information + F.log(F.col("shared_docs") / F.col("term_docs"))
-    disclosure = F.coalesce(F.try_divide(mutual, information), F.lit(0.0))
-    return lookup(pairs, frequencies, "term", "inner").withColumn("disclosure", disclosure)
+
+    def disclosure(shared_docs: Column) -> Column:
+        mutual = information + F.log(shared_docs / F.col("term_docs"))
+        return F.coalesce(F.try_divide(mutual, information), F.lit(0.0))
+
+    entities = broadcast_if_small(materialize(entities.select("entity", "entity_docs")), F.octet_length("entity"))
+    mentions = lookup(mentioning.select("text_hash", "copies", _each_entity()), entities, "entity", "inner")
+    mentions = materialize(mentions)
+    held = join_findings(mentioning.select("text_hash", "text"), mentions.select("text_hash"), "text_hash", "left_semi")
+    held = held.select("text_hash", _each_term())
+
+    wanted = held.groupBy("term").count().where(F.col("count") >= min_texts).select("term")
+    wanted = broadcast_if_small(materialize(wanted), F.octet_length("term"))
+    frequencies = docs.select(_each_term()).groupBy("term").agg(F.count("*").alias("term_docs"))
+    frequencies = broadcast_if_small(materialize(frequencies.join(wanted, "term", "left_semi")), F.octet_length("term"))
+
+    # A pair shares at most the documents of its rarer side. If even that discloses too little, it needn't be counted.
+    within_reach = disclosure(F.least("entity_docs", "term_docs")) >= at_least
+    meetings = lookup(lookup(held, frequencies, "term", "inner"), mentions, "text_hash", "inner", within_reach)
+    pairs = meetings.groupBy("entity", "entity_docs", "term", "term_docs")
+    pairs = pairs.agg(F.sum("copies").alias("shared_docs"), F.count("*").alias("texts"))
+    pairs = pairs.where(F.col("texts") >= min_texts).select("entity", "entity_docs", "term", "shared_docs", "term_docs")
+    return pairs.withColumn("disclosure", disclosure(F.col("shared_docs"))).where(F.col("disclosure") >= at_least)
 
 
 def term_disclosures(docs: DataFrame, kinds: Sequence[Kind] = KINDS, min_texts: int = MIN_TEXTS) -> DataFrame:
@@ -96,19 +105,22 @@ def term_disclosures(docs: DataFrame, kinds: Sequence[Kind] = KINDS, min_texts:
     the entity beside it. An entity that every document mentions has no information to disclose.
     """
     docs = docs.select(F.col("text").cast("string"))
-    return _disclosures(docs, materialize(_mentioning_texts(docs, kinds)), min_texts)
+    mentioning = materialize(_mentioning_texts(docs, kinds))
+    return _disclosures(docs, mentioning, _recurring_entities(mentioning, min_texts), min_texts)
 
 
 def _revealing_terms(docs: DataFrame, kinds: Sequence[Kind], max_disclosure: float, min_texts: int) -> DataFrame:
     """Per ``text_hash``, the ``replacements`` of the terms that reveal any entity of that text."""
     mentioning = materialize(_mentioning_texts(docs, kinds))
-    disclosures = _disclosures(docs, mentioning, min_texts)
-    risky = materialize(disclosures.where(F.col("disclosure") >= max_disclosure).select("entity", "term"))
+    # Entities of the very same texts, as in a recurring address list, are revealed by the same terms, so one will do.
+    alike = _recurring_entities(mentioning, min_texts).groupBy("digest", "entity_docs")
+    disclosures = _disclosures(docs, mentioning, alike.agg(F.min("entity").alias("entity")), min_texts, max_disclosure)
+    risky = materialize(disclosures.select("entity", "term"))
     entities = broadcast_if_small(materialize(risky.select("entity").distinct()), F.octet_length("entity"))
-    mentions = mentioning.select("text_hash", F.explode(F.array_distinct("spans.entity")).alias("entity"))
+    mentions = mentioning.select("text_hash", _each_entity())
     exposed = mentioning.join(mentions.join(entities, "entity", "left_semi"), "text_hash", "left_semi")
     # A term can reveal only few entities, whereas an entity can be revealed by many terms, so terms are joined first.
-    held = exposed.select("text_hash", F.explode(_with_classes(_terms(F.col("text")))).alias("term"))
+    held = exposed.select("text_hash", _each_term())
     revealing = lookup(held, risky, "term", "inner").join(mentions, ["text_hash", "entity"], "left_semi")
     classes = revealing.groupBy("text_hash", _general(F.rtrim("term", F.lit("*"))).alias("general"))
     classes = classes.agg(F.collect_set("term").alias("terms"), F.bool_or(F.col("term").endswith("*")).alias("unsafe"))
