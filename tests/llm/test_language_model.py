@@ -81,6 +81,16 @@ def test_odd_rows_under_a_trigram_model_whether_or_not_it_is_broadcast(spark, br
     assert found == [pytest.approx((doc_id, *exact.scores(text))) for doc_id, text in rows]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [language_model.BROADCAST_BYTES, 0])
+def test_bigrams_whose_keys_agree_in_half_their_bits_are_counted_apart(spark, broadcast_bytes):
+    # The keys of these made-up bigrams have the same bucket and the same low 32 bits.
+    common, unseen = "w1210 w643", "w1038 w250"
+    training = [common, *unseen.split()] * 500
+    model = language_model.train_model(frame(spark, training), bits_per_insertion=2000)
+    found = tuples(language_model.score_texts(frame(spark, [unseen]), model, broadcast_bytes=broadcast_bytes))
+    assert found == [pytest.approx((0, *ExactModel(training, 2).scores(unseen)))]
+
+
 def test_empty_tables(spark):
     model = language_model.train_model(frame(spark, []))
     assert tuples(language_model.score_texts(frame(spark, ["a b"]), model)) == [(0, 3, 0, 0.0, 0.0)]

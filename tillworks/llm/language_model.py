@@ -31,8 +31,7 @@ ORDER = 2
 PRIOR_WEIGHT = 1000.0
 BROADCAST_BYTES = 192 << 20
 _END = 0x5EED_0F_7E47_E2D1
-_LOW_BITS = (1 << 32) - 1
-_KEYS = "bucket int, high array<int>, low array<int>"
+_KEYS = "bucket int, key array<long>"
 _ANSWERS = "asker long, bucket int, level array<tinyint>, exact array<long>"
 _PARTS = "bucket int, bits binary, words binary, counts binary, tokens long, vocabulary long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
@@ -64,20 +63,9 @@ def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> 32) + (1 << 31)) * buckets >> 32
 
 
-def _within_part(keys: np.ndarray) -> np.ndarray:
-    """In its part, an n-gram goes by half its key, which errs far less often than the filter. Words keep all of it."""
-    return np.where(keys & 1 == 1, keys, keys & _LOW_BITS)
-
-
 def _send(keys: np.ndarray, buckets: int, **fields: np.ndarray) -> pa.RecordBatch:
-    """Address keys to their parts. If words and n-grams aren't mixed, the unused halves compress to nothing."""
-    high = (_within_part(keys) >> 32).astype(np.int32)
-    return pack(_bucket_of(keys, buckets), high=high, low=keys.astype(np.int32), **fields)
-
-
-def _received(sent: pa.Table) -> np.ndarray:
-    high, low = unpack(sent, "high", "low")
-    return np.left_shift(high, 32, dtype=np.int64) | low.view(np.uint32)
+    """Address keys to their parts."""
+    return pack(_bucket_of(keys, buckets), key=keys, **fields)
 
 
 def _count_shard(order: int, buckets: int, shard: pa.RecordBatch) -> pa.RecordBatch:
@@ -88,7 +76,7 @@ def _count_shard(order: int, buckets: int, shard: pa.RecordBatch) -> pa.RecordBa
 
 
 def _build_part(bits_per_insertion: int, bucket: pa.Table) -> pa.Table:
-    keys, (counts,) = _received(bucket), unpack(bucket, "count")
+    keys, counts = unpack(bucket, "key", "count")
     order = np.argsort(keys)
     keys, bounds = runs(keys[order])
     counts, is_word = np.add.reduceat(counts[order], bounds[:-1], dtype=np.int64), keys & 1 == 1
@@ -120,7 +108,7 @@ def _probe_broadcast(parts: dict[int, Broadcast], buckets: int, keys: np.ndarray
     numbers, bounds = runs(_bucket_of(keys, buckets))
     for number, start, end in zip(numbers.tolist(), bounds, bounds[1:]):
         if number in parts:
-            levels[start:end], exact[start:end] = _probe_part(parts[number].value, _within_part(keys[start:end]))
+            levels[start:end], exact[start:end] = _probe_part(parts[number].value, keys[start:end])
     return levels, exact
 
 
@@ -201,8 +189,8 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, estimator: _Estimat
         return asked.append_column("asker", pa.repeat(group["group"][0], len(asked)))
 
     def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
-        found = _probe_part(next(iter(part.to_pylist()), None), _received(asked))
-        levels, exact = (lists(bounds_of(pc.list_value_length(asked["low"])), values) for values in found)
+        found = _probe_part(next(iter(part.to_pylist()), None), *unpack(asked, "key"))
+        levels, exact = (lists(bounds_of(pc.list_value_length(asked["key"])), values) for values in found)
         return pa.table({"asker": asked["asker"], "bucket": asked["bucket"], "level": levels, "exact": exact})
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
