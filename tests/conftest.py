@@ -76,3 +76,9 @@ def many_tasks(settings):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def all_large(monkeypatch):
+    """Treat every stored table as large, so that its rows are screened before a join."""
+    monkeypatch.setattr("tillworks.operators.screening.LARGE_BYTES", 0)
