@@ -2,6 +2,7 @@
 
 from tests.support import land, tuples, week
 from tillworks.datasets import STORES
+from tillworks.intake import registration
 from tillworks.sources.catalog import crawl
 
 
@@ -16,3 +17,16 @@ def test_a_crawl_finds_headers_without_a_scan_of_the_raw_files(spark, lake, tmp_
     crawl(lake, STORES)
     headers = tuples(lake.table("raw_stores_headers"), "source_file", "header_line")
     assert headers == [("a+b 10:30.csv", long_header), ("b.csv", "city")]
+
+
+def crawl_two_full_scans(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(registration, "FILES_PER_SCAN", 4)
+    for number in range(6):
+        land(tmp_path, "stores", week(number // 2), f"S{number},Lund", "S0,", header="id,city", name=f"{number}.csv")
+    return registration.crawl_raw_area(lake)
+
+
+def test_values_are_counted_once_across_scans(lake, tmp_path, monkeypatch):
+    inventory = registration.column_inventory(lake, crawl_two_full_scans(lake, tmp_path, monkeypatch))
+    figures = tuples(inventory, "column_name", "row_count", "null_count", "distinct_count")
+    assert figures == [("city", 12, 6, 1), ("id", 12, 0, 6)]
