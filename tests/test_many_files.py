@@ -30,3 +30,11 @@ def test_values_are_counted_once_across_scans(lake, tmp_path, monkeypatch):
     inventory = registration.column_inventory(lake, crawl_two_full_scans(lake, tmp_path, monkeypatch))
     figures = tuples(inventory, "column_name", "row_count", "null_count", "distinct_count")
     assert figures == [("city", 12, 6, 1), ("id", 12, 0, 6)]
+
+
+def test_records_are_counted_a_few_folders_at_a_time(lake, tmp_path, monkeypatch):
+    crawl_two_full_scans(lake, tmp_path, monkeypatch)
+    scans, store = [], registration.materialize
+    monkeypatch.setattr(registration, "materialize", lambda *given: scans.append(store(*given)) or scans[-1])
+    assert tuples(registration.folder_inventory(lake), "files", "records") == [(2, 4)] * 3
+    assert [tuples(scan, "load_date") for scan in scans] == [[(week(0),), (week(1),)], [(week(2),)]]
