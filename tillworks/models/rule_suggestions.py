@@ -9,7 +9,9 @@ import json
 import re
 from collections.abc import Iterator
 from datetime import date
+from functools import reduce
 from itertools import groupby
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, per_dataset
 from tillworks.functions.numbers import is_finite
+from tillworks.functions.sql import identifier
 from tillworks.functions.text import fold_lower, is_filled
 from tillworks.operators.frames import no_rows
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset, Field, NotBlank, declared_rule
+from tillworks.operators.screening import among
 from tillworks.operators.validation import well_formed
 from tillworks.plans.retail import sales, staged
 from tillworks.scratch import materialize
@@ -71,31 +75,40 @@ def _closed_sets(values: DataFrame, totals: DataFrame) -> dict[str, list[str]]:
     return _covering_lists(listed.select("column_name", "commonest.*"), totals)
 
 
-def _usual_forms(values: DataFrame, totals: DataFrame) -> dict[str, list[str]]:
-    form = F.translate("value", digits + ascii_uppercase + ascii_lowercase, "9" * 10 + "A" * 26 + "a" * 26)
-    forms = values.where(F.trim("value") == F.col("value")).groupBy("column_name", form.alias("entry")).agg(*_sums())
+def _usual_forms(forms: DataFrame, totals: DataFrame) -> dict[str, list[str]]:
+    unpadded = forms.where(F.trim("value") == F.col("value")).withColumnRenamed("value", "entry")
     share = F.greatest(*(F.try_divide(name, f"all.{name}") for name in ("rows", "sales_lines")))
-    return _covering_lists(forms.join(totals, "column_name").where(share >= USUAL_SHARE), totals)
+    return _covering_lists(unpadded.join(totals, "column_name").where(share >= USUAL_SHARE), totals)
+
+
+def _tallies(past: DataFrame, columns: list[str], counted: Column) -> DataFrame:
+    """The stored rows and sales lines of the columns' filled cells, by what is ``counted`` of their ``value``."""
+    cells = past.unpivot(["sales_lines"], columns, "column_name", "value").where(is_filled("value"))
+    tallied = cells.withColumns({"value": counted, "rows": F.lit(1)})
+    return materialize(tallied.groupBy("column_name", "value").agg(*_sums()))
 
 
 def _text_rules(past: DataFrame, dataset: Dataset, total: int) -> Iterator[dict]:
+    """A form has the length and padding of its values. Only lists need the values themselves, and ids get no list."""
     columns = [column for column in dataset.columns if column not in dataset.types]
-    cells = past.unpivot(["sales_lines"], columns, "column_name", "value").where(is_filled("value"))
-    values = materialize(cells.withColumn("rows", F.lit(1)).groupBy("column_name", "value").agg(*_sums()))
+    form = F.translate("value", digits + ascii_uppercase + ascii_lowercase, "9" * 10 + "A" * 26 + "a" * 26)
+    all_forms = _tallies(past, columns, form)
     figures = (
         F.struct(*_sums()).alias("all"),
         F.sum(F.when(F.trim("value") == F.col("value"), F.col("rows")).otherwise(0)).alias("unpadded"),
         F.percentile(F.length("value"), MIN_SUPPORT, F.col("rows")).alias("usual_length"),
     )
     # One row per column.
-    totals = F.broadcast(materialize(values.groupBy("column_name").agg(*figures)))
-    closed, forms = _closed_sets(values, totals), _usual_forms(values, totals)
-    mandatory = {rule.column for rule in dataset.rules if isinstance(rule, NotBlank)}
+    totals = F.broadcast(materialize(all_forms.groupBy("column_name").agg(*figures)))
     ids = {dataset.id_column, *(rule.column for rule in dataset.references)}
+    listable = [column for column in columns if column not in ids]
+    closed = _closed_sets(_tallies(past, listable, F.col("value")), totals) if listable else {}
+    forms = _usual_forms(all_forms, totals)
+    mandatory = {rule.column for rule in dataset.rules if isinstance(rule, NotBlank)}
     for column, filled, unpadded, _ in sorted(totals.collect()):
         if column not in mandatory and filled.rows >= total * MIN_SUPPORT:
             yield {"rule": "not_blank", "column": column}
-        if column in closed and column not in ids:
+        if column in closed:
             yield {"rule": "one_of", "column": column, "values": closed[column]}
         elif column in forms:
             yield {"rule": "matches", "column": column, "pattern": "|".join(map(_pattern, forms[column]))}
@@ -134,29 +147,36 @@ def suggest_rules(raw: DataFrame, passing: DataFrame, fact: DataFrame, dataset:
     """
     key, is_past = dataset.id_column, F.col("load_date") < newest.isoformat()
     sold = materialize(fact.groupBy(key).agg(F.count("*").alias("sales_lines")))
-    past = materialize(lookup(well_formed(raw, dataset).where(is_past), sold, key).fillna({"sales_lines": 0}))
+    past = well_formed(raw, dataset).where(is_past).select(*dataset.columns, "load_date")
+    past = materialize(lookup(past, sold, key).fillna({"sales_lines": 0}), packed=True)
     total, sales_lines = past.agg(F.count("*"), F.sum("sales_lines")).first()
     declarations = [*_text_rules(past, dataset, total), *_range_rules(past, dataset, sales_lines or 0)]
     if not declarations:
         return no_rows(raw.sparkSession, _SCHEMA)
 
-    def trial(declaration: dict) -> Column:
+    def is_broken(declaration: dict) -> Column:
         rule = declared_rule(declaration)
-        field = Field.of(rule.column, dict(passing.dtypes)[rule.column])
-        broken = F.expr(rule.broken(field))
+        return F.expr(rule.broken(Field.of(rule.column, dict(passing.dtypes)[rule.column])))
+
+    earlier_rows = passing.where(is_past).count()
+    flagged = materialize(passing.where(reduce(or_, map(is_broken, declarations))))
+
+    def trial(declaration: dict) -> Column:
+        rule, broken = declared_rule(declaration), is_broken(declaration)
         return F.struct(
             F.lit(rule.column).alias("column_name"),
             F.lit(declaration["rule"]).alias("rule"),
             F.lit(json.dumps(declaration, ensure_ascii=False)).alias("declaration"),
             F.lit(total).cast("bigint").alias("learned_from"),
-            (1 - F.try_divide(F.count_if(broken & is_past), F.count_if(is_past))).alias("past_support"),
+            (1 - F.try_divide(F.count_if(broken & is_past), F.lit(earlier_rows))).alias("past_support"),
             F.count_if(broken).alias("flagged_rows"),
             F.count_if(broken & ~is_past).alias("flagged_newest"),
             F.coalesce(F.sum(F.when(broken, F.col("sales_lines"))), F.lit(0)).alias("sales_lines_lost"),
-            F.min(F.when(broken, F.col(field.raw).cast("string"))).alias("example"),
+            F.min(F.when(broken, F.col(identifier(rule.column)).cast("string"))).alias("example"),
         )
 
-    trials = lookup(passing, sold, key).agg(F.array(*map(trial, declarations)).alias("trials"))
+    weighed = lookup(flagged, among(sold, flagged.select(key)), key)
+    trials = weighed.agg(F.array(*map(trial, declarations)).alias("trials"))
     return trials.select(F.inline("trials")).where(F.col("past_support") >= MIN_SUPPORT)
 
 
@@ -164,5 +184,5 @@ def suggest_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed patterns, ranges and allowed values per dataset, with the staged rows and sales that each would cost."""
     source = open_source(spark, data_dir)
     newest = source.newest_load(*DATASETS)
-    fact = materialize(sales(source).select(*(dataset.id_column for dataset in DATASETS)))
+    fact = materialize(sales(source).select(*(dataset.id_column for dataset in DATASETS)), packed=True)
     return per_dataset(lambda each: suggest_rules(source.rows(each), staged(source, each), fact, each, newest))
