@@ -1,5 +1,7 @@
 """Sales by region: subtotals, best sellers, buying customers and order values."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillworks.plans.reports import total_sales
 from tillworks.plans.retail import read_sales, sales
 from tillworks.plans.star import DIM_PRODUCTS, DIM_STORES, FACT_SALES, trial_star
 from tillworks.scratch import materialize
+from tillworks.session import size_shuffles, with_small_tasks
 from tillworks.sources.partitions import replace_folder
 from tillworks.sources.raw import open_source
 
@@ -26,9 +29,12 @@ def subtotals(lake: Lake) -> DataFrame:
     """Sales, units, orders and customers of the stored star, from the grand total down to store and category.
 
     An order has one customer, so rows fold into orders and orders into customers. Both distinct counts
-    then are plain counts, and the fact isn't copied once more for each.
+    then are plain counts, and the fact isn't copied once more for each. A task holds a group for
+    nearly every row that it reads, so tasks are kept small, also that of a product in every basket.
     """
+    spark, lake = lake.spark, replace(lake, spark=with_small_tasks(lake.spark))
     fact = lake.table(FACT_SALES.name).drop("store_region", "category")
+    size_shuffles(lake.spark, fact.count())
     stores = lake.table(DIM_STORES.name).select("store_id", F.col("region").alias("store_region"))
     products = lake.table(DIM_PRODUCTS.name).select("product_id", "category")
     depth = (len(_LEVELS) - F.bit_count(F.grouping_id())).alias("depth")
@@ -45,12 +51,13 @@ def subtotals(lake: Lake) -> DataFrame:
     depths = F.when(F.col("depth") == 2, F.lit([0, 1, 2])).otherwise(F.array("depth"))
     shown = {name: F.when(F.col("depth") >= level, F.col(name)) for level, name in enumerate(_LEVELS, start=1)}
     sums.append(F.sum("order_count").alias("order_count"))
-    return (
+    totals = (
         customers.withColumn("depth", F.explode(depths))
         .withColumns(shown)
         .groupBy("depth", *_LEVELS)
         .agg(*sums, F.count_distinct("customer_id").alias("customer_count"))
     )
+    return materialize(totals, spark)
 
 
 def best_sellers(fact: DataFrame, count: int = 10) -> DataFrame:
