@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.datasets import DATASETS, ORDER_ITEMS, ORDERS
 from tillworks.lake import Lake
-from tillworks.operators.joins import mark_present
+from tillworks.operators.screening import lookup_rare
 from tillworks.operators.validation import passed_rows
 from tillworks.plans.repair import run_repair
 from tillworks.plans.reports import REPORTS, report_table
@@ -48,9 +48,11 @@ def rebuild_star_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     WarehouseRun(lake, run_date, source).run()
     decisions = map_concurrently(lambda dataset: run_repair(lake, dataset, run_date, source), repaired)
     rebuild_star(lake, run_date)
-    fact = lake.table(FACT_SALES.name)
-    for dataset, decided in zip(repaired, decisions):
-        fact = mark_present(fact, passed_rows(decided).select(dataset.id_column), dataset.name)
+    marks = {
+        each.id_column: passed_rows(decided).select(each.id_column, F.lit(True).alias(each.name)).distinct()
+        for each, decided in zip(repaired, decisions)
+    }
+    fact = lookup_rare(lake.table(FACT_SALES.name), marks)
     recovered = F.coalesce(*(dataset.name for dataset in repaired), F.lit(False)).alias("recovered")
     ids = ("order_item_id", "order_id", "product_id", "customer_id", "store_id")
     return fact.select(*ids, "order_date", "category", "store_region", "sales_amount", recovered)
