@@ -1,7 +1,9 @@
 """Large results are stored compactly and without a shuffle of their own. All rows are made up."""
 
 from tests.support import tuples
+from tillworks.datasets import STORES
 from tillworks.lake import Table
+from tillworks.plans import validation
 from tillworks.scratch import materialize
 
 
@@ -10,3 +12,11 @@ def test_a_large_partitioned_table_is_written_by_the_tasks_that_make_it(spark, l
     lake.save_table(Table("things", "things", columns="id bigint, month int", partition_by=("month",)), rows)
     assert len(lake.table("things").inputFiles()) == 4
     assert tuples(lake.table("things")) == tuples(rows)
+
+
+def test_checked_rows_are_packed_in_scratch_space(spark, lake, monkeypatch):
+    files = []
+    monkeypatch.setattr(validation, "count_by_reason", lambda stored: files.extend(stored.inputFiles()) or {None: 1})
+    checked = spark.sql("SELECT 'S1' AS store_id, string(NULL) AS error_reason")
+    validation.store_outcomes(checked, STORES, lake.outputs("stores", "trial"))
+    assert files and all(file.endswith(".zstd.parquet") for file in files)

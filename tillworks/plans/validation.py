@@ -42,7 +42,7 @@ def store_outcomes(
     The ``rejected_only`` columns are kept out of staging.
     """
     with scratch_scope(checked.sparkSession):
-        stored = materialize(checked)
+        stored = materialize(checked, packed=True)
         tally = count_by_reason(stored)
         if not tally and not allow_empty:
             raise SourceError(EMPTY_SOURCE)
