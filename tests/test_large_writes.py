@@ -1,10 +1,12 @@
 """Large results are stored compactly and without a shuffle of their own. All rows are made up."""
 
-from tests.support import tuples
-from tillworks.datasets import STORES
+from tests.support import land_small_shop, tuples
+from tillworks.datasets import DATASETS, STORES
+from tillworks.incremental.fact import GrowingFact
 from tillworks.lake import Table
 from tillworks.plans import validation
 from tillworks.scratch import materialize
+from tillworks.sources.raw import CsvFolders
 
 
 def test_a_large_partitioned_table_is_written_by_the_tasks_that_make_it(spark, lake, all_large):
@@ -20,3 +22,12 @@ def test_checked_rows_are_packed_in_scratch_space(spark, lake, monkeypatch):
     checked = spark.sql("SELECT 'S1' AS store_id, string(NULL) AS error_reason")
     validation.store_outcomes(checked, STORES, lake.outputs("stores", "trial"))
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_a_large_batch_of_sales_is_not_gathered_by_month(spark, lake, tmp_path, monkeypatch):
+    land_small_shop(tmp_path)
+    monkeypatch.setattr("tillworks.incremental.fact.is_large", lambda rows: True)
+    monkeypatch.delattr("tillworks.sources.partitions.by_partition")
+    fact, source = GrowingFact(lake), CsvFolders(spark, lake.raw)
+    fact.merge("1", {dataset: source.rows(dataset) for dataset in DATASETS})
+    assert tuples(fact.read(), "order_item_id", "order_month") == [("L1", 12), ("L2", 12), ("L3", 1)]

@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 from tillworks.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from tillworks.lake import Lake
 from tillworks.operators.rules import Dataset
+from tillworks.operators.screening import is_large
 from tillworks.operators.validation import REASON, check_fields, first_arrivals
 from tillworks.plans.retail import FACT_COLUMNS, FACT_SCHEMA, join_sales
 from tillworks.plans.star import STAGING_COLUMNS
 from tillworks.scratch import materialize
-from tillworks.session import map_concurrently
+from tillworks.session import map_concurrently, with_small_tasks
 from tillworks.sources.batches import BatchFolders
 from tillworks.sources.ledger import KeyLedger
 from tillworks.sources.merge_log import Merge, MergeLog
@@ -68,9 +69,9 @@ class GrowingFact:
         """
         admitted = self.admit(label, arrivals)
         lines = admitted[ORDER_ITEMS].where("sound").unionByName(self.waiting.read_last(before=label))
-        matched = materialize(self._match(lines))
+        matched = materialize(self._match(lines), with_small_tasks(self._lake.spark), packed=True)
         sales = matched.where("sound").select(*FACT_COLUMNS, "orders_load_date", F.lit(label).alias("batch"))
-        replace_partitions(sales, self._location, "order_year", "order_month", "batch")
+        replace_partitions(sales, self._location, "order_year", "order_month", "batch", gather=not is_large(matched))
         self.waiting.write(label, matched.where(F.col("sound").isNull()).select(*lines.columns))
         return sales
 
@@ -87,7 +88,7 @@ class GrowingFact:
 
     def _match(self, lines: DataFrame) -> DataFrame:
         """Join lines to their parents. ``sound`` is false if one is faulty, else null if one is yet to come."""
-        rows = {ORDER_ITEMS: lines, ORDERS: materialize(self._ledgers[ORDERS].find(lines))}
+        rows = {ORDER_ITEMS: lines, ORDERS: materialize(self._ledgers[ORDERS].find(lines), packed=True)}
         for parent, child in ((PRODUCTS, ORDER_ITEMS), (CUSTOMERS, ORDERS), (STORES, ORDERS)):
             rows[parent] = self._ledgers[parent].find(rows[child])
         flags = (F.col(f"{parent.name}_sound") for parent in rows if parent is not ORDER_ITEMS)
