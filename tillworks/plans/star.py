@@ -15,6 +15,7 @@ from tillworks.operators.profiling import column_counts
 from tillworks.operators.rules import Dataset
 from tillworks.plans import retail
 from tillworks.session import map_concurrently
+from tillworks.sources.partitions import replace_folder
 from tillworks.sources.raw import open_source
 
 STAGING_COLUMNS = {
@@ -102,7 +103,7 @@ def trial_staging(spark: SparkSession, data_dir: str, datasets: Iterable[Dataset
     lake, source, run_date = Lake.temporary(spark), open_source(spark, data_dir), date.today()
 
     def stage(dataset: Dataset) -> None:
-        retail.staged(source, dataset).write.parquet(lake.run_outputs(dataset.name, run_date).staging)
+        replace_folder(retail.staged(source, dataset), lake.run_outputs(dataset.name, run_date).staging)
         declare_staging(lake, run_date, [dataset])
 
     map_concurrently(stage, datasets)
