@@ -4,10 +4,12 @@ import pytest
 
 from tests.support import land_small_shop
 from tillworks.analytics import regions
+from tillworks.models import unusual_orders
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 QUERIES = [
     (regions, "sales_rollup"),
+    (unusual_orders, "score_unusual_orders"),
 ]
 
 

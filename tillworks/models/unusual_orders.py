@@ -9,6 +9,7 @@ from tillworks.functions.numbers import is_finite
 from tillworks.operators.joins import lookup
 from tillworks.plans.retail import read_sales
 from tillworks.scratch import materialize
+from tillworks.session import size_shuffles, with_small_tasks
 
 _PEERS = {"customer": "customer_id", "store": "store_id", "season": "week"}
 # So many average orders are added to each peer group, which lets a small group lean on the whole chain.
@@ -44,7 +45,10 @@ def unusual_orders(fact: DataFrame, limit: float = 4.0) -> DataFrame:
     """
     measures = _measures()
     columns = ("order_id", "customer_id", "store_id", "order_date", "product_id", "sales_amount", "load_date")
-    lines = materialize(fact.select(*columns, F.when(is_finite("unit_price"), F.log("unit_price")).alias("price")))
+    price = F.when(is_finite("unit_price"), F.log("unit_price")).alias("price")
+    # A task holds a group for nearly every line that it reads, also that of a product in every basket.
+    lines = materialize(fact.select(*columns, price), with_small_tasks(fact.sparkSession), packed=True)
+    size_shuffles(lines.sparkSession, lines.count())
     usual = lines.groupBy("product_id").agg(F.percentile_approx("price", 0.5).alias("usual"))
     excess = F.col("price") - F.col("usual")
     baskets = lookup(lines, usual, "product_id").groupBy("order_id", "customer_id", "store_id", "order_date").agg(
@@ -82,12 +86,13 @@ def unusual_orders(fact: DataFrame, limit: float = 4.0) -> DataFrame:
         F.round(F.greatest(*(F.abs(f"{peer}_{name}") for name in measures)), 6).alias(f"{peer}_score")
         for peer in _PEERS
     )
-    return compared.withColumn("worst", F.greatest(*findings)).select(
+    scored = compared.withColumn("worst", F.greatest(*findings)).select(
         *baskets.drop("load_date", "price").columns,
         *peer_scores,
         "worst.*",
         (F.col("worst.score") >= limit).alias("flagged"),
     )
+    return materialize(scored, fact.sparkSession, packed=True)
 
 
 def score_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
