@@ -8,6 +8,7 @@ from tillworks.queries import find_queries
 
 NAMES = [
     "build_fact_sales",
+    "fact_dropped_items",
 ]
 
 

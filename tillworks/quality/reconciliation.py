@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillworks.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from tillworks.functions.numbers import is_finite, sum_where
-from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset
+from tillworks.operators.screening import lookup_rare
 from tillworks.operators.validation import REASON, check, first_arrivals, rejected_rows, staged_rows, typed
 from tillworks.plans.retail import checked
 from tillworks.scratch import materialize
@@ -31,14 +31,16 @@ def _with_rejected_parent(source: RawSource) -> DataFrame:
         judged = check(firsts, dataset.allowing_duplicates(), source.parents(dataset))
         return judged.withColumn(role, F.when(F.col(REASON).isNotNull(), loss))
 
-    def with_loss(rows: DataFrame, parent: Dataset, role: str) -> DataFrame:
-        return lookup(rows, rejected_rows(first_rows(parent, role)).select(parent.id_column, role), parent.id_column)
+    def lost(parent: Dataset, role: str) -> DataFrame:
+        return rejected_rows(first_rows(parent, role)).select(parent.id_column, role)
 
-    orders = with_loss(with_loss(first_rows(ORDERS, "order"), STORES, "store"), CUSTOMERS, "customer")
+    lost_parents = {"store_id": lost(STORES, "store"), "customer_id": lost(CUSTOMERS, "customer")}
+    orders = lookup_rare(first_rows(ORDERS, "order"), lost_parents)
     roles = ("order", "customer", "store")
     # Stored, they have a measured size, so the lines needn't be shuffled to meet them.
     lost_orders = materialize(orders.where(F.coalesce(*roles).isNotNull()).select("order_id", *roles))
-    lines = lookup(with_loss(checked(source, ORDER_ITEMS), PRODUCTS, "product"), lost_orders, "order_id")
+    lost_parents = {"product_id": lost(PRODUCTS, "product"), "order_id": lost_orders}
+    lines = lookup_rare(checked(source, ORDER_ITEMS), lost_parents)
     return lines.withColumn("loss", F.coalesce("order", "product", "customer", "store"))
 
 
