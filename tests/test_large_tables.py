@@ -9,6 +9,7 @@ from tillworks.queries import find_queries
 NAMES = [
     "build_fact_sales",
     "fact_dropped_items",
+    "repair_rejected_order_items",
 ]
 
 

@@ -12,6 +12,7 @@ from tillworks.functions.mending import mend_count, mend_date, mend_price, mend_
 from tillworks.lake import Lake
 from tillworks.operators.joins import lookup
 from tillworks.operators.rules import Dataset
+from tillworks.operators.screening import among
 from tillworks.operators.validation import REASON, check, first_arrivals, passed_rows, rejected_rows, staged_rows, typed
 from tillworks.plans.audit import Tally, run_audited
 from tillworks.plans.validation import count_by_reason, run_validation
@@ -39,9 +40,10 @@ def mend(rejected: DataFrame, dataset: Dataset) -> DataFrame:
 def recheck(mended: DataFrame, dataset: Dataset, staged: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Give mended rows a new ``error_reason``. An id belongs to its staged row, else to its first sound one."""
     key, rows = dataset.id_column, materialize(check(mended, dataset.allowing_duplicates(), parents))
+    rivals = among(staged.select(key, F.col("line_id").alias("_staged_line")), passed_rows(rows).select(key))
     owners = (
         first_arrivals(passed_rows(rows), dataset)
-        .join(staged.select(key, F.col("line_id").alias("_staged_line")), key, "left")
+        .join(rivals, key, "left")
         .select(key, F.coalesce("_staged_line", "line_id").alias("_owner"))
     )
     reason = F.coalesce(REASON, F.when(F.col("_owner") != F.col("line_id"), dataset.unique.reason))
@@ -67,8 +69,9 @@ def run_repair(lake: Lake, dataset: Dataset, run_date: date, source: RawSource |
 
     def work() -> Tally:
         staged = spark.read.parquet(outputs.staging)
-        decided = decide(staged)
-        recovered = staged_rows(decided, dataset).join(staged, dataset.id_column, "left_anti")
+        decided, key = decide(staged), dataset.id_column
+        sound = staged_rows(decided, dataset)
+        recovered = sound.join(among(staged.select(key), sound.select(key)), key, "left_anti")
         recovered.to(staged.schema).write.parquet(outputs.staging, "append")
         as_received = {column: F.col("raw")[column] for column in decided.select("raw.*").columns}
         replace_folder(rejected_rows(decided).withColumns(as_received).drop("raw"), outputs.rejected)
