@@ -1,7 +1,7 @@
 """Large results are stored compactly and without a shuffle of their own. All rows are made up."""
 
-from tests.support import land_small_shop, tuples
-from tillworks.datasets import DATASETS, STORES
+from tests.support import land_small_shop, tuples, week
+from tillworks.datasets import DATASETS, ORDER_ITEMS, STORES
 from tillworks.incremental.fact import GrowingFact
 from tillworks.lake import Table
 from tillworks.plans import validation
@@ -31,3 +31,12 @@ def test_a_large_batch_of_sales_is_not_gathered_by_month(spark, lake, tmp_path,
     fact, source = GrowingFact(lake), CsvFolders(spark, lake.raw)
     fact.merge("1", {dataset: source.rows(dataset) for dataset in DATASETS})
     assert tuples(fact.read(), "order_item_id", "order_month") == [("L1", 12), ("L2", 12), ("L3", 1)]
+
+
+def test_a_large_validation_makes_no_second_copy_of_its_rows(spark, lake, tmp_path, all_large, monkeypatch):
+    land_small_shop(tmp_path)
+    monkeypatch.delattr(validation, "materialize")
+    outputs = validation.run_validation(lake, ORDER_ITEMS, week(0))
+    assert tuples(spark.read.parquet(outputs.staging), "order_item_id") == [("L1",), ("L2",), ("L3",), ("L4",)]
+    assert tuples(spark.read.parquet(outputs.rejected), "error_reason") == [("invalid order_id foreign key",)]
+    assert tuples(validation.audit_records(lake, week(0), [ORDER_ITEMS]), "valid_rows", "invalid_rows") == [(4, 1)]

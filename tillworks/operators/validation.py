@@ -58,6 +58,11 @@ def check(
     return checked if clear is None else materialize(checked).union(with_reason(by_fields(clear), "_field_rule"))
 
 
+def is_screened(rows: DataFrame, dataset: Dataset) -> bool:
+    """Whether ``check`` reads these rows at once and stores the outcome of its joins, leaving only scans to do."""
+    return bool(dataset.unique or dataset.references) and is_large(rows)
+
+
 def broken_rules(rows: DataFrame, dataset: Dataset, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The rows unchanged, plus ``broken``: the numbers, from 1 and ascending, of all rules each breaks."""
     with_values, own = _field_conditions(rows, dataset)
@@ -204,7 +209,7 @@ def _triage(
 ) -> _Triage:
     """Set the suspects of a large table apart. They include every copy of a repeated key."""
     known = _known_keys(rows, dataset, parents)
-    if not (dataset.unique or known) or not is_large(rows):
+    if not is_screened(rows, dataset):
         return _Triage(rows, known)
     rows = rereadable(rows)
     unknown = {rule: materialize(_unknown_keys(rows, rule.column, keys)) for rule, keys in known.items()}

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillworks.datasets import BY_NAME, CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, TIERS, parents_of
 from tillworks.lake import Lake, Outputs
 from tillworks.operators.rules import Dataset
-from tillworks.operators.validation import REASON, check, rejected_rows, staged_rows
+from tillworks.operators.validation import REASON, check, is_screened, rejected_rows, staged_rows
 from tillworks.plans.audit import Tally, read_records, run_audited
 from tillworks.scratch import materialize, scratch_scope
 from tillworks.session import concurrently, map_concurrently
@@ -34,21 +34,24 @@ def store_outcomes(
     allow_empty: bool = False,
     partition_by: Sequence[str] = (),
     rejected_only: Sequence[str] = (),
+    screened: bool = False,
 ) -> Tally:
     """Write checked rows to staging and rejected, and count them by reason.
 
     The rules are evaluated once, into scratch space, and the counts and both folders come from that
     one result. A source that can't be read therefore fails before any earlier output is replaced.
+    A ``screened`` check has done that itself, and its rows are written by the tasks that scan them.
     The ``rejected_only`` columns are kept out of staging.
     """
     with scratch_scope(checked.sparkSession):
-        stored = materialize(checked, packed=True)
+        stored = checked if screened else materialize(checked, packed=True)
         tally = count_by_reason(stored)
         if not tally and not allow_empty:
             raise SourceError(EMPTY_SOURCE)
+        rejected = rejected_rows(stored) if screened else rejected_rows(stored).hint("rebalance")
         concurrently(
             lambda: replace_folder(staged_rows(stored, dataset).drop(*rejected_only), outputs.staging, *partition_by),
-            lambda: replace_folder(rejected_rows(stored).hint("rebalance"), outputs.rejected, *partition_by),
+            lambda: replace_folder(rejected, outputs.rejected, *partition_by),
         )
     return tally
 
@@ -67,8 +70,9 @@ def run_validation(
 
     def validate() -> Tally:
         with scratch_scope(lake.spark):
-            checked = check(source.read_anew(dataset), dataset, source.parents(dataset))
-            return store_outcomes(checked, dataset, outputs, allow_empty)
+            rows = source.read_anew(dataset)
+            checked = check(rows, dataset, source.parents(dataset))
+            return store_outcomes(checked, dataset, outputs, allow_empty, screened=is_screened(rows, dataset))
 
     def list_skipped() -> None:
         skipped, folder = source.skipped_files(dataset), lake.path("skipped", dataset.name, f"run_date={run_date}")
