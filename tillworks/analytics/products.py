@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import is_finite, to_cents
-from tillworks.operators.cooccurrence import frequent_sets, pair_counts, partner_counts
+from tillworks.operators.cooccurrence import Baskets, frequent_sets, gathered, pair_counts, partner_counts
 from tillworks.operators.pagerank import basket_pagerank
 from tillworks.operators.ranking import running_total
 from tillworks.plans.reports import total_sales
@@ -29,9 +29,18 @@ def abc_classes(fact: DataFrame, a_percent: int = 80, b_percent: int = 95) -> Da
     return ranked.select("product_id", "total_sales", share.alias("cumulative_share"), abc_class.alias("abc_class"))
 
 
+def _memberships(fact: DataFrame) -> DataFrame:
+    return fact.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
+
+
 def baskets(fact: DataFrame) -> DataFrame:
     """One stored row per order, as ``basket``, and distinct product, as ``item``."""
-    return materialize(fact.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")).distinct())
+    return materialize(_memberships(fact).distinct())
+
+
+def gathered_baskets(fact: DataFrame) -> Baskets:
+    """``baskets`` with the products of an ordinary order in one row."""
+    return gathered(_memberships(fact))
 
 
 def _basket_count(members: DataFrame) -> int:
@@ -56,8 +65,9 @@ def bundles(members: DataFrame, min_orders: int = 5, one_in: int = 1000) -> Data
     )
 
 
-def centrality(members: DataFrame) -> DataFrame:
+def centrality(members: DataFrame | Baskets) -> DataFrame:
     """Each product's PageRank among products that share baskets, and its number of such neighbours."""
+    members = gathered(members)
     scores, partners = concurrently(lambda: basket_pagerank(members), lambda: materialize(partner_counts(members)))
     return scores.join(partners, "item", "left").select(
         F.col("item").alias("product_id"), "score", F.coalesce("partners", F.lit(0)).alias("neighbours")
@@ -81,4 +91,4 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products scored by how central they are to what customers buy together."""
-    return centrality(baskets(read_sales(spark, data_dir)))
+    return centrality(gathered_baskets(read_sales(spark, data_dir)))

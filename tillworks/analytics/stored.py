@@ -19,5 +19,5 @@ FACT_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "product_abc_classes": products.abc_classes,
     "product_pair_affinity": lambda fact: products.affinities(products.baskets(fact)),
     "frequent_product_sets": lambda fact: products.bundles(products.baskets(fact)),
-    "product_copurchase_rank": lambda fact: products.centrality(products.baskets(fact)),
+    "product_copurchase_rank": lambda fact: products.centrality(products.gathered_baskets(fact)),
 }

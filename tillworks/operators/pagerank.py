@@ -1,46 +1,201 @@
 """PageRank over items that are linked by the baskets they share, without building those links.
 
-An item pays into each of its baskets and draws what the basket holds, less its own payment. An
-iteration therefore costs one row per membership, not one per pair.
+An item pays into each of its baskets and draws what the basket holds, less its own payment. Baskets are dealt into
+blocks and items into shards. An item has one *slot* in each block that it occurs in, however many baskets it has there.
+Slots are numbered once, so an iteration shuffles only arrays of amounts: one amount per slot, there and back.
+
+A large basket is never gathered. It is a single slot, in a block with a negative number, that all its items pay into.
 """
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.cooccurrence import Baskets, gathered
+from tillworks.operators.frames import no_rows, union_all
 from tillworks.operators.joins import lookup
 from tillworks.scratch import materialize
 
-_ITERATIONS_PER_PLAN = 5
+BLOCK_MEMBERS = 8_000_000
+SHARD_SEATS = 1_000_000
+# While there are cores to spare, so many rows are worth a task of their own.
+_ROWS_WORTH_A_TASK = 30_000
+_ITERATIONS_PER_PLAN = 10
+_AMOUNTS = "shard int, block int, amounts array<double>"
+
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def basket_pagerank(members: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def basket_pagerank(members: DataFrame | Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``item``, given one row per ``basket`` and item. Scores add up to 1.
 
     Two items are linked with the number of their common baskets as the weight. An item without
     links hands its score to all items evenly.
     """
-    sizes = members.groupBy("basket").agg((F.count("*") - 1).alias("others"))
-    baskets = materialize(sizes.withColumn("pot", F.monotonically_increasing_id()))
-    seats = lookup(members, baskets, "basket")
-    weights = seats.groupBy("item").agg(F.sum("others").alias("weight"), F.count_if(F.col("others") > 0).alias("pots"))
-    items = materialize(weights.withColumn("node", F.monotonically_increasing_id()))
-    total, unlinked = items.agg(F.count("*"), F.count_if(F.col("weight") == 0)).first()
+    small, large = gathered(members)
+    item_type = dict(large.dtypes)["item"]
+    blocks = _blocks(small, item_type)
+    seats = blocks.where("slot IS NOT NULL").drop("members", "sizes").unionByName(_large_seats(large))
+    shards = _shards(seats, item_type)
+    weights = shards.select(F.explode("weights").alias("weight"))
+    total, unlinked = weights.agg(F.count("*"), F.count_if(F.col("weight") == 0)).first()
     share = 1 / max(total, 1)
 
-    # Each item also has a pot of its own, from which it draws minus what it paid into its baskets.
-    shared = lookup(seats.where(F.col("others") > 0), items, "item").select("node", "pot", "weight", F.lit(1))
-    own = items.where(F.col("weight") > 0).select("node", -1 - F.col("node"), "weight", -F.col("pots"))
-    links = materialize(shared.union(own).toDF("node", "pot", "weight", "draws"))
+    contents = blocks.where("slot IS NULL").select("block", "members", "sizes")
+    routes = shards.where("block IS NOT NULL").select("block", "shard", "slots")
+    by_block, by_shard = union_all([contents, routes]).groupBy("block"), shards.drop("items", "slots").groupBy("shard")
+
+    def circulate(drawn: DataFrame, base: float) -> DataFrame:
+        holdings = by_shard.cogroup(drawn.groupBy("shard"))
+        paid = holdings.applyInArrow(lambda shard, got: _pay(shard, base + damping * _received(shard, got)), _AMOUNTS)
+        return by_block.cogroup(paid.groupBy("block")).applyInArrow(_draw, _AMOUNTS)
 
     # Unlinked items receive only what every item receives, so one number tracks them all.
-    base = share
-    scores = items.select("node", F.lit(base).alias("score"))
+    drawn, base = no_rows(small.sparkSession, _AMOUNTS), share
     for iteration in range(1, iterations + 1):
+        drawn = circulate(drawn, base)
         base = (1 - damping + damping * unlinked * base) * share
-        paid = F.sum(F.col("score") / F.col("weight")).alias("paid")
-        pots = lookup(links, scores, "node", "inner").groupBy("pot").agg(paid)
-        drawn = F.sum(F.col("paid") * F.col("draws"))
-        scores = lookup(links, pots, "pot", "inner").groupBy("node").agg((base + damping * drawn).alias("score"))
         if iteration % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
-    return lookup(items, scores, "node").select("item", F.coalesce("score", F.lit(base)).alias("score"))
+            drawn = materialize(drawn)
+
+    def scores(shard: pa.Table, got: pa.Table) -> pa.Table:
+        return pa.table({"item": pc.list_flatten(shard["items"]), "score": base + damping * _received(shard, got)})
+
+    holdings = shards.drop("slots").groupBy("shard").cogroup(drawn.groupBy("shard"))
+    return holdings.applyInArrow(scores, f"item {item_type}, score double")
+
+
+def _parts(frame: DataFrame, rows: int, rows_per_part: int) -> int:
+    busy_cores = min(frame.sparkSession.sparkContext.defaultParallelism, rows // _ROWS_WORTH_A_TASK)
+    return max(rows // rows_per_part + 1, busy_cores)
+
+
+def _blocks(small: DataFrame, item_type: str) -> DataFrame:
+    """Per block, one row with the ``sizes`` of its baskets and the slots of their ``members``, and one per seat.
+
+    A seat gives an ``item`` its ``slot``, the ``weight`` of its links there, and how many times it ``draws`` from it.
+    """
+    count = _parts(small, small.agg(F.sum(F.size("items"))).first()[0] or 0, BLOCK_MEMBERS)
+    # Baskets with the same least hash share an item, and so a slot. Ranges keep them together unless they are too many.
+    anchor = F.xxhash64(F.array_min(F.transform("items", lambda item: F.xxhash64(item))))
+    dealt = small.withColumn("anchor", F.shiftright(anchor, 40)).repartitionByRange(count, "anchor", "basket")
+    schema = f"block int, slot long, item {item_type}, weight double, draws long, members array<int>, sizes array<int>"
+    numbered = dealt.select(F.spark_partition_id().alias("block"), "items").mapInArrow(_number_slots, schema)
+    return materialize(numbered, packed=True)
+
+
+def _large_seats(large: DataFrame) -> DataFrame:
+    """The seats in large baskets. Each item also has a slot of its own, where it draws minus what it paid into them."""
+    number = F.monotonically_increasing_id()
+    pots = materialize(large.groupBy("basket").agg((F.count("*") - 1.0).alias("weight")).withColumn("slot", number))
+    own = materialize(large.groupBy("item").agg((-F.count("*")).alias("draws")).withColumn("slot", -1 - number))
+    shared = lookup(large, pots, "basket", "inner").drop("basket").withColumn("draws", F.lit(1))
+    block = -1 - F.pmod(F.hash("slot"), F.lit(_parts(large, large.count(), BLOCK_MEMBERS)))
+    return shared.unionByName(own.withColumn("weight", F.lit(0.0))).withColumn("block", block)
+
+
+def _shards(seats: DataFrame, item_type: str) -> DataFrame:
+    """Per shard, one row with its ``items`` and their ``weights``, and one per block with the ``slots`` used there.
+
+    For each seat in that block, ``places`` points into the items and ``ports`` into the slots.
+    """
+    shard = F.pmod(F.hash("item"), F.lit(_parts(seats, seats.count(), SHARD_SEATS)))
+    routes = "block int, slots array<long>, places array<int>, ports array<int>, draws array<long>"
+    schema = f"shard int, items array<{item_type}>, weights array<double>, {routes}"
+    numbered = seats.withColumn("shard", shard).groupBy("shard").applyInArrow(_number_items, schema)
+    return materialize(numbered, packed=True)
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _lists(table: pa.Table, *columns: str) -> Iterator[tuple[np.ndarray, ...]]:
+    return zip(*((cell.values.to_numpy() for cell in table[column]) for column in columns))
+
+
+def _in_order(table: pa.Table, column: str) -> pa.Table:
+    """The rows that have a value in the column, sorted by it."""
+    return table.filter(pc.is_valid(table[column])).sort_by(column)
+
+
+def _number_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (filled := list(batches)):
+        return
+    baskets = pa.Table.from_batches(filled)
+    block, sizes = baskets["block"][0], pc.list_value_length(baskets["items"]).to_numpy()
+    coded = pc.list_flatten(baskets["items"]).dictionary_encode().combine_chunks()
+    members, others = coded.indices.to_numpy(), np.repeat(sizes - 1, sizes)
+    weights = np.bincount(members, others)
+    seats = {
+        "block": pa.repeat(block, len(weights)),
+        "slot": np.arange(len(weights), dtype=np.int64),
+        "item": coded.dictionary,
+        "weight": weights,
+        "draws": (weights > 0).astype(np.int64),
+    }
+    contents = {"block": pa.repeat(block, 1), "members": [members[others > 0]], "sizes": [sizes[sizes > 1]]}
+    yield from pa.concat_tables([pa.table(seats), pa.table(contents)], promote_options="default").to_batches()
+
+
+def _number_items(seats: pa.Table) -> pa.Table:
+    shard, coded = seats["shard"][0], seats["item"].combine_chunks().dictionary_encode()
+    items = {
+        "shard": pa.repeat(shard, 1),
+        "items": pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary),
+        "weights": [np.bincount(coded.indices.to_numpy(), seats["weight"].to_numpy())],
+    }
+    linked = seats.append_column("place", coded.indices).filter(pc.not_equal(seats["draws"], 0))
+    lists = [(name, "list") for name in ("slot", "place", "draws")]
+    blocks = linked.group_by("block", use_threads=False).aggregate(lists)
+    distinct = [np.unique(slots, return_inverse=True) for (slots,) in _lists(blocks, "slot_list")]
+    routes = {
+        "shard": pa.repeat(shard, len(blocks)),
+        "block": blocks["block"],
+        "slots": pa.array([slots for slots, _ in distinct], pa.list_(pa.int64())),
+        "places": blocks["place_list"],
+        "ports": pa.array([ports.astype(np.int32) for _, ports in distinct], pa.list_(pa.int32())),
+        "draws": blocks["draws_list"],
+    }
+    return pa.concat_tables([pa.table(items), pa.table(routes)], promote_options="default")
+
+
+def _received(shard: pa.Table, drawn: pa.Table) -> np.ndarray:
+    """What each item of a shard draws from all its slots."""
+    received = np.zeros(len(_flat(shard["weights"])))
+    routes = _lists(_in_order(shard, "block"), "places", "ports", "draws")
+    for (places, ports, draws), (amounts,) in zip(routes, _lists(drawn.sort_by("block"), "amounts")):
+        np.add.at(received, places, amounts[ports] * draws)
+    return received
+
+
+def _pay(shard: pa.Table, scores: np.ndarray) -> pa.Table:
+    """Per block, what the items of a shard pay into its slots."""
+    routes, payments = _in_order(shard, "block"), scores / np.maximum(_flat(shard["weights"]), 1)
+    amounts = [np.bincount(ports, payments[places]) for places, ports in _lists(routes, "places", "ports")]
+    return routes.select(["shard", "block"]).append_column("amounts", pa.array(amounts, pa.list_(pa.float64())))
+
+
+def _draw(block: pa.Table, paid: pa.Table) -> pa.Table:
+    """The payments into a block, each replaced by what its slot gives back."""
+    if not len(paid):
+        return paid
+    paid = paid.sort_by("shard")
+    slots, amounts = _flat(_in_order(block, "shard")["slots"]), _flat(paid["amounts"])
+    if paid["block"][0].as_py() < 0:
+        _, pots = np.unique(slots, return_inverse=True)
+        drawn = np.bincount(pots, amounts)[pots]
+    else:
+        members, sizes = _flat(block["members"]), _flat(block["sizes"])
+        own = np.bincount(slots, amounts)[members]
+        pots = np.add.reduceat(own, np.cumsum(sizes) - sizes)
+        drawn = np.bincount(members, np.repeat(pots, sizes) - own)[slots]
+    by_shard = pa.ListArray.from_arrays(paid["amounts"].combine_chunks().offsets, drawn)
+    return paid.select(["shard", "block"]).append_column("amounts", by_shard)
