@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tillworks.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from tillworks.operators.joins import lookup
+from tillworks.operators.popular import deferred_lookup
 from tillworks.operators.rules import Dataset
 from tillworks.operators.validation import check, check_fields, first_arrivals, passed_rows, valid_rows
-from tillworks.session import map_concurrently
+from tillworks.session import concurrently, map_concurrently
 from tillworks.sources.raw import RawSource, open_source
 
 FACT_COLUMNS = {
@@ -63,11 +64,16 @@ def staged(source: RawSource, dataset: Dataset) -> DataFrame:
     return valid_rows(source.rows(dataset), dataset, source.parents(dataset))
 
 
-def join_sales(rows_of: Callable[[Dataset], DataFrame], how: str = "inner", carry: Sequence[str] = ()) -> DataFrame:
+def join_sales(
+    rows_of: Callable[[Dataset], DataFrame], how: str = "inner", carry: Sequence[str] = (), wide: bool = False
+) -> DataFrame:
     """Order lines joined with their four parents, given the typed rows of each dataset, one per id.
 
     Besides ``FACT_COLUMNS`` there is ``known_on``, the day on which the last of the five rows was
     loaded. Each parent's ``load_date`` and ``carry`` columns come along, named like ``orders_load_date``.
+
+    ``wide`` is for callers that use all columns. At the price of further scans, the commonest products and stores of
+    large tables then get their names only after the last shuffle.
     """
 
     def attributes(dataset: Dataset) -> DataFrame:
@@ -80,11 +86,16 @@ def join_sales(rows_of: Callable[[Dataset], DataFrame], how: str = "inner", carr
         carried = (f"{column} AS {dataset.name}_{column}" for column in ("load_date", *carry))
         return rows.selectExpr(dataset.id_column, *_PARENT_COLUMNS[dataset], *carried)
 
+    def start(rows: DataFrame, parent: DataFrame, key: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+        return deferred_lookup(rows, parent, key, how) if wide else (lookup(rows, parent, key, how), lambda done: done)
+
     customers, products, stores, orders, lines = map_concurrently(attributes, DATASETS)
-    # Orders meet their store and customer first, so the far more numerous lines move only twice.
-    orders = lookup(lookup(orders, stores, "store_id", how), customers, "customer_id", how)
-    lines = lookup(lines, products, "product_id", how)
-    return lookup(lines, orders, "order_id", how).withColumns(
+    # Orders meet their store and customer first, so the far more numerous lines move twice at most.
+    (orders, with_stores), (lines, with_products) = concurrently(
+        partial(start, orders, stores, "store_id"), partial(start, lines, products, "product_id")
+    )
+    joined = lookup(lines, lookup(orders, customers, "customer_id", how), "order_id", how)
+    return with_products(with_stores(joined)).withColumns(
         {
             "order_year": F.year("order_date"),
             "order_month": F.month("order_date"),

@@ -73,7 +73,7 @@ def _order_days(rows_of: StagedRows) -> DataFrame:
 
 
 def _sales(rows_of: StagedRows) -> DataFrame:
-    return retail.join_sales(rows_of).select(*retail.FACT_COLUMNS)
+    return retail.join_sales(rows_of, wide=True).select(*retail.FACT_COLUMNS)
 
 
 DIM_PRODUCTS = _dimension(PRODUCTS, "product_name", "category")
