@@ -1,6 +1,6 @@
 """Large results are stored compactly and without a shuffle of their own. All rows are made up."""
 
-from tests.support import land_small_shop, tuples, week
+from tests.support import land, land_small_shop, tuples, week
 from tillworks.datasets import DATASETS, ORDER_ITEMS, STORES
 from tillworks.incremental.fact import GrowingFact
 from tillworks.lake import Table
@@ -40,3 +40,19 @@ def test_a_large_validation_makes_no_second_copy_of_its_rows(spark, lake, tmp_pa
     assert tuples(spark.read.parquet(outputs.staging), "order_item_id") == [("L1",), ("L2",), ("L3",), ("L4",)]
     assert tuples(spark.read.parquet(outputs.rejected), "error_reason") == [("invalid order_id foreign key",)]
     assert tuples(validation.audit_records(lake, week(0), [ORDER_ITEMS]), "valid_rows", "invalid_rows") == [(4, 1)]
+
+
+def test_a_large_batch_of_sales_is_written_once_and_only_hopeful_lines_wait(spark, lake, tmp_path, all_large):
+    land_small_shop(tmp_path)
+    land(tmp_path, "orders", week(1), "O4,C9,S1,2025-01-08,", "O5,C2,S9,2025-01-08,")
+    land(tmp_path, "order_items", week(1), "L6,O4,P1,1,10", "L7,O5,P1,1,10", "L8,O9,P3,1,10", "L9,O1,P9,1,10")
+    fact, source = GrowingFact(lake), CsvFolders(spark, lake.raw)
+    added = fact.merge("01", {dataset: source.rows(dataset) for dataset in DATASETS})
+    assert all("/fact/sales/" in file for file in added.inputFiles())
+    assert tuples(added, "order_item_id", "product_name") == [("L1", "Rake"), ("L2", "Mug"), ("L3", "Mug")]
+    assert tuples(fact.waiting.read_last(), "order_item_id") == [("L5",), ("L6",), ("L9",)]
+    land(tmp_path, "products", week(2), "P9,Pail,Garden,4")
+    late = CsvFolders(spark, lake.raw).only([week(2)])
+    added = fact.merge("02", {dataset: late.rows(dataset) for dataset in (PRODUCTS, ORDER_ITEMS)})
+    assert tuples(added, "order_item_id", "product_name") == [("L9", "Pail")]
+    assert tuples(fact.waiting.read_last(), "order_item_id") == [("L5",), ("L6",)]

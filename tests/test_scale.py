@@ -98,6 +98,15 @@ def test_a_ledger_lookup_does_not_shuffle_the_history(spark, lake, cluster_like)
     assert found.count() == 30
 
 
+def test_a_ledger_names_missing_keys_without_shuffling_the_history(spark, lake, cluster_like):
+    ledger = KeyLedger(lake, "things", "key string, id bigint", "key", rows_per_bucket=60)
+    ledger.admit("1", spark.range(100).selectExpr("string(id) AS key", "id"))
+    described = ledger.describe(spark.range(98, 102).selectExpr("string(id) AS key"))
+    plan = final_plan(described)
+    assert "Bucketed: true" in plan and "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert dict(described.collect()) == {"98": 98, "99": 99, "100": None, "101": None}
+
+
 def test_a_ledger_gains_buckets_as_it_grows_and_compaction_keeps_every_id(spark, lake, monkeypatch):
     def ids(start, end):
         return spark.range(start, end).selectExpr("string(id) AS key")

@@ -4,21 +4,21 @@ import logging
 from collections.abc import Mapping
 from datetime import date
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.datasets import CUSTOMERS, DATASETS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
+from tillworks.datasets import DATASETS, ORDER_ITEMS, parents_of
 from tillworks.lake import Lake
 from tillworks.operators.rules import Dataset
-from tillworks.operators.screening import is_large
+from tillworks.operators.screening import is_large, lookup_rare
 from tillworks.operators.validation import REASON, check_fields, first_arrivals
 from tillworks.plans.retail import FACT_COLUMNS, FACT_SCHEMA, join_sales
 from tillworks.plans.star import STAGING_COLUMNS
 from tillworks.scratch import materialize
-from tillworks.session import map_concurrently, with_small_tasks
+from tillworks.session import map_concurrently
 from tillworks.sources.batches import BatchFolders
 from tillworks.sources.ledger import KeyLedger
 from tillworks.sources.merge_log import Merge, MergeLog
@@ -27,6 +27,8 @@ from tillworks.sources.raw import RawSource, open_source
 
 _log = logging.getLogger(__name__)
 
+_PARTITIONS = ("order_year", "order_month", "batch")
+
 
 def _first_row_schema(dataset: Dataset) -> str:
     return f"{STAGING_COLUMNS[dataset]}, load_date date, sound boolean"
@@ -42,6 +44,17 @@ def _first_row_ledger(lake: Lake, dataset: Dataset) -> KeyLedger:
     return KeyLedger(lake, dataset.name, _first_row_schema(dataset), dataset.id_column)
 
 
+def _with_parents_judged(rows: Mapping[Dataset, DataFrame], dataset: Dataset) -> DataFrame:
+    """The dataset's rows. ``sound`` is false if the row or an ancestor is faulty, else null if one is yet to come."""
+    doubts, flags = {}, [F.col("sound")]
+    for parent in parents_of(dataset):
+        doubtful = _with_parents_judged(rows, parent).where("sound IS NOT TRUE")
+        doubts[parent.id_column] = doubtful.select(parent.id_column, F.struct("sound").alias(parent.name))
+        flags.append(F.isnull(parent.name) | F.col(parent.name)["sound"])
+    marked = lookup_rare(rows[dataset], doubts) if doubts else rows[dataset]
+    return marked.withColumn("sound", reduce(and_, flags)).select(*rows[dataset].columns)
+
+
 class GrowingFact:
     """A sales fact that only gains rows, stored by order year, order month and batch.
 
@@ -68,12 +81,14 @@ class GrowingFact:
         waiting lines are written last and mark the merge as done.
         """
         admitted = self.admit(label, arrivals)
-        lines = admitted[ORDER_ITEMS].where("sound").unionByName(self.waiting.read_last(before=label))
-        matched = materialize(self._match(lines), with_small_tasks(self._lake.spark), packed=True)
-        sales = matched.where("sound").select(*FACT_COLUMNS, "orders_load_date", F.lit(label).alias("batch"))
-        replace_partitions(sales, self._location, "order_year", "order_month", "batch", gather=not is_large(matched))
-        self.waiting.write(label, matched.where(F.col("sound").isNull()).select(*lines.columns))
-        return sales
+        waiting = self.waiting.read_last(before=label).withColumn("sound", F.lit(True))
+        lines = admitted[ORDER_ITEMS].where("sound").unionByName(waiting)
+        rows = {ORDER_ITEMS: lines, **self._ancestors(ORDER_ITEMS, lines)}
+        joined = join_sales(lambda dataset: rows[dataset].where("sound"), wide=True)
+        sales = joined.select(*FACT_COLUMNS, "orders_load_date", F.lit(label).alias("batch"))
+        fact = replace_partitions(sales, self._location, *_PARTITIONS, gather=not is_large(lines))
+        self.waiting.write(label, _with_parents_judged(rows, ORDER_ITEMS).where(F.isnull("sound")))
+        return fact.where(F.col("batch") == label).select(*sales.columns)
 
     def overtaken(self, dataset: Dataset, rows: DataFrame, before: str) -> DataFrame:
         """The ids of these rows that an earlier batch took from the same load or a later one."""
@@ -86,14 +101,14 @@ class GrowingFact:
         rows = read_folder(self._lake.spark, self._location, f"{FACT_SCHEMA}, orders_load_date date, batch string")
         return rows.where(F.col("batch") <= (self.waiting.last_label() or ""))
 
-    def _match(self, lines: DataFrame) -> DataFrame:
-        """Join lines to their parents. ``sound`` is false if one is faulty, else null if one is yet to come."""
-        rows = {ORDER_ITEMS: lines, ORDERS: materialize(self._ledgers[ORDERS].find(lines), packed=True)}
-        for parent, child in ((PRODUCTS, ORDER_ITEMS), (CUSTOMERS, ORDERS), (STORES, ORDERS)):
-            rows[parent] = self._ledgers[parent].find(rows[child])
-        flags = (F.col(f"{parent.name}_sound") for parent in rows if parent is not ORDER_ITEMS)
-        joined = join_sales(rows.get, "left", carry=["sound"])
-        return joined.select(*FACT_COLUMNS, "orders_load_date", reduce(and_, flags).alias("sound"))
+    def _ancestors(self, dataset: Dataset, rows: DataFrame) -> dict[Dataset, DataFrame]:
+        """The parents that the sound rows name, and theirs in turn. ``sound`` is null for one that is yet to come."""
+
+        def line_of(parent: Dataset) -> dict[Dataset, DataFrame]:
+            named = materialize(self._ledgers[parent].describe(rows.where("sound")), packed=True)
+            return {parent: named, **self._ancestors(parent, named)}
+
+        return reduce(or_, map_concurrently(line_of, parents_of(dataset)), {})
 
 
 def incremental_fact(lake: Lake) -> GrowingFact:
