@@ -1,10 +1,12 @@
 """Large results are stored compactly and without a shuffle of their own. All rows are made up."""
 
+import pyarrow.parquet as pq
+
 from tests.support import land, land_small_shop, tuples, week
 from tillworks.datasets import DATASETS, ORDER_ITEMS, STORES
 from tillworks.incremental.fact import GrowingFact
 from tillworks.lake import Table
-from tillworks.plans import validation
+from tillworks.plans import star, validation
 from tillworks.scratch import materialize
 from tillworks.sources.raw import CsvFolders
 
@@ -56,3 +58,10 @@ def test_a_large_batch_of_sales_is_written_once_and_only_hopeful_lines_wait(spar
     added = fact.merge("02", {dataset: late.rows(dataset) for dataset in (PRODUCTS, ORDER_ITEMS)})
     assert tuples(added, "order_item_id", "product_name") == [("L9", "Pail")]
     assert tuples(fact.waiting.read_last(), "order_item_id") == [("L5",), ("L6",)]
+
+
+def test_the_files_of_a_large_fact_hold_their_sales_by_order(spark, small_shop, monkeypatch):
+    monkeypatch.setattr("tillworks.lake.is_large", lambda rows: True)
+    fact = star.trial_star(spark, small_shop, star.FACT_SALES).table(star.FACT_SALES.name)
+    orders = [pq.read_table(file, columns=["order_id"])["order_id"].to_pylist() for file in fact.inputFiles()]
+    assert max(map(len, orders)) > 20 and orders == list(map(sorted, orders))

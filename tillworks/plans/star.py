@@ -73,7 +73,9 @@ def _order_days(rows_of: StagedRows) -> DataFrame:
 
 
 def _sales(rows_of: StagedRows) -> DataFrame:
-    return retail.join_sales(rows_of, wide=True).select(*retail.FACT_COLUMNS)
+    """A task must sort its sales by month to write them. Sorted further by order, their ids and days pack tighter."""
+    sales = retail.join_sales(rows_of, wide=True).select(*retail.FACT_COLUMNS)
+    return sales.sortWithinPartitions("order_year", "order_month", "order_id", "order_item_id")
 
 
 DIM_PRODUCTS = _dimension(PRODUCTS, "product_name", "category")
