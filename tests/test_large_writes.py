@@ -65,3 +65,14 @@ def test_the_files_of_a_large_fact_hold_their_sales_by_order(spark, small_shop,
     fact = star.trial_star(spark, small_shop, star.FACT_SALES).table(star.FACT_SALES.name)
     orders = [pq.read_table(file, columns=["order_id"])["order_id"].to_pylist() for file in fact.inputFiles()]
     assert max(map(len, orders)) > 20 and orders == list(map(sorted, orders))
+
+
+def test_the_ledger_of_order_lines_keeps_only_ids_and_loads(spark, lake, tmp_path, all_large):
+    land(tmp_path, "order_items", week(0), "L1,O1,P1,2,10")
+    land(tmp_path, "order_items", week(1), "L1,O1,P1,3,10", "L2,O1,P1,4,10")
+    fact, source = GrowingFact(lake), CsvFolders(spark, lake.raw)
+    for number, expected in [(0, ("L1", 2)), (1, ("L2", 4)), (1, ("L2", 4))]:
+        admitted = fact.admit(str(number), {ORDER_ITEMS: source.only([week(number)]).rows(ORDER_ITEMS)})
+        assert tuples(admitted[ORDER_ITEMS], "order_item_id", "quantity") == [expected]
+    kept = {tuple(pq.read_schema(file).names) for file in (tmp_path / "ledger").rglob("*.parquet")}
+    assert kept == {("order_item_id", "load_date", "label")}

@@ -41,7 +41,9 @@ def judged_firsts(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def _first_row_ledger(lake: Lake, dataset: Dataset) -> KeyLedger:
-    return KeyLedger(lake, dataset.name, _first_row_schema(dataset), dataset.id_column)
+    """Nothing is ever joined to an earlier order line, so only its id and its load are kept."""
+    schema = f"{dataset.id_column} string, load_date date" if dataset is ORDER_ITEMS else _first_row_schema(dataset)
+    return KeyLedger(lake, dataset.name, schema, dataset.id_column)
 
 
 def _with_parents_judged(rows: Mapping[Dataset, DataFrame], dataset: Dataset) -> DataFrame:
@@ -67,10 +69,11 @@ class GrowingFact:
         self.waiting = BatchFolders(lake.spark, lake.path("waiting", ORDER_ITEMS.name), _first_row_schema(ORDER_ITEMS))
 
     def admit(self, label: str, arrivals: Mapping[Dataset, DataFrame]) -> dict[Dataset, DataFrame]:
-        """Store and return the first rows of the ids that are new among these raw rows."""
+        """Record the ids that are new among these raw rows, and return their first rows from scratch space."""
 
         def admit_one(dataset: Dataset) -> DataFrame:
-            return self._ledgers[dataset].admit(label, judged_firsts(arrivals[dataset], dataset))
+            fresh, _ = self._ledgers[dataset].sift(label, judged_firsts(arrivals[dataset], dataset))
+            return fresh
 
         return dict(zip(arrivals, map_concurrently(admit_one, arrivals)))
 
