@@ -50,3 +50,13 @@ def test_an_upsert_of_large_shards_replaces_removes_and_keeps_rows(spark, lake,
     kept = {(number, number % 3, "old") for number in range(1, 300) if number not in (4, 7)}
     stored = tuples(table.read())
     assert len(stored) == 300 and set(stored) == kept | set(changes)
+
+
+def test_hashes_are_short_and_their_collisions_reject_no_row(spark, odd_shop, request, monkeypatch):
+    source = open_source(spark, odd_shop)
+    rows, parents = source.rows(ORDER_ITEMS), source.parents(ORDER_ITEMS)
+    assert all(0 <= value < 1 << 40 for (value,) in rows.select(screening.key_hash(["order_item_id"])).collect())
+    expected = repr(tuples(check(rows, ORDER_ITEMS, parents)))
+    request.getfixturevalue("all_large")
+    monkeypatch.setattr(screening, "_HASH_BITS", 6)
+    assert repr(tuples(check(rows, ORDER_ITEMS, parents))) == expected
