@@ -8,7 +8,7 @@ from tillworks.incremental.fact import GrowingFact
 from tillworks.lake import Table
 from tillworks.plans import star, validation
 from tillworks.scratch import materialize
-from tillworks.sources.raw import CsvFolders
+from tillworks.sources.raw import CsvFolders, open_source
 
 
 def test_a_large_partitioned_table_is_written_by_the_tasks_that_make_it(spark, lake, all_large):
@@ -76,3 +76,10 @@ def test_the_ledger_of_order_lines_keeps_only_ids_and_loads(spark, lake, tmp_pat
         assert tuples(admitted[ORDER_ITEMS], "order_item_id", "quantity") == [expected]
     kept = {tuple(pq.read_schema(file).names) for file in (tmp_path / "ledger").rglob("*.parquet")}
     assert kept == {("order_item_id", "load_date", "label")}
+
+
+def test_a_large_extract_becomes_load_folders_without_a_shuffle(spark, lake, odd_shop, all_large, monkeypatch):
+    monkeypatch.delattr("tillworks.sources.raw.spread")
+    extract = open_source(spark, odd_shop)
+    rows, restored = extract.rows(ORDER_ITEMS), extract.as_csv(lake.raw, [ORDER_ITEMS])
+    assert tuples(restored.rows(ORDER_ITEMS), *rows.columns) == tuples(rows)
