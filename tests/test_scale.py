@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import land, week
 from tillworks.datasets import ORDER_ITEMS, STORES
+from tillworks.incremental.validation import BatchValidator
 from tillworks.operators.joins import broadcast_if_few, lookup
 from tillworks.operators.validation import check, first_arrivals
 from tillworks.plans.reports import monthly_report
@@ -107,6 +108,16 @@ def test_a_ledger_names_missing_keys_without_shuffling_the_history(spark, lake,
     assert dict(described.collect()) == {"98": 98, "99": 99, "100": None, "101": None}
 
 
+def test_the_ids_that_a_batch_repeats_are_known_without_shuffling_it_again(spark, lake, cluster_like):
+    def ids(start, end):
+        return spark.range(start, end).selectExpr("string(id DIV 2) AS order_item_id")
+
+    validator = BatchValidator(lake, ORDER_ITEMS, CsvFolders(spark, lake.raw))
+    assert validator.remember("1", ids(0, 100)).collect() == []
+    seen = validator.remember("2", ids(96, 200))
+    assert "Exchange" not in final_plan(seen) and sorted(key for (key,) in seen.collect()) == ["48", "49"]
+
+
 def test_a_ledger_gains_buckets_as_it_grows_and_compaction_keeps_every_id(spark, lake, monkeypatch):
     def ids(start, end):
         return spark.range(start, end).selectExpr("string(id) AS key")
