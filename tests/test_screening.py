@@ -60,3 +60,10 @@ def test_hashes_are_short_and_their_collisions_reject_no_row(spark, odd_shop, re
     request.getfixturevalue("all_large")
     monkeypatch.setattr(screening, "_HASH_BITS", 6)
     assert repr(tuples(check(rows, ORDER_ITEMS, parents))) == expected
+
+
+def test_judged_suspects_are_packed_in_scratch_space(spark, odd_shop, all_large):
+    source = open_source(spark, odd_shop)
+    checked = check(source.rows(ORDER_ITEMS), ORDER_ITEMS.without_references())
+    judged = [file for file in checked.inputFiles() if "error_reason" in spark.read.parquet(file).columns]
+    assert judged and all(file.endswith(".zstd.parquet") for file in judged)

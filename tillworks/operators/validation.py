@@ -55,7 +55,9 @@ def check(
     suspects, known, clear = _triage(rows, dataset, parents or {}, seen)
     probed, relational = _relational_conditions(by_fields(suspects), dataset, known, seen)
     checked = with_reason(probed, f"least(_field_rule, {_first_broken(relational)})")
-    return checked if clear is None else materialize(checked).union(with_reason(by_fields(clear), "_field_rule"))
+    if clear is None:
+        return checked
+    return materialize(checked, packed=True).union(with_reason(by_fields(clear), "_field_rule"))
 
 
 def is_screened(rows: DataFrame, dataset: Dataset) -> bool:
@@ -219,7 +221,7 @@ def _triage(
         keys.append(dataset.unique.columns)
         hashes.append(_repeated_hashes(rows, dataset.unique, seen))
     suspects, clear = screen(rows, keys, union_all(hashes))
-    suspects = materialize(suspects)
+    suspects = materialize(suspects, packed=True)
     for rule, values in unknown.items():
         known[rule] = lookup(suspects.select(identifier(rule.column)), values, rule.column, "left_anti")
     return _Triage(suspects, known, clear)
