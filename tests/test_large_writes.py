@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 
 from tests.support import land, land_small_shop, tuples, week
-from tillworks.datasets import DATASETS, ORDER_ITEMS, STORES
+from tillworks.datasets import DATASETS, ORDER_ITEMS, PRODUCTS, STORES
 from tillworks.incremental.fact import GrowingFact
 from tillworks.lake import Table
 from tillworks.plans import star, validation
