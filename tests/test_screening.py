@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from tests.test_scale import final_plan
 from tillworks.datasets import ORDER_ITEMS
-from tillworks.operators import screening
+from tillworks.operators import joins, screening, validation
 from tillworks.operators.joins import lookup
 from tillworks.operators.validation import check, first_arrivals, valid_rows
 from tillworks.scratch import materialize
@@ -20,6 +20,28 @@ JUDGES = {
 }
 
 
+@pytest.fixture
+def joined_lines(monkeypatch) -> list[int]:
+    """The number of whole lines that go into each join."""
+    counts = []
+
+    def counting(left, *arguments):
+        if "line_id" in left.columns:
+            counts.append(left.count())
+        return lookup(left, *arguments)
+
+    for module in (joins, screening, validation):
+        monkeypatch.setattr(module, "lookup", counting)
+    return counts
+
+
+def numbered_lines(spark, item: str = "id"):
+    """Stored order lines 0 to 3,999, each with the order and the product of its own number."""
+    ids = (f"string({item}) AS order_item_id", "string(id) AS order_id", "string(id) AS product_id")
+    others = ("'1' AS quantity", "'2' AS unit_price", "DATE '2025-01-06' AS load_date")
+    return materialize(spark.range(0, 4000, 1, 2).selectExpr("id AS line_id", *ids, *others))
+
+
 @pytest.mark.parametrize("judge", JUDGES)
 def test_large_tables_are_judged_alike_without_shuffling_their_rows(spark, odd_shop, request, judge):
     source = open_source(spark, odd_shop)
@@ -67,3 +89,28 @@ def test_judged_suspects_are_packed_in_scratch_space(spark, odd_shop, all_large)
     checked = check(source.rows(ORDER_ITEMS), ORDER_ITEMS.without_references())
     judged = [file for file in checked.inputFiles() if "error_reason" in spark.read.parquet(file).columns]
     assert judged and all(file.endswith(".zstd.parquet") for file in judged)
+
+
+def test_rows_skip_the_rare_lookups_before_the_first_that_they_match(spark, all_large, joined_lines):
+    lines = numbered_lines(spark)
+    products = spark.range(0, 4000, 200).selectExpr("string(id) AS product_id", "id AS product")
+    orders = spark.range(1000).selectExpr("string(id) AS order_id", "id AS order")
+    found = screening.lookup_rare(lines, {"product_id": products, "order_id": orders})
+    expected = lookup(lookup(lines, products, "product_id"), orders, "order_id")
+    assert found.dtypes == expected.dtypes and tuples(found) == tuples(expected)
+    assert 1015 <= sum(joined_lines) < 1200
+
+
+def test_mere_copies_skip_the_foreign_key_joins_and_reasons_keep_their_order(spark, all_large, joined_lines):
+    parents = {
+        "orders": spark.range(4000).where("id % 400 != 1").selectExpr("string(id) AS order_id"),
+        "products": spark.range(4000).where("id % 200 != 1").selectExpr("string(id) AS product_id"),
+    }
+    checked = check(numbered_lines(spark, "if(id < 1000, id DIV 2, id)"), ORDER_ITEMS, parents)
+    assert dict(tuples(checked, "line_id", "error_reason")) == {
+        **dict.fromkeys(range(4000)),
+        **dict.fromkeys(range(1, 4000, 200), "invalid product_id foreign key"),
+        **dict.fromkeys(range(1, 4000, 400), "invalid order_id foreign key"),
+        **dict.fromkeys(range(1, 1000, 2), "duplicate order_item_id"),
+    }
+    assert checked.count() == 4000 and 1015 <= sum(joined_lines) < 1400

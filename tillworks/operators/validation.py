@@ -18,21 +18,21 @@ from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup, mark_present
 from tillworks.operators.ranking import first_rows
 from tillworks.operators.rules import ARRIVAL, Dataset, Field, FieldRule, References, Unique
-from tillworks.operators.screening import hashes_for, is_large, key_hash, rereadable, screen
+from tillworks.operators.screening import FIRST_KEY, hashes_for, is_large, key_hash, lookup_in_turn, rereadable, screen
 from tillworks.scratch import materialize
 
 REASON = "error_reason"
 
 # Rule numbers, from 1, each with the SQL condition under which a row breaks that rule.
 _Conditions = dict[int, str]
-_KnownKeys = dict[References, DataFrame]
+_Keys = dict[References, DataFrame]
 
 
 class _Triage(NamedTuple):
-    """Rows that may break a duplicate or foreign-key rule, the parents' keys to judge them by, and any other rows."""
+    """Rows that may break a duplicate or foreign-key rule and, of a large table, its unknown keys and other rows."""
 
     suspects: DataFrame
-    known: _KnownKeys
+    unknown: _Keys | None = None
     clear: DataFrame | None = None
 
 
@@ -47,16 +47,19 @@ def check(
 
     def by_fields(part: DataFrame) -> DataFrame:
         with_values, own = _field_conditions(part, dataset)
-        return with_values.selectExpr(*_names(rows), f"{_first_broken(own)} AS _field_rule")
+        return with_values.selectExpr(*_names(part), f"{_first_broken(own)} AS _field_rule")
 
     def with_reason(judged: DataFrame, number: str) -> DataFrame:
         return judged.selectExpr(*_names(rows), f"{_reason(dataset, number)} AS {REASON}")
 
-    suspects, known, clear = _triage(rows, dataset, parents or {}, seen)
-    probed, relational = _relational_conditions(by_fields(suspects), dataset, known, seen)
-    checked = with_reason(probed, f"least(_field_rule, {_first_broken(relational)})")
+    def by_all_rules(probed: DataFrame, relational: _Conditions) -> DataFrame:
+        return with_reason(probed, f"least(_field_rule, {_first_broken(relational)})")
+
+    known = _known_keys(rows, dataset, parents or {})
+    suspects, unknown, clear = _triage(rows, dataset, known, seen)
     if clear is None:
-        return checked
+        return by_all_rules(*_relational_conditions(by_fields(rows), dataset, known, seen))
+    checked = by_all_rules(*_screened_conditions(by_fields(suspects), dataset, unknown, seen))
     return materialize(checked, packed=True).union(with_reason(by_fields(clear), "_field_rule"))
 
 
@@ -83,14 +86,17 @@ def check_fields(rows: DataFrame, dataset: Dataset) -> DataFrame:
 def first_arrivals(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The first row of every key that isn't blank, valid or not."""
     suspects, _, clear = _triage(rows, dataset.without_references(), {})
-    firsts = _first_of_each_key(suspects, dataset)
+    firsts = _first_of_each_key(suspects.drop(FIRST_KEY), dataset)
     return firsts if clear is None else materialize(firsts).union(_with_filled(clear, dataset.unique.columns))
 
 
 def valid_rows(rows: DataFrame, dataset: Dataset, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The raw rows that break no rule, typed, of a dataset whose key and references are mandatory text."""
-    suspects, known, clear = _triage(rows, dataset, parents)
-    kept = passed_rows(_first_of_each_key(check_fields(suspects, dataset), dataset))
+    known = _known_keys(rows, dataset, parents)
+    suspects, unknown, clear = _triage(rows, dataset, known)
+    for rule, values in (unknown or {}).items():
+        known[rule] = lookup(suspects.select(identifier(rule.column)), values, rule.column, "left_anti")
+    kept = passed_rows(_first_of_each_key(check_fields(suspects.drop(FIRST_KEY), dataset), dataset))
     for rule, keys in known.items():
         kept = lookup(kept, keys.distinct(), rule.column, "left_semi")
     return kept if clear is None else materialize(kept).union(well_formed(clear, dataset))
@@ -168,6 +174,15 @@ def _arrival_order(dataset: Dataset) -> list[str]:
     return order
 
 
+def _arrival(dataset: Dataset) -> str:
+    return f"struct({', '.join(_arrival_order(dataset))})"
+
+
+def _is_copy(dataset: Dataset) -> str:
+    """The condition that a row, joined with its ``_repeated_keys``, isn't the first of its key."""
+    return f"_seen OR {_arrival(dataset)} > _first_arrival"
+
+
 def _field_conditions(rows: DataFrame, dataset: Dataset) -> tuple[DataFrame, _Conditions]:
     """Parse each typed column once, beside its text, and state the field rules as conditions."""
     fields, numbered = _fields(rows, dataset), enumerate(dataset.rules, start=1)
@@ -180,7 +195,7 @@ def _first_of_each_key(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return first_rows(_with_filled(rows, key), [identifier(column) for column in key], order)
 
 
-def _known_keys(rows: DataFrame, dataset: Dataset, parents: Mapping[str, DataFrame]) -> _KnownKeys:
+def _known_keys(rows: DataFrame, dataset: Dataset, parents: Mapping[str, DataFrame]) -> _Keys:
     """For each foreign key, its parent's values under the name and type of the rows' own column."""
     types, known = dict(rows.dtypes), {}
     for rule in dataset.references:
@@ -206,13 +221,10 @@ def _repeated_hashes(rows: DataFrame, rule: Unique, seen: DataFrame | None) -> D
     return sightings.groupBy("hash").agg(repeated.alias("repeated")).where("repeated").select("hash")
 
 
-def _triage(
-    rows: DataFrame, dataset: Dataset, parents: Mapping[str, DataFrame], seen: DataFrame | None = None
-) -> _Triage:
-    """Set the suspects of a large table apart. They include every copy of a repeated key."""
-    known = _known_keys(rows, dataset, parents)
+def _triage(rows: DataFrame, dataset: Dataset, known: _Keys, seen: DataFrame | None = None) -> _Triage:
+    """Screen a large table by its foreign keys, then by its own. The suspects include every copy of a repeated key."""
     if not is_screened(rows, dataset):
-        return _Triage(rows, known)
+        return _Triage(rows)
     rows = rereadable(rows)
     unknown = {rule: materialize(_unknown_keys(rows, rule.column, keys)) for rule, keys in known.items()}
     keys = [values.columns for values in unknown.values()]
@@ -221,22 +233,33 @@ def _triage(
         keys.append(dataset.unique.columns)
         hashes.append(_repeated_hashes(rows, dataset.unique, seen))
     suspects, clear = screen(rows, keys, union_all(hashes))
-    suspects = materialize(suspects, packed=True)
+    return _Triage(materialize(suspects, packed=True), unknown, clear)
+
+
+def _screened_conditions(
+    suspects: DataFrame, dataset: Dataset, unknown: _Keys, seen: DataFrame | None
+) -> tuple[DataFrame, _Conditions]:
+    """``_relational_conditions`` for suspects, which skip the joins before the first that may concern them."""
+    lookups, conditions = [], {}
     for rule, values in unknown.items():
-        known[rule] = lookup(suspects.select(identifier(rule.column)), values, rule.column, "left_anti")
-    return _Triage(suspects, known, clear)
+        number = dataset.rules.index(rule) + 1
+        lookups.append((rule.column, values.withColumn(f"_orphan_{number}", F.lit(True))))
+        conditions[number] = f"_orphan_{number}"
+    if rule := dataset.unique:
+        lookups.append((rule.columns, _repeated_keys(suspects, rule, _arrival(dataset), seen)))
+        conditions[dataset.rules.index(rule) + 1] = _is_copy(dataset)
+    return lookup_in_turn(suspects, lookups), dict(sorted(conditions.items()))
 
 
 def _relational_conditions(
-    rows: DataFrame, dataset: Dataset, known: _KnownKeys, seen: DataFrame | None
+    rows: DataFrame, dataset: Dataset, known: _Keys, seen: DataFrame | None
 ) -> tuple[DataFrame, _Conditions]:
     """Join in what the duplicate and foreign-key rules need to know about other rows, and state them as conditions."""
     probed, conditions, types = rows, {}, dict(rows.dtypes)
     for number, rule in enumerate(dataset.rules, start=1):
         if isinstance(rule, Unique):
-            arrival = f"struct({', '.join(_arrival_order(dataset))})"
-            probed = lookup(probed, _repeated_keys(rows, rule, arrival, seen), rule.columns)
-            conditions[number] = f"_seen OR {arrival} > _first_arrival"
+            probed = lookup(probed, _repeated_keys(rows, rule, _arrival(dataset), seen), rule.columns)
+            conditions[number] = _is_copy(dataset)
         elif isinstance(rule, References):
             ours = Field.of(rule.column, types[rule.column])
             probed = mark_present(probed, known[rule], f"_has_parent_{number}")
