@@ -1,9 +1,11 @@
 """Queries give the same results on the paths that large tables take."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, duckdb_table
+from tests.support import assert_same_table, duckdb_table, tuples, week, write_extract
 from tillworks.crosscheck import statements
+from tillworks.quality.reconciliation import reconcile_raw_to_fact
 from tillworks.queries import find_queries
 
 NAMES = [
@@ -17,3 +19,23 @@ NAMES = [
 @pytest.mark.parametrize("name", NAMES)
 def test_query_equals_its_statement_when_every_table_is_large(spark, odd_shop, all_large, name):
     assert_same_table(find_queries()[name](spark, odd_shop).toArrow(), duckdb_table(odd_shop, statements()[name]))
+
+
+def test_a_reconciliation_stores_no_text_of_parents_but_their_keys(spark, tmp_path, all_large, monkeypatch):
+    # A made-up shop that sends every parent twice. The first rows of C2, P2 and O3 are faulty.
+    day, later = week(0), week(1)
+    parents = {
+        "customers": [("C1", "Ama Voss", "Lund", "East", "2024-03-01"), ("C2", "Bo Quill", "Lund", "East", "soon")],
+        "products": [("P1", "Rake", "Garden", "10"), ("P2", "Awl", "Tools", "-1")],
+        "stores": [("S1", "Lund Hall", "Lund", "East", "North")],
+        "orders": [(f"O{number}", f"C{number}", "S1", "2025-01-02", "COMPLETED") for number in (1, 2, 3)],
+    }
+    references = [("O1", "P1"), ("O1", "P2"), ("O2", "P1"), ("O3", "P1"), ("O9", "P1")]
+    lines = [(f"L{number}", *keys, "1", str(2**number), day) for number, keys in enumerate(references)]
+    twice = {name: [(*row, load) for row in rows for load in (day, later)] for name, rows in parents.items()}
+    shop = write_extract(tmp_path / "shop", order_items=lines, **twice)
+    monkeypatch.setattr("tillworks.scratch._application_folder", lambda spark: str(tmp_path / "scratch"))
+    assert tuples(reconcile_raw_to_fact(spark, shop)) == [(day, 5, 1, 3, 1, 16.0, 14.0, 1.0)]
+    stored = {name for file in (tmp_path / "scratch").rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert "customer_id" in stored
+    assert not stored & {"customer_name", "product_name", "store_name", "city", "category", "order_date", "status"}

@@ -1,5 +1,7 @@
 """Follows order lines from the raw layer to the fact, and explains those that are lost on the way."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,15 @@ from tillworks.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 from tillworks.functions.numbers import is_finite, sum_where
 from tillworks.operators.rules import Dataset
 from tillworks.operators.screening import lookup_rare
-from tillworks.operators.validation import REASON, check, first_arrivals, rejected_rows, staged_rows, typed
+from tillworks.operators.validation import (
+    REASON,
+    check,
+    check_fields,
+    first_arrivals,
+    rejected_rows,
+    staged_rows,
+    typed,
+)
 from tillworks.plans.retail import checked
 from tillworks.scratch import materialize
 from tillworks.sources.raw import RawSource, open_source
@@ -15,6 +25,18 @@ from tillworks.sources.raw import RawSource, open_source
 _LOSS = ("missing_parent", "parent_id", "parent_reason")
 
 
+def _judged_keys(source: RawSource, parent: Dataset) -> DataFrame:
+    """The id, the foreign keys and the ``error_reason`` of the first row of each id.
+
+    Field rules precede a parent's other rules. Settling them first keeps names and other text out of every shuffle.
+    """
+    keys = [parent.id_column, *(rule.column for rule in parent.references)]
+    rows = check_fields(source.rows(parent), parent).select(*keys, *parent.arrival, F.col(REASON).alias("field_reason"))
+    firsts = first_arrivals(rows, parent).drop(*parent.arrival)
+    judged = check(firsts, replace(parent, rules=tuple(parent.references)), source.parents(parent))
+    return judged.select(*keys, F.coalesce("field_reason", REASON).alias(REASON))
+
+
 def _with_rejected_parent(source: RawSource) -> DataFrame:
     """Checked order lines, plus ``loss``: the first of order, product, customer and store that is rejected.
 
@@ -22,14 +44,12 @@ def _with_rejected_parent(source: RawSource) -> DataFrame:
     """
 
     def first_rows(dataset: Dataset, role: str) -> DataFrame:
-        firsts = first_arrivals(source.rows(dataset), dataset)
         loss = F.struct(
             F.lit(role).alias("missing_parent"),
             F.col(dataset.id_column).alias("parent_id"),
             F.col(REASON).alias("parent_reason"),
         )
-        judged = check(firsts, dataset.allowing_duplicates(), source.parents(dataset))
-        return judged.withColumn(role, F.when(F.col(REASON).isNotNull(), loss))
+        return _judged_keys(source, dataset).withColumn(role, F.when(F.col(REASON).isNotNull(), loss))
 
     def lost(parent: Dataset, role: str) -> DataFrame:
         return rejected_rows(first_rows(parent, role)).select(parent.id_column, role)
